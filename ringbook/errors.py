@@ -5,6 +5,10 @@ class RingbookError(Exception):
     """Base class of the errors that this package raises on purpose."""
 
 
+class StatementError(RingbookError, ValueError):
+    """There is no SQL statement to run."""
+
+
 class SchemaError(RingbookError):
     """Columns or types differ from what a table declares."""
 

@@ -1,4 +1,4 @@
-"""Small combinators for conditions."""
+"""Small combinators for conditions and aggregates."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -23,6 +23,12 @@ def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
 
 
+def greatest_if_new(value: Column, is_new: Column) -> Column:
+    """An aggregate: a group's greatest ``value`` if a new row has it, and otherwise null."""
+    winner = F.max(F.struct(value.alias("value"), is_new.alias("is_new")))
+    return F.when(winner["is_new"], winner["value"])
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a column that later filters read rather than compute again.
 

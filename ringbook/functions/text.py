@@ -6,7 +6,7 @@ from pyspark.sql.types import DataType
 
 _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\s*\z"
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def char_positions(text: Column, char: str) -> Column:
@@ -22,13 +22,20 @@ def as_number(text: Column, dtype: DataType | str) -> Column:
 
 
 def json_value(text: Column, dtype: str) -> Column:
-    """``text`` parsed as one JSON value of that type, or null.
+    """``text`` parsed as exactly one JSON value of that type, or else null.
 
-    ``from_json`` ignores whatever follows the first value. Inside brackets such a rest is an error.
+    On its own, ``from_json`` keeps the readable parts of a broken value and ignores whatever follows the
+    first one. In an envelope with a closing mark and a column for errors, both show.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{dtype}>", _STRICT_JSON)
-    only = F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 1, F.get(parsed, 0)))
-    return only[0]
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, f"values array<{dtype}>, closed boolean, broken string", _STRICT_JSON)
+
+    def unwrap(found: Column) -> Column:
+        values = found["values"]
+        return F.when(found["closed"] & F.isnull(found["broken"]) & (F.size(values) == 1), F.get(values, 0))
+
+    # The lambda's argument is parsed once, however often it is mentioned.
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
 def form_field(body: Column, name: str) -> Column:

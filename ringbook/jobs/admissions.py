@@ -1,13 +1,13 @@
 """Building a typed table of forms from a data dictionary."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringbook.operators import dictionary
 from ringbook.operators.constraints import KEYED_BY_PID, KEYED_BY_UUID
-from ringbook.session import checkpoint
 from ringbook.sources.store import Store
+from ringbook.staging import checkpoint, stage
 
 KEYS = {"pid": KEYED_BY_PID, "uuid": KEYED_BY_UUID}
 
@@ -20,11 +20,23 @@ def build_table(
     With ``pid`` as the key, ``uuid`` must be unique too; with ``uuid``, a patient may have several forms.
     Forms that break a key are quarantined under the table's name.
     """
-    declared = dictionary.read_dictionary(data_dictionary)
-    checked = checkpoint(dictionary.check_keys(forms.distinct(), KEYS[key]))
-    kept = checked.where(F.col("reason").isNull()).drop("reason")
+    declared, rules = dictionary.read_dictionary(data_dictionary), KEYS[key]
+    forms = checkpoint(forms.distinct())
+    shared = stage(dictionary.shared_keys(forms, rules))
+    checked = dictionary.check_keys(forms, shared.join_side, rules)
+    if not shared.is_small:
+        checked = checkpoint(checked)
     store.quarantine(name).overwrite(checked.where(F.col("reason").isNotNull()))
-    store.table(name).overwrite(dictionary.typed_rows(kept, declared))
 
-    lines = store.spark.createDataFrame(pa.Table.from_pylist([column._asdict() for column in declared]))
-    return lines.join(dictionary.profile(kept, declared), "position", "left").fillna(0)
+    unreadable = Observation()
+    kept = checked.where(F.col("reason").isNull()).drop("reason")
+    typed = store.save(name, dictionary.typed_rows(kept, declared, unreadable))
+
+    n_unreadable = unreadable.get
+    lines = [column._asdict() | {"n_unreadable": n_unreadable[str(column.position)]} for column in declared]
+    return (
+        store.spark.createDataFrame(pa.Table.from_pylist(lines))
+        .join(dictionary.count_values(typed, declared), "position", "left")
+        .select(*dictionary.Declared._fields, "n_filled", "n_distinct", "n_unreadable")
+        .fillna(0)
+    )

@@ -21,13 +21,13 @@ from ringbook.operators.constraints import (
     require_schema,
 )
 from ringbook.operators.joins import lookup
-from ringbook.session import checkpoint
 from ringbook.sources.store import Store
-from ringbook.sources.table import Table, dates_in
+from ringbook.sources.table import Table
+from ringbook.staging import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
-_JOURNAL = StructType([*schemas.LEDGER_CHANGES, *schemas.columns(is_stored=schemas.FLAG)])
+_JOURNAL = StructType([*schemas.LEDGER_CHANGES, *schemas.columns(was_stored=schemas.FLAG)])
 
 
 @dataclass(frozen=True)
@@ -52,24 +52,24 @@ def load_ledger(store: Store, calls: DataFrame) -> None:
 
 def append_batches(store: Store, inserts: DataFrame) -> DataFrame:
     """Append each ``batch_id`` of rows whole, or quarantine it whole. Returns the verdict on each batch."""
-    verdicts = checkpoint(changes.judge_batches(inserts, store.ledger.read()))
-    judged = lookup(inserts, verdicts, ["batch_id"])
+    verdicts = stage(changes.judge_batches(inserts, store.ledger.read()))
+    judged = inserts.join(verdicts.join_side, "batch_id")
     reason = F.when(F.col("n_incomplete") > 0, "incomplete_batch").otherwise("clashing_batch")
     refused = judged.where(~F.col("appended")).select(*inserts.columns, reason.alias("reason"))
     store.quarantine("batches").append_missing(refused, ["change_id"])
     store.ledger.append(conform(judged.where("appended").select(*schemas.LEDGER_REQUIRED), schemas.LEDGER))
-    return verdicts
+    return verdicts.rows
 
 
 def insert_missing(store: Store, inserts: DataFrame) -> DataFrame:
     """Insert the complete rows whose uuid the ledger lacks, and return them with their ``change_id``."""
     incomplete = inserts.where(is_incomplete()).withColumn("reason", null_columns())
     store.quarantine("changes").append_missing(incomplete, ["change_id"])
-    offered = inserts.where(~is_incomplete()).select(*schemas.LEDGER_REQUIRED, "change_id")
-    inserted = checkpoint(changes.missing_rows(offered, store.ledger.read(), "change_id"))
-    store.ledger.append(conform(inserted.drop("change_id"), schemas.LEDGER))
-    log.info("inserted %d ledger rows", inserted.count())
-    return inserted
+    offered = inserts.select(*schemas.LEDGER_REQUIRED, "change_id").dropna()
+    inserted = stage(changes.missing_rows(offered, store.ledger.read(), "change_id"))
+    store.ledger.append(conform(inserted.rows.drop("change_id"), schemas.LEDGER), inserted.dates)
+    log.info("inserted %d ledger rows", inserted.count)
+    return inserted.rows
 
 
 def update_rows(
@@ -84,28 +84,23 @@ def update_rows(
     if "date" in columns or not set(columns) <= set(schemas.LEDGER.names):
         raise SchemaError(f"cannot update {', '.join(columns)}: only ledger columns other than date")
     typed = updates.withColumns({name: F.col(name).cast(schemas.LEDGER[name].dataType) for name in columns})
-    last = checkpoint(changes.last_updates(typed, columns, order))
-    calls = store.ledger.read(dates)
+    n_updates = F.zeroifnull(F.sum("n_updates"))
+    supplied = stage(changes.last_updates(typed, columns, order), n_updates=n_updates)
 
     required = [name for name in columns if name in schemas.LEDGER_REQUIRED]
-    breaches = {("not_null", name): F.count_if(F.col("new")[name].isNull()) for name in required}
-    if order is None:
-        breaches["primary_key", "uuid"] = F.sum(F.col("n_updates") - 1)
-    per_date = (
-        last.join(calls.select("uuid", "date"), "uuid", "left")
-        .groupBy("date")
-        .agg(F.sum("n_updates").alias("n"), F.array(*breaches.values()).alias("breaches"))
-        .collect()
+    matched = stage(
+        store.ledger.read(dates).select("uuid", "date").join(supplied.join_side, "uuid"),
+        n_updates=n_updates,
+        **{name: F.count_if(F.col("new")[name].isNull()) for name in required},
     )
-    matched = [day for day in per_date if day.date is not None]
-    totals = zip(breaches, map(sum, zip(*(day.breaches for day in matched))))
-    if broken := {rule: n for rule, n in totals if n}:
+    count = ChangeCount(expected=supplied.totals["n_updates"], affected=matched.totals["n_updates"])
+    breaches = {("not_null", name): matched.totals[name] for name in required}
+    if order is None:
+        breaches["primary_key", "uuid"] = count.affected - matched.count
+    if broken := {rule: n for rule, n in breaches.items() if n}:
         raise ConstraintError(broken)
 
-    if matched:
-        touched = calls.where(F.col("date").isin([day.date for day in matched]))
-        store.ledger.replace_partitions(changes.apply_updates(touched, last))
-    count = ChangeCount(expected=sum(day.n for day in per_date), affected=sum(day.n for day in matched))
+    store.ledger.merge(matched, changes.apply_updates)
     level = logging.INFO if count.ok else logging.WARNING
     log.log(level, "%d of %d updates found their ledger row", count.affected, count.expected)
     return count
@@ -113,15 +108,11 @@ def update_rows(
 
 def delete_rows(store: Store, keys: DataFrame) -> DataFrame:
     """Delete the ledger rows with these uuids, and return an ``entry`` for each row that went."""
-    calls = store.ledger.read()
-    doomed = calls.join(keys.select("uuid").distinct(), "uuid", "left_semi")
-    deleted = checkpoint(doomed.select("uuid", "date", F.concat_ws("_", "pid", "uuid").alias("entry")))
-    per_date = dict(deleted.groupBy("date").count().collect())
-    if per_date:
-        touched = calls.where(F.col("date").isin(list(per_date)))
-        store.ledger.replace_dates(touched.join(deleted.select("uuid"), "uuid", "left_anti"), per_date)
-    log.info("deleted %d ledger rows", sum(per_date.values()))
-    return deleted
+    doomed = changes.named_rows(store.ledger.read(), keys)
+    deleted = stage(doomed.select("uuid", "date", F.concat_ws("_", "pid", "uuid").alias("entry")))
+    store.ledger.merge(deleted, lambda calls, gone: calls.join(gone, "uuid", "left_anti"))
+    log.info("deleted %d ledger rows", deleted.count)
+    return deleted.rows
 
 
 def change_journal(store: Store) -> Table:
@@ -138,16 +129,19 @@ def merge_changes(store: Store, feed: DataFrame) -> None:
     unusable = feed.withColumn("reason", changes.unusable_reason()).where(F.col("reason").isNotNull())
     store.quarantine("changes").append_missing(unusable, ["change_id"])
 
-    journal, calls = change_journal(store), store.ledger.read()
+    journal = change_journal(store)
     named = feed.where(F.col("op").isin(*changes.OPS) & F.col("uuid").isNotNull())
-    located = checkpoint(named.select("uuid").distinct().join(calls.select("uuid", "date"), "uuid", "left"))
-    history = lookup(journal.read(), located, ["uuid"], "left_semi")
-    net = checkpoint(changes.net_changes(changes.mark_stored(named, located.dropna()), history))
-    journal.append_missing(lookup(named, net.select("uuid", "is_stored"), ["uuid"]), ["change_id"])
-
-    if dates := dates_in(located.select("date").union(net.select("row.date"))):
-        touched = calls.where(F.col("date").isin(dates))
-        store.ledger.replace_dates(changes.apply_net_changes(touched, net), dates)
+    stored = stage(changes.named_rows(store.ledger.read().select("uuid", "date"), named))
+    history = lookup(journal.read(), named.select("uuid").distinct(), ["uuid"], "left_semi")
+    net = stage(changes.net_changes(named, history, stored.rows).withColumn("date", F.col("row.date")))
+
+    journal.append_missing(named.join(net.join_side.select("uuid", "was_stored"), "uuid"), ["change_id"])
+    store.ledger.merge(replace(net, dates=sorted({*stored.dates, *net.dates})), changes.apply_net_changes)
+
+
+def compact(table: Table, dates: Collection[date]) -> None:
+    """Rewrite some dates of a table into as few files as their size allows. Streams leave many small ones."""
+    table.replace_partitions(table.read(dates))
 
 
 def drop_column(table: Table, column: str) -> Table:

@@ -14,12 +14,11 @@ from ringbook.functions.ledger import CALL_KEY, planned_here
 from ringbook.functions.logic import names_that_hold
 from ringbook.jobs.runs import admit_plan
 from ringbook.operators.dispatch import outbox_rows
-from ringbook.operators.planning import plan_day
-from ringbook.operators.replay import settle_days, unmatched_events
+from ringbook.operators.replay import logged_activity, settle_days, stray_events
 from ringbook.programme import AFTERNOON, MORNING
-from ringbook.session import checkpoint
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.store import Store
+from ringbook.staging import checkpoint, stage
 
 
 def replay_day(store: Store, inputs: Inputs, run_date: date, origin: str, attempt: str = "first") -> None:
@@ -29,20 +28,16 @@ def replay_day(store: Store, inputs: Inputs, run_date: date, origin: str, attemp
     those. Name a new attempt to start from the ledger as it is now.
     """
     opening = store.snapshot(f"replay_{run_date:%Y%m%d}_{attempt}", store.ledger.read([run_date]))
-    accepted, _ = admit_plan(store, checkpoint(plan_day(inputs, opening, run_date)), opening)
-    day = checkpoint(
-        settle_days(
-            opening.unionByName(accepted),
-            inputs["responses"].where(F.col("date") == run_date),
-            inputs["callbacks"].where(on_day(F.col("event_ts"), run_date)),
-            inputs["runs"],
-            inputs["audio_files"],
-        )
-    )
+    planned = opening.unionByName(admit_plan(store, inputs, opening, run_date).rows)
+    responses = inputs["responses"].where(F.col("date") == run_date)
+    events = inputs["callbacks"].where(on_day(F.col("event_ts"), run_date))
+    activity = logged_activity(planned, responses, events, inputs["runs"], inputs["audio_files"])
+    day = checkpoint(settle_days(planned, activity, inputs["runs"]))
+
     slots = names_that_hold({MORNING: F.col("actual_call") & planned_here(), AFTERNOON: F.col("retried")})
     dialled = day.select("uuid", *CALL_KEY, F.explode(slots).alias("slot"))
     store.outbox.replace_partitions(outbox_rows(dialled, origin))
-    store.ledger.replace_partitions(day)
+    store.ledger.replace_dates(day, [run_date])
 
 
 def catch_up(store: Store, calls: DataFrame, inputs: Inputs) -> None:
@@ -51,8 +46,9 @@ def catch_up(store: Store, calls: DataFrame, inputs: Inputs) -> None:
     To catch up the store's own ledger, pass a ``Store.snapshot`` of it. Events that match no call are set
     aside.
     """
-    events = inputs["callbacks"]
-    strays = unmatched_events(events, calls).withColumn("reason", F.lit("no_call"))
-    store.quarantine("events").overwrite(strays)
-    settled = settle_days(calls, inputs["responses"], events, inputs["runs"], inputs["audio_files"])
-    store.ledger.replace_partitions(settled)
+    events, runs = inputs["callbacks"], inputs["runs"]
+    activity = stage(logged_activity(calls, inputs["responses"], events, runs, inputs["audio_files"]))
+    stray_numbers = stage(activity.rows.where("is_stray").select(*CALL_KEY))
+    strays = stray_events(events, stray_numbers.join_side)
+    store.quarantine("events").overwrite(strays.withColumn("reason", F.lit("no_call")))
+    store.ledger.replace_partitions(settle_days(calls, activity.join_side, runs))

@@ -12,9 +12,9 @@ from ringbook.models.classifier import Classifier, quality
 from ringbook.operators.joins import lookup
 from ringbook.programme import COMPLETED, COUNTRY_PREFIX
 from ringbook.schemas import LONG, TEXT, columns
-from ringbook.session import checkpoint
 from ringbook.sources.store import Store
 from ringbook.sources.table import Table
+from ringbook.staging import checkpoint
 
 log = logging.getLogger(__name__)
 

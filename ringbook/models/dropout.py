@@ -15,8 +15,8 @@ from ringbook.models.classifier import Classifier, fold_of, quality
 from ringbook.operators.cohorts import trial_arms
 from ringbook.operators.dictionary import with_answers
 from ringbook.reports.trial import ARMS, in_arm
-from ringbook.session import checkpoint
 from ringbook.sources.store import Store
+from ringbook.staging import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from ringbook.functions.cases import national_number
 from ringbook.functions.logic import holds
 from ringbook.programme import SITES
 from ringbook.reports.trial import ARMS, in_arm
-from ringbook.session import checkpoint
+from ringbook.staging import checkpoint
 
 _TALLIES = [f"{kind}_{arm}" for kind in ("n", "lost") for arm in ARMS]
 

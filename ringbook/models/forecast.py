@@ -2,54 +2,55 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# How much each of the last four weeks counts towards a site's level, latest first.
-_WEEK_WEIGHTS = (0.5, 0.3, 0.15, 0.05)
+# The part of last week's growth that is expected to go on.
+DAMPING = 0.7
 
-# The part of the recent trend that is expected to go on.
-_DAMPING = 0.7
+# With this many calls in a week, a site's own growth weighs as much as that of the whole programme.
+PRIOR_CALLS = 2000
+
+# A greater change in one week says that the ledger began or had a gap, not that there is a trend.
+MAX_GROWTH = 0.25
 
 
 def weekly_forecast(calls: DataFrame, first_date: date) -> DataFrame:
     """Per site, the calls forecast for seven days from ``first_date``, beside the real and last week's counts.
 
-    A site's week is its weighted level over the last four weeks, moved on by a damped trend, and is spread
-    over the weekdays as those four weeks were. Nothing from ``first_date`` on enters the forecast.
+    Patients stay on the list for weeks and keep their weekday, so a day is forecast as that of the week
+    before, grown at a damped rate. Nothing from ``first_date`` on enters the forecast.
     """
-    weeks = range(1, len(_WEEK_WEIGHTS) + 1)
     offset = F.datediff("date", F.lit(first_date))
-    dialled = calls.where(F.col("actual_call") & (F.col("date") < first_date + timedelta(weeks=1)))
-    daily = dialled.groupBy("site", "date").count()
-    counts = daily.select("site", F.pmod(offset, F.lit(7)).alias("day"), -F.floor(offset / 7), "count").toDF(
-        "site", "day", "weeks_ago", "count"
-    )
+
+    def calls_of(weeks_ago: int) -> Column:
+        return F.sum(F.when(offset == F.col("day") - 7 * weeks_ago, F.col("count")).otherwise(0))
+
     # Every site gets all seven days, also those on which it never dialled.
-    by_weekday = (
-        counts.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .withColumn("count", F.when(F.col("day") == F.col("weekday"), F.col("count")).otherwise(0))
-        .groupBy("site", "weekday")
+    days = (
+        calls.where(F.col("actual_call") & (F.col("date") < first_date + timedelta(weeks=1)))
+        .groupBy("site", "date")
+        .count()
+        .withColumn("day", F.explode(F.lit(list(range(7)))))
+        .groupBy("site", "day")
         .agg(
-            F.max("weeks_ago").alias("oldest"),
-            *(
-                F.sum(F.when(F.col("weeks_ago") == ago, F.col("count")).otherwise(0)).alias(f"ago_{ago}")
-                for ago in (0, *weeks)
-            ),
+            F.min("date").alias("since"),
+            calls_of(0).alias("n_actual"),
+            calls_of(1).alias("n_week_before"),
+            calls_of(2).alias("n_earlier"),
         )
-        .where(F.col("oldest") > 0)
+        .where(F.col("since") < first_date)
     )
 
-    total = {ago: F.sum(f"ago_{ago}").over(Window.partitionBy("site")) for ago in weeks}
-    level = sum(weight * total[ago] for ago, weight in zip(weeks, _WEEK_WEIGHTS))
-    level_age = sum(weight * ago for ago, weight in zip(weeks, _WEEK_WEIGHTS))
-    trend = (total[weeks[0]] - total[weeks[-1]]) / (len(weeks) - 1)
-    weekday_share = F.try_divide(sum(F.col(f"ago_{ago}") for ago in weeks), sum(total.values()))
-    forecast = F.greatest((level + _DAMPING * level_age * trend) * weekday_share, F.lit(0.0))
-    return by_weekday.select(
+    gain, base = F.sum(F.col("n_week_before") - F.col("n_earlier")), F.sum("n_earlier")
+    overall = days.agg(F.zeroifnull(F.try_divide(gain, base))).scalar()
+    site = Window.partitionBy("site")
+    growth = (gain.over(site) + PRIOR_CALLS * overall) / (base.over(site) + PRIOR_CALLS)
+    plausible = F.least(F.greatest(growth, F.lit(-MAX_GROWTH)), F.lit(MAX_GROWTH))
+    return days.select(
         "site",
-        F.date_add(F.lit(first_date), "weekday").alias("date"),
-        F.col("ago_0").alias("n_actual"),
-        F.col("ago_1").alias("n_week_before"),
-        forecast.alias("forecast"),
+        F.date_add(F.lit(first_date), "day").alias("date"),
+        "n_actual",
+        "n_week_before",
+        (F.col("n_week_before") * (1 + DAMPING * plausible)).alias("forecast"),
     )

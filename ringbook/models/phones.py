@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ringbook.functions.ledger import completed_in, is_missed_visit
 from ringbook.programme import AFTERNOON, MORNING, SLOTS
-from ringbook.session import checkpoint
+from ringbook.staging import checkpoint, stage
+
+_STARTS = 20
 
 
 def segments(calls: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
@@ -22,10 +24,18 @@ def segments(calls: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
 
     # Shares are fractions of a few calls, so most phones coincide and each point is fitted once.
     features = array_to_vector(F.array(*shares))
-    points = checkpoint(phones.groupBy(*shares).count().withColumn("features", features))
-    if points.isEmpty():
+    points = stage(phones.groupBy(*shares).count())
+    if points.count < 2:
         return phones.withColumn("segment", F.lit(0))
-    model = KMeans(k=k, seed=seed, weightCol="count", predictionCol="segment").fit(points)
+
+    # A start can leave a segment empty, above all when there are few points. Then another is tried.
+    weighted = points.rows.withColumn("features", features)
+    for attempt in range(_STARTS):
+        start = "random" if attempt else "k-means||"
+        kmeans = KMeans(k=k, initMode=start, seed=seed + attempt, weightCol="count", predictionCol="segment")
+        model = kmeans.fit(weighted)
+        if sum(size > 0 for size in model.summary.clusterSizes) == min(k, points.count):
+            break
     return model.transform(phones.withColumn("features", features)).drop("features")
 
 

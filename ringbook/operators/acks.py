@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringbook import programme
-from ringbook.functions.ledger import ACK_FIELDS, CALL_KEY, write_slot
-from ringbook.functions.logic import evaluated_once
+from ringbook.functions.ledger import ACK_FIELDS, CALL_KEY
+from ringbook.functions.logic import evaluated_once, greatest_if_new, holds
 from ringbook.functions.text import json_value
 from ringbook.operators.joins import lookup
 
-_BODY = "struct<errorMessage: variant, entries: variant>"
 _ENTRIES = "array<struct<phoneNumber: string, status: string>>"
 
+# The message is read as a variant because a string would also take 5 or {}.
+_BODY = f"struct<errorMessage: variant, entries: {_ENTRIES}>"
+_ANY_BODY = "struct<errorMessage: variant, entries: variant>"
+
 
 def parse_replies(responses: DataFrame) -> DataFrame:
     """Add to each response what its body says.
@@ -22,31 +25,29 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     ``bulk_status`` of all its numbers. Any other has ``entries``. ``malformed`` marks the client errors that
     are due to an unreadable body.
     """
-    # Both fields are read as variants because a struct of strings would take 5 or {} for a message.
-    body = F.when(F.col("client_error").isNull(), json_value(F.col("body"), _BODY))
-    raw_message = F.col("_body.errorMessage")
-    reply = F.struct(
-        F.when(F.schema_of_variant(raw_message) == "STRING", raw_message.cast("string")).alias("message"),
-        F.col("_body.entries").try_cast(_ENTRIES).alias("entries"),
-    )
-    message, entries = F.col("_reply.message"), F.col("_reply.entries")
+    # The slower second reading is for valid JSON whose entries have an unexpected shape.
+    text = F.when(F.isnull("client_error"), F.col("body"))
+    body = F.coalesce(json_value(text, _BODY), json_value(text, _ANY_BODY).try_cast(_BODY))
+
+    any_message, entries = F.col("_body.errorMessage"), F.col("_body.entries")
+    message = F.when(F.schema_of_variant(any_message) == "STRING", any_message.cast("string"))
     is_sound = (message == programme.NO_ERROR) & entries.isNotNull()
     is_refused = message != programme.NO_ERROR
     client_error = F.coalesce("client_error", F.lit(programme.MALFORMED_RESPONSE))
 
-    def by_kind(refused: Column, broken: Column) -> Column:
+    def by_kind(refused: Column | str | bool, broken: Column | str) -> Column:
         return F.when(is_sound, None).when(is_refused, refused).otherwise(broken)
 
-    parsed = responses.withColumn("_body", evaluated_once(body)).withColumn("_reply", evaluated_once(reply))
-    return parsed.select(
+    return responses.withColumn("_body", evaluated_once(body)).select(
         *responses.columns,
         F.when(is_sound, entries).alias("entries"),
-        by_kind(F.lit("api_error"), F.lit("client_error")).alias("failure"),
+        by_kind("api_error", "client_error").alias("failure"),
         by_kind(
             F.concat(F.lit(programme.API_ERROR_PREFIX), message),
             F.concat(F.lit(programme.CLIENT_ERROR_PREFIX), client_error),
         ).alias("bulk_status"),
-    ).withColumn("malformed", F.col("failure").eqNullSafe("client_error") & F.col("client_error").isNull())
+        holds(by_kind(False, F.isnull("client_error"))).alias("malformed"),
+    )
 
 
 def explode_entries(replies: DataFrame) -> DataFrame:
@@ -82,44 +83,52 @@ def number_acks(replies: DataFrame) -> DataFrame:
     an entry gets the bulk status, or nulls if the batch was sound. Entries for unsent numbers are dropped.
     """
     entries = F.coalesce("entries", F.array().cast(_ENTRIES))
+    unsent = F.array_compact(F.array_except(entries.phoneNumber, "numbers"))
+    asked_for = F.filter(entries, lambda entry: ~F.array_contains("unsent", entry.phoneNumber))
+    listed = F.col("entries.phoneNumber")
+    phones = F.concat(listed, F.array_except("numbers", listed)).alias("phone")
+    answers = F.posexplode(F.arrays_zip(phones, F.col("entries.status").alias("status")))
+
+    status = F.coalesce("bulk_status", "answer.status")
+    is_answered = F.isnotnull("bulk_status") | (F.col("pos") < F.col("n_listed"))
+    queued = F.when(is_answered, status.eqNullSafe(programme.QUEUED))
+    ack = F.struct("batch_id", "pos", queued.alias("at_queued"), status.alias("at_queue_status"))
+    return (
+        replies.withColumn("unsent", evaluated_once(unsent))
+        .withColumn("entries", F.when(F.size("unsent") > 0, asked_for).otherwise(entries))
+        .select("*", F.size("entries").alias("n_listed"))
+        .select("batch_id", "date", "slot", "bulk_status", "n_listed", answers.alias("pos", "answer"))
+        .select("date", "slot", "answer.phone", ack.alias("ack"))
+        .where(F.isnotnull("phone"))
+    )
 
-    def answer(phone: Column, pos: Column, queued: Column, status: Column) -> Column:
-        ack = F.struct(
-            "batch_id", pos.alias("pos"), queued.alias("at_queued"), status.alias("at_queue_status")
-        )
-        return F.struct(phone.alias("phone"), ack.alias("ack"))
 
-    def from_entry(entry: Column, pos: Column) -> Column:
-        return answer(entry.phoneNumber, pos, entry.status.eqNullSafe(programme.QUEUED), entry.status)
+def latest_acks(responses: DataFrame, slots: Sequence[str] = programme.SLOTS) -> DataFrame:
+    """One row per date and phone, with the ack that counts for each slot in ``<slot>_ack``."""
+    acks = number_acks(parse_replies(responses.where(F.col("slot").isin(*slots))))
+    return acks.groupBy(*CALL_KEY).agg(*(F.max(_ack_of(slot)).alias(f"{slot}_ack") for slot in slots))
 
-    def from_batch(phone: Column) -> Column:
-        return answer(phone, F.lit(-1), F.when(F.col("failure").isNotNull(), False), F.col("bulk_status"))
 
-    listed = F.filter(F.transform(entries, from_entry), lambda row: ~F.array_contains("_unsent", row.phone))
-    unlisted = F.transform(F.array_except("numbers", entries.phoneNumber), from_batch)
+def newer_acks(responses: DataFrame, applied: DataFrame) -> DataFrame:
+    """``latest_acks`` without those that lose against one in ``applied``, which holds earlier results."""
+    names = {slot: f"{slot}_ack" for slot in programme.SLOTS}
     return (
-        replies.withColumn(
-            "_unsent", evaluated_once(F.array_compact(F.array_except(entries.phoneNumber, "numbers")))
-        )
-        .select("date", "slot", F.inline(F.concat(listed, unlisted)))
-        .where(F.col("phone").isNotNull())
+        number_acks(parse_replies(responses))
+        .withColumns({"is_new": F.lit(True)} | {name: _ack_of(slot) for slot, name in names.items()})
+        .unionByName(applied, allowMissingColumns=True)
+        .groupBy(*CALL_KEY)
+        .agg(*(greatest_if_new(F.col(name), F.col("is_new")).alias(name) for name in names.values()))
+        .dropna("all", subset=list(names.values()))
     )
 
 
-def latest_acks(acks: DataFrame, slots: Sequence[str] = programme.SLOTS) -> DataFrame:
-    """One row per date and phone, with the ack that counts for each slot in ``<slot>_ack``."""
-    latest = (F.max(F.when(F.col("slot") == slot, F.col("ack"))).alias(f"{slot}_ack") for slot in slots)
-    return acks.where(F.col("slot").isin(*slots)).groupBy(*CALL_KEY).agg(*latest)
-
-
-def acks_of(responses: DataFrame, slots: Sequence[str] = programme.SLOTS) -> DataFrame:
-    """``latest_acks`` straight from the response log."""
-    return latest_acks(number_acks(parse_replies(responses)), slots)
+def _ack_of(slot: str) -> Column:
+    return F.when(F.col("slot") == slot, F.col("ack"))
 
 
 def reconcile(calls: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per actual call and slot in which its number was sent: whether the provider accepted it."""
-    matched = lookup(calls.where("actual_call").select("uuid", *CALL_KEY), acks_of(responses), CALL_KEY, "inner")
+    matched = lookup(calls.where("actual_call"), latest_acks(responses), CALL_KEY, "inner")
     per_slot = (F.struct(F.lit(s).alias("slot"), F.col(f"{s}_ack").alias("ack")) for s in programme.SLOTS)
     return (
         matched.select("uuid", F.inline(F.array(*per_slot)))
@@ -136,14 +145,6 @@ def reconcile(calls: DataFrame, responses: DataFrame) -> DataFrame:
 
 def queue_statuses(dialled: DataFrame, responses: DataFrame, slot: str) -> DataFrame:
     """The two queue columns of a slot for each dialled call; null if no request lists its number."""
-    matched = lookup(dialled.select("uuid", *CALL_KEY), acks_of(responses, [slot]), CALL_KEY)
+    matched = lookup(dialled.select("uuid", *CALL_KEY), latest_acks(responses, [slot]), CALL_KEY)
     ack = F.col(f"{slot}_ack")
     return matched.select("uuid", *(ack[field].alias(f"{slot}_{field}") for field in ACK_FIELDS))
-
-
-def apply_acks(calls: DataFrame, latest: DataFrame) -> DataFrame:
-    """The ledger with the acks of ``latest_acks`` written to its queue columns."""
-    matched = lookup(calls, latest, CALL_KEY)
-    for slot in programme.SLOTS:
-        matched = matched.withColumns(write_slot(slot, ACK_FIELDS, F.col(f"{slot}_ack")))
-    return matched.select(calls.columns)

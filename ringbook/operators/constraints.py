@@ -33,12 +33,12 @@ KEYED_BY_UUID = Constraints(primary_key="uuid", not_null=("uuid",))
 
 def is_incomplete(required: Sequence[str] = schemas.LEDGER_REQUIRED) -> Column:
     """A required column is null. Empty text is no null."""
-    return any_of(F.col(name).isNull() for name in required)
+    return any_of(F.isnull(name) for name in required)
 
 
 def null_columns(required: Sequence[str] = schemas.LEDGER_REQUIRED) -> Column:
     """A quarantine reason that names the null columns, such as ``null_site,null_language``."""
-    return F.array_join(names_that_hold({f"null_{name}": F.col(name).isNull() for name in required}), ",")
+    return F.array_join(names_that_hold({f"null_{name}": F.isnull(name) for name in required}), ",")
 
 
 def count_violations(rows: DataFrame, rules: Constraints) -> DataFrame:
@@ -52,7 +52,7 @@ def count_violations(rows: DataFrame, rules: Constraints) -> DataFrame:
         return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
     # Nulls are counted in the scan. Each key shuffles its own column alone, without those counters.
-    result = report({("not_null", name): F.count_if(F.col(name).isNull()) for name in rules.not_null})
+    result = report({("not_null", name): F.count_if(F.isnull(name)) for name in rules.not_null})
     for name, rule in rules.keys.items():
         result = result.unionByName(report({(rule, name): F.count(name) - F.count_distinct(name)}))
     return result
@@ -80,8 +80,6 @@ def require_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fit rows to a table by column name: omitted columns become null, unknown ones are an error."""
-    supplied = set(rows.columns)
-    if unknown := sorted(supplied.difference(schema.names)):
+    if unknown := sorted(set(rows.columns).difference(schema.names)):
         raise SchemaError(f"the table has no column {', '.join(unknown)}")
-    values = {field: F.col(field.name) if field.name in supplied else F.lit(None) for field in schema}
-    return rows.select(*(value.cast(field.dataType).alias(field.name) for field, value in values.items()))
+    return rows.to(schema)

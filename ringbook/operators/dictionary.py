@@ -3,7 +3,7 @@
 from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringbook.errors import SchemaError
@@ -37,14 +37,21 @@ def read_dictionary(dictionary: DataFrame) -> list[Declared]:
     return declared
 
 
-def check_keys(forms: DataFrame, rules: Constraints) -> DataFrame:
-    """Add ``reason``: the key rules that a row breaks, or null. All rows that share a key break it."""
+def shared_keys(forms: DataFrame, rules: Constraints) -> DataFrame:
+    """The values that several rows have in a key column, as rows of ``key`` and ``value``."""
+    values = forms.unpivot([], list(rules.keys), "key", "value").dropna()
+    return values.groupBy("key", "value").count().where(F.col("count") > 1).drop("count")
+
+
+def check_keys(forms: DataFrame, shared: DataFrame, rules: Constraints) -> DataFrame:
+    """Add ``reason``: the key rules that a row breaks, or null. All rows with ``shared_keys`` break them."""
     checked = forms
-    problems = {f"null_{name}": F.col(name).isNull() for name in rules.not_null}
+    problems = {f"null_{name}": F.isnull(name) for name in rules.not_null}
     for name in rules.keys:
-        shared = forms.groupBy(name).agg((F.count("*") > 1).alias(f"shared_{name}")).where(f"shared_{name}")
-        checked = lookup(checked, shared, [name])
-        problems[f"shared_{name}"] = F.col(f"shared_{name}")
+        problem = f"shared_{name}"
+        values = shared.where(F.col("key") == name).select(F.col("value").alias(name))
+        checked = lookup(checked, values.withColumn(problem, F.lit(True)), [name])
+        problems[problem] = F.col(problem)
     reason = F.nullif(F.array_join(names_that_hold(problems), ","), F.lit(""))
     return checked.select(*forms.columns, reason.alias("reason"))
 
@@ -54,33 +61,35 @@ def with_answers(forms: DataFrame) -> DataFrame:
     return forms.withColumn("answers", evaluated_once(json_value(F.col("form"), "map<string, string>")))
 
 
-def typed_rows(forms: DataFrame, declared: list[Declared]) -> DataFrame:
-    """The declared columns of each form. Unreadable answers become null."""
-    values = (typed_value(_raw_text(forms, column), column.dtype).alias(column.db_name) for column in declared)
-    return with_answers(forms).select(*values)
-
-
-def profile(forms: DataFrame, declared: list[Declared]) -> DataFrame:
-    """Per ``position`` of the dictionary, how many answers are filled, distinct and unreadable."""
-
-    def cell(column: Declared) -> Column:
-        raw = _raw_text(forms, column)
-        position = F.lit(column.position).cast("long").alias("position")
-        return F.struct(position, raw.alias("raw"), typed_value(raw, column.dtype).cast("string").alias("value"))
-
-    cells = with_answers(forms).select(F.inline(F.array(*map(cell, declared))))
-    values = cells.groupBy("position", "value").agg(
-        F.count("value").alias("n_filled"),
-        F.count_if(is_unreadable(F.col("raw"), F.col("value"))).alias("n_unreadable"),
-    )
-    return values.groupBy("position").agg(
-        F.sum("n_filled").alias("n_filled"),
-        F.count("value").alias("n_distinct"),
-        F.sum("n_unreadable").alias("n_unreadable"),
+def typed_rows(forms: DataFrame, declared: list[Declared], unreadable: Observation) -> DataFrame:
+    """The declared columns of each form, taken from its own columns or else from its answers.
+
+    Unreadable answers become null. The action that computes the rows counts them into ``unreadable``, by
+    position, so that no form has to be parsed twice.
+    """
+    texts, values, counts = [], [], []
+    for position, name, dtype in declared:
+        text = F.col(name).cast("string") if name in forms.columns else F.col("answers")[name]
+        raw, typed = f"raw_{position}", f"typed_{position}"
+        texts.append(text.alias(raw))
+        values.append(typed_value(F.col(raw), dtype).alias(typed))
+        counts.append(F.count_if(is_unreadable(F.col(raw), F.col(typed))).alias(str(position)))
+    return (
+        with_answers(forms)
+        .select(*texts)
+        .select("*", *values)
+        .observe(unreadable, *counts)
+        .select(*(F.col(f"typed_{column.position}").alias(column.db_name) for column in declared))
     )
 
 
-def _raw_text(forms: DataFrame, column: Declared) -> Column:
-    if column.db_name in forms.columns:
-        return F.col(column.db_name).cast("string")
-    return F.col("answers")[column.db_name]
+def count_values(typed: DataFrame, declared: list[Declared]) -> DataFrame:
+    """Per ``position`` that has any, the number of values in the typed table and of distinct ones."""
+    positions = [str(column.position) for column in declared]
+    texts = typed.toDF(*positions).select(*(F.col(name).cast("string") for name in positions))
+    return (
+        texts.unpivot([], positions, "position", "value")
+        .dropna()
+        .groupBy(F.col("position").cast("long").alias("position"))
+        .agg(F.count("*").alias("n_filled"), F.count_distinct("value").alias("n_distinct"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringbook.operators.joins import lookup
-from ringbook.session import checkpoint
+from ringbook.staging import checkpoint
 
 # The most edges that one task searches in memory. Larger components are searched by joins.
 EDGES_PER_TASK = 250_000

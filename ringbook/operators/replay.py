@@ -16,26 +16,30 @@ from ringbook.functions.ledger import (
 )
 from ringbook.functions.logic import holds
 from ringbook.functions.messages import audio_key
-from ringbook.operators.acks import acks_of
+from ringbook.operators.acks import latest_acks
 from ringbook.operators.joins import lookup
 from ringbook.operators.recording import audio_values
 from ringbook.operators.routing import caller_directory, resolve_assets, with_call_key
 from ringbook.programme import AFTERNOON, MORNING, SLOTS
 
 
-def settle_days(
+def logged_activity(
     calls: DataFrame, responses: DataFrame, events: DataFrame, runs: DataFrame, audio_files: DataFrame
 ) -> DataFrame:
-    """The ledger after each date's logs, and in ``retried`` whether its afternoon run took the row over.
+    """The logs reduced to one row per date and phone, which is how all their entries address calls.
+
+    ``is_stray`` marks a number that had events on a day on which it was not dialled.
+    """
+    return _event_writes(calls, events, runs, audio_files).join(latest_acks(responses), CALL_KEY, "full")
+
+
+def settle_days(calls: DataFrame, activity: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ledger after its ``logged_activity``, and in ``retried`` whether an afternoon run took a row over.
 
     A day has four steps: the morning acks, the events before the afternoon run, that run, and the events
-    from then on. A date that is not in ``runs`` has only the first two. All steps address calls by date and
-    phone, so the logs are reduced to one row per number and the ledger is joined once.
+    from then on. A date that is not in ``runs`` has only the first two. One join serves them all.
     """
-    # One row per calendar day.
-    runs = F.broadcast(runs.select("date", "cutover_ts"))
-    activity = _event_writes(calls, events, runs, audio_files).join(acks_of(responses), CALL_KEY, "full")
-    rows = lookup(calls, activity, CALL_KEY).join(runs, "date", "left")
+    rows = _with_cutover(lookup(calls, activity, CALL_KEY), runs)
 
     rows = rows.withColumns(
         write_slot(MORNING, ACK_FIELDS, F.col("morning_ack"))
@@ -59,13 +63,19 @@ def settle_days(
     return rows.withColumns(late).select(*calls.columns, "retried")
 
 
+def stray_events(events: DataFrame, stray_numbers: DataFrame) -> DataFrame:
+    """The events of these dates and numbers, each once and with its ``date``."""
+    strays = lookup(with_call_key(events), stray_numbers, CALL_KEY, "left_semi")
+    anonymous = with_call_key(events.where(F.col("callerNumber").isNull()))
+    return strays.unionByName(anonymous).select(*events.columns, "date").distinct()
+
+
 def _event_writes(calls: DataFrame, events: DataFrame, runs: DataFrame, audio_files: DataFrame) -> DataFrame:
     """Per date and phone, what events write before the afternoon run and after it, and to which slot."""
     is_late = holds(F.col("event_ts") >= F.col("cutover_ts"))
     may_play = is_connect() & ~is_inbound()
     by_number = (
-        with_call_key(events)
-        .join(runs, "date", "left")
+        _with_cutover(with_call_key(events), runs)
         .groupBy(*CALL_KEY)
         .agg(
             F.max(F.when(is_end() & ~is_late, outcome())).alias("early_outcome"),
@@ -79,7 +89,7 @@ def _event_writes(calls: DataFrame, events: DataFrame, runs: DataFrame, audio_fi
 
     # Late events follow the number's first call, so take that call through the morning and the switch.
     numbers = (
-        resolve_assets(by_number.join(first_calls, CALL_KEY), audio_files)
+        resolve_assets(by_number.join(first_calls, CALL_KEY, "left"), audio_files)
         .withColumns(write_slot(MORNING, ["endstatus"], F.col("early_outcome")))
         .withColumn("curr_call", slot_after_switch())
     )
@@ -91,11 +101,10 @@ def _event_writes(calls: DataFrame, events: DataFrame, runs: DataFrame, audio_fi
         current_slot().alias("late_slot"),
         F.when(F.col("late_connect"), audio).alias("late_audio"),
         "late_outcome",
+        F.col("n_matches").isNull().alias("is_stray"),
     )
 
 
-def unmatched_events(events: DataFrame, calls: DataFrame) -> DataFrame:
-    """The events for whose date and number no call was dialled, each once, with their ``date``."""
-    dialled = calls.where("actual_call").select(*CALL_KEY).distinct()
-    strays = lookup(with_call_key(events), dialled, CALL_KEY, "left_anti")
-    return strays.select(*events.columns, "date").distinct()
+def _with_cutover(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    # There is one run per calendar day at most.
+    return rows.join(F.broadcast(runs.select("date", "cutover_ts")), "date", "left")

@@ -1,12 +1,13 @@
 """Defaults and helpers of the named queries."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.store import Store
 
 # What a query assumes unless it is told otherwise. The number and the address are placeholders.
 RUN_DATE = date(2024, 1, 15)
+DAY_BEFORE = RUN_DATE - timedelta(days=1)
 ORIGIN = "+000"
 AUDIO_URL = "https://example.invalid/audio/"
 

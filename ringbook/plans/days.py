@@ -14,7 +14,7 @@ from ringbook.jobs.runs import run_afternoon, run_morning, switch_to_afternoon
 from ringbook.plans.common import AUDIO_URL, ORIGIN, RUN_DATE, working_copy
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.store import Store
-from ringbook.sources.table import dates_in
+from ringbook.sources.table import count_by_date, dates_in
 from ringbook.streaming.ledger import CallbackStream
 
 
@@ -43,7 +43,7 @@ def guarded_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switch every date's retries to the afternoon under the row-count guard, and return each row's slot."""
     inputs = Inputs(spark, data_dir)
     store = working_copy(inputs)
-    switch_to_afternoon(store, dict(inputs["calls"].where(needs_retry()).groupBy("date").count().collect()))
+    switch_to_afternoon(store, count_by_date(inputs["calls"].where(needs_retry())))
     return store.ledger.read().select("uuid", "date", "curr_call")
 
 

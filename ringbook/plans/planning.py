@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ringbook.operators import cohorts, planning
 from ringbook.plans.common import RUN_DATE
 from ringbook.reports import planning as reports
-from ringbook.session import checkpoint
 from ringbook.sources.inputs import Inputs, read
+from ringbook.staging import checkpoint
 
 
 def reminder_cohort(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

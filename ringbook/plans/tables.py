@@ -1,6 +1,6 @@
 """Loading, checking and changing stored tables."""
 
-from datetime import date, timedelta
+from datetime import date
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 from ringbook import schemas
 from ringbook.jobs import admissions, maintenance
 from ringbook.operators import changes, constraints
-from ringbook.plans.common import RUN_DATE, working_copy
+from ringbook.plans.common import DAY_BEFORE, working_copy
 from ringbook.reports.operations import ledger_totals
 from ringbook.sources.inputs import Inputs, read
 from ringbook.sources.sql import run_statement
 from ringbook.sources.store import Store
 
 _ALL_CALLS = "SELECT uuid, pid, phone, language, site, call_type, phone_type FROM calls"
-_DAY_BEFORE = RUN_DATE - timedelta(days=1)
 
 
 def _feed(inputs: Inputs, op: str) -> DataFrame:
     return inputs["ledger_changes"].where(changes.is_op(op))
 
 
-def sql_source(spark: SparkSession, data_dir: str, run_date: date = _DAY_BEFORE) -> DataFrame:
+def sql_source(spark: SparkSession, data_dir: str, run_date: date = DAY_BEFORE) -> DataFrame:
     """Select a day's retries with a statement file, which takes precedence over a statement text."""
     with resources.as_file(resources.files(__package__) / "statements" / "retries.sql") as file:
         tables = {"calls": Inputs(spark, data_dir)["calls"]}

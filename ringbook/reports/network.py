@@ -1,6 +1,6 @@
 """The network of patients who share phones. Patients meet through a phone and are never paired up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringbook.functions.cases import is_active, normalize_phone
@@ -10,61 +10,85 @@ from ringbook.operators.cohorts import trial_arms
 from ringbook.operators.graph import connected_components, nearest_source
 from ringbook.operators.joins import lookup
 from ringbook.programme import COUNTRY_PREFIX
-from ringbook.session import checkpoint
+from ringbook.staging import checkpoint
 
 
 def phone_holdings(patients: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each patient with every number that they have or had. A missing or empty phone gives a null."""
-    held = calls.select("pid", "phone").union(patients.select("pid", normalize_phone(F.col("phone"))))
-    return held.select("pid", F.nullif("phone", F.lit(COUNTRY_PREFIX)).alias("phone")).distinct()
+    """The ``pid`` and ``phone`` of every case and ledger row. A missing or empty phone gives a null.
+
+    Cases say whether they are ``active``, and ledger rows whether the patient was ``reached``.
+    """
+    now = patients.select("pid", normalize_phone(F.col("phone")).alias("phone"), is_active().alias("active"))
+    earlier = calls.select("pid", "phone", completed().alias("reached"))
+    held = now.unionByName(earlier, allowMissingColumns=True)
+    return held.withColumn("phone", F.nullif("phone", F.lit(COUNTRY_PREFIX)))
 
 
 def sharing_groups(patients: DataFrame, calls: DataFrame, assignments: DataFrame) -> DataFrame:
     """The groups of patients connected by shared phones, and whether messages can spill between arms."""
-    holdings = checkpoint(phone_holdings(patients, calls))
-
-    # A phone stands for its smallest holder. Only patients with several such anchors connect anything, so
-    # the graph that is left to search is a small part of the whole.
-    anchors = holdings.dropna().groupBy("phone").agg(F.min("pid").alias("anchor"))
-    anchored = lookup(holdings, anchors, ["phone"]).select("pid", F.coalesce("anchor", "pid").alias("a"))
-    homes = checkpoint(anchored.groupBy("pid").agg(F.min("a").alias("b"), F.count("*").alias("n_phones")))
-    bridges = lookup(anchored, homes.where(F.col("n_phones") > 1), ["pid"], "inner")
-    components = connected_components(bridges.where(F.col("a") != F.col("b")))
-
-    members = lookup(homes, components.withColumnRenamed("node", "b"), ["b"]).select(
-        "pid", F.coalesce("component", "b").alias("group_id")
-    )
-    has_arm = {arm: F.bool_or(F.col("arm").eqNullSafe(arm)) for arm in ("calls", "control")}
+    holdings = phone_holdings(patients, calls)
+    homes = holdings.groupBy("pid").agg(F.min("phone").alias("home"), _has_several_phones().alias("bridges"))
+    homes = checkpoint(homes.join(trial_arms(assignments).select("pid", "arm"), "pid", "left"))
+
+    # A patient belongs where their first phone does. Only those with several phones connect one phone to
+    # another, so the graph that is left to search is a small part of the whole.
+    links = lookup(holdings, homes.where("bridges"), ["pid"], "inner").where(F.col("phone") != F.col("home"))
+    components = connected_components(links.select("phone", "home").toDF("a", "b"))
+
+    members = lookup(homes, components.withColumnRenamed("node", "home"), ["home"])
+    members = members.withColumn("component", F.coalesce("component", "home"))
     groups = (
-        members.join(trial_arms(assignments), "pid", "left")
-        .groupBy("group_id")
-        .agg(F.count("*").alias("n_members"), (has_arm["calls"] & has_arm["control"]).alias("mixed_arms"))
+        members.dropna(subset="home")
+        .groupBy("component")
+        .agg(
+            F.min("pid").alias("group_id"),
+            F.count("*").alias("n_members"),
+            (F.min("arm") != F.max("arm")).alias("mixed_arms"),
+        )
+        .where(F.col("n_members") > 1)
+    )
+    return lookup(members, groups, ["component"]).select(
+        "pid",
+        F.coalesce("group_id", "pid").alias("group_id"),
+        F.coalesce("n_members", F.lit(1)).alias("n_members"),
+        holds(F.col("mixed_arms")).alias("mixed_arms"),
     )
-    return lookup(members, groups, ["group_id"]).select("pid", "group_id", "n_members", "mixed_arms")
 
 
 def relay_hops(patients: DataFrame, calls: DataFrame) -> DataFrame:
-    """For each listed, active patient who was never reached, the nearest one who was, along shared phones."""
-    listed = calls.groupBy("pid").agg(F.bool_or(completed()).alias("reached"))
-    holdings = checkpoint(lookup(phone_holdings(patients, calls).dropna(), listed, ["pid"]))
-    shared_phones = (
-        holdings.groupBy("phone")
-        .agg(F.count("*").alias("n_holders"), F.min(F.when(F.col("reached"), F.col("pid"))).alias("source"))
-        .where(F.col("n_holders") > 1)
+    """For each listed, active patient who was never reached, the nearest who was, along shared phones."""
+    holdings = phone_holdings(patients, calls)
+    people = holdings.groupBy("pid").agg(
+        holds(F.bool_or("reached")).alias("reached"),
+        (F.bool_or("active") & ~F.bool_or("reached")).alias("wanted"),
+        _has_several_phones().alias("bridges"),
     )
-    links = checkpoint(lookup(holdings.where(~holds(F.col("reached"))), shared_phones, ["phone"], "inner"))
+    involved = people.where(F.col("reached") | F.col("wanted") | F.col("bridges"))
+    held = checkpoint(lookup(holdings.select("pid", "phone").distinct(), involved, ["pid"], "inner"))
+    sources = held.where("reached").groupBy("phone").agg(F.min("pid").alias("source"))
+    links = checkpoint(lookup(held.where(~F.col("reached")), sources, ["phone"]))
 
-    # The first hop is a plain join and settles most patients. The search goes on from them, over the
-    # phones that no reached patient holds; it takes two steps, to a phone and to a holder, per hop.
+    # The first hop is the join above and settles most patients. Longer paths lead through patients with
+    # several phones, and take two steps per hop: to a phone, and on to one of its holders.
     patient, phone = F.concat(F.lit("patient "), "pid"), F.concat(F.lit("phone "), "phone")
-    one_hop = links.dropna(subset="source").groupBy(patient.alias("node")).agg(F.min("source").alias("source"))
-    further = links.where(F.col("source").isNull()).select(patient.alias("a"), phone.alias("b"))
-    nearest = nearest_source(further, one_hop)
+    bridges = links.where("bridges").dropna(subset="phone")
+    one_hop = bridges.dropna(subset="source").groupBy(patient.alias("node"))
+    further = bridges.where(F.col("source").isNull()).select(patient.alias("a"), phone.alias("b"))
+    nearest = nearest_source(further, one_hop.agg(F.min("source").alias("source")))
+
+    def path(hops: Column) -> Column:
+        found = F.struct(hops.cast("int").alias("hops"), F.col("source").alias("relay_pid"))
+        return F.when(F.col("source").isNotNull(), found)
 
-    wanted = patients.where(is_active()).join(listed.where(~F.col("reached")), "pid", "left_semi")
-    hops = (F.col("distance") / 2 + 1).cast("int")
+    direct = links.where("wanted").select("pid", phone.alias("node"), path(F.lit(1)).alias("direct"))
+    indirect = nearest.select("node", path((F.col("distance") + 3) / 2).alias("indirect"))
     return (
-        wanted.select("pid", patient.alias("node"))
-        .join(nearest, "node", "left")
-        .select("pid", hops.alias("hops"), F.col("source").alias("relay_pid"))
+        lookup(direct, indirect, ["node"])
+        .groupBy("pid")
+        .agg(F.min(F.coalesce("direct", "indirect")).alias("shortest"))
+        .select("pid", "shortest.*")
     )
+
+
+def _has_several_phones() -> Column:
+    return F.min("phone") != F.max("phone")

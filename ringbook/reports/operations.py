@@ -1,6 +1,6 @@
 """Reports on the daily calling, read from the ledger alone."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringbook.functions.calendar import week_of_date
@@ -84,31 +84,50 @@ def daily_funnel(calls: DataFrame) -> DataFrame:
 def weekly_reach(calls: DataFrame) -> DataFrame:
     """Patients reached and airtime used by week, site and message, with exact subtotals at every ``level``.
 
-    A plain rollup with three distinct counts would copy each row sixteen times. Rolling up once with the
-    patient and once with the phone in every grouping set copies it eight times, and in narrower rows.
+    A plain rollup with three distinct counts would shuffle each row sixteen times. Instead, the cells of a
+    patient or phone are put in order, and each notes the coarsest level at which it opens a new group. The
+    distinct counts are then plain sums. No window holds more rows than the report has cells.
     """
     groups = ["week", "site", "call_type"]
     seconds = sum(F.greatest(f"{slot}_duration", F.lit(0)) for slot in SLOTS)
-    dialled = calls.where("actual_call").withColumns(
-        {"week": week_of_date(F.col("date")), "seconds": seconds, "reached": completed()}
+    dialled = calls.where("actual_call").withColumn("week", week_of_date(F.col("date")))
+    cell = F.struct(*groups)
+
+    def in_order(member: str) -> WindowSpec:
+        return Window.partitionBy(member).orderBy(*groups)
+
+    def new_from_level(previous: Column) -> Column:
+        level = F.when(previous.isNull(), 0)
+        for depth, name in enumerate(groups, start=1):
+            level = level.when(previous[name] != F.col(name), depth)
+        return level
+
+    earlier = in_order("pid").rowsBetween(Window.unboundedPreceding, -1)
+    patients = (
+        dialled.groupBy("pid", *groups)
+        .agg(F.count("*").alias("n"), F.sum(seconds).alias("seconds"), F.bool_or(completed()).alias("reached"))
+        .withColumn("previous", F.lag(cell).over(in_order("pid")))
+        .withColumn("previous_reached", F.last(F.when(F.col("reached"), cell), ignorenulls=True).over(earlier))
+        .withColumn("n_patients", new_from_level(F.col("previous")))
+        .withColumn("n_reached", F.when(F.col("reached"), new_from_level(F.col("previous_reached"))))
     )
-
-    def rolled_up_by(member: str, *measures: Column) -> DataFrame:
-        sets = [[*groups[:level], member] for level in range(len(groups) + 1)]
-        level = (len(groups) - F.bit_count(F.grouping_id())).alias("level")
-        return dialled.groupingSets(sets, *groups, member).agg(level, *measures)
-
-    patients = rolled_up_by(
-        "pid", F.count("*").alias("n"), F.bool_or("reached").alias("reached"), F.sum("seconds").alias("seconds")
+    phones = (
+        dialled.select("phone", *groups)
+        .distinct()
+        .withColumn("previous", F.lag(cell).over(in_order("phone")))
+        .withColumn("n_phones", new_from_level(F.col("previous")))
     )
+
+    members, level = ["n_patients", "n_phones", "n_reached"], F.col("level")
     return (
-        patients.unionByName(rolled_up_by("phone"), allowMissingColumns=True)
-        .groupBy("level", *groups)
+        patients.unionByName(phones, allowMissingColumns=True)
+        .groupBy(*groups, *members)
+        .agg(F.count("*").alias("n_cells"), F.sum("n").alias("n"), F.sum("seconds").alias("seconds"))
+        .withColumn("level", F.explode(F.lit(list(range(len(groups) + 1)))))
+        .groupBy("level", *(F.when(level > i, F.col(name)).alias(name) for i, name in enumerate(groups)))
         .agg(
             F.sum("n").alias("n_calls"),
-            F.count("pid").alias("n_patients"),
-            F.count("phone").alias("n_phones"),
-            F.count_if("reached").alias("n_reached"),
+            *(F.zeroifnull(F.sum(F.when(F.col(n) <= level, F.col("n_cells")))).alias(n) for n in members),
             F.sum("seconds").cast(_TOTAL_SECONDS).alias("seconds"),
         )
     )

@@ -98,11 +98,14 @@ RESPONSES = columns(
 EVENT_FIELDS = ("isActive", "direction", "callerNumber", "callSessionState", "durationInSeconds")
 CALLBACKS = columns(event_id=LONG, event_ts=INSTANT, **dict.fromkeys(EVENT_FIELDS, TEXT))
 REQUESTS = columns(event_id=LONG, event_ts=INSTANT, method=TEXT, body=TEXT)
+REFUSED_REQUESTS = T.StructType([*REQUESTS, *columns(date=DATE, reason=TEXT)])
 
 RUNS = columns(date=DATE, cutover_ts=INSTANT)
 AUDIO_FILES = columns(file_name=TEXT, size_bytes=LONG)
 DATA_DICTIONARY = columns(position=LONG, db_name=TEXT, dtype=TEXT)
 
+_ACK = columns(batch_id=LONG, pos=INT, at_queued=FLAG, at_queue_status=TEXT)
+ACKS = columns(date=DATE, phone=TEXT, morning_ack=_ACK, afternoon_ack=_ACK)
 OUTBOX = columns(date=DATE, slot=TEXT, batch_id=INT, origin=TEXT, uuid=TEXT, phone=TEXT)
 ROUTED_EVENTS = columns(
     **{field.name: field.dataType for field in CALLBACKS},

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ringbook import schemas
+from ringbook.sources.folders import list_names
 
 INPUT_SCHEMAS = {
     "patients": schemas.PATIENTS,
@@ -29,6 +30,11 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def names(self) -> list[str]:
+        """The input tables that the folder has."""
+        present = list_names(self.spark, self.folder)
+        return [name for name in INPUT_SCHEMAS if f"{name}.parquet" in present]
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"

@@ -5,6 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringbook.errors import StatementError
+
 
 def run_statement(
     spark: SparkSession,
@@ -21,7 +23,7 @@ def run_statement(
     if file is not None:
         text = Path(file).read_text(encoding="utf-8")
     if text is None:
-        raise ValueError("name a statement file or give the statement as text")
+        raise StatementError("name a statement file or give the statement as text")
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(text.strip(), args=dict(parameters or {}))

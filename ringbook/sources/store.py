@@ -43,13 +43,13 @@ class Store:
 
     def save(self, name: str, rows: DataFrame, partitions: tuple[str, ...] = ()) -> DataFrame:
         """Store ``rows`` as the table of that name, in place of any earlier one, and read it back."""
-        table = self.table(name, rows.schema, partitions)
+        table = self.table(name, rows.schema.toNullable(), partitions)
         table.overwrite(rows)
         return table.read()
 
     def snapshot(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` as they were when a snapshot of that name was first taken."""
-        table = Table(self.spark, self.path("snapshots", name), rows.schema)
+        table = Table(self.spark, self.path("snapshots", name), rows.schema.toNullable())
         if not is_committed(self.spark, table.path):
             table.overwrite(rows)
         return table.read()
@@ -68,3 +68,8 @@ class Store:
     def routed_events(self) -> Table:
         """Every call event once, with what was decided when it arrived."""
         return self.table("routed_events", schemas.ROUTED_EVENTS, BY_DATE)
+
+    @property
+    def refused_requests(self) -> Table:
+        """The logged requests that gave no call event, as they came."""
+        return Table(self.spark, self.path("quarantine", "requests"), schemas.REFUSED_REQUESTS, BY_DATE)

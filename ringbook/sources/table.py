@@ -5,21 +5,30 @@ lost executor never leaves half a change behind. A table takes one writer at a t
 read before a change points at replaced files: read again, or checkpoint it first.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringbook.errors import RingbookError
 from ringbook.sources.folders import list_names
+from ringbook.staging import Staged
+
+# A task writes one file for each date that it holds. For up to so many, that is cheaper than a shuffle.
+FEW_DATES = 4
+
+
+def count_by_date(rows: DataFrame) -> dict[date, int]:
+    """The number of rows on each date. The calendar bounds its size, however many rows there are."""
+    return dict(rows.groupBy("date").count().dropna().collect())
 
 
 def dates_in(rows: DataFrame) -> list[date]:
-    """The distinct values of the ``date`` column. The calendar bounds their number, not the rows."""
-    return sorted(row.date for row in rows.select("date").dropna().distinct().collect())
+    """The dates on which there are rows, in order."""
+    return sorted(count_by_date(rows))
 
 
 @dataclass(frozen=True)
@@ -52,25 +61,25 @@ class Table:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is None:
             return reader.option("mergeSchema", True).parquet(*folders)
-        return reader.schema(self.schema).parquet(*folders).select(self.schema.names)
+        return reader.schema(self.schema).parquet(*folders).to(self.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._writer(rows).parquet(self.path, mode="append")
+    def append(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        """Add rows. Naming the ``dates`` on which they fall can save a shuffle."""
+        self._write(self._arranged(rows, regroup=dates is None or len(dates) > FEW_DATES), "append")
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], dates: Collection[date] | None = None
     ) -> None:
         """Add the rows whose key is not stored yet, so that handing them in again changes nothing.
 
-        ``rows`` holds each key once. ``dates``, if given, are the only ones on which the keys can be stored.
+        ``rows`` holds each key once. ``dates``, if given, are the only ones on which the keys can fall.
         """
-        stored = replace(self, schema=rows.schema).read(dates)
-        self.append(rows.join(stored, list(key), "left_anti").select(rows.columns))
+        stored = replace(self, schema=self.schema or rows.schema.toNullable()).read(dates)
+        self.append(rows.join(stored, list(key), "left_anti"), dates)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not read from this table, its whole content."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions that occur in ``rows``, which may read from this table.
@@ -79,26 +88,36 @@ class Table:
         """
         if not self.partitions:
             raise RingbookError(f"{self.path} has no partitions to replace")
-        writer = self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        self._write(self._arranged(rows, regroup), "overwrite", partitionOverwriteMode="dynamic")
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], regroup: bool = True) -> None:
         """Make ``rows`` the content of these dates. A date that gets no rows is left empty."""
-        emptied = set(dates).intersection(self.dates())
-        if emptied:
-            emptied.difference_update(dates_in(rows))
-        self.replace_partitions(rows)
-        nothing = replace(self, schema=rows.schema).read(dates=())
-        for day in sorted(emptied):
-            replace(self, path=self._folder(day)).overwrite(nothing)
+        written = Observation()
+        rows = self._arranged(rows, regroup and len(dates) > FEW_DATES)
+        self.replace_partitions(rows.observe(written, F.collect_set("date").alias("dates")), regroup=False)
+        if emptied := set(dates).difference(written.get["dates"]):
+            nothing = replace(self, schema=rows.schema).read(dates=())
+            for day in sorted(emptied.intersection(self.dates())):
+                if list_names(self.spark, self._folder(day)):
+                    replace(self, path=self._folder(day)).overwrite(nothing)
+
+    def merge(self, changes: Staged, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the dates that ``changes`` fall on by ``apply(their stored rows, changes)``.
+
+        Small changes are broadcast, so that the stored rows go from file to file without any shuffle.
+        """
+        if changes.dates:
+            merged = apply(self.read(changes.dates), changes.join_side)
+            self.replace_dates(merged, changes.dates, regroup=not changes.is_small)
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/date={day.isoformat()}"
 
-    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
-        if self.schema is not None:
+    def _arranged(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
+        if self.schema is not None and rows.columns != self.schema.names:
             rows = rows.select(self.schema.names)
-        if regroup and self.partitions:
-            # Rebalancing gives few files per partition, and still spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partitions)
-        return rows.write.partitionBy(*self.partitions)
+        # Rebalancing gives few files per partition, and still spreads a large one over many tasks.
+        return rows.hint("rebalance", *self.partitions) if regroup and self.partitions else rows
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.write.options(**options).partitionBy(*self.partitions).parquet(self.path, mode=mode)

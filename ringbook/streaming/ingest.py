@@ -1,16 +1,13 @@
 """Turning the raw web log into a clean table of call events."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringbook import schemas
-from ringbook.functions.events import event_date
+from ringbook.functions.events import EVENT_KEY, event_date
 from ringbook.functions.logic import holds
 from ringbook.functions.text import form_field
-from ringbook.jobs.callbacks import EVENT_KEY
 from ringbook.operators.routing import decode_requests, is_post
 from ringbook.sources.store import BY_DATE
 from ringbook.sources.table import Table, dates_in
@@ -42,24 +39,19 @@ class RequestIngest(StreamJob):
         dated = StructType([*schemas.CALLBACKS, *schemas.columns(date=schemas.DATE)])
         return self.store.table("events", dated, BY_DATE)
 
-    @property
-    def refused(self) -> Table:
-        """The other requests, by day, with their disposition as ``reason``."""
-        dated = StructType([*schemas.REQUESTS, *schemas.columns(date=schemas.DATE, reason=schemas.TEXT)])
-        return replace(self.store.quarantine("requests", BY_DATE), schema=dated)
-
     def handle(self, batch: DataFrame) -> None:
         requests = batch.withColumns({"date": event_date(), "reason": disposition()})
         dates = dates_in(requests)
         events = decode_requests(requests.where(F.col("reason") == STORED))
         self.events.append_missing(events.withColumn("date", event_date()), EVENT_KEY, dates)
-        self.refused.append_missing(requests.where(F.col("reason") != STORED).distinct(), EVENT_KEY, dates)
+        others = requests.where(F.col("reason") != STORED).distinct()
+        self.store.refused_requests.append_missing(others, EVENT_KEY, dates)
 
     def result(self) -> DataFrame:
         """Per day and disposition, how many requests came and when."""
         stored = self.events.read().select("date", F.lit(STORED).alias("disposition"), "event_ts")
         return (
-            stored.union(self.refused.read().select("date", "reason", "event_ts"))
+            stored.union(self.store.refused_requests.read().select("date", "reason", "event_ts"))
             .groupBy("date", "disposition")
             .agg(
                 F.count("*").alias("n_events"),

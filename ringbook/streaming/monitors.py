@@ -12,17 +12,16 @@ from pyspark.sql.types import ArrayType, StructType
 
 from ringbook import schemas
 from ringbook.functions.calendar import local_date, time_bucket
-from ringbook.functions.events import in_order, is_connect, is_end, is_inbound
+from ringbook.functions.events import EVENT_KEY, in_order, is_connect, is_end, is_inbound
 from ringbook.functions.logic import holds
-from ringbook.jobs.callbacks import EVENT_KEY
 from ringbook.operators import routing
 from ringbook.operators.joins import lookup
 from ringbook.operators.sequences import merge_spans
 from ringbook.programme import COMPLETED, NOT_ANSWERED
 from ringbook.schemas import DATE, FLAG, INSTANT, INT, LONG, TEXT, columns
-from ringbook.session import checkpoint
 from ringbook.sources.store import BY_DATE
 from ringbook.sources.table import Table, dates_in
+from ringbook.staging import stage
 from ringbook.streaming.job import StreamJob
 
 
@@ -133,7 +132,7 @@ class UnansweredAlerts(Monitor):
             .where((F.col("n_ends") >= self.least_ends) & (2 * F.col("n_unanswered") > F.col("n_ends")))
             .withColumns({"window_start": F.col("window.start"), "date": local_date(F.col("window.start"))})
         )
-        self.table.replace_dates(checkpoint(alerts.where(F.col("date").isin(affected))), affected)
+        self.table.replace_dates(alerts.where(F.col("date").isin(affected)), affected)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -177,7 +176,7 @@ class UnfinishedCalls(Monitor):
         finished = holds((F.col("last_end") >= ts) | (F.col("next_end") <= ts + F.lit(self.patience)))
         unfinished = lookup(starts, ends, ["phone", "period"]).where(~finished)
         found = unfinished.select("event_id", "phone", ts.alias("start_ts"), "date")
-        self.table.replace_dates(checkpoint(found), affected)
+        self.table.replace_dates(found, affected)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -190,17 +189,12 @@ class CallerBursts(Monitor):
     logged = columns(phone=TEXT)
     gap = timedelta(minutes=10)
     least_rings = 3
-    burst = columns(phone=TEXT, first_ts=INSTANT, last_ts=INSTANT, n_rings=LONG)
 
     @property
     def table(self) -> Table:
-        """The bursts."""
-        return self.store.table(self.name, self.burst)
-
-    @property
-    def parts(self) -> Table:
-        """Bursts cut at midnight, so that a number that never stops ringing costs no more than a day."""
-        return self.store.table(f"{self.name}_by_day", StructType([*self.burst, *columns(date=DATE)]), BY_DATE)
+        """The bursts, cut at midnight so that a number that never stops ringing costs no more than a day."""
+        schema = columns(phone=TEXT, first_ts=INSTANT, last_ts=INSTANT, n_rings=LONG, date=DATE)
+        return self.store.table(self.name, schema, BY_DATE)
 
     def observe(self, events: DataFrame, dates: list[date]) -> DataFrame:
         return events.where(is_inbound() & is_connect() & F.col("phone").isNotNull())
@@ -216,35 +210,38 @@ class CallerBursts(Monitor):
                 F.count("*").alias("n_rings"),
             )
         )
-        parts = merge_spans(periods.drop("period"), ["phone", "date"], self.gap)
+        spans = merge_spans(periods.drop("period"), ["phone", "date"], self.gap)
         gap = F.lit(self.gap)
-        is_burst = F.col("n_rings") >= self.least_rings
         near_midnight = local_date(F.col("first_ts") - gap) != local_date(F.col("last_ts") + gap)
-        self.parts.replace_partitions(parts.where(is_burst | near_midnight))
-        self.table.overwrite(merge_spans(self.parts.read().drop("date"), ["phone"], self.gap).where(is_burst))
+        self.table.replace_partitions(spans.where((F.col("n_rings") >= self.least_rings) | near_midnight))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        whole = merge_spans(self.table.read().drop("date"), ["phone"], self.gap)
+        return whole.where(F.col("n_rings") >= self.least_rings)
 
 
+@dataclass(frozen=True)
 class PhoneStates(Monitor):
     """A running record of how calls to each number have ended.
 
     A late event can fall anywhere in a number's history, so a record also holds a summary of each day on
     which the number was called. Touched days are summarised afresh, and the record is derived from its days.
+    Records lie in ``shards`` by number, of which a micro-batch rewrites those that it touches. Choose their
+    number before the first run.
     """
 
     name = "phone_states"
     logged = columns(phone=TEXT, state=TEXT)
-    shards = 16
     summary = columns(
         n_ends=LONG, last_ts=INSTANT, last_state=TEXT, last_completed_ts=INSTANT, n_failed_since=LONG
     )
 
+    shards: int = 8
+
     @property
     def table(self) -> Table:
-        """The records, in shards by number. Spark replaces partitions safely, but not a whole table."""
-        days = ArrayType(StructType([*columns(date=DATE), *self.summary]))
+        """One record per number."""
+        days = ArrayType(columns(date=DATE, summary=self.summary))
         schema = StructType([*columns(phone=TEXT), *self.summary, *columns(days=days, shard=INT)])
         return self.store.table(self.name, schema, ("shard",))
 
@@ -253,26 +250,23 @@ class PhoneStates(Monitor):
         return ends.withColumn("state", F.col("callSessionState"))
 
     def refresh(self, dates: list[date]) -> None:
-        other_days = self.table.read().select("phone", F.inline("days")).where(~F.col("date").isin(dates))
-        days = other_days.unionByName(self._summarise_days(self.log.read(dates)))
-
-        def add_failures(total: Column, day: Column) -> Column:
-            is_outdated = day.date < local_date(F.col("last_completed_ts"))
-            return total + F.when(is_outdated, 0).otherwise(day.n_failed_since)
-
+        shard = F.pmod(F.xxhash64("phone"), F.lit(self.shards)).cast("int")
         # A number has one summary per calendar day at most.
-        records = days.groupBy("phone").agg(
-            F.sum("n_ends").alias("n_ends"),
-            F.max("last_ts").alias("last_ts"),
-            F.max_by("last_state", "date").alias("last_state"),
-            F.max("last_completed_ts").alias("last_completed_ts"),
-            F.collect_list(F.struct("date", *self.summary.names)).alias("days"),
+        by_number = self._summarise_days(self.log.read(dates)).groupBy("phone")
+        touched = stage(
+            by_number.agg(F.collect_list(F.struct("date", "summary")).alias("fresh_days")),
+            shards=F.collect_set(shard),
+        )
+        stored = self.table.read().where(F.col("shard").isin(touched.totals["shards"]))
+        other_days = F.filter("days", lambda day: ~day.date.isin(dates))
+        days = F.coalesce(F.concat(other_days, "fresh_days"), "fresh_days", "days")
+        records = (
+            stored.join(touched.rows, "phone", "full")
+            .select("phone", F.sort_array(days).alias("days"))
+            .withColumn("record", self._add_up(F.col("days.summary")))
+            .select("phone", "record.*", "days", shard.alias("shard"))
         )
-        derived = {
-            "n_failed_since": F.aggregate("days", F.lit(0).cast("long"), add_failures),
-            "shard": F.pmod(F.hash("phone"), F.lit(self.shards)),
-        }
-        self.table.replace_partitions(records.withColumns(derived))
+        self.table.replace_partitions(records)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("days", "shard")
@@ -282,14 +276,26 @@ class PhoneStates(Monitor):
         key = ["phone", "date"]
         completions = ends.where(F.col("state") == COMPLETED).groupBy(*key)
         last_completed = completions.agg(F.max(in_order()).alias("completed"))
-        return (
-            lookup(ends, last_completed, key)
-            .groupBy(*key)
-            .agg(
-                F.count("*").alias("n_ends"),
-                F.max("event_ts").alias("last_ts"),
-                F.max_by("state", in_order()).alias("last_state"),
-                F.max("completed.event_ts").alias("last_completed_ts"),
-                F.count_if(~holds(in_order() <= F.col("completed"))).alias("n_failed_since"),
-            )
+        summary = F.struct(
+            F.count("*").alias("n_ends"),
+            F.max("event_ts").alias("last_ts"),
+            F.max_by("state", in_order()).alias("last_state"),
+            F.max("completed.event_ts").alias("last_completed_ts"),
+            F.count_if(~holds(in_order() <= F.col("completed"))).alias("n_failed_since"),
         )
+        return lookup(ends, last_completed, key).groupBy(*key).agg(summary.alias("summary"))
+
+    def _add_up(self, summaries: Column) -> Column:
+        """One summary of successive days, from an array of theirs."""
+
+        def add(so_far: Column, day: Column) -> Column:
+            failed_before = F.when(day.last_completed_ts.isNull(), so_far.n_failed_since)
+            return F.struct(
+                day.n_ends + F.zeroifnull(so_far.n_ends),
+                day.last_ts,
+                day.last_state,
+                F.coalesce(day.last_completed_ts, so_far.last_completed_ts),
+                day.n_failed_since + F.zeroifnull(failed_before),
+            ).cast(self.summary)
+
+        return F.aggregate(summaries, F.lit(None).cast(self.summary), add)
