@@ -148,7 +148,9 @@ def drop_column(table: Table, column: str) -> Table:
     """Rewrite a table without a column, if any of its files has it. Returns the table as it now is."""
     if column in table.partitions:
         raise SchemaError(f"cannot drop the partition column {column}")
-    rows = replace(table, schema=None).read()
+    rows = table.read()
+    if rows.inputFiles():
+        rows = replace(table, schema=None).read()
     order = table.schema.names if table.schema else rows.columns
     kept = [name for name in dict.fromkeys(order + rows.columns) if name != column and name in rows.columns]
     narrowed = replace(table, schema=rows.select(kept).schema)

@@ -38,7 +38,7 @@ def train(store: Store, calls: DataFrame) -> None:
     others = lookup(examples, records.read(), ["phone"]).withColumns(
         {"n_calls": F.col("n_calls") - 1, "n_completed": F.col("n_completed") - label}
     )
-    _CLASSIFIER.fit(_with_shares(others)).write().overwrite().save(store.path("models", "answer", "weights"))
+    _CLASSIFIER.fit(_with_shares(others), store.path("models", "answer", "weights"))
 
 
 def score(store: Store, calls: DataFrame) -> DataFrame:

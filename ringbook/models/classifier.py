@@ -27,26 +27,32 @@ class Classifier:
     features: tuple[str, ...]
     penalty: float = 0.01
 
-    def fit(self, examples: DataFrame) -> LogisticRegressionModel:
-        """Learn from the rows that have a label."""
+    def fit(self, examples: DataFrame, path: str) -> None:
+        """Learn from the rows that have a label, and save the model in place of any earlier one."""
         labelled = examples.where(F.col("label").isNotNull()).select(F.col("label").cast("long"), *self.features)
         # One blank example of each class keeps the fit defined when the data lack a class, or both.
         blanks = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
         training = labelled.unionByName(blanks, allowMissingColumns=True)
-        return LogisticRegression(regParam=self.penalty, tol=1e-5).fit(self._hashed(training))
+        model = LogisticRegression(regParam=self.penalty, tol=1e-5).fit(self._hashed(training))
+        model.write().overwrite().save(path)
 
     def score(self, model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of a true label as the column ``name``."""
+        """Add the probability of a true label as the column ``name``.
+
+        Load the model from its saved copy: a fresh one holds the session and cannot always be sent to tasks.
+        """
         outputs = {model.probabilityCol: "_chances", model.rawPredictionCol: "", model.predictionCol: ""}
         scored = model.transform(self._hashed(rows), outputs)
         return scored.select(*rows.columns, vector_to_array("_chances")[1].alias(name))
 
-    def cross_fit(self, examples: DataFrame, folds: int) -> list[LogisticRegressionModel]:
-        """For each value of the column ``fold``, a model that has not seen that fold."""
+    def cross_fit(self, examples: DataFrame, folds: int, folder: str) -> list[LogisticRegressionModel]:
+        """For each value of the column ``fold``, a model that has not seen that fold, saved in a folder."""
 
         @inheritable_thread_target(examples.sparkSession)
         def fit_without(fold: int) -> LogisticRegressionModel:
-            return self.fit(examples.where(F.col("fold") != fold))
+            path = f"{folder}/fold_{fold}"
+            self.fit(examples.where(F.col("fold") != fold), path)
+            return LogisticRegressionModel.load(path)
 
         with ThreadPoolExecutor(folds) as pool:
             return list(pool.map(fit_without, range(folds)))

@@ -4,6 +4,7 @@ Both models are cross-fitted: a patient is always scored by a model that did not
 """
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,9 +64,7 @@ def admission_features(patients: DataFrame, enrollments: DataFrame, assignments:
 def dropout_risk(store: Store, features: DataFrame) -> DataFrame:
     """Every patient's chance of dropping out. Saves the models, and their quality in ``dropout_quality``."""
     features = checkpoint(features)
-    models = _RISK.cross_fit(features, FOLDS)
-    for fold, model in enumerate(models):
-        model.write().overwrite().save(store.path("models", "dropout", f"fold_{fold}"))
+    models = _RISK.cross_fit(features, FOLDS, store.path("models", "dropout"))
     scored = store.save("dropout_risk", _RISK.cross_score(models, features, "risk").select("pid", "label", "risk"))
     log.info("held-out patients: %s", store.save("dropout_quality", quality(scored, "risk")).first())
     return scored
@@ -79,7 +78,8 @@ def call_uplift(store: Store, features: DataFrame, tiers: int = 5) -> DataFrame:
     those who gain most. The table ``uplift_check`` sets each tier's prediction against what the trial saw.
     """
     features = checkpoint(features)
-    models = _UPLIFT.cross_fit(_with_interactions(features.where(F.col("arm").isNotNull())), FOLDS)
+    randomised = _with_interactions(features.where(F.col("arm").isNotNull()))
+    models = _UPLIFT.cross_fit(randomised, FOLDS, store.path("models", "uplift"))
 
     def score_fold(fold: int) -> DataFrame:
         rows = features.where(F.col("fold") == fold).withColumnRenamed("arm", "true_arm")
@@ -88,9 +88,7 @@ def call_uplift(store: Store, features: DataFrame, tiers: int = 5) -> DataFrame:
             rows = _UPLIFT.score(models[fold], as_if, f"risk_{arm}")
         return rows.select("pid", F.col("true_arm").alias("arm"), "label", "risk_calls", "risk_control")
 
-    scored = score_fold(0)
-    for fold in range(1, FOLDS):
-        scored = scored.union(score_fold(fold))
+    scored = reduce(DataFrame.union, map(score_fold, range(FOLDS)))
     scored = checkpoint(scored.withColumn("uplift", F.col("risk_control") - F.col("risk_calls")))
 
     cuts = scored.approxQuantile("uplift", [tier / tiers for tier in range(1, tiers)], 0.001)

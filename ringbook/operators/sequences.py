@@ -55,8 +55,9 @@ def join_previous(
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = (
         timeline.groupBy(*part)
-        .agg(F.max("_fact").alias("_last"))
-        .select(*part, F.max("_last").over(earlier_buckets).alias("_handed_on"))
+        .agg(F.max("_fact").alias("_last"), F.bool_or(F.isnull("_fact")).alias("_has_rows"))
+        .withColumn("_handed_on", F.max("_last").over(earlier_buckets))
+        .where("_has_rows")
     )
     rows_before_equal_facts = Window.partitionBy(*part).orderBy(on, F.col("_fact").isNotNull())
     so_far = rows_before_equal_facts.rowsBetween(Window.unboundedPreceding, Window.currentRow)

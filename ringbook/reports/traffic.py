@@ -14,7 +14,7 @@ from ringbook.operators.routing import caller_directory, with_call_key
 from ringbook.operators.sequences import join_previous, with_next
 
 # One number's events are put in order in stretches of this length, each in a task of its own.
-STRETCH = timedelta(minutes=5)
+STRETCH = timedelta(seconds=10)
 
 
 def call_sessions(events: DataFrame, longest: timedelta = timedelta(hours=2)) -> DataFrame:
