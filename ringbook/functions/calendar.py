@@ -1,5 +1,6 @@
 """Local days, time spans and programme weeks. No expression depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -33,6 +34,12 @@ def on_day(ts: Column, day: date) -> Column:
     return (ts >= instant(start)) & (ts < instant(start + timedelta(days=1)))
 
 
+def on_dates(dates: Iterable[date]) -> Column:
+    """The row's ``date`` is one of these. One parsed list is built much faster than a literal per date."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"date IN ({listed})" if listed else "false")
+
+
 def whole_units(span: Column, unit: timedelta) -> Column:
     """How many times ``unit`` fits into a day-time interval."""
     return F.call_function("div", span, F.lit(unit))

@@ -88,8 +88,10 @@ def update_rows(
     supplied = stage(changes.last_updates(typed, columns, order), n_updates=n_updates)
 
     required = [name for name in columns if name in schemas.LEDGER_REQUIRED]
+    stored = store.ledger.read(dates).select("uuid", "date", F.struct(*columns).alias("old"))
+    date_to_rewrite = F.when(F.col("old") != F.col("new"), F.col("date"))
     matched = stage(
-        store.ledger.read(dates).select("uuid", "date").join(supplied.join_side, "uuid"),
+        stored.join(supplied.join_side, "uuid").withColumn("date", date_to_rewrite).drop("old"),
         n_updates=n_updates,
         **{name: F.count_if(F.col("new")[name].isNull()) for name in required},
     )

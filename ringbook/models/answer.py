@@ -29,7 +29,7 @@ _SHRINKAGE = 4
 
 def train(store: Store, calls: DataFrame) -> None:
     """Learn from these ledger rows, and save the model together with each phone's record."""
-    examples = checkpoint(_described(calls).where(F.col("label").isNotNull()))
+    examples = _described(calls).where(F.isnotnull("label"))
     label = F.col("label").cast("long")
     records = _phone_records(store)
     records.overwrite(examples.groupBy("phone").agg(F.count("*").alias("n_calls"), F.sum(label).alias("n_completed")))
@@ -38,7 +38,9 @@ def train(store: Store, calls: DataFrame) -> None:
     others = lookup(examples, records.read(), ["phone"]).withColumns(
         {"n_calls": F.col("n_calls") - 1, "n_completed": F.col("n_completed") - label}
     )
-    _CLASSIFIER.fit(_with_shares(others), store.path("models", "answer", "weights"))
+    # Every feature has few values, so the passes of the fit run over counts and not over calls.
+    kinds = _with_shares(others).groupBy("label", *_CLASSIFIER.features).count()
+    _CLASSIFIER.fit(checkpoint(kinds), store.path("models", "answer", "weights"))
 
 
 def score(store: Store, calls: DataFrame) -> DataFrame:

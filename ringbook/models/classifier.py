@@ -28,12 +28,17 @@ class Classifier:
     penalty: float = 0.01
 
     def fit(self, examples: DataFrame, path: str) -> None:
-        """Learn from the rows that have a label, and save the model in place of any earlier one."""
-        labelled = examples.where(F.col("label").isNotNull()).select(F.col("label").cast("long"), *self.features)
+        """Learn from the rows that have a label, and save the model in place of any earlier one.
+
+        A column ``count``, if there is one, says for how many equal examples a row stands.
+        """
+        count = F.col("count") if "count" in examples.columns else F.lit(1)
+        labelled = examples.where(F.isnotnull("label"))
+        labelled = labelled.select(F.col("label").cast("long"), count.alias("count"), *self.features)
         # One blank example of each class keeps the fit defined when the data lack a class, or both.
-        blanks = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
+        blanks = examples.sparkSession.range(0, 2, numPartitions=1).select("id", F.lit(1)).toDF("label", "count")
         training = labelled.unionByName(blanks, allowMissingColumns=True)
-        model = LogisticRegression(regParam=self.penalty, tol=1e-5).fit(self._hashed(training))
+        model = LogisticRegression(regParam=self.penalty, tol=1e-5, weightCol="count").fit(self._hashed(training))
         model.write().overwrite().save(path)
 
     def score(self, model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:

@@ -14,6 +14,4 @@ AUDIO_URL = "https://example.invalid/audio/"
 
 def working_copy(inputs: Inputs) -> Store:
     """A new store whose ledger is a copy of the input table ``calls``."""
-    store = Store.scratch(inputs.spark)
-    store.ledger.overwrite(inputs["calls"])
-    return store
+    return Store.scratch(inputs.spark, inputs["calls"])

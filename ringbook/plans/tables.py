@@ -108,7 +108,8 @@ def table_from_dictionary(spark: SparkSession, data_dir: str, key: str = "pid")
 
 def drop_column(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("note", "opt_out")) -> DataFrame:
     """Remove those of the named columns that the stored ledger has, and return what is left."""
-    table = working_copy(Inputs(spark, data_dir)).ledger
+    table = Store.scratch(spark).ledger
+    table.overwrite(*read(spark, data_dir, "calls"))
     for name in names:
         table = maintenance.drop_column(table, name)
     return table.read()

@@ -1,7 +1,9 @@
-"""Listing folders on whichever file system Spark is configured for."""
+"""Folders on whichever file system Spark is configured for."""
 
 from pyspark.sql import SparkSession
 
+from ringbook.errors import RingbookError
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder, without those that Spark's readers skip. A missing folder has none."""
@@ -21,6 +23,14 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a new path at which nothing lies yet, so that all its files appear there together."""
+    (file_system, old), (_, new) = _locate(spark, folder), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise RingbookError(f"could not move {folder} to {target}")
+
+
 def _statuses(spark: SparkSession, folder: str) -> list:
     file_system, path = _locate(spark, folder)
     return list(file_system.listStatus(path)) if file_system.exists(path) else []

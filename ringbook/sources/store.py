@@ -10,22 +10,26 @@ from ringbook import schemas
 from ringbook.errors import RingbookError
 from ringbook.session import scratch_path
 from ringbook.sources.folders import is_committed
-from ringbook.sources.table import Table
+from ringbook.sources.table import Copy, Table
 
 BY_DATE = ("date",)
 
 
 @dataclass(frozen=True)
 class Store:
-    """The tables, models and stream positions under one root folder."""
+    """The tables, models and stream positions under one root folder.
+
+    With an ``origin``, the ledger starts as a copy of those rows, so that jobs can be tried without harm.
+    """
 
     spark: SparkSession
     root: str
+    origin: DataFrame | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty store in the session's shared folder."""
-        return cls(spark, scratch_path(spark, "store"))
+    def scratch(cls, spark: SparkSession, origin: DataFrame | None = None) -> Self:
+        """A new store in the session's shared folder."""
+        return cls(spark, scratch_path(spark, "store"), origin)
 
     def path(self, *names: str) -> str:
         """A path below the root. Only plain names are taken, so that no write can land elsewhere."""
@@ -57,7 +61,9 @@ class Store:
     @property
     def ledger(self) -> Table:
         """One row per patient and day on the call list."""
-        return self.table("ledger", schemas.LEDGER, BY_DATE)
+        if self.origin is None:
+            return self.table("ledger", schemas.LEDGER, BY_DATE)
+        return Copy(self.spark, self.path("ledger"), schemas.LEDGER, BY_DATE, origin=self.origin)
 
     @property
     def outbox(self) -> Table:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringbook.errors import RingbookError
-from ringbook.sources.folders import list_names
+from ringbook.functions.calendar import on_dates
+from ringbook.sources.folders import is_committed, list_names
 from ringbook.staging import Staged
 
 # A task writes one file for each date that it holds. For up to so many, that is cheaper than a shuffle.
@@ -121,3 +122,39 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows.write.options(**options).partitionBy(*self.partitions).parquet(self.path, mode=mode)
+
+
+@dataclass(frozen=True, kw_only=True)
+class Copy(Table):
+    """A table by date that starts as the rows of ``origin``.
+
+    They are stored together with the first change, which spares writing them twice.
+    """
+
+    origin: DataFrame
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        if self._is_stored():
+            return super().read(dates)
+        return self.origin if dates is None else self.origin.where(on_dates(dates))
+
+    def append(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        if self._is_stored():
+            super().append(rows, dates)
+        else:
+            self.replace_dates(rows, dates=())
+
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+        if self._is_stored():
+            super().replace_partitions(rows, regroup)
+        else:
+            self.replace_dates(rows, dates_in(rows))
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], regroup: bool = True) -> None:
+        if self._is_stored():
+            super().replace_dates(rows, dates, regroup)
+        else:
+            self.overwrite(self.origin.where(~on_dates(dates)).unionByName(rows, allowMissingColumns=True))
+
+    def _is_stored(self) -> bool:
+        return self.exists() or is_committed(self.spark, self.path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ringbook import schemas
-from ringbook.functions.calendar import local_date, time_bucket
+from ringbook.functions.calendar import local_date, on_dates, time_bucket
 from ringbook.functions.events import EVENT_KEY, in_order, is_connect, is_end, is_inbound
 from ringbook.functions.logic import holds
 from ringbook.operators import routing
@@ -46,7 +46,7 @@ class Monitor(StreamJob):
         """The ledger rows of some dates."""
         if self.calls is None:
             return self.store.ledger.read(dates)
-        return self.calls.where(F.col("date").isin(dates))
+        return self.calls.where(on_dates(dates))
 
     @property
     def log(self) -> Table:
@@ -132,7 +132,7 @@ class UnansweredAlerts(Monitor):
             .where((F.col("n_ends") >= self.least_ends) & (2 * F.col("n_unanswered") > F.col("n_ends")))
             .withColumns({"window_start": F.col("window.start"), "date": local_date(F.col("window.start"))})
         )
-        self.table.replace_dates(alerts.where(F.col("date").isin(affected)), affected)
+        self.table.replace_dates(alerts.where(on_dates(affected)), affected)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -172,7 +172,7 @@ class UnfinishedCalls(Monitor):
                 F.min(F.when(F.col("back") == 1, ts)).alias("next_end"),
             )
         )
-        starts = events.where(~F.col("is_end") & F.col("date").isin(affected))
+        starts = events.where(~F.col("is_end") & on_dates(affected))
         finished = holds((F.col("last_end") >= ts) | (F.col("next_end") <= ts + F.lit(self.patience)))
         unfinished = lookup(starts, ends, ["phone", "period"]).where(~finished)
         found = unfinished.select("event_id", "phone", ts.alias("start_ts"), "date")

@@ -73,6 +73,23 @@ def test_a_table_name_cannot_lead_out_of_the_store(store, name):
         store.table(name)
 
 
+@pytest.mark.parametrize(
+    ("write", "expected"),
+    [
+        (lambda table, rows: table.append(rows), [*CALLS, call("d")]),
+        (lambda table, rows: table.replace_partitions(rows), [CALLS[2], call("d")]),
+        (lambda table, rows: table.replace_dates(rows.limit(0), [DAY, days(-1)]), []),
+    ],
+    ids=["append", "replace", "empty"],
+)
+def test_a_copy_is_stored_whole_with_its_first_change(spark, store, write, expected):
+    copy = replace(store, origin=frame(spark, "calls", CALLS)).ledger
+    assert_same_rows(copy.read([DAY]), CALLS[:2])
+    write(copy, frame(spark, "calls", [call("d")]))
+    assert_same_rows(copy.read(), expected)
+    assert_same_rows(store.ledger.read(), expected)
+
+
 def test_a_batch_is_appended_or_quarantined_whole(spark, loaded):
     inserts = [
         change(1, "insert", "d", batch_id=1, site=""),
@@ -99,10 +116,10 @@ def test_missing_rows_are_inserted_once(spark, loaded):
     assert keyed(loaded.quarantine("changes").read(), "change_id", "reason") == {0: "null_site"}
 
 
-def test_an_update_writes_nulls_never_inserts_and_rewrites_only_its_dates(spark, loaded):
+def test_an_update_writes_nulls_never_inserts_and_rewrites_only_dates_that_change(spark, loaded):
     other_date = data_files(f"{loaded.ledger.path}/date={days(-1)}")
-    updates = spark.createDataFrame([("a", None), ("unknown", "x"), (None, "x")], "uuid string, note string")
-    assert maintenance.update_rows(loaded, updates) == ChangeCount(expected=3, affected=1)
+    updates = spark.createDataFrame([("a", None), ("c", ""), ("unknown", "x"), (None, "x")], "uuid string, note string")
+    assert maintenance.update_rows(loaded, updates) == ChangeCount(expected=4, affected=2)
     assert_same_rows(loaded.ledger.read(), [CALLS[0] | {"note": None}, *CALLS[1:]])
     assert other_date < data_files(loaded.ledger.path)
 
