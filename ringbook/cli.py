@@ -58,6 +58,7 @@ _DATABASE = (
     _option("--url", "JDBC address of the case database", required=True),
     _option("--schema", "database schema that holds the tables"),
     _option("--properties", "JSON file of JDBC properties, such as user and password", type=Path),
+    _option("--alias", "the database's own name for a table", nargs=2, metavar=("TABLE", "NAME"), action="append"),
     _option("--connections", "connections to open at once", type=int, default=Database.connections),
 )
 
@@ -228,7 +229,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
     properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    return Database(spark, args.url, args.schema, properties, args.connections)
+    return Database(spark, args.url, args.schema, properties, args.connections, dict(args.alias or ()))
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

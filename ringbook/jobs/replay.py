@@ -46,8 +46,8 @@ def catch_up(store: Store, calls: DataFrame, inputs: Inputs) -> None:
     To catch up the store's own ledger, pass a ``Store.snapshot`` of it. Events that match no call are set
     aside.
     """
-    events, runs = inputs["callbacks"], inputs["runs"]
-    activity = stage(logged_activity(calls, inputs["responses"], events, runs, inputs["audio_files"]))
+    responses, events, runs = inputs.for_parsing("responses"), inputs["callbacks"], inputs["runs"]
+    activity = stage(logged_activity(calls, responses, events, runs, inputs["audio_files"]))
     stray_numbers = stage(activity.rows.where("is_stray").select(*CALL_KEY))
     strays = stray_events(events, stray_numbers.join_side)
     store.quarantine("events").overwrite(strays.withColumn("reason", F.lit("no_call")))

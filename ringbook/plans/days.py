@@ -32,7 +32,7 @@ def afternoon_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the afternoon job for every date that had one, and return its retries as stored."""
     inputs = Inputs(spark, data_dir)
     store, run_dates = working_copy(inputs), dates_in(inputs["runs"])
-    run_afternoon(store, inputs["responses"], run_dates, ORIGIN)
+    run_afternoon(store, inputs.for_parsing("responses"), run_dates, ORIGIN)
     retries = store.ledger.read(run_dates).join(inputs["calls"].where(needs_retry()), "uuid", "left_semi")
     return retries.select(
         "uuid", "pid", "date", "phone", "curr_call", "afternoon_at_queued", "afternoon_at_queue_status"

@@ -8,10 +8,14 @@ from ringbook.operators import acks, dispatch
 from ringbook.plans.common import ORIGIN
 from ringbook.programme import MALFORMED_RESPONSE
 from ringbook.reports import provider
-from ringbook.sources.inputs import read
+from ringbook.sources.inputs import Inputs, read
 from ringbook.sources.store import Store
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).for_parsing("responses")
+
+
 def dispatch_outbox(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
     """Write every call that still waits to be dialled to the outbox, and return the outbox."""
     outbox = Store.scratch(spark).outbox
@@ -21,7 +25,7 @@ def dispatch_outbox(spark: SparkSession, data_dir: str, origin: str = ORIGIN) ->
 
 def explode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per number that a reply acknowledges. Unreadable replies are quarantined."""
-    replies = acks.parse_replies(*read(spark, data_dir, "responses"))
+    replies = acks.parse_replies(_responses(spark, data_dir))
     malformed = replies.where("malformed").select(schemas.RESPONSES.names)
     Store.scratch(spark).quarantine("responses").append(malformed.withColumn("reason", F.lit(MALFORMED_RESPONSE)))
     return acks.explode_entries(replies)
@@ -29,7 +33,7 @@ def explode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_error_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per number of a batch that failed as a whole, with the status that this gives it."""
-    failed = acks.parse_replies(*read(spark, data_dir, "responses")).where(F.col("failure").isNotNull())
+    failed = acks.parse_replies(_responses(spark, data_dir)).where(F.col("failure").isNotNull())
     return acks.number_acks(failed).select(
         "ack.batch_id",
         "date",
@@ -42,22 +46,22 @@ def bulk_error_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every dialled call, whether the provider accepted it."""
-    return acks.reconcile(*read(spark, data_dir, "calls", "responses"))
+    return acks.reconcile(*read(spark, data_dir, "calls"), _responses(spark, data_dir))
 
 
 def dispatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many calls the provider queued in each batch, and a verdict on the batch."""
-    return acks.grade_batches(acks.parse_replies(*read(spark, data_dir, "responses")))
+    return acks.grade_batches(acks.parse_replies(_responses(spark, data_dir)))
 
 
 def ack_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers for which the provider's reply does not agree with what was sent."""
-    return provider.ack_mismatches(*read(spark, data_dir, "responses"))
+    return provider.ack_mismatches(_responses(spark, data_dir))
 
 
 def provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods in which most requests to the provider failed, and how many numbers they hit."""
-    return provider.outages(*read(spark, data_dir, "responses"))
+    return provider.outages(_responses(spark, data_dir))
 
 
 def queued_without_outcome(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringbook.models import answer, dropout, forecast, phones
 from ringbook.plans.common import RUN_DATE
-from ringbook.sources.inputs import read
+from ringbook.sources.inputs import Inputs, read
 from ringbook.sources.store import Store
 
 
 def _admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dropout.admission_features(*read(spark, data_dir, "patients", "enrollments", "assignments"))
+    inputs = Inputs(spark, data_dir)
+    return dropout.admission_features(inputs["patients"], inputs.for_parsing("enrollments"), inputs["assignments"])
 
 
 def answer_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -33,7 +33,7 @@ def sharing_groups(patients: DataFrame, calls: DataFrame, assignments: DataFrame
     # A patient belongs where their first phone does. Only those with several phones connect one phone to
     # another, so the graph that is left to search is a small part of the whole.
     links = lookup(holdings, homes.where("bridges"), ["pid"], "inner").where(F.col("phone") != F.col("home"))
-    components = connected_components(links.select("phone", "home").toDF("a", "b"))
+    components = connected_components(links.select("phone", "home").distinct().toDF("a", "b"))
 
     members = lookup(homes, components.withColumnRenamed("node", "home"), ["home"])
     members = members.withColumn("component", F.coalesce("component", "home"))

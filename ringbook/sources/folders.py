@@ -12,11 +12,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The length of every file directly in a folder, by name."""
+    """The length of every file directly in a folder, or of a single file, by name."""
     files = (status for status in _statuses(spark, folder) if status.isFile())
     return {status.getPath().getName(): status.getLen() for status in files}
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path is a single file."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has finished."""
     file_system, marker = _locate(spark, f"{folder}/_SUCCESS")

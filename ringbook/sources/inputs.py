@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ringbook import schemas
-from ringbook.sources.folders import list_names
+from ringbook.sources.folders import file_sizes, is_file, list_names
 
 INPUT_SCHEMAS = {
     "patients": schemas.PATIENTS,
@@ -22,6 +22,9 @@ INPUT_SCHEMAS = {
     "data_dictionary": schemas.DATA_DICTIONARY,
 }
 
+# Sizes of a file, in bytes.
+_WORTH_SPREADING = range(1 << 20, 512 << 20)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -42,6 +45,17 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
+    def for_parsing(self, name: str) -> DataFrame:
+        """A table whose texts are about to be parsed, which costs several times as much as shuffling them.
+
+        A single file of moderate size is usually one row group, which one task would parse alone, so its rows
+        are spread over all cores. Anything larger is split by the scan itself.
+        """
+        rows, path = self[name], self.path(name)
+        if is_file(self.spark, path) and sum(file_sizes(self.spark, path).values()) in _WORTH_SPREADING:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        return rows
+
     def as_stored(self, name: str) -> DataFrame:
         """A table under the schema of its files, for checking that against the declared one."""
         return self.spark.read.option("mergeSchema", True).parquet(self.path(name))

@@ -12,12 +12,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from ringbook import schemas
 from ringbook.functions.calendar import local_date, on_dates, time_bucket
-from ringbook.functions.events import EVENT_KEY, in_order, is_connect, is_end, is_inbound
+from ringbook.functions.events import EVENT_KEY, answered, in_order, is_connect, is_end, is_inbound
+from ringbook.functions.ledger import CALL_KEY
 from ringbook.functions.logic import holds
 from ringbook.operators import routing
 from ringbook.operators.joins import lookup
 from ringbook.operators.sequences import merge_spans
-from ringbook.programme import COMPLETED, NOT_ANSWERED
+from ringbook.programme import COMPLETED
 from ringbook.schemas import DATE, FLAG, INSTANT, INT, LONG, TEXT, columns
 from ringbook.sources.store import BY_DATE
 from ringbook.sources.table import Table, dates_in
@@ -29,6 +30,12 @@ def _shifted(dates: Iterable[date], *days: int) -> list[date]:
     return sorted({day + timedelta(days=shift) for day in dates for shift in days})
 
 
+def _events_where(stream: DataFrame, condition: Column, **values: Column) -> DataFrame:
+    """The events of known numbers that meet a condition, with their key, ``date``, ``phone`` and ``values``."""
+    events = routing.with_call_key(stream).where(condition & F.isnotnull("phone"))
+    return events.select(*EVENT_KEY, *CALL_KEY, *(value.alias(name) for name, value in values.items()))
+
+
 @dataclass(frozen=True)
 class Monitor(StreamJob):
     """Logs what it needs of each event once, and recomputes the dates that a micro-batch touches.
@@ -54,19 +61,18 @@ class Monitor(StreamJob):
         schema = StructType([*columns(event_id=LONG, event_ts=INSTANT, date=DATE), *self.logged])
         return self.store.table(f"{self.name}_log", schema, BY_DATE)
 
-    @abstractmethod
-    def observe(self, events: DataFrame, dates: list[date]) -> DataFrame:
-        """The events of interest with the ``logged`` columns. They come with ``date`` and ``phone``."""
+    def match(self, events: DataFrame, dates: list[date]) -> DataFrame:
+        """Add those of the ``logged`` columns that come from the ledger."""
+        return events
 
     @abstractmethod
     def refresh(self, dates: list[date]) -> None:
         """Bring the monitor's table in line with the log, which has grown on these dates."""
 
     def handle(self, batch: DataFrame) -> None:
-        events = routing.with_call_key(batch)
-        if dates := dates_in(events):
-            observed = self.observe(events, dates).select(self.log.schema.names).distinct()
-            self.log.append_missing(observed, EVENT_KEY, dates)
+        if dates := dates_in(batch):
+            entries = self.match(batch, dates).select(self.log.schema.names).distinct()
+            self.log.append_missing(entries, EVENT_KEY, dates)
             self.refresh(dates)
 
 
@@ -90,7 +96,10 @@ class TrafficCounts(Monitor):
         schema = columns(window_start=INSTANT, **dict.fromkeys(self.counted_routes, LONG), date=DATE)
         return self.store.table(self.name, schema, BY_DATE)
 
-    def observe(self, events: DataFrame, dates: list[date]) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return routing.with_call_key(stream).drop("callSessionState", "durationInSeconds")
+
+    def match(self, events: DataFrame, dates: list[date]) -> DataFrame:
         directory = routing.caller_directory(self.calls_on(dates))
         return routing.match_events(events, directory).withColumn("route", routing.route())
 
@@ -116,11 +125,11 @@ class UnansweredAlerts(Monitor):
         schema = columns(site=TEXT, window_start=INSTANT, n_ends=LONG, n_unanswered=LONG, date=DATE)
         return self.store.table(self.name, schema, BY_DATE)
 
-    def observe(self, events: DataFrame, dates: list[date]) -> DataFrame:
-        directory = routing.caller_directory(self.calls_on(dates), "site")
-        ends = routing.match_events(events.where(is_end() & ~is_inbound()), directory)
-        unanswered = F.col("callSessionState").eqNullSafe(NOT_ANSWERED)
-        return ends.where(F.col("n_matches") > 0).withColumn("unanswered", unanswered)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _events_where(stream, is_end() & ~is_inbound(), unanswered=~answered(F.col("callSessionState")))
+
+    def match(self, events: DataFrame, dates: list[date]) -> DataFrame:
+        return lookup(events, routing.caller_directory(self.calls_on(dates), "site"), CALL_KEY, "inner")
 
     def refresh(self, dates: list[date]) -> None:
         # The last windows of a day reach into the next.
@@ -151,9 +160,8 @@ class UnfinishedCalls(Monitor):
         schema = columns(event_id=LONG, phone=TEXT, start_ts=INSTANT, date=DATE)
         return self.store.table(self.name, schema, BY_DATE)
 
-    def observe(self, events: DataFrame, dates: list[date]) -> DataFrame:
-        events = events.where(F.col("phone").isNotNull()).withColumn("is_end", is_end())
-        return events.where(F.col("is_end") | ~is_inbound())
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _events_where(stream, is_end() | ~is_inbound(), is_end=is_end())
 
     def refresh(self, dates: list[date]) -> None:
         # The last calls of a day end on the next.
@@ -196,8 +204,8 @@ class CallerBursts(Monitor):
         schema = columns(phone=TEXT, first_ts=INSTANT, last_ts=INSTANT, n_rings=LONG, date=DATE)
         return self.store.table(self.name, schema, BY_DATE)
 
-    def observe(self, events: DataFrame, dates: list[date]) -> DataFrame:
-        return events.where(is_inbound() & is_connect() & F.col("phone").isNotNull())
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _events_where(stream, is_inbound() & is_connect())
 
     def refresh(self, dates: list[date]) -> None:
         # Rings within one period as long as the gap are always in the same burst.
@@ -245,9 +253,8 @@ class PhoneStates(Monitor):
         schema = StructType([*columns(phone=TEXT), *self.summary, *columns(days=days, shard=INT)])
         return self.store.table(self.name, schema, ("shard",))
 
-    def observe(self, events: DataFrame, dates: list[date]) -> DataFrame:
-        ends = events.where(is_end() & ~is_inbound() & F.col("phone").isNotNull())
-        return ends.withColumn("state", F.col("callSessionState"))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _events_where(stream, is_end() & ~is_inbound(), state=F.col("callSessionState"))
 
     def refresh(self, dates: list[date]) -> None:
         shard = F.pmod(F.xxhash64("phone"), F.lit(self.shards)).cast("int")

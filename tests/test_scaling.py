@@ -11,6 +11,7 @@ from ringbook.errors import RingbookError
 from ringbook.operators.joins import lookup
 from ringbook.plans.catalog import named_queries
 from ringbook.session import SHARED_FOLDER_SETTING, shared_folder
+from ringbook.sources.inputs import Inputs
 from ringbook.staging import stage
 from tests.support import DAY, call, days, frame
 
@@ -53,6 +54,15 @@ def test_the_morning_plan_reads_only_the_dates_and_columns_that_it_needs(spark,
     assert "form:" not in pushed and "note:" not in pushed
 
 
+def test_only_a_single_file_of_some_size_is_spread_for_parsing(spark, data_root, odd_inputs, tmp_path):
+    forms = Inputs(spark, str(data_root / "sf0.1")).for_parsing("enrollments")
+    assert "RoundRobin" in plan_of(forms)
+
+    forms.write.parquet(str(tmp_path / "enrollments.parquet"))
+    for inputs in (odd_inputs, Inputs(spark, str(tmp_path))):
+        assert "Exchange" not in plan_of(inputs.for_parsing("enrollments"))
+
+
 def test_one_date_of_the_ledger_is_read_without_the_files_of_others(spark, store):
     store.ledger.overwrite(frame(spark, "calls", [call("a"), call("b", date=days(-1))]))
     assert [f"date={DAY}" in file for file in store.ledger.read([DAY, days(1)]).inputFiles()] == [True]

@@ -43,11 +43,12 @@ def test_the_catalogue_has_every_recording_however_small_or_oddly_named(store, t
 def database(spark):
     """An embedded database in the session's own memory, with an empty ledger table."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "cases", connections=4)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    database = Database(spark, url, "cases", connections=4, aliases={"calls": "call log"})
     types = {"string": "VARCHAR(200)", "timestamp_ntz": "TIMESTAMP"}
     columns = (f'"{name}" {types.get(dtype, dtype)}' for name, dtype in frame(spark, "calls").dtypes)
     with database.transaction() as statement:
-        statement.execute(f"""CREATE TABLE "cases"."calls" ({", ".join(columns)}, CHECK ("site" <> 'refused'))""")
+        statement.execute(f"""CREATE TABLE "cases"."call log" ({", ".join(columns)}, CHECK ("site" <> 'refused'))""")
     return database
 
 
