@@ -161,7 +161,9 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 @_command("compact", _option("table", "a table of the store that is kept by date"), _STORE, _DATES)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite some dates of a table into fewer files."""
-    maintenance.compact(Store(spark, args.store).table(args.table, partitions=BY_DATE), args.date)
+    store = Store(spark, args.store)
+    table = store.outbox if args.table == "outbox" else store.table(args.table, partitions=BY_DATE)
+    maintenance.compact(table, args.date)
 
 
 @_command(

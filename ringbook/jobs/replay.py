@@ -14,7 +14,8 @@ from ringbook.functions.ledger import CALL_KEY, planned_here
 from ringbook.functions.logic import names_that_hold
 from ringbook.jobs.runs import admit_plan
 from ringbook.operators.dispatch import outbox_rows
-from ringbook.operators.replay import logged_activity, settle_days, stray_events
+from ringbook.operators.replay import logged_activity, settle_days
+from ringbook.operators.routing import events_of
 from ringbook.programme import AFTERNOON, MORNING
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.store import Store
@@ -49,6 +50,6 @@ def catch_up(store: Store, calls: DataFrame, inputs: Inputs) -> None:
     responses, events, runs = inputs.for_parsing("responses"), inputs["callbacks"], inputs["runs"]
     activity = stage(logged_activity(calls, responses, events, runs, inputs["audio_files"]))
     stray_numbers = stage(activity.rows.where("is_stray").select(*CALL_KEY))
-    strays = stray_events(events, stray_numbers.join_side)
+    strays = events_of(events, stray_numbers.join_side)
     store.quarantine("events").overwrite(strays.withColumn("reason", F.lit("no_call")))
     store.ledger.replace_partitions(settle_days(calls, activity.join_side, runs))

@@ -3,7 +3,6 @@
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +17,8 @@ from ringbook.staging import checkpoint
 
 log = logging.getLogger(__name__)
 
-_CLASSIFIER = Classifier(
-    ("site", "language", "phone_type", "call_type", "weekday", "phone_quality", "completed_share", "failed_share"),
-    penalty=0.02,
-)
+_TRAITS = ("site", "language", "phone_type", "call_type", "weekday", "phone_quality")
+_FEATURES = (*_TRAITS, "completed_share", "failed_share")
 
 # A phone's record weighs half once it has this many calls.
 _SHRINKAGE = 4
@@ -39,15 +36,14 @@ def train(store: Store, calls: DataFrame) -> None:
         {"n_calls": F.col("n_calls") - 1, "n_completed": F.col("n_completed") - label}
     )
     # Every feature has few values, so the passes of the fit run over counts and not over calls.
-    kinds = _with_shares(others).groupBy("label", *_CLASSIFIER.features).count()
-    _CLASSIFIER.fit(checkpoint(kinds), store.path("models", "answer", "weights"))
+    kinds = _with_shares(others).groupBy("label", *_FEATURES).count()
+    Classifier.fit(checkpoint(kinds), _FEATURES, penalty=0.02).save(store, "answer")
 
 
 def score(store: Store, calls: DataFrame) -> DataFrame:
     """Each actual call's chance of being completed in the morning, from the saved model."""
-    model = LogisticRegressionModel.load(store.path("models", "answer", "weights"))
     rows = _with_shares(lookup(_described(calls), _phone_records(store).read(), ["phone"]))
-    return _CLASSIFIER.score(model, rows, "probability").select("uuid", "label", "probability")
+    return rows.select("uuid", "label", Classifier.load(store, "answer").probability().alias("probability"))
 
 
 def backtest(store: Store, calls: DataFrame, split: date) -> DataFrame:

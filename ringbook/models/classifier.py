@@ -1,75 +1,116 @@
-"""The logistic classifier that the prediction models share, and how its quality is measured."""
+"""The logistic classifier that the prediction models share, and how its quality is measured.
+
+MLlib fits the weights. They are kept as a small table that people can read, and applied as a plain column
+expression, so that scoring stays in generated code.
+"""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_HASHED_FEATURES = 1 << 13
-_SCORE_BINS = 2000
+from ringbook.schemas import TEXT, columns
+from ringbook.sources.store import Store
+from ringbook.sources.table import Table
+from ringbook.staging import checkpoint
 
+# A category gets a weight of its own if it stands on this share of all rows, which bounds the model's size.
+LEAST_SHARE = 0.002
 
-@dataclass(frozen=True)
-class Classifier:
-    """Ridge logistic regression of the boolean column ``label`` on some columns.
+_INTERCEPT = "(intercept)"
+_WEIGHTS = columns(feature=TEXT, category=TEXT, weights=T.ArrayType(T.DoubleType()))
+_SCORE_BINS = 2000
 
-    Columns are hashed into the feature vector. That needs no pass to find their values, copes with any
-    number of them, and gives null and unseen values no weight.
-    """
 
-    features: tuple[str, ...]
-    penalty: float = 0.01
+class Term(NamedTuple):
+    """A numeric feature, or one category of any other. Null and unseen values count as zero."""
 
-    def fit(self, examples: DataFrame, path: str) -> None:
-        """Learn from the rows that have a label, and save the model in place of any earlier one.
+    feature: str
+    category: str | None = None
 
-        A column ``count``, if there is one, says for how many equal examples a row stands.
-        """
-        count = F.col("count") if "count" in examples.columns else F.lit(1)
-        labelled = examples.where(F.isnotnull("label"))
-        labelled = labelled.select(F.col("label").cast("long"), count.alias("count"), *self.features)
-        # One blank example of each class keeps the fit defined when the data lack a class, or both.
-        blanks = examples.sparkSession.range(0, 2, numPartitions=1).select("id", F.lit(1)).toDF("label", "count")
-        training = labelled.unionByName(blanks, allowMissingColumns=True)
-        model = LogisticRegression(regParam=self.penalty, tol=1e-5, weightCol="count").fit(self._hashed(training))
-        model.write().overwrite().save(path)
+    def value(self) -> Column:
+        """The term's value on a row."""
+        if self.feature == _INTERCEPT:
+            return F.lit(1.0)
+        if self.category is None:
+            return F.zeroifnull(self.feature).cast("double")
+        return F.col(self.feature).cast("string").eqNullSafe(self.category).cast("double")
 
-    def score(self, model: LogisticRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability of a true label as the column ``name``.
 
-        Load the model from its saved copy: a fresh one holds the session and cannot always be sent to tasks.
-        """
-        outputs = {model.probabilityCol: "_chances", model.rawPredictionCol: "", model.predictionCol: ""}
-        scored = model.transform(self._hashed(rows), outputs)
-        return scored.select(*rows.columns, vector_to_array("_chances")[1].alias(name))
+@dataclass(frozen=True)
+class Classifier:
+    """Ridge logistic regressions of the boolean column ``label``: for each term, one weight per fold."""
 
-    def cross_fit(self, examples: DataFrame, folds: int, folder: str) -> list[LogisticRegressionModel]:
-        """For each value of the column ``fold``, a model that has not seen that fold, saved in a folder."""
+    weights: dict[Term, list[float]]
 
-        @inheritable_thread_target(examples.sparkSession)
-        def fit_without(fold: int) -> LogisticRegressionModel:
-            path = f"{folder}/fold_{fold}"
-            self.fit(examples.where(F.col("fold") != fold), path)
-            return LogisticRegressionModel.load(path)
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], penalty: float, folds: int = 1) -> Self:
+        """Learn from the rows that have a label. A column ``count`` says for how many equal rows one stands.
 
-        with ThreadPoolExecutor(folds) as pool:
-            return list(pool.map(fit_without, range(folds)))
+        With several ``folds``, the regression for each value of the column ``fold`` does not see that fold.
+        """
+        spark = rows.sparkSession
+        if "count" not in rows.columns:
+            rows = rows.withColumn("count", F.lit(1))
+        terms = _terms(rows, features)
+        values = array_to_vector(F.array(*(term.value() for term in terms)))
+        labelled = checkpoint(rows.dropna(subset="label").withColumn("features", values).drop(*features))
+        # One blank example of each class keeps the fit defined when the data lack a class, or both.
+        zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(terms)))
+        blanks = spark.range(0, 2, numPartitions=1).select("id", F.lit(1), zeros)
 
-    def cross_score(self, models: Sequence[LogisticRegressionModel], rows: DataFrame, name: str) -> DataFrame:
-        """Score each row with the model of ``cross_fit`` that has not seen it."""
-        parts = (self.score(model, rows.where(F.col("fold") == fold), name) for fold, model in enumerate(models))
-        return reduce(DataFrame.union, parts)
+        @inheritable_thread_target(spark)
+        def fit_for(fold: int) -> list[float]:
+            seen = labelled.where(F.col("fold") != fold) if folds > 1 else labelled
+            examples = seen.select(F.col("label").cast("long"), "count", "features").union(blanks)
+            model = LogisticRegression(regParam=penalty, tol=1e-5, weightCol="count").fit(examples)
+            return [model.intercept, *model.coefficients.toArray().tolist()]
 
-    def _hashed(self, rows: DataFrame) -> DataFrame:
-        hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(self.features), outputCol="features")
-        return hasher.transform(rows)
+        with ThreadPoolExecutor(folds) as pool:
+            by_term = zip(*pool.map(fit_for, range(folds)))
+        return cls(dict(zip([Term(_INTERCEPT), *terms], map(list, by_term))))
+
+    def probability(self, fold: Column | int = 0) -> Column:
+        """The chance of a true label, by the regression of that fold."""
+        log_odds = sum(term.value() * F.lit(weights)[fold] for term, weights in self.weights.items())
+        return 1 / (1 + F.exp(-log_odds))
+
+    def save(self, store: Store, name: str) -> None:
+        """Keep the weights under a name, in place of any earlier ones."""
+        lines = pa.Table.from_pylist([term._asdict() | {"weights": found} for term, found in self.weights.items()])
+        _table(store, name).overwrite(store.spark.createDataFrame(lines, _WEIGHTS).coalesce(1))
+
+    @classmethod
+    def load(cls, store: Store, name: str) -> Self:
+        """The model that was saved under a name."""
+        lines = store.spark.read.schema(_WEIGHTS).parquet(_table(store, name).path).collect()
+        return cls({Term(line.feature, line.category): line.weights for line in lines})
+
+
+def _table(store: Store, name: str) -> Table:
+    return Table(store.spark, store.path("models", name, "weights"), _WEIGHTS)
+
+
+def _terms(rows: DataFrame, features: Sequence[str]) -> list[Term]:
+    numeric = [name for name in features if isinstance(rows.schema[name].dataType, T.NumericType)]
+    others = [name for name in features if name not in numeric]
+    common = (
+        rows.select("count", *(F.col(name).cast("string") for name in others))
+        .unpivot("count", others, *Term._fields)
+        .dropna()
+        .groupBy(*Term._fields)
+        .agg(F.sum("count").alias("n"))
+        .where(F.col("n") >= LEAST_SHARE * rows.agg(F.sum("count")).scalar())
+    )
+    return [*map(Term, numeric), *sorted(Term(found.feature, found.category) for found in common.collect())]
 
 
 def fold_of(key: str, folds: int) -> Column:

@@ -4,7 +4,6 @@ Both models are cross-fitted: a patient is always scored by a model that did not
 """
 
 import logging
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +27,10 @@ FOLDS = 4
 _MEASURES = {"travel_min": (0, 45, 600), "age_months": (0, 20, 120), "weight_kg": (1, 6.5, 40)}
 
 _TRAITS = ("site", "langpref", "phoneowner", "b_phoneconsent", "sex", "oedema", *_MEASURES)
-_RISK = Classifier(("arm", *_TRAITS))
 
 # The traits with which the effect of calls may vary. Each adds noise, so they are kept few.
 _MODIFIERS = ("site", "langpref", "phoneowner", "b_phoneconsent", "travel_min")
-_UPLIFT = Classifier(("arm", *_TRAITS, *(f"called_{name}" for name in _MODIFIERS)), penalty=0.02)
+_INTERACTIONS = {f"called_{name}": name for name in _MODIFIERS}
 
 
 def admission_features(patients: DataFrame, enrollments: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -64,8 +62,9 @@ def admission_features(patients: DataFrame, enrollments: DataFrame, assignments:
 def dropout_risk(store: Store, features: DataFrame) -> DataFrame:
     """Every patient's chance of dropping out. Saves the models, and their quality in ``dropout_quality``."""
     features = checkpoint(features)
-    models = _RISK.cross_fit(features, FOLDS, store.path("models", "dropout"))
-    scored = store.save("dropout_risk", _RISK.cross_score(models, features, "risk").select("pid", "label", "risk"))
+    model = Classifier.fit(features, ["arm", *_TRAITS], penalty=0.01, folds=FOLDS)
+    model.save(store, "dropout")
+    scored = store.save("dropout_risk", features.select("pid", "label", model.probability(F.col("fold")).alias("risk")))
     log.info("held-out patients: %s", store.save("dropout_quality", quality(scored, "risk")).first())
     return scored
 
@@ -78,17 +77,15 @@ def call_uplift(store: Store, features: DataFrame, tiers: int = 5) -> DataFrame:
     those who gain most. The table ``uplift_check`` sets each tier's prediction against what the trial saw.
     """
     features = checkpoint(features)
-    randomised = _with_interactions(features.where(F.col("arm").isNotNull()))
-    models = _UPLIFT.cross_fit(randomised, FOLDS, store.path("models", "uplift"))
-
-    def score_fold(fold: int) -> DataFrame:
-        rows = features.where(F.col("fold") == fold).withColumnRenamed("arm", "true_arm")
-        for arm in ARMS:
-            as_if = _with_interactions(rows.withColumn("arm", F.lit(arm)))
-            rows = _UPLIFT.score(models[fold], as_if, f"risk_{arm}")
-        return rows.select("pid", F.col("true_arm").alias("arm"), "label", "risk_calls", "risk_control")
-
-    scored = reduce(DataFrame.union, map(score_fold, range(FOLDS)))
+    randomised = _with_interactions(features.dropna(subset="arm"))
+    model = Classifier.fit(randomised, ["arm", *_TRAITS, *_INTERACTIONS], penalty=0.02, folds=FOLDS)
+    model.save(store, "uplift")
+
+    risk = model.probability(F.col("fold"))
+    scored = features.withColumnRenamed("arm", "true_arm")
+    for arm in ARMS:
+        scored = _with_interactions(scored.withColumn("arm", F.lit(arm))).withColumn(f"risk_{arm}", risk)
+    scored = scored.select("pid", F.col("true_arm").alias("arm"), "label", "risk_calls", "risk_control")
     scored = checkpoint(scored.withColumn("uplift", F.col("risk_control") - F.col("risk_calls")))
 
     cuts = scored.approxQuantile("uplift", [tier / tiers for tier in range(1, tiers)], 0.001)
@@ -104,4 +101,4 @@ def call_uplift(store: Store, features: DataFrame, tiers: int = 5) -> DataFrame:
 
 
 def _with_interactions(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"called_{name}": F.when(in_arm("calls"), F.col(name)) for name in _MODIFIERS})
+    return rows.withColumns({name: F.when(in_arm("calls"), F.col(trait)) for name, trait in _INTERACTIONS.items()})

@@ -63,13 +63,6 @@ def settle_days(calls: DataFrame, activity: DataFrame, runs: DataFrame) -> DataF
     return rows.withColumns(late).select(*calls.columns, "retried")
 
 
-def stray_events(events: DataFrame, stray_numbers: DataFrame) -> DataFrame:
-    """The events of these dates and numbers, each once and with its ``date``."""
-    strays = lookup(with_call_key(events), stray_numbers, CALL_KEY, "left_semi")
-    anonymous = with_call_key(events.where(F.col("callerNumber").isNull()))
-    return strays.unionByName(anonymous).select(*events.columns, "date").distinct()
-
-
 def _event_writes(calls: DataFrame, events: DataFrame, runs: DataFrame, audio_files: DataFrame) -> DataFrame:
     """Per date and phone, what events write before the afternoon run and after it, and to which slot."""
     is_late = holds(F.col("event_ts") >= F.col("cutover_ts"))

@@ -27,18 +27,31 @@ def with_call_key(events: DataFrame) -> DataFrame:
     return events.withColumns({"date": event_date(), "phone": F.col("callerNumber")})
 
 
+def events_of(events: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The events of some dates and phones, each once and with the columns of ``numbers``.
+
+    A null phone stands for the events that name no caller.
+    """
+    key = F.struct(*CALL_KEY).alias("key")
+    keyed_events = with_call_key(events).select(*events.columns, key)
+    return lookup(keyed_events, numbers.select("*", key), ["key"], "inner").drop("key", "phone").distinct()
+
+
 def caller_directory(calls: DataFrame, *details: str) -> DataFrame:
     """Per date and phone, the number of actual calls and the ``details`` of the first of them.
 
     The first is the one with the lowest uuid, except that rows taken over from elsewhere were there before
     those that a morning run added, and stay ahead of them.
     """
-    by_number = calls.where("actual_call").groupBy(*CALL_KEY)
-    n_matches = F.count("*").alias("n_matches")
+    dialled, n_matches = calls.where("actual_call"), F.count("*").alias("n_matches")
     if not details:
-        return by_number.agg(n_matches)
-    first = F.min_by(F.struct(*details), F.struct(planned_here(), "uuid"))
-    return by_number.agg(n_matches, first.alias("first")).select(*CALL_KEY, "n_matches", "first.*")
+        return dialled.groupBy(*CALL_KEY).agg(n_matches)
+    return (
+        dialled.withColumn("ranked", F.struct(planned_here(), "uuid", F.struct(*details).alias("details")))
+        .groupBy(*CALL_KEY)
+        .agg(n_matches, F.min("ranked").alias("first"))
+        .select(*CALL_KEY, "n_matches", "first.details.*")
+    )
 
 
 def resolve_assets(rows: DataFrame, audio_files: DataFrame) -> DataFrame:
@@ -55,6 +68,12 @@ def resolve_assets(rows: DataFrame, audio_files: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, existed.alias("existed"), played_key.alias("played_key"))
 
 
+def message_directory(calls: DataFrame, audio_files: DataFrame) -> DataFrame:
+    """The ``caller_directory`` with the ``slot`` that each number's events write to, and its message."""
+    described = calls.withColumns({"slot": current_slot(), "audio_key": audio_key()})
+    return resolve_assets(caller_directory(described, "slot", "audio_key"), audio_files)
+
+
 def match_events(events: DataFrame, directory: DataFrame) -> DataFrame:
     """Add to each event the row of a ``caller_directory`` for its call; ``n_matches`` is 0 without one."""
     matched = lookup(with_call_key(events), directory, CALL_KEY)
@@ -79,9 +98,7 @@ def route_events(events: DataFrame, calls: DataFrame, audio_files: DataFrame) ->
 
     ``audio_key`` is the message that was meant, even where ``played_key`` is the fallback.
     """
-    described = calls.withColumns({"slot": current_slot(), "audio_key": audio_key()})
-    directory = resolve_assets(caller_directory(described, "slot", "audio_key"), audio_files)
-    routed = match_events(events, directory).withColumn("route", route(F.col("existed")))
+    routed = match_events(events, message_directory(calls, audio_files)).withColumn("route", route(F.col("existed")))
     plays = F.col("route").startswith("play")
     message = (F.when(plays, F.col(name)).alias(name) for name in ("audio_key", "existed", "played_key"))
     return routed.select(*events.columns, "date", "n_matches", "slot", "route", *message)

@@ -1,9 +1,3 @@
--- uses: call_events caller_validity
-WITH last_ends AS (
-    FROM call_events WHERE NOT active
-    QUALIFY row_number() OVER (PARTITION BY date, phone ORDER BY event_ts DESC, event_id DESC) = 1
-)
-SELECT c.uuid, if(v.curr_call = 'morning', 'morning', 'afternoon') AS slot, event_id,
-       state IS DISTINCT FROM 'NotAnswered' AS answer, state AS endstatus, duration, event_ts AS endtime
-FROM calls c JOIN caller_validity v USING (date, phone) JOIN last_ends USING (date, phone)
-WHERE actual_call
+-- uses: record_outcome
+SELECT uuid, slot, event_id, answer, endstatus, duration, endtime
+FROM calls JOIN record_outcome USING (date, phone) WHERE actual_call

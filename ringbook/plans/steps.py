@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringbook.functions import calendar, cases, events, ledger, messages, text
-from ringbook.operators import cohorts, planning, routing
+from ringbook.operators import cohorts, planning, recording, routing
 from ringbook.operators.sequences import join_previous
 from ringbook.plans.common import AUDIO_URL, RUN_DATE
 from ringbook.reports.traffic import programme_calendar
@@ -172,6 +172,12 @@ def answered(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mapping(ends, ["callSessionState"], events.answered(F.col("callSessionState")).alias("answer"))
 
 
+def record_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and number, what its last end event writes, to which slot and to how many calls."""
+    writes = recording.outcome_writes(*read(spark, data_dir, "callbacks", "calls"))
+    return writes.select(*ledger.CALL_KEY, "slot", "n_matches", f"{recording.OUTCOME}.*").drop("event_ts")
+
+
 def program_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call event with its programme week and that week's bounds; null outside the programme."""
     timed = Inputs(spark, data_dir)["callbacks"].select("event_id", "event_ts").distinct()

@@ -7,13 +7,19 @@ from ringbook.errors import RingbookError
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The entries of a folder, without those that Spark's readers skip. A missing folder has none."""
-    names = (status.getPath().getName() for status in _statuses(spark, folder))
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The length of every file directly in a folder, or of a single file, by name."""
-    files = (status for status in _statuses(spark, folder) if status.isFile())
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        raise RingbookError(f"{folder} does not exist")
+    files = (status for status in file_system.listStatus(path) if status.isFile())
     return {status.getPath().getName(): status.getLen() for status in files}
 
 
@@ -29,6 +35,15 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def claim(spark: SparkSession, folder: str, marker: str) -> None:
+    """Mark a new or empty folder with a file. A folder that holds other things but no marker is refused."""
+    file_system, path = _locate(spark, f"{folder}/{marker}")
+    if not file_system.exists(path):
+        if list_names(spark, folder):
+            raise RingbookError(f"{folder} is not empty and has no {marker}")
+        file_system.create(path).close()
+
+
 def move(spark: SparkSession, folder: str, target: str) -> None:
     """Give a folder a new path at which nothing lies yet, so that all its files appear there together."""
     (file_system, old), (_, new) = _locate(spark, folder), _locate(spark, target)
@@ -37,11 +52,6 @@ def move(spark: SparkSession, folder: str, target: str) -> None:
         raise RingbookError(f"could not move {folder} to {target}")
 
 
-def _statuses(spark: SparkSession, folder: str) -> list:
-    file_system, path = _locate(spark, folder)
-    return list(file_system.listStatus(path)) if file_system.exists(path) else []
-
-
 def _locate(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -9,16 +9,18 @@ from pyspark.sql.types import StructType
 from ringbook import schemas
 from ringbook.errors import RingbookError
 from ringbook.session import scratch_path
-from ringbook.sources.folders import is_committed
+from ringbook.sources.folders import claim, is_committed
 from ringbook.sources.table import Copy, Table
 
 BY_DATE = ("date",)
+MARKER = "_ringbook_store"
 
 
 @dataclass(frozen=True)
 class Store:
     """The tables, models and stream positions under one root folder.
 
+    The root must be new, empty or a store already, so that jobs can only ever replace what jobs have written.
     With an ``origin``, the ledger starts as a copy of those rows, so that jobs can be tried without harm.
     """
 
@@ -26,6 +28,9 @@ class Store:
     root: str
     origin: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        claim(self.spark, self.root, MARKER)
+
     @classmethod
     def scratch(cls, spark: SparkSession, origin: DataFrame | None = None) -> Self:
         """A new store in the session's shared folder."""

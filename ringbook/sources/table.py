@@ -47,7 +47,8 @@ class Table:
 
     def dates(self) -> list[date]:
         """The dates that have a folder, in a table whose first partition column is ``date``."""
-        return [date.fromisoformat(name.removeprefix("date=")) for name in list_names(self.spark, self.path)]
+        names = list_names(self.spark, self.path)
+        return [date.fromisoformat(name.removeprefix("date=")) for name in names if name.startswith("date=")]
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The whole table, or some of its dates. The files of other dates are not even listed."""
@@ -157,4 +158,4 @@ class Copy(Table):
             self.overwrite(self.origin.where(~on_dates(dates)).unionByName(rows, allowMissingColumns=True))
 
     def _is_stored(self) -> bool:
-        return self.exists() or is_committed(self.spark, self.path)
+        return is_committed(self.spark, self.path) or self.exists()

@@ -6,6 +6,7 @@ import pytest
 
 from ringbook.cli import main
 from ringbook.plans.catalog import named_queries
+from ringbook.sources.store import MARKER
 from tests.support import DAY, assert_same_rows, data_files, defined_result
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -34,7 +35,8 @@ def test_a_day_can_be_run_from_the_command_line(store, odd_inputs, tmp_path, cap
     audio = ("--recordings", recordings, "--audio-url", "https://example.invalid/")
     assert run("stream", "callbacks", "--store", store.root, "--inbox", inbox, *audio) == 0
     assert run("afternoon", *where, *when) == 0
-    assert run("compact", "routed_events", "--store", store.root, "--date", DAY) == 0
+    for table in ("routed_events", "outbox"):
+        assert run("compact", table, "--store", store.root, "--date", DAY) == 0
 
     assert {path.parent.name for path in data_files(store.outbox.path)} == {"slot=morning", "slot=afternoon"}
     assert store.routed_events.read().count() == odd_inputs["callbacks"].distinct().count()
@@ -53,6 +55,6 @@ def test_a_job_that_refuses_to_go_on_says_why_and_fails(store, odd_dir, capsys):
     arguments = ("--data", odd_dir, "--store", store.root, "--date", DAY, "--origin", "+000")
     assert run("morning", *arguments, "--strict") == 1
     assert "not_null on" in capsys.readouterr().err
-    assert not Path(store.root).exists()
+    assert [path.name for path in Path(store.root).glob("[!.]*")] == [MARKER]
     assert run("sql", "--data", odd_dir) == 1
     assert run("query", "run_counts", "--data", odd_dir, "--date", DAY) == 1

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringbook.models import answer, dropout, effect, forecast, phones
-from ringbook.models.classifier import quality
+from ringbook.models.classifier import Classifier, Term, quality
 from ringbook.programme import SITES
 from ringbook.reports.trial import closed_cases
 from ringbook.sources.inputs import Inputs
@@ -50,6 +50,19 @@ def test_quality_agrees_with_the_exact_measures(spark):
     assert found.mean_squared_error == pytest.approx(np.mean((np.array(chances) - labels) ** 2))
 
 
+def test_a_saved_classifier_gives_the_rates_that_it_learnt_and_copes_with_unseen_values(spark, store):
+    counts = [("a", True, 9000), ("a", False, 1000), ("b", True, 2000), ("b", False, 8000), ("rare", True, 1)]
+    examples = spark.createDataFrame(counts, "site string, label boolean, count long")
+    Classifier.fit(examples, ["site"], penalty=1e-4).save(store, "rates")
+
+    model = Classifier.load(store, "rates")
+    assert Term("site", "rare") not in model.weights
+    sites = spark.createDataFrame([("a",), ("b",), ("new",), (None,)], "site string")
+    chances = keyed(sites.withColumn("chance", model.probability()), "site", "chance")
+    assert (chances["a"], chances["b"]) == pytest.approx((0.9, 0.2), abs=0.005)
+    assert 0.2 < chances["new"] == chances[None] < 0.9
+
+
 def test_the_answer_model_beats_the_base_rate_on_later_days(store, sample):
     calls = sample["calls"]
     scored = pd.DataFrame(records(answer.backtest(store, calls, SPLIT)))

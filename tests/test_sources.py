@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from ringbook import schemas
-from ringbook.errors import StatementError
+from ringbook.errors import RingbookError, StatementError
 from ringbook.jobs import maintenance, sync
 from ringbook.sources import recordings
 from ringbook.sources.database import Database
@@ -39,6 +39,11 @@ def test_the_catalogue_has_every_recording_however_small_or_oddly_named(store, t
     }
 
 
+def test_a_missing_folder_of_recordings_is_an_error_and_not_an_empty_one(spark, tmp_path):
+    with pytest.raises(RingbookError):
+        recordings.list_files(spark, str(tmp_path / "mistyped"))
+
+
 @pytest.fixture
 def database(spark):
     """An embedded database in the session's own memory, with an empty ledger table."""

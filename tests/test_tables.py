@@ -67,6 +67,12 @@ def test_a_write_whose_task_fails_leaves_the_table_as_it_was(loaded):
     assert_same_rows(loaded.ledger.read(), CALLS)
 
 
+def test_a_folder_with_other_content_cannot_become_a_store(spark, loaded, odd_dir):
+    with pytest.raises(RingbookError, match="not empty"):
+        Store(spark, odd_dir)
+    assert_same_rows(Store(spark, loaded.root).ledger.read(), CALLS)
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "/etc"])
 def test_a_table_name_cannot_lead_out_of_the_store(store, name):
     with pytest.raises(RingbookError):
