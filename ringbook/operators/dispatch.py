@@ -17,19 +17,27 @@ def waiting_calls(calls: DataFrame) -> DataFrame:
     return calls.where("actual_call").select("date", F.explode(slots).alias("slot"), "uuid", "phone")
 
 
-def outbox_rows(waiting: DataFrame, origin: str, numbers_per_request: int = NUMBERS_PER_REQUEST) -> DataFrame:
-    """Divide each date's and slot's calls into requests, numbered from 0, of about so many numbers each.
-
-    A hash of the phone picks the request. That keeps a number's calls together, since the provider answers
-    by number, and needs neither a sort nor a shuffle of the calls.
+def outbox_rows(
+    waiting: DataFrame, origin: str, earlier: DataFrame | None = None, numbers_per_request: int = NUMBERS_PER_REQUEST
+) -> DataFrame:
+    """Divide each date's and slot's calls into requests of about so many numbers each.
+
+    Requests are numbered from 0, or on from those in ``earlier`` rows of the outbox. A hash of the phone picks
+    the request. That keeps a number's calls together, since the provider answers by number, and needs neither
+    a sort nor a shuffle of the calls.
     """
     run = ["date", "slot"]
-    requests = F.greatest(F.ceil(F.approx_count_distinct("phone") / numbers_per_request), F.lit(1))
-    # Two rows per calendar day at most.
-    runs = F.broadcast(waiting.groupBy(*run).agg(requests.alias("n_requests")))
-    batch_id = F.pmod(F.xxhash64("phone"), F.col("n_requests")).cast("int")
+    known = waiting.select(*run, "phone", F.lit(None).cast("int").alias("batch_id"))
+    if earlier is not None:
+        known = known.unionByName(earlier.select(*run, "batch_id"), allowMissingColumns=True)
+    runs = known.groupBy(*run).agg(
+        F.greatest(F.ceil(F.approx_count_distinct("phone") / numbers_per_request), F.lit(1)).alias("n_requests"),
+        F.zeroifnull(F.max("batch_id") + 1).alias("first_id"),
+    )
+    batch_id = F.col("first_id") + F.pmod(F.xxhash64("phone"), F.col("n_requests")).cast("int")
+    # There are two runs per calendar day at most.
     return (
-        waiting.join(runs, run)
+        waiting.join(F.broadcast(runs), run)
         .withColumns({"batch_id": batch_id, "origin": F.lit(origin)})
         .select(schemas.OUTBOX.names)
     )

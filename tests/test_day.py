@@ -194,6 +194,14 @@ def test_a_second_morning_run_logs_and_dials_nobody(store, inputs):
     assert (data_files(store.ledger.path), data_files(store.outbox.path)) == written
 
 
+def test_a_later_morning_run_adds_new_patients_in_new_requests(store, inputs):
+    cases = {name: inputs[name] for name in ("enrollments", "assignments", "program_week")}
+    run_morning(store, cases | {"patients": inputs["patients"].where("pid = 'C'")}, inputs["responses"], DAY, ORIGIN)
+    assert morning(store, inputs).people == 6
+    requests = sorted((sent.batch_id, sent.phone) for sent in store.outbox.read().collect())
+    assert requests == [(0, C), (1, B), (1, D), (1, E), (1, E), (1, G)]
+
+
 def test_a_morning_run_goes_on_wherever_it_stopped(spark, tmp_path, inputs):
     for writes in count(2):
         store = Store(spark, str(tmp_path / str(writes)))
@@ -223,13 +231,22 @@ def test_runs_without_anyone_to_call_write_nothing(store, inputs):
     assert not data_files(store.root)
 
 
-def test_a_second_afternoon_run_dials_only_unacknowledged_retries(spark, store):
+@pytest.mark.parametrize("stops", [False, True], ids=["after a whole run", "after a stop before recording"])
+def test_a_second_afternoon_run_dials_only_unacknowledged_retries(spark, store, stops):
     store.ledger.overwrite(frame(spark, "calls", [call("b", B), call("c", C), call("d", D)]))
     answer = response(1, [B, C, D], reply((B, "Queued"), (C, "Refused")), slot="afternoon")
     responses = frame(spark, "responses", [answer])
-    assert run_afternoon(store, responses, [DAY], ORIGIN) == RunReport("afternoon", 3, dialled=3, queued=1)
-    assert run_afternoon(store, responses, [DAY], ORIGIN) == RunReport("afternoon", 1, dialled=1)
-    assert dialled(store, "afternoon") == [D]
+    if stops:
+        with stop_before_write(2), pytest.raises(Stopped):
+            run_afternoon(store, responses, [DAY], ORIGIN)
+        second = RunReport("afternoon", 3, dialled=1, queued=1)
+    else:
+        assert run_afternoon(store, responses, [DAY], ORIGIN) == RunReport("afternoon", 3, dialled=3, queued=1)
+        second = RunReport("afternoon", 1, dialled=1)
+
+    assert run_afternoon(store, responses, [DAY], ORIGIN) == second
+    assert keyed(store.outbox.read(), "phone", "batch_id") == {D: 1}
+    assert keyed(store.ledger.read(), "phone", "afternoon_at_queued") == {B: True, C: False, D: None}
 
 
 def test_statuses_that_cannot_be_stored_do_not_fail_the_run(spark, store, inputs, monkeypatch):
