@@ -20,7 +20,8 @@ from ringbook.sources import recordings
 from ringbook.sources.database import Database
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.sql import run_statement
-from ringbook.sources.store import BY_DATE, Store
+from ringbook.sources.store import Store
+from ringbook.sources.table import Table
 from ringbook.streaming import ingest, ledger, monitors
 
 STREAMS = {
@@ -161,9 +162,19 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 @_command("compact", _option("table", "a table of the store that is kept by date"), _STORE, _DATES)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite some dates of a table into fewer files."""
-    store = Store(spark, args.store)
-    table = store.outbox if args.table == "outbox" else store.table(args.table, partitions=BY_DATE)
-    maintenance.compact(table, args.date)
+    maintenance.compact(Store(spark, args.store).stored(args.table), args.date)
+
+
+@_command("drop-column", _option("table", "a table of the store"), _option("column", "the column"), _STORE)
+def _drop_column(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table without a column, if it has it."""
+    maintenance.drop_column(Store(spark, args.store).stored(args.table), args.column)
+
+
+@_command("recover", _option("table", "a table of the store, such as ledger or quarantine/plan"), _STORE)
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Finish a write that was killed at its very end. No job may be using the table."""
+    Table(spark, Store(spark, args.store).path(*args.table.split("/"))).recover()
 
 
 @_command(

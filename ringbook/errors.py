@@ -5,6 +5,10 @@ class RingbookError(Exception):
     """Base class of the errors that this package raises on purpose."""
 
 
+class UnfinishedWriteError(RingbookError):
+    """A table is in the middle of having partitions replaced, so that reading it could miss some."""
+
+
 class StatementError(RingbookError, ValueError):
     """There is no SQL statement to run."""
 

@@ -14,6 +14,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The columns by which the files below a folder are partitioned, outermost first."""
+    for name in list_names(spark, folder):
+        if "=" in name:
+            return name.partition("=")[0], *partition_columns(spark, f"{folder}/{name}")
+    return ()
+
+
 def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The length of every file directly in a folder, or of a single file, by name."""
     file_system, path = _locate(spark, folder)
@@ -44,12 +58,12 @@ def claim(spark: SparkSession, folder: str, marker: str) -> None:
         file_system.create(path).close()
 
 
-def move(spark: SparkSession, folder: str, target: str) -> None:
-    """Give a folder a new path at which nothing lies yet, so that all its files appear there together."""
-    (file_system, old), (_, new) = _locate(spark, folder), _locate(spark, target)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path at which nothing lies yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
     file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
-        raise RingbookError(f"could not move {folder} to {target}")
+        raise RingbookError(f"could not move {source} to {target}")
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from ringbook import schemas
 from ringbook.errors import RingbookError
 from ringbook.session import scratch_path
-from ringbook.sources.folders import claim, is_committed
+from ringbook.sources.folders import claim, is_committed, partition_columns
 from ringbook.sources.table import Copy, Table
 
 BY_DATE = ("date",)
@@ -46,6 +46,10 @@ class Store:
         """The table of that name, whether or not it has been written."""
         return Table(self.spark, self.path(name), schema, partitions)
 
+    def stored(self, name: str) -> Table:
+        """The table of that name with the schema and partitions of its files."""
+        return self.table(name, partitions=partition_columns(self.spark, self.path(name)))
+
     def quarantine(self, name: str, partitions: tuple[str, ...] = ()) -> Table:
         """Where a job sets aside the rows that it cannot use, each with its ``reason``."""
         return Table(self.spark, self.path("quarantine", name), None, partitions)

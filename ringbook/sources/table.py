@@ -1,10 +1,11 @@
 """A Parquet table that jobs read and replace by partition.
 
-Changes go through Spark's own writer, which swaps partitions in only when every task has succeeded, so a
-lost executor never leaves half a change behind. A table takes one writer at a time. A DataFrame that was
-read before a change points at replaced files: read again, or checkpoint it first.
+Changes go through Spark's own writer, which moves files in only when every task has succeeded, so a lost
+executor never leaves half a change behind. A table takes one writer at a time. A DataFrame that was read
+before a change points at replaced files: read again, or checkpoint it first.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringbook.errors import RingbookError
+from ringbook.errors import RingbookError, UnfinishedWriteError
 from ringbook.functions.calendar import on_dates
-from ringbook.sources.folders import is_committed, list_names
+from ringbook.sources.folders import find, is_committed, list_names, move, partition_columns
 from ringbook.staging import Staged
 
 # A task writes one file for each date that it holds. For up to so many, that is cheaper than a shuffle.
@@ -52,6 +53,8 @@ class Table:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The whole table, or some of its dates. The files of other dates are not even listed."""
+        if self._unfinished_writes():
+            raise UnfinishedWriteError(f"{self.path} is being changed; if no job is running, recover the table")
         if dates is None:
             folders = [self.path] if self.exists() else []
         else:
@@ -80,7 +83,7 @@ class Table:
         self.append(rows.join(stored, list(key), "left_anti"), dates)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not read from this table, its whole content."""
+        """Empty the table and store ``rows``, which must not read from it."""
         self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
@@ -112,6 +115,22 @@ class Table:
             merged = apply(self.read(changes.dates), changes.join_side)
             self.replace_dates(merged, changes.dates, regroup=not changes.is_small)
 
+    def recover(self) -> None:
+        """Finish a write whose application was killed while Spark swapped its partitions in.
+
+        The partitions that had not been moved yet are complete in Spark's staging folder, and are written
+        again from there. No job may be using the table.
+        """
+        for folder in self._unfinished_writes():
+            if partitions := partition_columns(self.spark, folder):
+                remaining = Table(self.spark, folder, self.schema, partitions)
+                replace(remaining, path=self.path).replace_partitions(remaining.read(), regroup=False)
+            move(self.spark, f"{folder}/_SUCCESS", f"{folder}/_RECOVERED")
+
+    def _unfinished_writes(self) -> list[str]:
+        markers = find(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
     def _folder(self, day: date) -> str:
         return f"{self.path}/date={day.isoformat()}"
 
@@ -122,6 +141,8 @@ class Table:
         return rows.hint("rebalance", *self.partitions) if regroup and self.partitions else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        # A commit takes all finished tasks of its attempt number, also those that a killed write left behind.
+        options["mapreduce.job.application.attempt.id"] = str(secrets.randbelow(2**31))
         rows.write.options(**options).partitionBy(*self.partitions).parquet(self.path, mode=mode)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ringbook.models import answer, dropout, effect, forecast, phones
 from ringbook.models.classifier import Classifier, Term, quality
-from ringbook.programme import SITES
+from ringbook.programme import SITES, SLOTS
 from ringbook.reports.trial import closed_cases
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.store import Store
@@ -204,6 +204,15 @@ def test_a_phone_moves_to_the_afternoon_only_on_evidence(spark):
     assert slots == dict.fromkeys([*"abcdef", "once"], "morning") | {"late": "afternoon"}
 
 
+def test_the_slot_chosen_from_earlier_days_is_the_better_one_on_later_days(spark, data_root):
+    calls = Inputs(spark, str(data_root / "sf0.1"))["calls"]
+    later = calls.where(calls.actual_call & (calls.date >= SPLIT))
+    rates = (F.avg((F.col(f"{slot}_endstatus") == "Completed").cast("int")).alias(slot) for slot in SLOTS)
+    by_choice = later.join(phones.best_slot(calls.where(calls.date < SPLIT)), "phone").groupBy("first_slot").agg(*rates)
+    morning_is_better = {found.first_slot: found.morning > found.afternoon for found in by_choice.collect()}
+    assert morning_is_better == {"morning": True, "afternoon": False}
+
+
 def test_the_forecast_is_about_as_good_as_last_week_or_better(sample):
     found = pd.DataFrame(records(forecast.weekly_forecast(sample["calls"], days(-7))))
     assert (found.forecast - found.n_actual).abs().sum() < 1.1 * (found.n_week_before - found.n_actual).abs().sum()

@@ -88,3 +88,16 @@ def test_the_ledger_goes_out_of_the_database_and_back_with_its_changes(spark, st
     assert sync.push(store, database).isEmpty()
     expected = [*apply_changes(odd["calls"], odd["ledger_changes"]), call("added meanwhile")]
     assert_same_rows(database.read("calls", "uuid"), expected)
+
+
+def test_nothing_is_pushed_after_a_pull_that_did_not_finish(spark, store, database):
+    database.apply("calls", changes(spark, "insert", [call("a")]))
+    sync.pull(store, database, {"calls": "uuid"})
+    doomed = database.read("calls").withColumn("note", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        doomed.write.partitionBy("date").parquet(store.ledger.path, mode="overwrite")
+    assert store.ledger.read().isEmpty()
+
+    with pytest.raises(RingbookError, match="no pull has finished"):
+        sync.push(store, database)
+    assert_same_rows(database.read("calls"), [call("a")])

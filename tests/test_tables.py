@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ringbook import schemas
-from ringbook.errors import ConstraintError, RingbookError, SchemaError
+from ringbook.cli import main
+from ringbook.errors import ConstraintError, RingbookError, SchemaError, UnfinishedWriteError
 from ringbook.jobs import admissions, maintenance
 from ringbook.jobs.maintenance import ChangeCount
 from ringbook.sources.store import Store
@@ -67,6 +68,24 @@ def test_a_write_whose_task_fails_leaves_the_table_as_it_was(loaded):
     assert_same_rows(loaded.ledger.read(), CALLS)
 
 
+def test_an_append_does_not_take_up_what_a_killed_one_left_behind(spark, loaded):
+    rows = frame(spark, "calls", [call("d")])
+    rows.write.partitionBy("date").parquet(f"{loaded.ledger.path}/_temporary/0/task_202401150700_0001_m_000000")
+    loaded.ledger.append(rows)
+    assert_same_rows(loaded.ledger.read(), [*CALLS, call("d")])
+
+
+def test_a_swap_that_was_killed_halfway_is_noticed_and_can_be_finished(spark, store):
+    # One date is gone and has not been moved in yet, and the other is still the old one.
+    store.ledger.overwrite(frame(spark, "calls", [call("old", date=days(-1))]))
+    frame(spark, "calls", CALLS).write.partitionBy("date").parquet(f"{store.ledger.path}/.spark-staging-killed")
+    with pytest.raises(UnfinishedWriteError):
+        store.ledger.read([DAY])
+
+    assert main(["recover", "ledger", "--store", store.root]) == 0
+    assert_same_rows(store.ledger.read(), CALLS)
+
+
 def test_a_folder_with_other_content_cannot_become_a_store(spark, loaded, odd_dir):
     with pytest.raises(RingbookError, match="not empty"):
         Store(spark, odd_dir)
