@@ -19,7 +19,7 @@ from ringbook.functions.messages import audio_key
 from ringbook.operators.acks import latest_acks
 from ringbook.operators.joins import lookup
 from ringbook.operators.recording import audio_values
-from ringbook.operators.routing import caller_directory, resolve_assets, with_call_key
+from ringbook.operators.routing import caller_directory, resolve_assets, with_call_key, with_cutover
 from ringbook.programme import AFTERNOON, MORNING, SLOTS
 
 
@@ -39,7 +39,7 @@ def settle_days(calls: DataFrame, activity: DataFrame, runs: DataFrame) -> DataF
     A day has four steps: the morning acks, the events before the afternoon run, that run, and the events
     from then on. A date that is not in ``runs`` has only the first two. One join serves them all.
     """
-    rows = _with_cutover(lookup(calls, activity, CALL_KEY), runs)
+    rows = with_cutover(lookup(calls, activity, CALL_KEY), runs)
 
     rows = rows.withColumns(
         write_slot(MORNING, ACK_FIELDS, F.col("morning_ack"))
@@ -68,7 +68,7 @@ def _event_writes(calls: DataFrame, events: DataFrame, runs: DataFrame, audio_fi
     is_late = holds(F.col("event_ts") >= F.col("cutover_ts"))
     may_play = is_connect() & ~is_inbound()
     by_number = (
-        _with_cutover(with_call_key(events), runs)
+        with_cutover(with_call_key(events), runs)
         .groupBy(*CALL_KEY)
         .agg(
             F.max(F.when(is_end() & ~is_late, outcome())).alias("early_outcome"),
@@ -96,8 +96,3 @@ def _event_writes(calls: DataFrame, events: DataFrame, runs: DataFrame, audio_fi
         "late_outcome",
         F.col("n_matches").isNull().alias("is_stray"),
     )
-
-
-def _with_cutover(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    # There is one run per calendar day at most.
-    return rows.join(F.broadcast(runs.select("date", "cutover_ts")), "date", "left")

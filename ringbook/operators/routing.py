@@ -27,6 +27,12 @@ def with_call_key(events: DataFrame) -> DataFrame:
     return events.withColumns({"date": event_date(), "phone": F.col("callerNumber")})
 
 
+def with_cutover(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add ``cutover_ts``: when the afternoon run of the row's date began, or null if there was none."""
+    # There is one run per calendar day at most.
+    return rows.join(F.broadcast(runs.select("date", "cutover_ts")), "date", "left")
+
+
 def events_of(events: DataFrame, numbers: DataFrame) -> DataFrame:
     """The events of some dates and phones, each once and with the columns of ``numbers``.
 

@@ -78,7 +78,12 @@ def overwritten_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single calls rebuilt by pairing each connect event with the end that follows it."""
-    return traffic.call_sessions(*read(spark, data_dir, "callbacks"))
+    return traffic.call_sessions(*read(spark, data_dir, "callbacks")).drop("end_ts")
+
+
+def straddling_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls still going on at the afternoon run or at midnight, whose outcome can land in the wrong place."""
+    return traffic.straddling_calls(*read(spark, data_dir, "callbacks", "runs"))
 
 
 def returned_calls(spark: SparkSession, data_dir: str) -> DataFrame:

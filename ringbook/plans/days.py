@@ -11,7 +11,9 @@ from ringbook.functions.ledger import needs_retry
 from ringbook.functions.logic import holds
 from ringbook.jobs.replay import catch_up, replay_day
 from ringbook.jobs.runs import run_afternoon, run_morning, switch_to_afternoon
+from ringbook.operators.replay import logged_activity
 from ringbook.plans.common import AUDIO_URL, ORIGIN, RUN_DATE, working_copy
+from ringbook.reports import operations
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.store import Store
 from ringbook.sources.table import count_by_date, dates_in
@@ -77,3 +79,11 @@ def ledger_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     catch_up(store, inputs["calls"], inputs)
     return store.ledger.read()
+
+
+def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day of the ledger is behind its logs: what a catch-up would fill in and what overwrite."""
+    inputs = Inputs(spark, data_dir)
+    calls, responses, runs = inputs["calls"], inputs.for_parsing("responses"), inputs["runs"]
+    activity = logged_activity(calls, responses, inputs["callbacks"], runs, inputs["audio_files"])
+    return operations.ledger_drift(calls, activity, runs)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringbook import schemas
-from ringbook.operators import acks, dispatch
-from ringbook.plans.common import ORIGIN
-from ringbook.programme import MALFORMED_RESPONSE
+from ringbook.jobs import dispatch
+from ringbook.operators import acks
+from ringbook.plans.common import ORIGIN, working_copy
 from ringbook.reports import provider
 from ringbook.sources.inputs import Inputs, read
 from ringbook.sources.store import Store
@@ -18,17 +17,14 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_outbox(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
     """Write every call that still waits to be dialled to the outbox, and return the outbox."""
-    outbox = Store.scratch(spark).outbox
-    outbox.overwrite(dispatch.outbox_rows(dispatch.waiting_calls(*read(spark, data_dir, "calls")), origin))
-    return outbox.read()
+    store = working_copy(Inputs(spark, data_dir))
+    dispatch.rebuild_outbox(store, origin)
+    return store.outbox.read()
 
 
 def explode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per number that a reply acknowledges. Unreadable replies are quarantined."""
-    replies = acks.parse_replies(_responses(spark, data_dir))
-    malformed = replies.where("malformed").select(schemas.RESPONSES.names)
-    Store.scratch(spark).quarantine("responses").append(malformed.withColumn("reason", F.lit(MALFORMED_RESPONSE)))
-    return acks.explode_entries(replies)
+    return dispatch.unpack_replies(Store.scratch(spark), _responses(spark, data_dir))
 
 
 def bulk_error_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +63,8 @@ def provider_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def queued_without_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted calls without a recorded end, and whether the event log can still supply one."""
     return provider.queued_without_outcome(*read(spark, data_dir, "calls", "callbacks"))
+
+
+def dial_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the provider takes to dial each run's numbers, to decide how far apart the runs must be."""
+    return provider.dial_delays(*read(spark, data_dir, "responses", "callbacks"))

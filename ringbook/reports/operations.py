@@ -1,4 +1,4 @@
-"""Reports on the daily calling, read from the ledger alone."""
+"""Reports on the daily calling, read from the ledger."""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from ringbook.functions.ledger import (
 from ringbook.functions.logic import any_of, holds, names_that_hold
 from ringbook.functions.messages import AUDIO_KEYS, audio_key, key_parts
 from ringbook.operators.joins import lookup
+from ringbook.operators.replay import settle_days
 from ringbook.operators.routing import resolve_assets
 from ringbook.operators.sequences import exact_median
 from ringbook.programme import AFTERNOON, CALL_TYPES, MORNING, SLOTS
@@ -56,6 +57,21 @@ def run_counts(calls: DataFrame, runs: DataFrame) -> DataFrame:
     return days.join(ran, "date", "full").fillna(0).fillna(False)
 
 
+def ledger_drift(calls: DataFrame, activity: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per date and column, how many values catching up with the ``logged_activity`` would fill or change."""
+    written = ["curr_call", *(f"{slot}_{field}" for slot in SLOTS for field in SLOT_FIELDS)]
+    before = F.col("before")
+    settled = settle_days(calls.where("actual_call").withColumn("before", F.struct(*written)), activity, runs)
+    was_empty = (F.when(~before[name].eqNullSafe(F.col(name)), before[name].isNull()).alias(name) for name in written)
+    return (
+        settled.select("date", *was_empty)
+        .unpivot("date", written, "column_name", "was_empty")
+        .groupBy("date", "column_name")
+        .agg(F.count_if("was_empty").alias("n_filled"), F.count_if(~F.col("was_empty")).alias("n_overwritten"))
+        .where(F.col("n_filled") + F.col("n_overwritten") > 0)
+    )
+
+
 def call_attempts(calls: DataFrame) -> DataFrame:
     """The ledger's actual calls with one row per attempt in place of paired columns."""
     afternoon_is_used = any_of(F.col(f"afternoon_{field}").isNotNull() for field in SLOT_FIELDS)

@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringbook.functions.events import is_end
+from ringbook.functions.calendar import whole_units
+from ringbook.functions.events import is_end, is_inbound
 from ringbook.functions.ledger import CALL_KEY
 from ringbook.functions.logic import names_that_hold
 from ringbook.operators.acks import parse_replies
 from ringbook.operators.joins import lookup
 from ringbook.operators.routing import with_call_key
 from ringbook.operators.sequences import merge_spans
-from ringbook.programme import SLOTS
+from ringbook.programme import AFTERNOON, MORNING, SLOTS
 
 
 def ack_mismatches(responses: DataFrame) -> DataFrame:
@@ -83,3 +84,35 @@ def queued_without_outcome(calls: DataFrame, events: DataFrame) -> DataFrame:
     )
     matched = lookup(attempts, pending, CALL_KEY).fillna(0, ["n_pending"])
     return matched.select(*attempts.columns, "n_pending", "last_pending_ts")
+
+
+def dial_delays(responses: DataFrame, events: DataFrame) -> DataFrame:
+    """Per run, how long the provider took from the first request for a number to that number's first event.
+
+    An event of the programme's own calls belongs to the afternoon from that slot's request on, and otherwise
+    to the morning if it follows the morning's. The afternoon run should wait for the morning's longest delay.
+    """
+    sent = responses.select("date", "slot", "sent_ts", F.explode("numbers").alias("phone")).dropna()
+    first_requests = (F.min(F.when(F.col("slot") == slot, F.col("sent_ts"))).alias(slot) for slot in SLOTS)
+    numbers = sent.groupBy(*CALL_KEY).agg(*first_requests)
+
+    ts = F.col("event_ts")
+    slot = F.when(ts >= F.col(AFTERNOON), AFTERNOON).when(ts >= F.col(MORNING), MORNING)
+    sent_ts = F.when(slot == AFTERNOON, F.col(AFTERNOON)).otherwise(F.col(MORNING))
+    heard = (
+        lookup(with_call_key(events.where(~is_inbound())), numbers, CALL_KEY, "inner")
+        .groupBy(*CALL_KEY, slot.alias("slot"))
+        .agg(F.min(whole_units(ts - sent_ts, timedelta(seconds=1))).alias("seconds"))
+        .dropna(subset="slot")
+    )
+    requested = numbers.unpivot(CALL_KEY, list(SLOTS), "slot", "sent_ts").dropna()
+    return (
+        requested.unionByName(heard, allowMissingColumns=True)
+        .groupBy("date", "slot")
+        .agg(
+            F.count("sent_ts").alias("n_numbers"),
+            F.count("seconds").alias("n_heard"),
+            F.avg("seconds").alias("mean_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
+    )

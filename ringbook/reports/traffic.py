@@ -9,8 +9,9 @@ from ringbook import programme
 from ringbook.functions import calendar
 from ringbook.functions.events import answered, in_order, is_connect, is_end, is_inbound
 from ringbook.functions.ledger import CALL_KEY
+from ringbook.functions.logic import names_that_hold
 from ringbook.operators.joins import lookup
-from ringbook.operators.routing import caller_directory, with_call_key
+from ringbook.operators.routing import caller_directory, with_call_key, with_cutover
 from ringbook.operators.sequences import join_previous, with_next
 
 # One number's events are put in order in stretches of this length, each in a task of its own.
@@ -33,12 +34,35 @@ def call_sessions(events: DataFrame, longest: timedelta = timedelta(hours=2)) ->
         F.col("callerNumber").alias("phone"),
         F.col("event_ts").alias("start_ts"),
         "direction",
+        F.when(closes, F.col("next.event_ts")).alias("end_ts"),
         F.when(closes, F.col("next.event_id")).alias("end_event_id"),
         F.when(closes, F.col("next.callSessionState")).alias("end_state"),
         F.when(closes, calendar.whole_units(elapsed, timedelta(milliseconds=1))).alias("elapsed_ms"),
     )
 
 
+def straddling_calls(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """The programme's calls that connected before a ``boundary`` and ended at or after it.
+
+    An end event goes to the slot and day in which it arrives. A call that spans the ``cutover`` is therefore
+    retried although it got through, and one that spans ``midnight`` loses its outcome to the next day.
+    """
+    start, end, cutover = F.col("start_ts"), F.col("end_ts"), F.col("cutover_ts")
+    spanned = {
+        "cutover": (start < cutover) & (cutover <= end),
+        "midnight": F.col("date") != calendar.local_date(end),
+    }
+    sessions = call_sessions(events).where(~is_inbound()).withColumn("date", calendar.local_date(start))
+    return with_cutover(sessions, runs).select(
+        "start_event_id",
+        F.explode(names_that_hold(spanned)).alias("boundary"),
+        *CALL_KEY,
+        "start_ts",
+        "end_ts",
+        "end_state",
+    )
+
+
 def returned_calls(events: DataFrame, longest_wait: timedelta = timedelta(hours=24)) -> DataFrame:
     """Each call to the programme, with the programme's own call that it probably returns."""
     events = events.withColumnRenamed("callerNumber", "phone").where(F.col("phone").isNotNull())

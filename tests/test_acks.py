@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+from ringbook.jobs.dispatch import rebuild_outbox, unpack_replies
 from ringbook.operators import acks, dispatch
 from ringbook.plans.dispatch import dispatch_outbox
 from tests.support import call, frame, keyed, reply, response
@@ -42,6 +43,25 @@ def test_a_reply_is_judged_by_its_message_whatever_its_entries_hold(spark):
     assert keyed(replies.selectExpr("*", "array_size(entries) AS n"), "body", "bulk_status", "n") == expected
 
 
+def test_only_unreadable_replies_are_quarantined_and_only_once(spark, store):
+    responses = [
+        response(1, ["a"], reply(("a", "Queued"))),
+        response(2, ["a"], '{"errorMessage":"quota"}'),
+        response(3, ["a"], None, client_error="timeout"),
+        response(4, ["a"], "<html>"),
+    ]
+    for _ in range(2):
+        assert keyed(unpack_replies(store, frame(spark, "responses", responses)), "batch_id", "phone") == {1: "a"}
+    assert keyed(store.quarantine("responses").read(), "batch_id", "body") == {4: "<html>"}
+
+
+def test_a_rebuilt_outbox_drops_what_no_longer_waits(spark, store):
+    for calls in ([call("a"), call("b")], [call("a", morning_at_queued=True)]):
+        store.ledger.overwrite(frame(spark, "calls", calls))
+        rebuild_outbox(store, "+000")
+    assert keyed(store.outbox.read(), "uuid", "slot") == {"a": "afternoon"}
+
+
 def test_the_outbox_holds_every_call_that_waits(spark, odd, odd_dir):
     actual = [found for found in odd["calls"] if found["actual_call"]]
     expected = [(c["uuid"], "morning", c["date"], c["phone"]) for c in actual if c["morning_at_queued"] is None]
