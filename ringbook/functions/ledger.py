@@ -29,6 +29,11 @@ def planned_here() -> Column:
     return has_version & (F.col("uuid") == call_id(F.col("pid"), F.col("date")))
 
 
+def undialled_id() -> Column:
+    """The uuid of a row that is not dialled. Nothing is written to those, and they crowd on shared phones."""
+    return F.when(~F.col("actual_call"), F.col("uuid"))
+
+
 def is_missed_visit() -> Column:
     """The row was logged because the patient missed a visit."""
     return F.col("call_type") == MISSED_VISIT

@@ -4,7 +4,7 @@ MLlib fits the weights. They are kept as a small table that people can read, and
 expression, so that scoring stays in generated code.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -36,14 +36,6 @@ class Term(NamedTuple):
     feature: str
     category: str | None = None
 
-    def value(self) -> Column:
-        """The term's value on a row."""
-        if self.feature == _INTERCEPT:
-            return F.lit(1.0)
-        if self.category is None:
-            return F.zeroifnull(self.feature).cast("double")
-        return F.col(self.feature).cast("string").eqNullSafe(self.category).cast("double")
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -61,7 +53,7 @@ class Classifier:
         if "count" not in rows.columns:
             rows = rows.withColumn("count", F.lit(1))
         terms = _terms(rows, features)
-        values = array_to_vector(F.array(*(term.value() for term in terms)))
+        values = array_to_vector(F.concat(*(_values(*feature) for feature in _categories(terms).items())))
         labelled = checkpoint(rows.dropna(subset="label").withColumn("features", values).drop(*features))
         # One blank example of each class keeps the fit defined when the data lack a class, or both.
         zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(terms)))
@@ -80,7 +72,15 @@ class Classifier:
 
     def probability(self, fold: Column | int = 0) -> Column:
         """The chance of a true label, by the regression of that fold."""
-        log_odds = sum(term.value() * F.lit(weights)[fold] for term, weights in self.weights.items())
+        log_odds = F.lit(0.0)
+        for feature, categories in _categories(self.weights).items():
+            if categories:
+                weights = [self.weights[Term(feature, category)] for category in categories]
+                by_category = F.map_from_arrays(F.lit(categories), F.lit(weights))
+                log_odds += F.zeroifnull(by_category[F.col(feature).cast("string")][fold])
+            else:
+                value = F.lit(1.0) if feature == _INTERCEPT else F.zeroifnull(feature)
+                log_odds += value * F.lit(self.weights[Term(feature)])[fold]
         return 1 / (1 + F.exp(-log_odds))
 
     def save(self, store: Store, name: str) -> None:
@@ -99,6 +99,21 @@ def _table(store: Store, name: str) -> Table:
     return Table(store.spark, store.path("models", name, "weights"), _WEIGHTS)
 
 
+def _categories(terms: Iterable[Term]) -> dict[str, list[str]]:
+    """The categories of each feature, in the order of the terms. A numeric feature has none."""
+    found = {}
+    for feature, category in terms:
+        found.setdefault(feature, []).extend([] if category is None else [category])
+    return found
+
+
+def _values(feature: str, categories: list[str]) -> Column:
+    """The values of a feature's terms on a row, as an array."""
+    if not categories:
+        return F.array(F.zeroifnull(feature).cast("double"))
+    return F.transform(F.lit(categories), lambda known: known.eqNullSafe(F.col(feature).cast("string")).cast("double"))
+
+
 def _terms(rows: DataFrame, features: Sequence[str]) -> list[Term]:
     numeric = [name for name in features if isinstance(rows.schema[name].dataType, T.NumericType)]
     others = [name for name in features if name not in numeric]

@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt: Column | None = None
+) -> DataFrame:
     """Join ``rows``, of which any share may have one key, to a ``table`` with one row per key.
 
     Adaptive execution broadcasts the table if it measures it as small, and otherwise splits a hot key's
     rows over many tasks. It can only split a join whose inputs both come straight from a shuffle. A table
     that was just aggregated on the keys would be joined where it lies, with the whole hot key in one task.
-    Joining on a hash of the keys as well makes both sides shuffle, and gives their sort a cheap first key.
+    Joining on a hash of the keys as well makes both sides shuffle.
+
+    Rows that need no match can be given a non-null ``salt``. They get none, and are scattered by its value.
     """
-    digest = F.xxhash64(*keys)
-    joined = rows.withColumn("_digest", digest).join(
-        table.withColumn("_digest", digest), ["_digest", *keys], how
-    )
-    return joined.drop("_digest")
+    # The hash skips nulls, so rows without salt keep the digest of their key.
+    salted = rows.withColumn("_digest", F.xxhash64(*keys, F.lit(salt)))
+    return salted.join(table.withColumn("_digest", F.xxhash64(*keys)), ["_digest", *keys], how).drop("_digest")

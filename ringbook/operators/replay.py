@@ -12,6 +12,7 @@ from ringbook.functions.ledger import (
     current_slot,
     needs_retry,
     slot_after_switch,
+    undialled_id,
     write_slot,
 )
 from ringbook.functions.logic import holds
@@ -39,7 +40,7 @@ def settle_days(calls: DataFrame, activity: DataFrame, runs: DataFrame) -> DataF
     A day has four steps: the morning acks, the events before the afternoon run, that run, and the events
     from then on. A date that is not in ``runs`` has only the first two. One join serves them all.
     """
-    rows = with_cutover(lookup(calls, activity, CALL_KEY), runs)
+    rows = with_cutover(lookup(calls, activity, CALL_KEY, salt=undialled_id()), runs)
 
     rows = rows.withColumns(
         write_slot(MORNING, ACK_FIELDS, F.col("morning_ack"))

@@ -42,6 +42,28 @@ def test_a_day_can_be_run_from_the_command_line(store, odd_inputs, tmp_path, cap
     assert store.routed_events.read().count() == odd_inputs["callbacks"].distinct().count()
 
 
+@pytest.mark.parametrize(
+    ("command", "definition", "dates"),
+    [
+        (["merge"], "ledger_merge", None),
+        (["catch-up", "--attempt", "one"], "ledger_catch_up", None),
+        (["replay", "--date", DAY, "--origin", "+000"], "day_replay", [DAY]),
+    ],
+    ids=["merge", "catch-up", "replay"],
+)
+def test_a_command_leaves_the_ledger_that_its_definition_states(store, odd_inputs, command, definition, dates):
+    store.ledger.overwrite(odd_inputs["calls"])
+    assert run(*command, "--data", odd_inputs.folder, "--store", store.root) == 0
+    assert_same_rows(store.ledger.read(dates), defined_result(definition, odd_inputs.folder))
+
+
+def test_a_typed_table_can_be_built_and_narrowed(store, odd, odd_dir):
+    assert run("forms", "admissions", "--data", odd_dir, "--store", store.root, "--key", "uuid") == 0
+    assert run("drop-column", "admissions", "sex", "--store", store.root) == 0
+    declared = [line["db_name"] for line in sorted(odd["data_dictionary"], key=lambda line: line["position"])]
+    assert store.table("admissions").read().columns == [name for name in declared if name != "sex"]
+
+
 def test_a_query_and_a_statement_write_their_results(spark, odd_dir, tmp_path):
     assert run("query", "morning_plan", "--data", odd_dir, "--date", DAY, "--out", tmp_path / "plan") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "plan")), defined_result("morning_plan", odd_dir))

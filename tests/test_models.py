@@ -63,6 +63,13 @@ def test_a_saved_classifier_gives_the_rates_that_it_learnt_and_copes_with_unseen
     assert 0.2 < chances["new"] == chances[None] < 0.9
 
 
+def test_a_classifier_takes_hundreds_of_categories(spark):
+    features = {name: f"string(id % {size}) AS {name}" for name, size in (("a", 450), ("b", 449), ("c", 443))}
+    examples = spark.range(9000).selectExpr("id % 2 = 0 AS label", *features.values())
+    scored = examples.withColumn("chance", Classifier.fit(examples, list(features), penalty=0.01).probability())
+    assert quality(scored, "chance").first().roc_area == 1
+
+
 def test_the_answer_model_beats_the_base_rate_on_later_days(store, sample):
     calls = sample["calls"]
     scored = pd.DataFrame(records(answer.backtest(store, calls, SPLIT)))

@@ -77,6 +77,17 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_aggregated(spark,
     assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_salted_rows_are_scattered_and_only_the_others_match(spark, settings):
+    settings(adaptive_enabled="false")
+    rows = spark.range(1000).withColumn("key", F.lit("hot"))
+    table = spark.createDataFrame([("hot", True)], "key string, found boolean")
+    joined = lookup(rows, table, ["key"], salt=F.when(F.col("id") > 0, F.col("id")))
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert (len(found), len({row.task for row in found})) == (1000, 8)
+    assert [row.id for row in found if row.found] == [0]
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_staged_rows_are_broadcast_only_up_to_a_measured_size(spark, monkeypatch):
     monkeypatch.setattr(staging, "BROADCAST_BYTES", 10_000)

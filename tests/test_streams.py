@@ -80,6 +80,20 @@ def test_a_backfill_takes_several_batches_and_logs_each_event_once(store, odd, o
     assert keyed(store.routed_events.read(), "event_id", "route").keys() == {e["event_id"] for e in odd["callbacks"]}
 
 
+def test_a_stream_with_an_interval_keeps_taking_up_new_files(spark, store, tmp_path):
+    inbox = tmp_path / "live"
+    inbox.mkdir()
+    job = monitors.TrafficCounts(store)
+    query = job.start(spark.readStream.schema(job.schema).parquet(str(inbox)), interval="100 milliseconds")
+    try:
+        for arrived in (1, 2):
+            frame(spark, "callbacks", [connect(arrived, at("09:00"))]).write.parquet(str(inbox), mode="append")
+            query.processAllAvailable()
+            assert keyed(job.result(), "window_start", "n_unknown") == {at("09:00"): arrived}
+    finally:
+        query.stop()
+
+
 def test_a_late_event_does_not_overwrite_a_newer_one(spark, store, deliver):
     store.ledger.overwrite(frame(spark, "calls", [call("a", morning_endtime=at("20:00"))]))
     job = CallbackStream(store, frame(spark, "audio_files"), AUDIO_URL)
