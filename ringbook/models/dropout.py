@@ -36,20 +36,21 @@ _INTERACTIONS = {f"called_{name}": name for name in _MODIFIERS}
 def admission_features(patients: DataFrame, enrollments: DataFrame, assignments: DataFrame) -> DataFrame:
     """One row per patient: ``label``, ``fold``, ``arm`` and traits. Several forms are averaged."""
     answers = F.col("answers")
+    # Reading the texts in a step of its own does so once, however often the aggregates mention them.
+    typed = with_answers(enrollments.dropna(subset="pid")).select(
+        "pid",
+        *(as_number(answers[name], "double").alias(name) for name in _MEASURES),
+        F.lower(F.trim(answers["sex"])).alias("sex"),
+        typed_value(answers["oedema"], "boolean").alias("oedema"),
+    )
 
     def measure(name: str, low: float, typical: float, high: float) -> Column:
-        value = as_number(answers[name], "double")
-        return F.avg(F.when(value.between(low, high), value - typical)).alias(name)
-
-    sex = F.lower(F.trim(answers["sex"]))
-    forms = (
-        with_answers(enrollments.where(F.col("pid").isNotNull()))
-        .groupBy("pid")
-        .agg(
-            *(measure(name, *bounds) for name, bounds in _MEASURES.items()),
-            F.avg(F.when(sex == "f", 1).when(sex == "m", -1)).alias("sex"),
-            F.bool_or(typed_value(answers["oedema"], "boolean")).alias("oedema"),
-        )
+        return F.avg(F.when(F.col(name).between(low, high), F.col(name) - typical)).alias(name)
+
+    forms = typed.groupBy("pid").agg(
+        *(measure(name, *bounds) for name, bounds in _MEASURES.items()),
+        F.avg(F.when(F.col("sex") == "f", 1).when(F.col("sex") == "m", -1)).alias("sex"),
+        F.bool_or("oedema").alias("oedema"),
     )
     return (
         patients.join(forms, "pid", "left")

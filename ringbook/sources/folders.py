@@ -37,10 +37,13 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in files}
 
 
-def is_file(spark: SparkSession, location: str) -> bool:
-    """Whether a path is a single file."""
+def row_groups(spark: SparkSession, location: str) -> list[int] | None:
+    """The uncompressed bytes of each row group of a single Parquet file, or None for a folder."""
     file_system, path = _locate(spark, location)
-    return file_system.isFile(path)
+    if not file_system.isFile(path):
+        return None
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(file_system.getConf(), path)
+    return [group.getTotalByteSize() for group in footer.getBlocks()]
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

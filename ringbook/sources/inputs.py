@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ringbook import schemas
-from ringbook.sources.folders import file_sizes, is_file, list_names
+from ringbook.sources.folders import list_names, row_groups
 
 INPUT_SCHEMAS = {
     "patients": schemas.PATIENTS,
@@ -22,8 +22,7 @@ INPUT_SCHEMAS = {
     "data_dictionary": schemas.DATA_DICTIONARY,
 }
 
-# Sizes of a file, in bytes.
-_WORTH_SPREADING = range(1 << 20, 512 << 20)
+_BYTES_WORTH_SPREADING = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -48,12 +47,13 @@ class Inputs:
     def for_parsing(self, name: str) -> DataFrame:
         """A table whose texts are about to be parsed, which costs several times as much as shuffling them.
 
-        A single file of moderate size is usually one row group, which one task would parse alone, so its rows
-        are spread over all cores. Anything larger is split by the scan itself.
+        One task reads a whole row group. If a table is a single file with too few of them to occupy half the
+        cores, its rows are spread over all. Any other table is split well enough by the scan itself.
         """
-        rows, path = self[name], self.path(name)
-        if is_file(self.spark, path) and sum(file_sizes(self.spark, path).values()) in _WORTH_SPREADING:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        groups = row_groups(self.spark, self.path(name))
+        if groups and 2 * len(groups) < cores and sum(groups) > _BYTES_WORTH_SPREADING:
+            return rows.repartition(cores)
         return rows
 
     def as_stored(self, name: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from ringbook import staging
@@ -54,13 +56,19 @@ def test_the_morning_plan_reads_only_the_dates_and_columns_that_it_needs(spark,
     assert "form:" not in pushed and "note:" not in pushed
 
 
-def test_only_a_single_file_of_some_size_is_spread_for_parsing(spark, data_root, odd_inputs, tmp_path):
-    forms = Inputs(spark, str(data_root / "sf0.1")).for_parsing("enrollments")
-    assert "RoundRobin" in plan_of(forms)
+def test_only_a_large_file_with_few_row_groups_is_spread_for_parsing(spark, data_root, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
 
-    forms.write.parquet(str(tmp_path / "enrollments.parquet"))
-    for inputs in (odd_inputs, Inputs(spark, str(tmp_path))):
-        assert "Exchange" not in plan_of(inputs.for_parsing("enrollments"))
+    def is_spread(folder):
+        return "RoundRobin" in plan_of(Inputs(spark, str(folder)).for_parsing("enrollments"))
+
+    forms = pq.read_table(data_root / "sf0.1" / "enrollments.parquet")
+    pq.write_table(forms, tmp_path / "enrollments.parquet", row_group_size=len(forms))
+    assert is_spread(tmp_path)
+
+    pq.write_table(forms, tmp_path / "enrollments.parquet", row_group_size=len(forms) // 8)
+    pq.write_to_dataset(forms, tmp_path / "in_files" / "enrollments.parquet")
+    assert not any(map(is_spread, (tmp_path, tmp_path / "in_files", odd_dir)))
 
 
 def test_one_date_of_the_ledger_is_read_without_the_files_of_others(spark, store):
