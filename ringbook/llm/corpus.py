@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ringbook.operators.graph import connected_components
-from ringbook.operators.joins import lookup
 from ringbook.session import scratch_path
 
 
@@ -20,9 +18,9 @@ def text_digest() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The UTF-8 bytes of all texts."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def first_numbers(n: Column) -> Column:
+    """The array from 0 to ``n`` - 1, for a positive ``n``."""
+    return F.sequence(F.lit(0).cast("long"), n - 1)
 
 
 def lot(*columns: Column | str) -> Column:
@@ -46,9 +44,3 @@ def training_passages(docs: DataFrame, label: Column, per_label: int, length: in
     passages = drawn.select("label", F.substring("text", start, length).alias("passage")).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("passage"), "passage"))
     return sorted(passages.withColumn("place", place).where(F.col("place") <= per_label).drop("place").collect())
-
-
-def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``component``: the smallest node that edges from ``a`` to ``b`` connect it to."""
-    labelled = lookup(nodes, connected_components(edges), ["node"])
-    return labelled.withColumn("component", F.coalesce("component", "node"))

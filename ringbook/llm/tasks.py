@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ringbook.llm.texts import BLOCK_BYTES, blocks
 Batches = Iterator[pa.RecordBatch]
 
 # The rows that ``pack`` makes.
-PACKS = "bucket long, records binary"
+PACKS = "skip long, bucket long, records binary"
 
 # A task gathers so many bytes of records before it packs them, and a bucket is meant to receive as many.
 BUCKET_BYTES = 16 << 20
@@ -93,8 +94,11 @@ def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One compressed row per bucket, for records so small that a row each would multiply their size."""
+def pack(records: np.ndarray, buckets: np.ndarray, skip: int = 0) -> pa.RecordBatch:
+    """One compressed row per bucket, for records so small that a row each would multiply their size.
+
+    The rows pass unopened through the next ``skip`` calls of ``repack``.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets = buckets[order].astype(np.int64)
     firsts, sizes = groups_of(buckets)
@@ -105,20 +109,33 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
         for first, size in zip(firsts, sizes)
     )
     payloads = pa.array(map(compressor.compress, planes), pa.binary())
-    return pa.record_batch({"bucket": buckets[firsts], "records": payloads})
+    return pa.record_batch({"skip": np.full(len(firsts), skip), "bucket": buckets[firsts], "records": payloads})
+
+
+def unpack(packs: pa.Table, dtype: np.dtype) -> np.ndarray:
+    """The records in rows that ``pack`` has made."""
+    decompressor = zstandard.ZstdDecompressor()
+    planes = (np.frombuffer(decompressor.decompress(row.as_buffer()), np.uint8) for row in packs["records"])
+    parts = [plane.reshape(dtype.itemsize, -1).T.ravel() for plane in planes]
+    return np.concatenate([np.empty(0, np.uint8), *parts]).view(dtype)
 
 
 def map_buckets(
     packs: DataFrame, dtype: np.dtype, transform: Callable[[np.ndarray], Batches], schema: str
 ) -> DataFrame:
-    """Shuffle packed records and transform those of each bucket at once. They arrive in any order."""
+    """Shuffle packed records and turn those of each bucket, which arrive in any order, into rows."""
+    return map_groups(packs, ["bucket"], lambda bucket: transform(unpack(bucket, dtype)), schema)
+
+
+def repack(packs: DataFrame, dtype: np.dtype, transform: Callable[[np.ndarray], Batches]) -> DataFrame:
+    """Shuffle packed records and turn those of each bucket, which arrive in any order, into new packs."""
 
-    def unpack(bucket: pa.Table) -> np.ndarray:
-        decompressor = zstandard.ZstdDecompressor()
-        planes = (np.frombuffer(decompressor.decompress(row.as_buffer()), np.uint8) for row in bucket["records"])
-        return np.concatenate([plane.reshape(dtype.itemsize, -1).T.ravel() for plane in planes]).view(dtype)
+    def open_or_forward(bucket: pa.Table) -> Batches:
+        if bucket["skip"][0].as_py():
+            return iter(bucket.set_column(0, "skip", pc.subtract(bucket["skip"], 1)).to_batches())
+        return transform(unpack(bucket, dtype))
 
-    return map_groups(packs, ["bucket"], lambda bucket: transform(unpack(bucket)), schema)
+    return map_groups(packs, ["skip", "bucket"], open_or_forward, PACKS)
 
 
 def bucket_count(rows: DataFrame, n_bytes: float) -> int:
