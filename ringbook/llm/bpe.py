@@ -4,7 +4,7 @@ A long text is cut into leaves at fixed places, without regard to words. Spark e
 Neighbouring halves are then joined level by level: a window around the join is encoded again, and doubled until it
 agrees with the tokens of both halves. The result equals that of encoding the text in one piece.
 
-Token ids are held as binary values of little-endian unsigned 32-bit integers.
+The ids of a text are one binary value, by default of little-endian unsigned 32-bit integers.
 """
 
 import os
@@ -152,6 +152,11 @@ def _common_start(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.append(a[:size] != b[:size], True).argmax())
 
 
+def _convert(ids: pa.Array, old_type: np.dtype, new_type: np.dtype) -> pa.Array:
+    data, offsets = utf8(ids)
+    return binaries(data.view(old_type).astype(new_type, copy=False), offsets // old_type.itemsize)
+
+
 @lru_cache(maxsize=1)
 def _codec(definition: str) -> Codec:
     # Spark gives a task one core.
@@ -165,7 +170,13 @@ def _share_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], Codec
     return lambda: _codec(definition.value)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, leaf_length: int = 32_768, round_trip: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer_file: str,
+    leaf_length: int = 32_768,
+    id_type: np.dtype = TOKEN_ID,
+    round_trip: bool = False,
+) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` of each whole ``text``, without special tokens added, cut or padded.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library. Texts of over ``leaf_length`` bytes are cut into
@@ -179,7 +190,8 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_length: int = 32_768, roun
     schema, names = ("ids binary, decoded string", ["ids", "decoded"]) if round_trip else ("ids binary", ["ids"])
 
     def finish(ids: pa.Array) -> list[pa.Array]:
-        return [ids, codec().decode(ids)] if round_trip else [ids]
+        stored = _convert(ids, TOKEN_ID, id_type)
+        return [stored, codec().decode(ids)] if round_trip else [stored]
 
     def encode_leaves(batches: Batches) -> Batches:
         for batch in batches:
@@ -198,12 +210,12 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_length: int = 32_768, roun
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{leaf_length}}}+"), 0)
     leaves = long.select("digest", F.posexplode(pieces).alias("place", "text")).distinct()
     leaves = map_batches(leaves, encode_leaves, "digest binary, place int, text string, ids binary")
-    joined = lookup(long.drop("text"), map_groups(leaves, ["digest"], join_leaves, f"digest binary, {schema}"), ["digest"])
-    encoded = short.select("doc_id", *names).union(joined.select("doc_id", *names))
-    return encoded.withColumn("n_tokens", (F.length("ids") / TOKEN_ID.itemsize).cast("long"))
+    joined = map_groups(leaves, ["digest"], join_leaves, f"digest binary, {schema}")
+    encoded = short.select("doc_id", *names).union(lookup(long, joined, ["digest"]).select("doc_id", *names))
+    return encoded.withColumn("n_tokens", (F.length("ids") / id_type.itemsize).cast("long"))
 
 
-def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+def decode(encoded: DataFrame, tokenizer_file: str, id_type: np.dtype = TOKEN_ID) -> DataFrame:
     """Add or replace ``decoded``: the text of each row's ``ids``, with special tokens. Null ids give an empty text."""
     codec = _share_codec(encoded.sparkSession, tokenizer_file)
-    return annotate(encoded, lambda ids: [codec().decode(ids)], "decoded string", column="ids")
+    return annotate(encoded, lambda ids: [codec().decode(_convert(ids, id_type, TOKEN_ID))], "decoded string", "ids")
