@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringbook.llm import bpe, language, secret_scan
+from ringbook.llm import bpe, language, packing, pii, resharding, secret_scan
+from ringbook.llm.decontamination import find_leaks
+from ringbook.llm.jaccard import near_duplicate_groups
+from ringbook.llm.neighbours import near_duplicate_vectors
+from ringbook.llm.repeats import remove_repeats
+from ringbook.llm.shingles import Similarity
 from ringbook.llm.spans import listed
+from ringbook.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+N_SHARDS = 24
 
 
 def table_path(folder: str, name: str) -> str:
@@ -54,3 +62,57 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document. The counts and the digest are those of the exact patterns."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_span_model(docs))
+    return _span_report(found, F.col("personal_data"), list(pii.PATTERN_KINDS))
+
+
+def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95, and the group that they put it in."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.95)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as training sequences of 2,048 byte-level tokens, read back from the files written."""
+    form = packing.SequenceFormat.of(bpe.tokenizer_path(BYTE_TOKENIZER), length=2048)
+    return packing.write_sequences(read_table(spark, sf_dir, "documents"), form, scratch_path(spark, "sequences"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that have occurred before."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def text_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The groups of documents that share 85% of their shingles of four words."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), Similarity(words=4, percent=85))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, as it is or with other numbers, names and units."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document lies once the table's files are brought to 24 shards of near equal bytes."""
+    old = resharding.Layout.of_table(spark, table_path(sf_dir, "documents"))
+    new = resharding.reshard(old, [1] * N_SHARDS, scratch_path(spark, "shards"))
+    return new.read().select(
+        "doc_id",
+        resharding.row_size().alias("size"),
+        F.zeroifnull(F.crc32("text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
