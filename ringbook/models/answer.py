@@ -43,7 +43,7 @@ def train(store: Store, calls: DataFrame) -> None:
 def score(store: Store, calls: DataFrame) -> DataFrame:
     """Each actual call's chance of being completed in the morning, from the saved model."""
     rows = _with_shares(lookup(_described(calls), _phone_records(store).read(), ["phone"]))
-    return rows.select("uuid", "label", Classifier.load(store, "answer").probability().alias("probability"))
+    return Classifier.load(store, "answer").score(rows, "probability").select("uuid", "label", "probability")
 
 
 def backtest(store: Store, calls: DataFrame, split: date) -> DataFrame:

@@ -1,29 +1,34 @@
 """The logistic classifier that the prediction models share, and how its quality is measured.
 
-MLlib fits the weights. They are kept as a small table that people can read, and applied as a plain column
-expression, so that scoring stays in generated code.
+MLlib fits the weights on sparse vectors. They are kept as a table that people can read, and are applied by joins and
+plain column expressions, so that scoring stays in generated code.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ringbook.operators.joins import lookup
 from ringbook.schemas import TEXT, columns
 from ringbook.sources.store import Store
 from ringbook.sources.table import Table
-from ringbook.staging import checkpoint
+from ringbook.staging import checkpoint, stage
 
-# A category gets a weight of its own if it stands on this share of all rows, which bounds the model's size.
-LEAST_SHARE = 0.002
+# Categories are hashed to so many slots, which bounds the model however many there are. None is left out; the few
+# that fall into one slot share its weight.
+_SLOTS = 1 << 22
 
 _INTERCEPT = "(intercept)"
 _WEIGHTS = columns(feature=TEXT, category=TEXT, weights=T.ArrayType(T.DoubleType()))
@@ -47,46 +52,52 @@ class Classifier:
     def fit(cls, rows: DataFrame, features: Sequence[str], penalty: float, folds: int = 1) -> Self:
         """Learn from the rows that have a label. A column ``count`` says for how many equal rows one stands.
 
-        With several ``folds``, the regression for each value of the column ``fold`` does not see that fold.
+        ``penalty`` applies to standardised weights. On top of it each weight has a standard normal prior, so that a
+        rare category moves a score only as far as its rows bear out. With several ``folds``, the regression for each
+        value of the column ``fold`` does not see that fold.
         """
         spark = rows.sparkSession
-        if "count" not in rows.columns:
-            rows = rows.withColumn("count", F.lit(1))
-        terms = _terms(rows, features)
-        values = array_to_vector(F.concat(*(_values(*feature) for feature in _categories(terms).items())))
-        labelled = checkpoint(rows.dropna(subset="label").withColumn("features", values).drop(*features))
+        rows = (rows if "count" in rows.columns else rows.withColumn("count", F.lit(1))).dropna(subset="label")
+        terms, vectors = _vectorise(rows, features)
+        fold = F.col("fold") if folds > 1 else F.lit(-1)
         # One blank example of each class keeps the fit defined when the data lack a class, or both.
         zeros = array_to_vector(F.array_repeat(F.lit(0.0), len(terms)))
-        blanks = spark.range(0, 2, numPartitions=1).select("id", F.lit(1), zeros)
+        blanks = spark.range(0, 2, numPartitions=1).select("id", F.lit(1), zeros, F.lit(-1))
+        examples = vectors.select(F.col("label").cast("long"), "count", "values", fold.alias("fold")).union(blanks)
+        examples = checkpoint(examples)
+
+        summary = Summarizer.metrics("variance").summary(F.col("values"), F.col("count"))
+        variances, n_rows = examples.agg(summary["variance"], F.sum("count")).first()
+        scales = 1 / np.sqrt(variances.toArray() + 1 / (penalty * n_rows))
+        examples = ElementwiseProduct(scalingVec=scales, inputCol="values", outputCol="features").transform(examples)
 
         @inheritable_thread_target(spark)
         def fit_for(fold: int) -> list[float]:
-            seen = labelled.where(F.col("fold") != fold) if folds > 1 else labelled
-            examples = seen.select(F.col("label").cast("long"), "count", "features").union(blanks)
-            model = LogisticRegression(regParam=penalty, tol=1e-5, weightCol="count").fit(examples)
-            return [model.intercept, *model.coefficients.toArray().tolist()]
+            regression = LogisticRegression(regParam=penalty, tol=1e-5, weightCol="count", standardization=False)
+            model = regression.fit(examples.where(F.col("fold") != fold))
+            return [model.intercept, *(model.coefficients.toArray() * scales).tolist()[1:]]
 
         with ThreadPoolExecutor(folds) as pool:
             by_term = zip(*pool.map(fit_for, range(folds)))
-        return cls(dict(zip([Term(_INTERCEPT), *terms], map(list, by_term))))
+        return cls(dict(zip(terms, map(list, by_term))))
 
-    def probability(self, fold: Column | int = 0) -> Column:
-        """The chance of a true label, by the regression of that fold."""
+    def score(self, rows: DataFrame, name: str, fold: Column | int = 0) -> DataFrame:
+        """Add the column ``name``: the chance of a true label, by the regression of that fold."""
+        by_slot = self._lines(rows.sparkSession).dropna().select(_slot("feature", "category").alias("_slot"), "weights")
+        by_slot = stage(by_slot.withColumnRenamed("weights", "_weights")).join_side
         log_odds = F.lit(0.0)
-        for feature, categories in _categories(self.weights).items():
-            if categories:
-                weights = [self.weights[Term(feature, category)] for category in categories]
-                by_category = F.map_from_arrays(F.lit(categories), F.lit(weights))
-                log_odds += F.zeroifnull(by_category[F.col(feature).cast("string")][fold])
-            else:
-                value = F.lit(1.0) if feature == _INTERCEPT else F.zeroifnull(feature)
-                log_odds += value * F.lit(self.weights[Term(feature)])[fold]
-        return 1 / (1 + F.exp(-log_odds))
+        for term, weights in self.weights.items():
+            if term.category is None:
+                log_odds += F.lit(weights)[fold] * (1 if term.feature == _INTERCEPT else F.zeroifnull(term.feature))
+        rows = rows.withColumn(name, log_odds)
+        for feature in dict.fromkeys(term.feature for term in self.weights if term.category is not None):
+            rows = lookup(rows.withColumn("_slot", _slot(F.lit(feature), feature)), by_slot, ["_slot"])
+            rows = rows.withColumn(name, F.col(name) + F.zeroifnull(F.col("_weights")[fold])).drop("_slot", "_weights")
+        return rows.withColumn(name, 1 / (1 + F.exp(-F.col(name))))
 
     def save(self, store: Store, name: str) -> None:
         """Keep the weights under a name, in place of any earlier ones."""
-        lines = pa.Table.from_pylist([term._asdict() | {"weights": found} for term, found in self.weights.items()])
-        _table(store, name).overwrite(store.spark.createDataFrame(lines, _WEIGHTS).coalesce(1))
+        _table(store, name).overwrite(self._lines(store.spark).coalesce(1))
 
     @classmethod
     def load(cls, store: Store, name: str) -> Self:
@@ -94,38 +105,35 @@ class Classifier:
         lines = store.spark.read.schema(_WEIGHTS).parquet(_table(store, name).path).collect()
         return cls({Term(line.feature, line.category): line.weights for line in lines})
 
+    def _lines(self, spark: SparkSession) -> DataFrame:
+        lines = [term._asdict() | {"weights": found} for term, found in self.weights.items()]
+        return spark.createDataFrame(pa.Table.from_pylist(lines), _WEIGHTS)
+
 
 def _table(store: Store, name: str) -> Table:
     return Table(store.spark, store.path("models", name, "weights"), _WEIGHTS)
 
 
-def _categories(terms: Iterable[Term]) -> dict[str, list[str]]:
-    """The categories of each feature, in the order of the terms. A numeric feature has none."""
-    found = {}
-    for feature, category in terms:
-        found.setdefault(feature, []).extend([] if category is None else [category])
-    return found
-
+def _slot(feature: Column | str, category: str) -> Column:
+    """The slot of the category in a column, or null for a null."""
+    digest = F.xxhash64(feature, F.col(category).cast("string"))
+    return F.when(F.isnotnull(category), F.pmod(digest, F.lit(_SLOTS)))
 
-def _values(feature: str, categories: list[str]) -> Column:
-    """The values of a feature's terms on a row, as an array."""
-    if not categories:
-        return F.array(F.zeroifnull(feature).cast("double"))
-    return F.transform(F.lit(categories), lambda known: known.eqNullSafe(F.col(feature).cast("string")).cast("double"))
 
-
-def _terms(rows: DataFrame, features: Sequence[str]) -> list[Term]:
+def _vectorise(rows: DataFrame, features: Sequence[str]) -> tuple[list[Term], DataFrame]:
+    """The terms that occur, and the rows with their sparse vector ``values``. The intercept's place stays zero."""
     numeric = [name for name in features if isinstance(rows.schema[name].dataType, T.NumericType)]
-    others = [name for name in features if name not in numeric]
-    common = (
-        rows.select("count", *(F.col(name).cast("string") for name in others))
-        .unpivot("count", others, *Term._fields)
-        .dropna()
-        .groupBy(*Term._fields)
-        .agg(F.sum("count").alias("n"))
-        .where(F.col("n") >= LEAST_SHARE * rows.agg(F.sum("count")).scalar())
-    )
-    return [*map(Term, numeric), *sorted(Term(found.feature, found.category) for found in common.collect())]
+    found = [
+        F.struct(_slot(F.lit(name), name).cast("string"), F.struct(F.lit(name), F.col(name).cast("string")))
+        for name in features
+        if name not in numeric
+    ]
+    found = F.array(*found).cast("array<struct<slot: string, term: struct<feature: string, category: string>>>")
+    used = sorted(rows.select(F.inline(found)).dropna().groupBy("slot").agg(F.min("term")).collect())
+    encoder = CountVectorizerModel.from_vocabulary([_INTERCEPT, *(slot for slot, _ in used)], "slots", "categories")
+    rows = rows.withColumns({"slots": F.array_compact(found.slot)} | {name: F.zeroifnull(name) for name in numeric})
+    vectors = VectorAssembler(inputCols=["categories", *numeric], outputCol="values").transform(encoder.transform(rows))
+    return [Term(_INTERCEPT), *(Term(*term) for _, term in used), *map(Term, numeric)], vectors
 
 
 def fold_of(key: str, folds: int) -> Column:

@@ -65,7 +65,7 @@ def dropout_risk(store: Store, features: DataFrame) -> DataFrame:
     features = checkpoint(features)
     model = Classifier.fit(features, ["arm", *_TRAITS], penalty=0.01, folds=FOLDS)
     model.save(store, "dropout")
-    scored = store.save("dropout_risk", features.select("pid", "label", model.probability(F.col("fold")).alias("risk")))
+    scored = store.save("dropout_risk", model.score(features, "risk", F.col("fold")).select("pid", "label", "risk"))
     log.info("held-out patients: %s", store.save("dropout_quality", quality(scored, "risk")).first())
     return scored
 
@@ -82,10 +82,9 @@ def call_uplift(store: Store, features: DataFrame, tiers: int = 5) -> DataFrame:
     model = Classifier.fit(randomised, ["arm", *_TRAITS, *_INTERACTIONS], penalty=0.02, folds=FOLDS)
     model.save(store, "uplift")
 
-    risk = model.probability(F.col("fold"))
     scored = features.withColumnRenamed("arm", "true_arm")
     for arm in ARMS:
-        scored = _with_interactions(scored.withColumn("arm", F.lit(arm))).withColumn(f"risk_{arm}", risk)
+        scored = model.score(_with_interactions(scored.withColumn("arm", F.lit(arm))), f"risk_{arm}", F.col("fold"))
     scored = scored.select("pid", F.col("true_arm").alias("arm"), "label", "risk_calls", "risk_control")
     scored = checkpoint(scored.withColumn("uplift", F.col("risk_control") - F.col("risk_calls")))
 

@@ -5,8 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The part of last week's growth that is expected to go on.
-DAMPING = 0.7
+from ringbook.staging import checkpoint
+
+# The damping, the part of last week's growth that is expected to go on, is tried in tenths on so many earlier weeks.
+# The default holds while no such week has had growth to go by.
+BACKTEST_WEEKS, DEFAULT_DAMPING = 4, 0.7
 
 # With this many calls in a week, a site's own growth weighs as much as that of the whole programme.
 PRIOR_CALLS = 2000
@@ -19,20 +22,23 @@ def weekly_forecast(calls: DataFrame, first_date: date) -> DataFrame:
     """Per site, the calls forecast for seven days from ``first_date``, beside the real and last week's counts.
 
     Patients stay on the list for weeks and keep their weekday, so a day is forecast as that of the week
-    before, grown at a damped rate. Nothing from ``first_date`` on enters the forecast.
+    before, grown at a damped rate. The damping is the smallest that was best for one of the last weeks, so growth is
+    carried forward only as far as it has held every time. Nothing from ``first_date`` on enters the forecast.
     """
     offset = F.datediff("date", F.lit(first_date))
 
-    def calls_of(weeks_ago: int) -> Column:
-        return F.sum(F.when(offset == F.col("day") - 7 * weeks_ago, F.col("count")).otherwise(0))
+    def calls_of(weeks_before: int) -> Column:
+        is_meant = offset == F.col("day") - 7 * (F.col("weeks_ago") + weeks_before)
+        return F.sum(F.when(is_meant, F.col("count")).otherwise(0))
 
-    # Every site gets all seven days, also those on which it never dialled.
+    # Every site gets all seven days of each week, also those on which it never dialled.
     days = (
         calls.where(F.col("actual_call") & (F.col("date") < first_date + timedelta(weeks=1)))
         .groupBy("site", "date")
         .count()
         .withColumn("day", F.explode(F.lit(list(range(7)))))
-        .groupBy("site", "day")
+        .withColumn("weeks_ago", F.explode(F.lit(list(range(BACKTEST_WEEKS + 1)))))
+        .groupBy("site", "weeks_ago", "day")
         .agg(
             F.min("date").alias("since"),
             calls_of(0).alias("n_actual"),
@@ -43,14 +49,28 @@ def weekly_forecast(calls: DataFrame, first_date: date) -> DataFrame:
     )
 
     gain, base = F.sum(F.col("n_week_before") - F.col("n_earlier")), F.sum("n_earlier")
-    overall = days.agg(F.zeroifnull(F.try_divide(gain, base))).scalar()
-    site = Window.partitionBy("site")
-    growth = (gain.over(site) + PRIOR_CALLS * overall) / (base.over(site) + PRIOR_CALLS)
+    overall = days.groupBy("weeks_ago").agg(F.try_divide(gain, base).alias("overall"))
+    site = Window.partitionBy("site", "weeks_ago")
+    growth = (gain.over(site) + PRIOR_CALLS * F.zeroifnull("overall")) / (base.over(site) + PRIOR_CALLS)
     plausible = F.least(F.greatest(growth, F.lit(-MAX_GROWTH)), F.lit(MAX_GROWTH))
-    return days.select(
+    days = checkpoint(days.join(F.broadcast(overall), "weeks_ago").withColumn("growth", plausible))
+    return days.where(F.col("weeks_ago") == 0).select(
         "site",
         F.date_add(F.lit(first_date), "day").alias("date"),
         "n_actual",
         "n_week_before",
-        (F.col("n_week_before") * (1 + DAMPING * plausible)).alias("forecast"),
+        _forecast(_backtested_damping(days)).alias("forecast"),
     )
+
+
+def _forecast(damping: Column) -> Column:
+    return F.col("n_week_before") * (1 + damping * F.col("growth"))
+
+
+def _backtested_damping(days: DataFrame) -> Column:
+    earlier = days.where((F.col("weeks_ago") > 0) & F.isnotnull("overall"))
+    tried = earlier.withColumn("damping", F.explode(F.lit([tenths / 10 for tenths in range(11)])))
+    error = F.round(F.sum(F.abs(_forecast(F.col("damping")) - F.col("n_actual"))), 6)
+    errors = tried.groupBy("weeks_ago", "damping").agg(error.alias("error"))
+    best = errors.groupBy("weeks_ago").agg(F.min(F.struct("error", "damping")).alias("best"))
+    return best.agg(F.coalesce(F.min("best.damping"), F.lit(DEFAULT_DAMPING))).scalar()

@@ -1,5 +1,7 @@
 """Tailoring the calling routine to each phone."""
 
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,8 +11,6 @@ from ringbook.functions.ledger import completed_in, is_missed_visit
 from ringbook.programme import AFTERNOON, MORNING, SLOTS
 from ringbook.staging import checkpoint, stage
 
-_STARTS = 20
-
 
 def segments(calls: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     """Phones in ``k`` segments, by when they answer and how often their patients miss visits."""
@@ -28,9 +28,9 @@ def segments(calls: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     if points.count < 2:
         return phones.withColumn("segment", F.lit(0))
 
-    # A start can leave a segment empty, above all when there are few points. Then another is tried.
+    # A start can leave a segment empty, above all when there are few points. Others are tried until none does.
     weighted = points.rows.withColumn("features", features)
-    for attempt in range(_STARTS):
+    for attempt in count():
         start = "random" if attempt else "k-means||"
         kmeans = KMeans(k=k, initMode=start, seed=seed + attempt, weightCol="count", predictionCol="segment")
         model = kmeans.fit(weighted)

@@ -56,20 +56,27 @@ def test_a_saved_classifier_gives_the_rates_that_it_learnt_and_copes_with_unseen
     Classifier.fit(examples, ["site"], penalty=1e-4).save(store, "rates")
 
     model = Classifier.load(store, "rates")
-    assert Term("site", "rare") not in model.weights
-    sites = spark.createDataFrame([("a",), ("b",), ("new",), (None,)], "site string")
-    chances = keyed(sites.withColumn("chance", model.probability()), "site", "chance")
+    assert Term("site", "rare") in model.weights
+    sites = spark.createDataFrame([("a",), ("b",), ("rare",), ("new",), (None,)], "site string")
+    chances = keyed(model.score(sites, "chance"), "site", "chance")
     assert (chances["a"], chances["b"]) == pytest.approx((0.9, 0.2), abs=0.005)
-    assert 0.2 < chances["new"] == chances[None] < 0.9
+    assert 0.2 < chances["new"] == chances[None] < chances["rare"] < 0.9
 
 
 def test_a_classifier_takes_hundreds_of_categories(spark):
     features = {name: f"string(id % {size}) AS {name}" for name, size in (("a", 450), ("b", 449), ("c", 443))}
     examples = spark.range(9000).selectExpr("id % 2 = 0 AS label", *features.values())
-    scored = examples.withColumn("chance", Classifier.fit(examples, list(features), penalty=0.01).probability())
+    scored = Classifier.fit(examples, list(features), penalty=0.01).score(examples, "chance")
     assert quality(scored, "chance").first().roc_area == 1
 
 
+def test_a_classifier_learns_an_effect_across_thousands_of_equally_rare_sites(spark):
+    examples = spark.range(20_000).selectExpr("id", "id % 2 = 0 AS label", "string(id % 2000) AS site")
+    model = Classifier.fit(examples.where("id < 16000"), ["site"], penalty=0.01)
+    found = quality(model.score(examples.where("id >= 16000"), "chance"), "chance").first()
+    assert found.roc_area > 0.999 and found.mean_squared_error < 0.1
+
+
 def test_the_answer_model_beats_the_base_rate_on_later_days(store, sample):
     calls = sample["calls"]
     scored = pd.DataFrame(records(answer.backtest(store, calls, SPLIT)))
@@ -233,5 +240,12 @@ def test_the_forecast_follows_growth_and_knows_nothing_of_its_own_week(spark):
     future = week(0, 500) + week(1, 3, site="new")
     found = forecast.weekly_forecast(frame(spark, "calls", past + future), DAY).collect()
     expected = {(site, days(offset)): (0, 0, 0) for site in ("kuri", "closed") for offset in range(7)}
-    expected["kuri", DAY] = (500, 110, pytest.approx(110 * (1 + 0.1 * forecast.DAMPING)))
+    expected["kuri", DAY] = (500, 110, pytest.approx(110 * (1 + 0.1 * forecast.DEFAULT_DAMPING)))
     assert {line[:2]: line[2:] for line in found} == expected
+
+
+@pytest.mark.parametrize(("sizes", "expected"), [((100, 120, 144), 144 * 1.2), ((100, 120, 132), 132 * 1.05)])
+def test_the_damping_is_the_one_that_would_have_forecast_earlier_weeks(spark, sizes, expected):
+    calls = [call(f"{week} {n}", date=days(7 * week - 21)) for week, size in enumerate(sizes) for n in range(size)]
+    found = forecast.weekly_forecast(frame(spark, "calls", calls), DAY)
+    assert keyed(found, "date", "forecast")[DAY] == pytest.approx(expected)
