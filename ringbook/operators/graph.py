@@ -3,9 +3,9 @@
 Every pass is checkpointed, so a lost executor costs one pass and plans do not grow.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched
+from functools import reduce
+from itertools import batched, count
 
 import numpy as np
 import pandas as pd
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringbook.operators.joins import lookup
-from ringbook.staging import checkpoint
+from ringbook.staging import checkpoint, stage
 
-# The most edges that one task searches in memory. Larger components are searched by joins.
-EDGES_PER_TASK = 250_000
+# The levels of a search are gathered after so many steps, so that the plan that lists them stays small.
+_LEVELS_PER_PLAN = 64
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -75,63 +75,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(F.col("b").alias("a"), "least").union(least).toDF("a", "b")
 
 
-def nearest_source(edges: DataFrame, seeds: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def nearest_source(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``distance`` to the nearest seed and that seed's ``source``.
 
-    ``seeds`` has one row of ``node`` and ``source`` per seed; among equally near seeds the smallest source
-    wins. Components are measured first. Those of up to ``edges_per_task`` edges are searched in memory, many
-    to a task and at any depth; larger ones by one join per step. Both ways are exact.
+    ``seeds`` has one row of ``node`` and ``source`` per seed; among equally near seeds the smallest source wins.
+    This is a breadth-first search. The arcs are written once, and each step joins them to the frontier alone. A
+    neighbour of the frontier is new unless it lies in the last two levels, so no step looks at earlier ones.
     """
-    edges, seeds = checkpoint(edges.select("a", "b")), checkpoint(seeds.select("node", "source"))
-    components = connected_components(edges)
-
-    def with_component(rows: DataFrame, node: str) -> DataFrame:
-        labelled = lookup(rows, components.withColumnRenamed("node", node), [node])
-        return labelled.withColumn("component", F.coalesce("component", node))
-
-    edges, seeds = checkpoint(with_component(edges, "a")), with_component(seeds, "node")
-    large = edges.groupBy("component").count().where(F.col("count") > edges_per_task).select("component")
-    n_tasks = edges.count() // edges_per_task + edges.sparkSession.sparkContext.defaultParallelism
-    if large.isEmpty():
-        return _search_in_tasks(edges, seeds, n_tasks)
-    small_parts = (lookup(rows, large, ["component"], "left_anti") for rows in (edges, seeds))
-    large_parts = (lookup(rows, large, ["component"], "left_semi") for rows in (edges, seeds))
-    return _search_in_tasks(*small_parts, n_tasks).unionByName(_search_by_joins(*large_parts))
-
-
-def _search_in_tasks(edges: DataFrame, seeds: DataFrame, n_tasks: int) -> DataFrame:
-    def search(links: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-        neighbours = defaultdict(list)
-        for a, b in zip(links["a"], links["b"]):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-        # The queue starts in order of source, so the smallest source is the first to arrive anywhere.
-        queue = [(node, 0, source) for source, node in sorted(zip(starts["source"], starts["node"]))]
-        seen = set(starts["node"])
-        for node, distance, source in queue:
-            for neighbour in neighbours[node]:
-                if neighbour not in seen:
-                    seen.add(neighbour)
-                    queue.append((neighbour, distance + 1, source))
-        return pd.DataFrame(queue, columns=["node", "distance", "source"])
-
-    def by_task(rows: DataFrame, *columns: str):
-        return rows.select(F.pmod(F.xxhash64("component"), F.lit(n_tasks)).alias("task"), *columns).groupBy("task")
-
-    schema = seeds.select("node", F.lit(0).alias("distance"), "source").schema
-    return by_task(edges, "a", "b").cogroup(by_task(seeds, "node", "source")).applyInPandas(search, schema)
-
-
-def _search_by_joins(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Breadth-first search. Arcs into a reached node are dropped, so each step has less to join."""
-    arcs = _both_ways(edges)
-    reached = frontier = checkpoint(seeds.select("node", F.lit(0).alias("distance"), "source"))
-    while not frontier.isEmpty():
-        arcs = checkpoint(lookup(arcs, frontier.select(F.col("node").alias("b")), ["b"], "left_anti"))
-        frontier = checkpoint(
-            lookup(arcs, frontier.withColumnRenamed("node", "a"), ["a"], "inner")
-            .groupBy(F.col("b").alias("node"))
-            .agg((F.min("distance") + 1).alias("distance"), F.min("source").alias("source"))
-        )
-        reached = reached.unionByName(frontier)
-    return reached
+    arcs = checkpoint(_both_ways(edges).toDF("node", "neighbour"))
+    frontier, earlier, levels = stage(seeds.select("node", "source")), [], []
+    for distance in count():
+        levels.append(frontier.rows.select("node", F.lit(distance).alias("distance"), "source"))
+        if not frontier.count:
+            return reduce(DataFrame.union, earlier + levels)
+        if len(levels) > _LEVELS_PER_PLAN:
+            earlier, levels = [*earlier, checkpoint(reduce(DataFrame.union, levels[:-2]))], levels[-2:]
+        offers = lookup(arcs, frontier.join_side, ["node"], "inner").select("neighbour", F.lit(distance + 1), "source")
+        met = reduce(DataFrame.union, [*levels[-2:], offers]).groupBy("node")
+        met = met.agg(F.min("distance").alias("distance"), F.min("source").alias("source"))
+        frontier = stage(met.where(F.col("distance") > distance).drop("distance"))

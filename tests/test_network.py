@@ -32,8 +32,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     assert keyed(found, "node", "component") == {node: least for node, least in smallest.items() if least != node}
 
 
-@pytest.mark.parametrize("edges_per_task", [1000, 5], ids=["in tasks", "partly by joins"])
-def test_nearest_source(spark, edges_per_task):
+@pytest.mark.usefixtures("no_broadcast")
+def test_nearest_source(spark):
     draw = Random(1)
     edges = [(draw.randrange(120), draw.randrange(120)) for _ in range(80)]
     seeds = {node: draw.randrange(1000) for node in draw.sample(range(130), 30)}
@@ -43,10 +43,20 @@ def test_nearest_source(spark, edges_per_task):
             expected[node] = min(expected.get(node, (distance, source)), (distance, source))
 
     seed_rows = spark.createDataFrame(seeds.items(), "node int, source int")
-    found = nearest_source(spark.createDataFrame(edges, "a int, b int"), seed_rows, edges_per_task)
+    found = nearest_source(spark.createDataFrame(edges, "a int, b int"), seed_rows)
     assert keyed(found, "node", "distance", "source") == expected
 
 
+def test_a_long_chain_is_searched_in_three_jobs_a_step(spark, monkeypatch):
+    monkeypatch.setattr("ringbook.operators.graph._LEVELS_PER_PLAN", 16)
+    chain = spark.range(40, numPartitions=1).selectExpr("id AS a", "id + 1 AS b")
+    spark.sparkContext.setJobGroup("chain", "")
+    found = keyed(nearest_source(chain, spark.sql("SELECT 0L AS node, 7 AS source")), "node", "distance", "source")
+    spark.sparkContext.setJobGroup("others", "")
+    assert found == {node: (node, 7) for node in range(41)}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 130
+
+
 @pytest.fixture(scope="module")
 def village():
     """Patients, calls and the graph of who shares a phone with whom. Few are reached, so paths are long."""
