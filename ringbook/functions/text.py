@@ -1,11 +1,14 @@
 """Reading values out of text: positions, numbers, JSON objects and URL-encoded forms."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\s*\z"
 _BROKEN_ESCAPE = "%(?![0-9A-Fa-f]{2})"
+_ENVELOPE_KEY = f"values_{secrets.token_hex(8)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -25,14 +28,16 @@ def json_value(text: Column, dtype: str) -> Column:
     """``text`` parsed as exactly one JSON value of that type, or else null.
 
     On its own, ``from_json`` keeps the readable parts of a broken value and ignores whatever follows the
-    first one. In an envelope with a closing mark and a column for errors, both show.
+    first one. In an envelope with a closing mark and a column for errors, both show. The envelope's key cannot be
+    guessed, and a text that closes the list around it shows in a second list, which then lacks its last element.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{dtype}>, closed boolean, broken string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_ENVELOPE_KEY}":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, f"{_ENVELOPE_KEY} array<{dtype}>, closed boolean, broken string", _STRICT_JSON)
 
     def unwrap(found: Column) -> Column:
-        values = found["values"]
-        return F.when(found["closed"] & F.isnull(found["broken"]) & (F.size(values) == 1), F.get(values, 0))
+        values = found[_ENVELOPE_KEY]
+        is_whole = found["closed"] & F.isnull(found["broken"]) & (F.size(values) == 1)
+        return F.when(is_whole & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2), F.get(values, 0))
 
     # The lambda's argument is parsed once, however often it is mentioned.
     return F.transform(F.array(parsed), unwrap)[0]

@@ -35,6 +35,9 @@ def test_a_reply_is_judged_by_its_message_whatever_its_entries_hold(spark):
         '{"errorMessage":"None","entries":[{"status":"Queued"},]}': (MALFORMED, None),
         '{"errorMessage":"None","entries":[],"cost":NaN}': (MALFORMED, None),
         '{"errorMessage":"quota","entries":[': (MALFORMED, None),
+        '{"errorMessage":"None","entries":[]}],"x":[1': (MALFORMED, None),
+        '{"errorMessage":"None","entries":[]}],"closed":true} junk': (MALFORMED, None),
+        '{},0],"values":[{"errorMessage":"None","entries":[]}': (MALFORMED, None),
         '{"errormessage":"None","entries":[]}': (MALFORMED, None),
         '{"errorMessage":["None"],"entries":[]}': (MALFORMED, None),
         "{'errorMessage':'None','entries':[]}": (MALFORMED, None),

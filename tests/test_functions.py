@@ -80,6 +80,7 @@ def test_the_last_form_field_of_a_name_is_decoded(check):
 
 def test_json_is_read_whole_or_not_at_all(check):
     broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"}]', '{"a":"1"},{}', '{"a":"1",}', '{"a":"1","b":tru}', "{'a':1}"]
+    broken += ['{"a":"1"}' + rest for rest in ('],"x":[1', '],"closed":true} x', ',0],"x":[1', '],"values":[{}')]
     expected = dict.fromkeys([*broken, '[{"a":"1"}]', "null", "", None]) | {' {"a" :\n"\\u00e9"} ': {"a": "é"}}
     check(lambda x: text.json_value(x, "map<string, string>"), expected)
 
