@@ -13,14 +13,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ringbook.errors import RingbookError
-from ringbook.jobs import admissions, callbacks, maintenance, replay, runs, sync
+from ringbook.jobs import admissions, callbacks, erasure, maintenance, replay, runs, sync
 from ringbook.plans.catalog import named_queries
 from ringbook.session import build_session
 from ringbook.sources import recordings
 from ringbook.sources.database import Database
 from ringbook.sources.inputs import Inputs
-from ringbook.sources.sql import run_statement
-from ringbook.sources.store import Store
+from ringbook.sources.sql import named_tables, run_statement
+from ringbook.sources.store import LEDGER, Store
 from ringbook.sources.table import Table
 from ringbook.streaming import ingest, ledger, monitors
 
@@ -39,6 +39,13 @@ STREAMS = {
     )
 }
 
+CHANGES = {
+    "append": maintenance.append_rows,
+    "insert-missing": maintenance.insert_missing,
+    "update": maintenance.update_rows,
+    "delete": maintenance.delete_rows,
+}
+
 type Option = tuple[str, dict]
 type Action = Callable[[SparkSession, Namespace], None]
 
@@ -53,6 +60,7 @@ _DATA = _option("--data", "folder of input tables", required=True)
 _STORE = _option("--store", "folder in which the jobs keep their tables", required=True)
 _DATE = _option("--date", "the run date, as YYYY-MM-DD", required=True, type=date.fromisoformat)
 _DATES = _option("--date", "one or more dates", required=True, type=date.fromisoformat, nargs="+")
+_SOME_DATES = _option("--date", "only these dates", type=date.fromisoformat, nargs="+")
 _ORIGIN = _option("--origin", "the number that calls come from", required=True)
 _OUT = _option("--out", "new folder for the result as Parquet; without it the first rows are shown")
 _DATABASE = (
@@ -132,7 +140,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _STORE,
     _DATE,
     _ORIGIN,
-    _option("--attempt", "a rerun under the same name starts from the same rows", default="first"),
+    _option("--attempt", "under one name, a stopped replay starts again and a finished one does not", default="first"),
 )
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one day of the ledger from the case tables and the logs."""
@@ -144,13 +152,12 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     "catch-up",
     _DATA,
     _STORE,
-    _option("--attempt", "a rerun under the same name starts from the same ledger", required=True),
+    _option("--attempt", "under one name, a stopped job starts again and a finished one does not", required=True),
 )
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Apply all logged responses and events to a ledger that stopped midway."""
-    store = Store(spark, args.store)
-    opening = store.snapshot(f"catch_up_{args.attempt}", store.ledger.read())
-    replay.catch_up(store, opening, Inputs(spark, args.data))
+    store, inputs = Store(spark, args.store), Inputs(spark, args.data)
+    store.attempt(f"catch_up_{args.attempt}", store.ledger.read(), lambda calls: replay.catch_up(store, calls, inputs))
 
 
 @_command("merge", _DATA, _STORE)
@@ -159,10 +166,34 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     maintenance.merge_changes(Store(spark, args.store), Inputs(spark, args.data)["ledger_changes"])
 
 
-@_command("compact", _option("table", "a table of the store that is kept by date"), _STORE, _DATES)
+@_command(
+    "change",
+    _option("how", "the kind of change; all go by uuid", choices=CHANGES),
+    _option("table", "a table of the store, such as ledger"),
+    _STORE,
+    _option("--rows", "Parquet file or folder of the rows to add, the values to set or the uuids", required=True),
+    _OUT,
+)
+def _change(spark: SparkSession, args: Namespace) -> None:
+    """Append, insert, update or delete rows of any stored table, and report what was done."""
+    report = CHANGES[args.how](Store(spark, args.store), spark.read.parquet(args.rows), args.table)
+    if isinstance(report, DataFrame):
+        _deliver(report, args)
+    else:
+        print(report)
+
+
+@_command("compact", _option("table", "a table of the store"), _STORE, _SOME_DATES)
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite some dates of a table into fewer files."""
-    maintenance.compact(Store(spark, args.store).stored(args.table), args.date)
+    """Fold a table's amendments in and rewrite it into fewer files."""
+    store = Store(spark, args.store)
+    maintenance.compact(store.ledger if args.table == LEDGER else store.stored(args.table), args.date)
+
+
+@_command("erase", _DATA, _STORE, _OUT)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Write copies of the case table, the ledger and the logs without the numbers of carers who do not consent."""
+    _deliver(erasure.erase_withdrawn(Store(spark, args.store), Inputs(spark, args.data)), args)
 
 
 @_command("drop-column", _option("table", "a table of the store"), _option("column", "the column"), _STORE)
@@ -198,15 +229,15 @@ def _recordings(spark: SparkSession, args: Namespace) -> None:
     _deliver(recordings.store_catalogue(Store(spark, args.store), args.folder), args)
 
 
-@_command("pull", _STORE, *_DATABASE)
+@_command("pull", _STORE, _SOME_DATES, *_DATABASE)
 def _pull(spark: SparkSession, args: Namespace) -> None:
     """Copy the case tables and the ledger from the database into the store."""
-    sync.pull(Store(spark, args.store), _database(spark, args))
+    sync.pull(Store(spark, args.store), _database(spark, args), dates=args.date)
 
 
 @_command("push", _STORE, *_DATABASE)
 def _push(spark: SparkSession, args: Namespace) -> None:
-    """Write the ledger rows that changed since the last exchange back to the database."""
+    """Write the ledger's values that changed since the last exchange back to the database."""
     sync.push(Store(spark, args.store), _database(spark, args))
 
 
@@ -227,16 +258,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "sql",
-    _DATA,
+    _option("--data", "folder of input tables"),
+    _option("--store", "folder in which the jobs keep their tables"),
     _option("--file", "file with the statement; it wins over --text", type=Path),
     _option("--text", "the statement"),
     _option("--set", "a value for a :NAME marker", nargs=2, metavar=("NAME", "VALUE"), action="append"),
     _OUT,
 )
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL statement over the input tables."""
-    inputs = Inputs(spark, args.data)
-    tables = {name: inputs[name] for name in inputs.names()}
+    """Run a Spark SQL statement over the input tables and the store's tables as they are now."""
+    tables = named_tables(args.data and Inputs(spark, args.data), args.store and Store(spark, args.store))
     _deliver(run_statement(spark, tables, args.file, args.text, dict(args.set or ())), args)
 
 

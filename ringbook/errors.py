@@ -6,11 +6,11 @@ class RingbookError(Exception):
 
 
 class UnfinishedWriteError(RingbookError):
-    """A table is in the middle of having partitions replaced, so that reading it could miss some."""
+    """A table is in the middle of being replaced, so that reading it could miss rows."""
 
 
 class StatementError(RingbookError, ValueError):
-    """There is no SQL statement to run."""
+    """There is no SQL statement to run, or it names an unknown table."""
 
 
 class SchemaError(RingbookError):

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column of exactly that name, even if it has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def holds(condition: Column) -> Column:
     """``condition`` with null read as false."""
     return F.coalesce(condition, F.lit(False))

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ringbook.operators import dictionary
-from ringbook.operators.constraints import KEYED_BY_PID, KEYED_BY_UUID
+from ringbook.operators.constraints import KEYED_BY_PID, KEYED_BY_UUID, Constraints
+from ringbook.schemas import LONG, TEXT, columns
 from ringbook.sources.store import Store
 from ringbook.staging import checkpoint, stage
 
 KEYS = {"pid": KEYED_BY_PID, "uuid": KEYED_BY_UUID}
 
+_PROFILE = columns(position=LONG, db_name=TEXT, dtype=TEXT, n_filled=LONG, n_distinct=LONG, n_unreadable=LONG)
+
 
 def build_table(
     store: Store, name: str, data_dictionary: DataFrame, forms: DataFrame, key: str = "pid"
@@ -18,18 +21,15 @@ def build_table(
     """Replace the table ``name`` by the distinct forms in their declared types, and return its profile.
 
     With ``pid`` as the key, ``uuid`` must be unique too; with ``uuid``, a patient may have several forms.
-    Forms that break a key are quarantined under the table's name.
+    Forms that break a key are quarantined under the table's name. A dictionary without columns leaves no table.
     """
-    declared, rules = dictionary.read_dictionary(data_dictionary), KEYS[key]
-    forms = checkpoint(forms.distinct())
-    shared = stage(dictionary.shared_keys(forms, rules))
-    checked = dictionary.check_keys(forms, shared.join_side, rules)
-    if not shared.is_small:
-        checked = checkpoint(checked)
-    store.quarantine(name).overwrite(checked.where(F.col("reason").isNotNull()))
+    declared = dictionary.read_dictionary(data_dictionary)
+    kept = with_sound_keys(store, name, checkpoint(forms.distinct()), KEYS[key])
+    if not declared:
+        store.table(name).clear()
+        return store.spark.createDataFrame([], _PROFILE)
 
     unreadable = Observation()
-    kept = checked.where(F.col("reason").isNull()).drop("reason")
     typed = store.save(name, dictionary.typed_rows(kept, declared, unreadable))
 
     n_unreadable = unreadable.get
@@ -37,6 +37,17 @@ def build_table(
     return (
         store.spark.createDataFrame(pa.Table.from_pylist(lines))
         .join(dictionary.count_values(typed, declared), "position", "left")
-        .select(*dictionary.Declared._fields, "n_filled", "n_distinct", "n_unreadable")
+        .select(_PROFILE.names)
         .fillna(0)
     )
+
+
+def with_sound_keys(store: Store, name: str, forms: DataFrame, rules: Constraints) -> DataFrame:
+    """The forms that break no key. The others become the quarantine of that name."""
+    shared = stage(dictionary.shared_keys(forms, rules))
+    checked = dictionary.check_keys(forms.select(*rules.keys, F.struct("*").alias("form")), shared.join_side, rules)
+    if not shared.is_small:
+        checked = checkpoint(checked)
+    broken = checked.where(F.isnotnull("reason")).withColumn("form", F.col("form").withField("reason", F.col("reason")))
+    store.quarantine(name).overwrite(broken.select("form.*"))
+    return checked.where(F.isnull("reason")).select("form.*")

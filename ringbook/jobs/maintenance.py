@@ -1,4 +1,7 @@
-"""Loading the ledger and changing its rows by key. Only the dates that a change touches are rewritten."""
+"""Loading the ledger, and changing its rows or those of any other stored table by ``uuid``.
+
+A change writes only the rows that it touches, as an amendment. ``compact`` folds amendments in.
+"""
 
 import logging
 from collections.abc import Collection
@@ -11,9 +14,12 @@ from pyspark.sql.types import StructType
 
 from ringbook import schemas
 from ringbook.errors import ConstraintError, SchemaError
+from ringbook.functions.logic import named
 from ringbook.operators import changes
 from ringbook.operators.constraints import (
+    KEYED_BY_UUID,
     LEDGER_RULES,
+    Constraints,
     conform,
     enforce,
     is_incomplete,
@@ -21,9 +27,9 @@ from ringbook.operators.constraints import (
     require_schema,
 )
 from ringbook.operators.joins import lookup
-from ringbook.sources.store import Store
+from ringbook.sources.store import BY_DATE, LEDGER, Store
 from ringbook.sources.table import Table
-from ringbook.staging import checkpoint, stage
+from ringbook.staging import Staged, stage
 
 log = logging.getLogger(__name__)
 
@@ -61,59 +67,98 @@ def append_batches(store: Store, inserts: DataFrame) -> DataFrame:
     return verdicts.rows
 
 
-def insert_missing(store: Store, inserts: DataFrame) -> DataFrame:
-    """Insert the complete rows whose uuid the ledger lacks, and return them with their ``change_id``."""
+def _target(store: Store, name: str) -> tuple[Table, Constraints]:
+    """A stored table under its stored schema, and its rules."""
+    if name == LEDGER:
+        return store.ledger, LEDGER_RULES
+    table = store.stored(name)
+    schema = table.read().schema
+    if "uuid" not in schema.names:
+        raise SchemaError(f"the table {name} has no column uuid")
+    return replace(table, schema=schema), KEYED_BY_UUID
+
+
+def _typed(rows: DataFrame, table: Table, order: str | None) -> DataFrame:
+    """The supplied columns in the table's types, and their ``order``. Any other column is an error."""
+    if unknown := sorted(set(rows.columns) - {*table.schema.names, order}):
+        raise SchemaError(f"the table has no column {', '.join(unknown)}")
+    types = {field.name: field.dataType for field in (*rows.schema, *table.schema)}
+    return rows.select(*(named(name).cast(types[name]).alias(name) for name in rows.columns))
+
+
+def _dates(table: Table, rows: Staged) -> list[date] | None:
+    return rows.dates if "date" in table.partitions else None
+
+
+def append_rows(store: Store, rows: DataFrame, name: str = LEDGER) -> int:
+    """Append rows by column name, all of them or, if they break a rule of the table, none. Returns their number."""
+    table, rules = _target(store, name)
+    added = stage(conform(_typed(rows, table, None), table.schema))
+    enforce(added.rows.unionByName(changes.named_rows(table.read(), added.join_side)), rules)
+    table.append(added.rows, _dates(table, added))
+    log.info("appended %d rows to %s", added.count, name)
+    return added.count
+
+
+def insert_missing(store: Store, offered: DataFrame, name: str = LEDGER, order: str | None = None) -> DataFrame:
+    """Insert and return the rows whose uuid the table lacks; of several with one, the first by the column ``order``."""
+    table, rules = _target(store, name)
+    nulls = {column: F.count_if(F.isnull(column)) for column in rules.not_null if column in offered.columns}
+    inserted = stage(changes.missing_rows(_typed(offered, table, order), table.read(), order), **nulls)
+    _refuse({("not_null", column): inserted.totals.get(column, inserted.count) for column in rules.not_null})
+    table.append(inserted.rows.to(table.schema), _dates(table, inserted))
+    log.info("inserted %d rows into %s", inserted.count, name)
+    return inserted.rows
+
+
+def insert_from_feed(store: Store, inserts: DataFrame) -> DataFrame:
+    """Insert the feed's complete rows that the ledger lacks, and return them. Incomplete ones are quarantined."""
     incomplete = inserts.where(is_incomplete()).withColumn("reason", null_columns())
     store.quarantine("changes").append_missing(incomplete, ["change_id"])
-    offered = inserts.select(*schemas.LEDGER_REQUIRED, "change_id").dropna()
-    inserted = stage(changes.missing_rows(offered, store.ledger.read(), "change_id"))
-    store.ledger.append(conform(inserted.rows.drop("change_id"), schemas.LEDGER), inserted.dates)
-    log.info("inserted %d ledger rows", inserted.count)
-    return inserted.rows
+    return insert_missing(store, inserts.select(*schemas.LEDGER_REQUIRED, "change_id").dropna(), order="change_id")
 
 
-def update_rows(
-    store: Store, updates: DataFrame, order: str | None = None, dates: Collection[date] | None = None
-) -> ChangeCount:
-    """Overwrite the supplied columns of ledger rows by ``uuid``, nulls included. Nothing is inserted.
+def update_rows(store: Store, updates: DataFrame, name: str = LEDGER, order: str | None = None) -> ChangeCount:
+    """Overwrite the supplied columns of a table's rows by ``uuid``, nulls included. Nothing is inserted.
 
     Of several updates to one uuid the last by the column ``order`` wins; without one they are an error.
-    Updates that find no row are counted and do not hold up the others. ``dates`` narrows the search.
+    Updates that find no row are counted and do not hold up the others.
     """
-    columns = [name for name in updates.columns if name not in ("uuid", order)]
-    if "date" in columns or not set(columns) <= set(schemas.LEDGER.names):
-        raise SchemaError(f"cannot update {', '.join(columns)}: only ledger columns other than date")
-    typed = updates.withColumns({name: F.col(name).cast(schemas.LEDGER[name].dataType) for name in columns})
+    table, rules = _target(store, name)
+    if fixed := sorted(set(updates.columns).intersection(table.partitions)):
+        raise SchemaError(f"cannot update the partition column {', '.join(fixed)}")
     n_updates = F.zeroifnull(F.sum("n_updates"))
-    supplied = stage(changes.last_updates(typed, columns, order), n_updates=n_updates)
-
-    required = [name for name in columns if name in schemas.LEDGER_REQUIRED]
-    stored = store.ledger.read(dates).select("uuid", "date", F.struct(*columns).alias("old"))
-    date_to_rewrite = F.when(F.col("old") != F.col("new"), F.col("date"))
-    matched = stage(
-        stored.join(supplied.join_side, "uuid").withColumn("date", date_to_rewrite).drop("old"),
-        n_updates=n_updates,
-        **{name: F.count_if(F.col("new")[name].isNull()) for name in required},
-    )
+    supplied = stage(changes.last_updates(_typed(updates, table, order), order), n_updates=n_updates)
+
+    columns = supplied.rows.schema["new"].dataType.names
+    nulls = {column: F.count_if(F.col("new")[column].isNull()) for column in rules.not_null if column in columns}
+    stored = table.read().select("uuid", *table.partitions, F.struct("*").alias("old"))
+    matched = stage(stored.join(supplied.join_side, "uuid"), n_updates=n_updates, **nulls)
     count = ChangeCount(expected=supplied.totals["n_updates"], affected=matched.totals["n_updates"])
-    breaches = {("not_null", name): matched.totals[name] for name in required}
-    if order is None:
-        breaches["primary_key", "uuid"] = count.affected - matched.count
-    if broken := {rule: n for rule, n in breaches.items() if n}:
-        raise ConstraintError(broken)
+    repeated = {("primary_key", "uuid"): 0 if order else count.affected - matched.count}
+    _refuse({("not_null", column): matched.totals[column] for column in nulls} | repeated)
 
-    store.ledger.merge(matched, changes.apply_updates)
+    values = (F.col("new" if column in columns else "old")[column].alias(column) for column in table.schema.names)
+    changed = matched.rows.select("old", F.struct(*values).alias("row")).where(F.col("row") != F.col("old"))
+    table.amend(changed.select("row.*"), "uuid", _dates(table, matched))
     level = logging.INFO if count.ok else logging.WARNING
-    log.log(level, "%d of %d updates found their ledger row", count.affected, count.expected)
+    log.log(level, "%d of %d updates found their row in %s", count.affected, count.expected, name)
     return count
 
 
-def delete_rows(store: Store, keys: DataFrame) -> DataFrame:
-    """Delete the ledger rows with these uuids, and return an ``entry`` for each row that went."""
-    doomed = changes.named_rows(store.ledger.read(), keys)
-    deleted = stage(doomed.select("uuid", "date", F.concat_ws("_", "pid", "uuid").alias("entry")))
-    store.ledger.merge(deleted, lambda calls, gone: calls.join(gone, "uuid", "left_anti"))
-    log.info("deleted %d ledger rows", deleted.count)
+def _refuse(breaches: dict[tuple[str, str], int]) -> None:
+    if broken := {rule: n for rule, n in breaches.items() if n}:
+        raise ConstraintError(broken)
+
+
+def delete_rows(store: Store, keys: DataFrame, name: str = LEDGER) -> DataFrame:
+    """Delete a table's rows with these uuids, and return an ``entry`` of pid and uuid for each row that went."""
+    table, _ = _target(store, name)
+    entry = F.concat_ws("_", *(column for column in ("pid", "uuid") if column in table.schema.names))
+    deleted = stage(changes.named_rows(table.read(), keys).select("uuid", *table.partitions, entry.alias("entry")))
+    if deleted.count:
+        table.amend(deleted.rows.limit(0).to(table.schema), "uuid", _dates(table, deleted), withdrawn=deleted.rows)
+    log.info("deleted %d rows from %s", deleted.count, name)
     return deleted.rows
 
 
@@ -132,18 +177,25 @@ def merge_changes(store: Store, feed: DataFrame) -> None:
     store.quarantine("changes").append_missing(unusable, ["change_id"])
 
     journal = change_journal(store)
-    named = feed.where(F.col("op").isin(*changes.OPS) & F.col("uuid").isNotNull())
-    stored = stage(changes.named_rows(store.ledger.read().select("uuid", "date"), named))
-    history = lookup(journal.read(), named.select("uuid").distinct(), ["uuid"], "left_semi")
-    net = stage(changes.net_changes(named, history, stored.rows).withColumn("date", F.col("row.date")))
+    usable = feed.where(F.col("op").isin(*changes.OPS) & F.col("uuid").isNotNull())
+    stored = stage(changes.named_rows(store.ledger.read(), usable))
+    history = lookup(journal.read(), usable.select("uuid").distinct(), ["uuid"], "left_semi")
+    if journal.exists():
+        history = stage(history).rows
+    net = stage(changes.net_changes(usable, history, stored.rows).withColumn("date", F.col("row.date")))
 
-    journal.append_missing(named.join(net.join_side.select("uuid", "was_stored"), "uuid"), ["change_id"])
-    store.ledger.merge(replace(net, dates=sorted({*stored.dates, *net.dates})), changes.apply_net_changes)
+    unknown = usable.join(history, "change_id", "left_anti")
+    journal.append(unknown.join(net.join_side.select("uuid", "was_stored"), "uuid"))
+    rows, dropped = changes.apply_net_changes(stored.rows, net.join_side)
+    store.ledger.amend(rows, "uuid", {*stored.dates, *net.dates}, withdrawn=dropped)
 
 
-def compact(table: Table, dates: Collection[date]) -> None:
-    """Rewrite some dates of a table into as few files as their size allows. Streams leave many small ones."""
-    table.replace_partitions(table.read(dates))
+def compact(table: Table, dates: Collection[date] | None = None) -> None:
+    """Rewrite a table, or some of its dates, with all amendments folded in and in as few files as its size allows."""
+    if dates is None:
+        table.overwrite(table.read())
+    else:
+        table.replace_dates(table.read(dates).hint("rebalance", *table.partitions), dates, regroup=False)
 
 
 def drop_column(table: Table, column: str) -> Table:
@@ -155,10 +207,10 @@ def drop_column(table: Table, column: str) -> Table:
         rows = replace(table, schema=None).read()
     order = table.schema.names if table.schema else rows.columns
     kept = [name for name in dict.fromkeys(order + rows.columns) if name != column and name in rows.columns]
-    narrowed = replace(table, schema=rows.select(kept).schema)
+    narrowed = replace(table, schema=rows.select(*map(named, kept)).schema)
     if column in rows.columns:
-        if table.partitions:
-            narrowed.replace_partitions(rows, regroup=False)
+        if table.partitions[:1] == BY_DATE:
+            narrowed.replace_dates(rows, table.dates(), regroup=False)
         else:
-            narrowed.overwrite(checkpoint(rows))
+            narrowed.overwrite(rows)
     return narrowed

@@ -5,6 +5,7 @@ the afternoon run decided. Both jobs therefore start from a ledger that they do
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ringbook.functions.ledger import CALL_KEY, planned_here
 from ringbook.functions.logic import names_that_hold
 from ringbook.jobs.runs import admit_plan
 from ringbook.operators.dispatch import outbox_rows
-from ringbook.operators.replay import logged_activity, settle_days
+from ringbook.operators.replay import applied_activity, logged_activity, settle_days
 from ringbook.operators.routing import events_of
 from ringbook.programme import AFTERNOON, MORNING
 from ringbook.sources.inputs import Inputs
@@ -25,31 +26,37 @@ from ringbook.staging import checkpoint, stage
 def replay_day(store: Store, inputs: Inputs, run_date: date, origin: str, attempt: str = "first") -> None:
     """Plan one day, take it through both runs and all its events, and replace it in ledger and outbox.
 
-    The day's rows are kept as they were when this ``attempt`` first started, and every rerun starts from
-    those. Name a new attempt to start from the ledger as it is now.
+    The day's rows are kept as they were when this ``attempt`` first started, and a rerun after a stop starts from
+    those. An attempt that has finished does nothing more; name a new one to start from the ledger as it is now.
     """
-    opening = store.snapshot(f"replay_{run_date:%Y%m%d}_{attempt}", store.ledger.read([run_date]))
-    planned = opening.unionByName(admit_plan(store, inputs, opening, run_date).rows)
+    work = partial(_replay, store, inputs, run_date, origin)
+    store.attempt(f"replay_{run_date:%Y%m%d}_{attempt}", store.ledger.read([run_date]), work)
+
+
+def _replay(store: Store, inputs: Inputs, run_date: date, origin: str, opening: DataFrame) -> None:
+    added = admit_plan(store, inputs, opening, run_date).rows.withColumn("is_added", F.lit(True))
+    planned = opening.withColumn("is_added", F.lit(False)).unionByName(added)
     responses = inputs["responses"].where(F.col("date") == run_date)
     events = inputs["callbacks"].where(on_day(F.col("event_ts"), run_date))
-    activity = logged_activity(planned, responses, events, inputs["runs"], inputs["audio_files"])
-    day = checkpoint(settle_days(planned, activity, inputs["runs"]))
+    activity = stage(logged_activity(planned, responses, events, inputs["runs"], inputs["audio_files"]))
+    day = checkpoint(settle_days(planned, activity.join_side, inputs["runs"]))
 
     slots = names_that_hold({MORNING: F.col("actual_call") & planned_here(), AFTERNOON: F.col("retried")})
     dialled = day.select("uuid", *CALL_KEY, F.explode(slots).alias("slot"))
     store.outbox.replace_partitions(outbox_rows(dialled, origin))
+    store.applied.append(applied_activity(activity.rows), [run_date])
     store.ledger.replace_dates(day, [run_date])
 
 
 def catch_up(store: Store, calls: DataFrame, inputs: Inputs) -> None:
     """Store ``calls``, a ledger that stopped midway, with all logged responses and events applied.
 
-    To catch up the store's own ledger, pass a ``Store.snapshot`` of it. Events that match no call are set
-    aside.
+    To catch up the store's own ledger, run this as a ``Store.attempt``. Events that match no call are set aside.
     """
-    responses, events, runs = inputs.for_parsing("responses"), inputs["callbacks"], inputs["runs"]
+    responses, events, runs = inputs["responses"], inputs["callbacks"], inputs["runs"]
     activity = stage(logged_activity(calls, responses, events, runs, inputs["audio_files"]))
     stray_numbers = stage(activity.rows.where("is_stray").select(*CALL_KEY))
     strays = events_of(events, stray_numbers.join_side)
     store.quarantine("events").overwrite(strays.withColumn("reason", F.lit("no_call")))
+    store.applied.append(applied_activity(activity.rows), activity.dates)
     store.ledger.replace_partitions(settle_days(calls, activity.join_side, runs))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringbook import programme
-from ringbook.functions.ledger import ACK_FIELDS, CALL_KEY
-from ringbook.functions.logic import evaluated_once, greatest_if_new, holds
+from ringbook.functions.ledger import CALL_KEY
+from ringbook.functions.logic import evaluated_once, holds
 from ringbook.functions.text import json_value
 from ringbook.operators.joins import lookup
 
@@ -18,6 +18,12 @@ _BODY = f"struct<errorMessage: variant, entries: {_ENTRIES}>"
 _ANY_BODY = "struct<errorMessage: variant, entries: variant>"
 
 
+def reply_body(text: Column) -> Column:
+    """The ``errorMessage`` and ``entries`` of a reply, or null if it is not a JSON object."""
+    # The slower second reading is for valid JSON whose entries have an unexpected shape.
+    return F.coalesce(json_value(text, _BODY), json_value(text, _ANY_BODY).try_cast(_BODY))
+
+
 def parse_replies(responses: DataFrame) -> DataFrame:
     """Add to each response what its body says.
 
@@ -25,10 +31,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     ``bulk_status`` of all its numbers. Any other has ``entries``. ``malformed`` marks the client errors that
     are due to an unreadable body.
     """
-    # The slower second reading is for valid JSON whose entries have an unexpected shape.
-    text = F.when(F.isnull("client_error"), F.col("body"))
-    body = F.coalesce(json_value(text, _BODY), json_value(text, _ANY_BODY).try_cast(_BODY))
-
+    body = reply_body(F.when(F.isnull("client_error"), F.col("body")))
     any_message, entries = F.col("_body.errorMessage"), F.col("_body.entries")
     message = F.when(F.schema_of_variant(any_message) == "STRING", any_message.cast("string"))
     is_sound = (message == programme.NO_ERROR) & entries.isNotNull()
@@ -109,19 +112,6 @@ def latest_acks(responses: DataFrame, slots: Sequence[str] = programme.SLOTS) ->
     return acks.groupBy(*CALL_KEY).agg(*(F.max(_ack_of(slot)).alias(f"{slot}_ack") for slot in slots))
 
 
-def newer_acks(responses: DataFrame, applied: DataFrame) -> DataFrame:
-    """``latest_acks`` without those that lose against one in ``applied``, which holds earlier results."""
-    names = {slot: f"{slot}_ack" for slot in programme.SLOTS}
-    return (
-        number_acks(parse_replies(responses))
-        .withColumns({"is_new": F.lit(True)} | {name: _ack_of(slot) for slot, name in names.items()})
-        .unionByName(applied, allowMissingColumns=True)
-        .groupBy(*CALL_KEY)
-        .agg(*(greatest_if_new(F.col(name), F.col("is_new")).alias(name) for name in names.values()))
-        .dropna("all", subset=list(names.values()))
-    )
-
-
 def _ack_of(slot: str) -> Column:
     return F.when(F.col("slot") == slot, F.col("ack"))
 
@@ -143,8 +133,9 @@ def reconcile(calls: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def queue_statuses(dialled: DataFrame, responses: DataFrame, slot: str) -> DataFrame:
-    """The two queue columns of a slot for each dialled call; null if no request lists its number."""
-    matched = lookup(dialled.select("uuid", *CALL_KEY), latest_acks(responses, [slot]), CALL_KEY)
-    ack = F.col(f"{slot}_ack")
-    return matched.select("uuid", *(ack[field].alias(f"{slot}_{field}") for field in ACK_FIELDS))
+def with_ack(dialled: DataFrame, responses: DataFrame, applied: DataFrame, slot: str) -> DataFrame:
+    """Add ``<slot>_ack`` to each dialled call: its number's latest in the responses or among those ``applied``."""
+    name = f"{slot}_ack"
+    acks = number_acks(parse_replies(responses.where(F.col("slot") == slot))).select(*CALL_KEY, "ack")
+    latest = applied.select(*CALL_KEY, name).union(acks).groupBy(*CALL_KEY).agg(F.max(name).alias(name))
+    return lookup(dialled, latest, CALL_KEY)

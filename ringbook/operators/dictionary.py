@@ -13,8 +13,6 @@ from ringbook.functions.typed import DTYPES, is_unreadable, typed_value
 from ringbook.operators.constraints import Constraints
 from ringbook.operators.joins import lookup
 
-MAX_COLUMNS = 1600
-
 
 class Declared(NamedTuple):
     """One line of a data dictionary."""
@@ -26,10 +24,7 @@ class Declared(NamedTuple):
 
 def read_dictionary(dictionary: DataFrame) -> list[Declared]:
     """The declared columns in order. Raises ``SchemaError`` if no table can have them."""
-    rows = dictionary.select(*Declared._fields).take(MAX_COLUMNS + 1)
-    if not 0 < len(rows) <= MAX_COLUMNS:
-        raise SchemaError(f"a data dictionary declares between 1 and {MAX_COLUMNS} columns")
-    declared = sorted(Declared(*row) for row in rows)
+    declared = sorted(Declared(*row) for row in dictionary.select(*Declared._fields).collect())
     if unknown := sorted({column.dtype for column in declared} - DTYPES.keys()):
         raise SchemaError(f"unknown dtype: {', '.join(unknown)}")
     if repeated := [name for name, n in Counter(column.db_name for column in declared).items() if n > 1]:

@@ -34,6 +34,15 @@ def logged_activity(
     return _event_writes(calls, events, runs, audio_files).join(latest_acks(responses), CALL_KEY, "full")
 
 
+def applied_activity(activity: DataFrame) -> DataFrame:
+    """The acks and the ends of calls that count for each slot once ``logged_activity`` has been settled."""
+    late = {slot: F.when(F.col("late_slot") == slot, F.col("late_outcome")) for slot in SLOTS}
+    ends = late | {MORNING: F.coalesce(late[MORNING], "early_outcome")}
+    acks = (f"{slot}_ack" for slot in SLOTS)
+    outcomes = (F.when(~F.col("is_stray"), ends[slot]).alias(f"{slot}_outcome") for slot in SLOTS)
+    return activity.select(*CALL_KEY, *acks, *outcomes)
+
+
 def settle_days(calls: DataFrame, activity: DataFrame, runs: DataFrame) -> DataFrame:
     """The ledger after its ``logged_activity``, and in ``retried`` whether an afternoon run took a row over.
 

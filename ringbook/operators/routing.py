@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringbook import programme, schemas
 from ringbook.functions.events import event_date, is_end, is_inbound
-from ringbook.functions.ledger import CALL_KEY, current_slot, planned_here
+from ringbook.functions.ledger import CALL_KEY, current_slot
 from ringbook.functions.messages import AUDIO_KEYS, audio_key, key_of_file
 from ringbook.functions.text import form_field
 from ringbook.operators.joins import lookup
@@ -43,17 +43,23 @@ def events_of(events: DataFrame, numbers: DataFrame) -> DataFrame:
     return lookup(keyed_events, numbers.select("*", key), ["key"], "inner").drop("key", "phone").distinct()
 
 
+def with_seniority(calls: DataFrame, opening: DataFrame) -> DataFrame:
+    """Add ``is_added``, by which the calls of an ``opening`` ledger rank before all others of their number."""
+    known = opening.select("uuid", F.lit(False).alias("is_added"))
+    return calls.join(known, "uuid", "left").fillna({"is_added": True})
+
+
 def caller_directory(calls: DataFrame, *details: str) -> DataFrame:
     """Per date and phone, the number of actual calls and the ``details`` of the first of them.
 
-    The first is the one with the lowest uuid, except that rows taken over from elsewhere were there before
-    those that a morning run added, and stay ahead of them.
+    The first is the one with the lowest uuid. If the calls have a column ``is_added``, that ranks them before it.
     """
     dialled, n_matches = calls.where("actual_call"), F.count("*").alias("n_matches")
     if not details:
         return dialled.groupBy(*CALL_KEY).agg(n_matches)
+    ranks = [name for name in ("is_added", "uuid") if name in calls.columns]
     return (
-        dialled.withColumn("ranked", F.struct(planned_here(), "uuid", F.struct(*details).alias("details")))
+        dialled.withColumn("ranked", F.struct(*ranks, F.struct(*details).alias("details")))
         .groupBy(*CALL_KEY)
         .agg(n_matches, F.min("ranked").alias("first"))
         .select(*CALL_KEY, "n_matches", "first.details.*")

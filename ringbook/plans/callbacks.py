@@ -16,7 +16,7 @@ _CALL_DETAILS = ("uuid", "site", "language", "call_type", "curr_call", "phone_ty
 
 def parse_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw web log decoded into call events."""
-    return routing.decode_requests(Inputs(spark, data_dir).for_parsing("requests"))
+    return routing.decode_requests(Inputs(spark, data_dir)["requests"])
 
 
 def caller_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def callback_handler(spark: SparkSession, data_dir: str, base_url: str = AUDIO_U
     """Handle the raw web log, and return each event's route, reply and number of ledger rows written."""
     inputs = Inputs(spark, data_dir)
     store = working_copy(inputs)
-    callbacks.handle_requests(store, inputs.for_parsing("requests"), inputs["audio_files"], base_url)
+    callbacks.handle_requests(store, inputs["requests"], inputs["audio_files"], base_url)
     n_written = F.when(plays() | ends_call(), F.col("n_matches")).otherwise(0)
     routed = store.routed_events.read()
     return routed.select("event_id", "callerNumber", "route", "played_key", "reply", n_written.alias("n_written"))

@@ -34,7 +34,7 @@ def afternoon_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the afternoon job for every date that had one, and return its retries as stored."""
     inputs = Inputs(spark, data_dir)
     store, run_dates = working_copy(inputs), dates_in(inputs["runs"])
-    run_afternoon(store, inputs.for_parsing("responses"), run_dates, ORIGIN)
+    run_afternoon(store, inputs["responses"], run_dates, ORIGIN)
     retries = store.ledger.read(run_dates).join(inputs["calls"].where(needs_retry()), "uuid", "left_semi")
     return retries.select(
         "uuid", "pid", "date", "phone", "curr_call", "afternoon_at_queued", "afternoon_at_queue_status"
@@ -61,7 +61,7 @@ def live_day_stream(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     """Run one day as it runs live: morning job, event stream, afternoon job and the stream again."""
     inputs = Inputs(spark, data_dir)
     store = working_copy(inputs)
-    stream = CallbackStream(store, inputs["audio_files"], AUDIO_URL)
+    stream = CallbackStream(store, inputs["audio_files"], AUDIO_URL, inputs["calls"].where(F.col("date") == run_date))
     events = inputs["callbacks"].where(on_day(F.col("event_ts"), run_date))
     run = inputs["runs"].where(F.col("date") == run_date)
     is_late = holds(F.col("event_ts") >= run.select("cutover_ts").scalar())
@@ -84,6 +84,6 @@ def ledger_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day of the ledger is behind its logs: what a catch-up would fill in and what overwrite."""
     inputs = Inputs(spark, data_dir)
-    calls, responses, runs = inputs["calls"], inputs.for_parsing("responses"), inputs["runs"]
+    calls, responses, runs = inputs["calls"], inputs["responses"], inputs["runs"]
     activity = logged_activity(calls, responses, inputs["callbacks"], runs, inputs["audio_files"])
     return operations.ledger_drift(calls, activity, runs)

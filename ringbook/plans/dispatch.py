@@ -12,7 +12,7 @@ from ringbook.sources.store import Store
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).for_parsing("responses")
+    return Inputs(spark, data_dir)["responses"]
 
 
 def dispatch_outbox(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:

@@ -12,7 +12,7 @@ from ringbook.sources.store import Store
 
 def _admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return dropout.admission_features(inputs["patients"], inputs.for_parsing("enrollments"), inputs["assignments"])
+    return dropout.admission_features(inputs["patients"], inputs["enrollments"], inputs["assignments"])
 
 
 def answer_model(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

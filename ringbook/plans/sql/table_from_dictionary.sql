@@ -1,27 +1,4 @@
-WITH kept AS (
-    FROM (SELECT DISTINCT * FROM enrollments)
-    QUALIFY pid IS NOT NULL AND count(*) OVER (PARTITION BY pid) = 1
-        AND (uuid IS NULL OR count(*) OVER (PARTITION BY uuid) = 1)
-), answers AS (
-    SELECT unnest(['pid', 'enr_week', 'uuid', 'form']) AS db_name, unnest([pid, enr_week::TEXT, uuid, form]) AS raw
-    FROM kept
-    UNION ALL
-    SELECT key, value
-    FROM (SELECT unnest(map_entries(try(form::JSON::MAP(TEXT, TEXT))), recursive := true) FROM kept)
-    WHERE key NOT IN ('pid', 'enr_week', 'uuid', 'form')
-), typed AS (
-    SELECT position, db_name, dtype, trim(raw, ' ') AS t, CASE
-        WHEN dtype = 'text' THEN raw
-        WHEN dtype = 'uuid' AND regexp_full_match(t, '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') THEN lower(t)
-        WHEN dtype = 'smallint' AND regexp_full_match(t, '[+-]?\d+') THEN try_cast(t AS SMALLINT)::TEXT
-        WHEN dtype = 'integer' AND regexp_full_match(t, '[+-]?\d+') THEN try_cast(t AS INTEGER)::TEXT
-        WHEN dtype = 'numeric' AND regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)') THEN try_cast(t AS DECIMAL(18, 3))::TEXT
-        WHEN dtype = 'boolean' AND lower(t) IN ('true', 'false') THEN lower(t)
-        WHEN dtype = 'date' AND try_cast(t AS DATE)::TEXT = t AND length(t) = 10 THEN t
-        WHEN dtype = 'timestamp' AND try_cast(t AS TIMESTAMP)::TEXT = t AND length(t) = 19 THEN t
-        END AS value
-    FROM data_dictionary LEFT JOIN answers USING (db_name)
-)
+-- uses: typed_answers
 SELECT position, db_name, dtype, count(value) AS n_filled, count(DISTINCT value) AS n_distinct,
        count(*) FILTER (value IS NULL AND t <> '') AS n_unreadable
-FROM typed GROUP BY ALL
+FROM typed_answers GROUP BY ALL

@@ -1,19 +1,38 @@
 """Loading, checking and changing stored tables."""
 
-from datetime import date
+from contextlib import AbstractContextManager
+from datetime import date, datetime, timedelta
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringbook import schemas
-from ringbook.jobs import admissions, maintenance
+from ringbook import programme, schemas
+from ringbook.errors import SchemaError
+from ringbook.functions.calendar import instant, week_of_date
+from ringbook.functions.logic import named
+from ringbook.jobs import admissions, erasure, maintenance, sync
+from ringbook.jobs.replay import catch_up
+from ringbook.jobs.runs import run_morning
 from ringbook.operators import changes, constraints
-from ringbook.plans.common import DAY_BEFORE, working_copy
+from ringbook.operators.dictionary import read_dictionary
+from ringbook.plans.common import DAY_BEFORE, ORIGIN, RUN_DATE, working_copy
 from ringbook.reports.operations import ledger_totals
 from ringbook.sources.inputs import Inputs, read
-from ringbook.sources.sql import run_statement
+from ringbook.sources.sql import named_tables, run_statement
 from ringbook.sources.store import Store
+from ringbook.sources.table import dates_in
+from ringbook.staging import checkpoint
+
+# The columns of the admission forms that their upkeep needs, with their declared types.
+_UPKEEP_COLUMNS = {
+    "uuid": "uuid",
+    "pid": "text",
+    "enr_week": "smallint",
+    "enr_date": "date",
+    "submitted_at": "timestamp",
+}
 
 _ALL_CALLS = "SELECT uuid, pid, phone, language, site, call_type, phone_type FROM calls"
 
@@ -22,11 +41,28 @@ def _feed(inputs: Inputs, op: str) -> DataFrame:
     return inputs["ledger_changes"].where(changes.is_op(op))
 
 
+def _statement(name: str) -> AbstractContextManager[Path]:
+    return resources.as_file(resources.files(__package__) / "statements" / f"{name}.sql")
+
+
 def sql_source(spark: SparkSession, data_dir: str, run_date: date = DAY_BEFORE) -> DataFrame:
     """Select a day's retries with a statement file, which takes precedence over a statement text."""
-    with resources.as_file(resources.files(__package__) / "statements" / "retries.sql") as file:
-        tables = {"calls": Inputs(spark, data_dir)["calls"]}
-        return run_statement(spark, tables, file, _ALL_CALLS, {"run_date": run_date})
+    with _statement("retries") as file:
+        return run_statement(spark, named_tables(Inputs(spark, data_dir)), file, _ALL_CALLS, {"run_date": run_date})
+
+
+def live_store_sql(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """One statement over the stored ledger and the case table, before the morning job and after it."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+
+    def at_stage(name: str) -> DataFrame:
+        with _statement("ledger_by_status") as file:
+            return run_statement(spark, named_tables(inputs, store), file).select(F.lit(name).alias("stage"), "*")
+
+    store.ledger.overwrite(inputs["calls"])
+    before = checkpoint(at_stage("before"))
+    run_morning(store, inputs, inputs["responses"], run_date, ORIGIN)
+    return before.union(at_stage("after"))
 
 
 def table_scan(spark: SparkSession, data_dir: str, name: str = "calls") -> DataFrame:
@@ -50,7 +86,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the feed's rows whose uuid the ledger lacks, and return them."""
     inputs = Inputs(spark, data_dir)
-    return maintenance.insert_missing(working_copy(inputs), _feed(inputs, changes.INSERT))
+    return maintenance.insert_from_feed(working_copy(inputs), _feed(inputs, changes.INSERT))
 
 
 def update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +149,42 @@ def drop_column(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("n
     for name in names:
         table = maintenance.drop_column(table, name)
     return table.read()
+
+
+def form_table_upkeep(spark: SparkSession, data_dir: str, loaded_until: datetime = datetime(2024, 1, 1)) -> DataFrame:
+    """Keep a table of typed admission forms current by append, update, insert and delete, and return it."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    declared = {column.db_name: column.dtype for column in read_dictionary(inputs["data_dictionary"])}
+    if lacking := sorted(_UPKEEP_COLUMNS.items() - declared.items()):
+        raise SchemaError(f"the dictionary does not declare {', '.join(map(' as '.join, lacking))}")
+    admissions.build_table(store, "admissions", inputs["data_dictionary"], inputs["enrollments"])
+    forms = admissions.with_sound_keys(store, "forms", store.table("admissions").read(), constraints.KEYED_BY_UUID)
+
+    week = week_of_date(F.col("enr_date"))
+    corrected = F.when(week.between(1, programme.WEEK_COUNT), week).alias("enr_week")
+    store.save("forms", forms.limit(0))
+    maintenance.append_rows(store, forms.where(F.col("submitted_at") < instant(loaded_until)), "forms")
+    maintenance.update_rows(store, forms.dropna(subset="enr_date").select("uuid", corrected), "forms")
+    maintenance.insert_missing(store, forms, "forms")
+    store.save("deleted_forms", maintenance.delete_rows(store, forms.join(inputs["patients"], "pid", "anti"), "forms"))
+
+    stored = store.stored("forms").read()
+    n_filled = F.array_size(F.array_remove(F.array(*(named(name).isNull() for name in declared)), True))
+    return stored.select(*_UPKEEP_COLUMNS, n_filled.cast("long").alias("n_filled"))
+
+
+def ledger_write_back(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Catch up the last four weeks of a master ledger in a copy, and write back while the master is being edited."""
+    inputs = Inputs(spark, data_dir)
+    master, store = working_copy(inputs), Store.scratch(spark)
+    sync.pull_ledger(store, master, [day for day in dates_in(inputs["calls"]) if day >= run_date - timedelta(weeks=4)])
+    catch_up(store, sync.mirror(store, sync.LEDGER_TABLE).read(), inputs)
+    maintenance.merge_changes(master, inputs["ledger_changes"])
+    counts = F.count("*").alias("n_written"), F.count_if(F.col("outcome") == "conflict").alias("n_conflicts")
+    written = sync.push(store, master).groupBy("uuid").agg(*counts)
+    return master.ledger.read().join(written, "uuid", "left").fillna(0, ["n_written", "n_conflicts"])
+
+
+def consent_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the numbers of carers who do not consent from copies of five tables, and list the rows changed."""
+    return erasure.erase_withdrawn(Store.scratch(spark), Inputs(spark, data_dir))

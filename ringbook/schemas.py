@@ -105,7 +105,10 @@ AUDIO_FILES = columns(file_name=TEXT, size_bytes=LONG)
 DATA_DICTIONARY = columns(position=LONG, db_name=TEXT, dtype=TEXT)
 
 _ACK = columns(batch_id=LONG, pos=INT, at_queued=FLAG, at_queue_status=TEXT)
-ACKS = columns(date=DATE, phone=TEXT, morning_ack=_ACK, afternoon_ack=_ACK)
+_END = columns(event_ts=INSTANT, event_id=LONG, answer=FLAG, endstatus=TEXT, duration=SECONDS, endtime=INSTANT)
+APPLIED = columns(
+    date=DATE, phone=TEXT, morning_ack=_ACK, afternoon_ack=_ACK, morning_outcome=_END, afternoon_outcome=_END
+)
 OUTBOX = columns(date=DATE, slot=TEXT, batch_id=INT, origin=TEXT, uuid=TEXT, phone=TEXT)
 ROUTED_EVENTS = columns(
     **{field.name: field.dataType for field in CALLBACKS},

@@ -1,5 +1,6 @@
 """Folders on whichever file system Spark is configured for."""
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from ringbook.errors import RingbookError
@@ -10,14 +11,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    names = (entry.rpartition("/")[2] for entry in _paths(spark, file_system.listStatus(path)))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern with wildcards."""
     file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return sorted(_paths(spark, file_system.globStatus(path)))
 
 
 def partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...]:
@@ -33,32 +34,34 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         raise RingbookError(f"{folder} does not exist")
-    files = (status for status in file_system.listStatus(path) if status.isFile())
-    return {status.getPath().getName(): status.getLen() for status in files}
+    statuses = file_system.listStatus(path)
+    entries = zip(_paths(spark, statuses), *(_each(spark, statuses, getter) for getter in ("isFile", "getLen")))
+    return {entry.rpartition("/")[2]: int(size) for entry, is_file, size in entries if is_file == "true"}
 
 
-def row_groups(spark: SparkSession, location: str) -> list[int] | None:
-    """The uncompressed bytes of each row group of a single Parquet file, or None for a folder."""
+def has_file(spark: SparkSession, location: str) -> bool:
+    """Whether anything lies at a path."""
     file_system, path = _locate(spark, location)
-    if not file_system.isFile(path):
-        return None
-    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(file_system.getConf(), path)
-    return [group.getTotalByteSize() for group in footer.getBlocks()]
+    return file_system.exists(path)
+
+
+def mark(spark: SparkSession, location: str) -> None:
+    """Put an empty file at a path."""
+    file_system, path = _locate(spark, location)
+    file_system.create(path).close()
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder has finished."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return has_file(spark, f"{folder}/_SUCCESS")
 
 
 def claim(spark: SparkSession, folder: str, marker: str) -> None:
     """Mark a new or empty folder with a file. A folder that holds other things but no marker is refused."""
-    file_system, path = _locate(spark, f"{folder}/{marker}")
-    if not file_system.exists(path):
+    if not has_file(spark, f"{folder}/{marker}"):
         if list_names(spark, folder):
             raise RingbookError(f"{folder} is not empty and has no {marker}")
-        file_system.create(path).close()
+        mark(spark, f"{folder}/{marker}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -70,5 +73,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _texts(values: JavaObject) -> list[str]:
+    """A Scala sequence as texts, fetched in one call and not in one per element."""
+    joined = values.mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def _paths(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    if statuses is None:
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _texts(_java(spark, "scala.Predef").genericWrapArray(paths))
+
+
+def _each(spark: SparkSession, statuses: JavaObject, getter: str) -> list[str]:
+    """What a getter returns for each file status. The loop runs in the JVM."""
+    method = _java(spark, "org.apache.hadoop.fs.FileStatus")._java_lang_class.getMethod(getter, None)
+    handle = _java(spark, "java.lang.invoke.MethodHandles").publicLookup().unreflect(method)
+    interface = _java(spark, "scala.Function1")._java_lang_class
+    function = _java(spark, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance(interface, handle)
+    return _texts(_java(spark, "scala.Predef").genericWrapArray(statuses).map(function))

@@ -1,29 +1,53 @@
 """Running a user's Spark SQL statement over named tables."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ringbook.errors import StatementError
+from ringbook.sources.inputs import Inputs
+from ringbook.sources.store import Store
+
+type Readers = Mapping[str, Callable[[], DataFrame]]
+
+
+def named_tables(inputs: Inputs | None = None, store: Store | None = None) -> Readers:
+    """A reader for each input table and each stored one. A stored table hides an input of the same name."""
+    given = {name: partial(inputs.__getitem__, name) for name in inputs.names()} if inputs else {}
+    return given | ({name: table.read for name, table in store.tables().items()} if store else {})
 
 
 def run_statement(
     spark: SparkSession,
-    tables: Mapping[str, DataFrame],
+    tables: Readers,
     file: str | Path | None = None,
     text: str | None = None,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Run the statement in ``file``, or ``text`` if no file is named.
 
-    ``tables`` become temporary views of the session. ``parameters`` are bound to ``:name`` markers, so
-    values are never spliced into the statement.
+    The ``tables`` that it mentions are read as they are now, and are views only while it is analysed.
+    ``parameters`` are bound to ``:name`` markers, so values are never spliced into the statement.
     """
     if file is not None:
         text = Path(file).read_text(encoding="utf-8")
     if text is None:
         raise StatementError("name a statement file or give the statement as text")
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(text.strip(), args=dict(parameters or {}))
+    words = set(re.findall(r"\w+", text.lower()))
+    mentioned = [name for name in tables if name.lower() in words]
+    try:
+        for name in mentioned:
+            tables[name]().createOrReplaceTempView(name)
+        return spark.sql(text.strip(), args=dict(parameters or {}))
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+            raise
+        unknown = error.getMessageParameters()["relationName"]
+        raise StatementError(f"there is no table {unknown}, only {', '.join(sorted(tables))}") from error
+    finally:
+        for name in mentioned:
+            spark.catalog.dropTempView(name)

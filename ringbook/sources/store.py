@@ -1,5 +1,7 @@
 """The folder in which the jobs keep their tables. Jobs share nothing else."""
 
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,11 +11,17 @@ from pyspark.sql.types import StructType
 from ringbook import schemas
 from ringbook.errors import RingbookError
 from ringbook.session import scratch_path
-from ringbook.sources.folders import claim, is_committed, partition_columns
+from ringbook.sources.folders import claim, has_file, is_committed, list_names, mark, partition_columns
 from ringbook.sources.table import Copy, Table
 
+log = logging.getLogger(__name__)
+
 BY_DATE = ("date",)
 MARKER = "_ringbook_store"
+LEDGER = "ledger"
+
+# The folders in which streams keep their position and their deliveries.
+_NO_TABLES = ("positions", "inbox", "waiting")
 
 
 @dataclass(frozen=True)
@@ -50,6 +58,21 @@ class Store:
         """The table of that name with the schema and partitions of its files."""
         return self.table(name, partitions=partition_columns(self.spark, self.path(name)))
 
+    def tables(self) -> dict[str, Table]:
+        """Every table that a job has stored. One in a subfolder is named like ``quarantine_plan``."""
+
+        def below(folder: str, names: list[str]) -> Iterator[tuple[str, Table]]:
+            for name in names:
+                path, name = f"{folder}/{name}", name.removesuffix(".parquet")
+                entries = list_names(self.spark, path) if name.isidentifier() else []
+                if any(entry.startswith("part-") or "=" in entry for entry in entries):
+                    yield name, Table(self.spark, path, None, partition_columns(self.spark, path))
+                else:
+                    yield from ((f"{name}_{inner}", table) for inner, table in below(path, entries))
+
+        names = [name for name in list_names(self.spark, self.root) if name not in _NO_TABLES]
+        return dict(below(self.root.rstrip("/"), names)) | {LEDGER: self.ledger, "outbox": self.outbox}
+
     def quarantine(self, name: str, partitions: tuple[str, ...] = ()) -> Table:
         """Where a job sets aside the rows that it cannot use, each with its ``reason``."""
         return Table(self.spark, self.path("quarantine", name), None, partitions)
@@ -67,18 +90,41 @@ class Store:
             table.overwrite(rows)
         return table.read()
 
+    def attempt(self, name: str, rows: DataFrame, work: Callable[[DataFrame], None]) -> bool:
+        """Do ``work`` on the snapshot ``name`` of ``rows``, unless that has been done to the end before.
+
+        A stopped attempt starts again from its snapshot. A finished one never does, since it would undo whatever
+        has changed since. Returns whether the work was done now.
+        """
+        finished = f"{self.path('snapshots', name)}/_FINISHED"
+        if has_file(self.spark, finished):
+            log.warning("the attempt %s has finished before; name a new one to run it again", name)
+            return False
+        work(self.snapshot(name, rows))
+        mark(self.spark, finished)
+        return True
+
     @property
     def ledger(self) -> Table:
         """One row per patient and day on the call list."""
         if self.origin is None:
-            return self.table("ledger", schemas.LEDGER, BY_DATE)
-        return Copy(self.spark, self.path("ledger"), schemas.LEDGER, BY_DATE, origin=self.origin)
+            return self.table(LEDGER, schemas.LEDGER, BY_DATE)
+        return Copy(self.spark, self.path(LEDGER), schemas.LEDGER, BY_DATE, origin=self.origin)
 
     @property
     def outbox(self) -> Table:
         """The numbers handed over for dialling."""
         return self.table("outbox", schemas.OUTBOX, ("date", "slot"))
 
+    @property
+    def applied(self) -> Table:
+        """Per date and phone, the acks and the ends of calls that jobs have written to the ledger.
+
+        The ledger has no room for their ids, and a late, older message has to lose against them. Events in
+        ``routed_events`` are not repeated here.
+        """
+        return self.table("applied", schemas.APPLIED, BY_DATE)
+
     @property
     def routed_events(self) -> Table:
         """Every call event once, with what was decided when it arrived."""

@@ -1,8 +1,11 @@
-"""A Parquet table that jobs read and replace by partition.
+"""A Parquet table that jobs read, replace by partition, or amend by key.
 
 Changes go through Spark's own writer, which moves files in only when every task has succeeded, so a lost
 executor never leaves half a change behind. A table takes one writer at a time. A DataFrame that was read
 before a change points at replaced files: read again, or checkpoint it first.
+
+An amendment is a small side table in a numbered, hidden folder such as ``date=2024-01-15/.by_uuid=3``, which
+``read`` applies with one join. It lies inside its partition, so whatever replaces that replaces it too.
 """
 
 import secrets
@@ -10,18 +13,23 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringbook.errors import RingbookError, UnfinishedWriteError
 from ringbook.functions.calendar import on_dates
+from ringbook.functions.logic import named
+from ringbook.operators.joins import lookup
 from ringbook.sources.folders import find, is_committed, list_names, move, partition_columns
 from ringbook.staging import Staged
 
 # A task writes one file for each date that it holds. For up to so many, that is cheaper than a shuffle.
 FEW_DATES = 4
 
+_AMENDED_BY, _WITHDRAWN = ".by_", "_withdrawn"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def count_by_date(rows: DataFrame) -> dict[date, int]:
     """The number of rows on each date. The calendar bounds its size, however many rows there are."""
@@ -33,6 +41,19 @@ def dates_in(rows: DataFrame) -> list[date]:
     return sorted(count_by_date(rows))
 
 
+def _are_many(dates: Collection[date] | None) -> bool:
+    return dates is None or len(dates) > FEW_DATES
+
+
+def _key_and_number(amendments: list[str], key: str | None = None) -> tuple[str, int]:
+    """The one key of some files of amendments, and their highest number."""
+    folders = [path.split("/")[-2].removeprefix(_AMENDED_BY).split("=") for path in amendments]
+    keys = {name for name, _ in folders} | ({key} if key else set())
+    if len(keys) > 1:
+        raise RingbookError(f"a table cannot be amended by {' and '.join(sorted(keys))}; compact it first")
+    return keys.pop(), max((int(number) for _, number in folders), default=0)
+
+
 @dataclass(frozen=True)
 class Table:
     """Parquet files under ``path``. Without a ``schema``, that of the files is used."""
@@ -53,24 +74,49 @@ class Table:
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The whole table, or some of its dates. The files of other dates are not even listed."""
-        if self._unfinished_writes():
+        if self._unfinished_writes() or is_committed(self.spark, self._spare.path):
             raise UnfinishedWriteError(f"{self.path} is being changed; if no job is running, recover the table")
-        if dates is None:
-            folders = [self.path] if self.exists() else []
-        else:
-            folders = [self._folder(day) for day in sorted(set(dates).intersection(self.dates()))]
-        if not folders:
-            if self.schema is None:
-                raise RingbookError(f"{self.path} holds no such rows and declares no schema")
-            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is None:
-            return reader.option("mergeSchema", True).parquet(*folders)
-        return reader.schema(self.schema).parquet(*folders).to(self.schema)
+        rows = self._scan(dates)
+        if amendments := self._amendments(dates):
+            key, _ = _key_and_number(amendments)
+            number = named(f"{_AMENDED_BY}{key}")
+            schema = StructType([*rows.schema]).add(_WITHDRAWN, "boolean").add(f"{_AMENDED_BY}{key}", "long")
+            amended = self.spark.read.option("basePath", self.path).schema(schema).parquet(*amendments)
+            cell = [*self.partitions, key]
+            # Rows without a key replace nothing, so each amendment's are kept.
+            is_last = number == F.max(number).over(Window.partitionBy(*cell, F.when(F.isnull(key), number)))
+            current = amended.withColumn("_is_last", is_last).where(F.col("_is_last") & F.isnull(_WITHDRAWN))
+            rows = current.to(rows.schema).unionByName(lookup(rows, amended.select(*cell), cell, "left_anti"))
+        return rows
 
     def append(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Add rows. Naming the ``dates`` on which they fall can save a shuffle."""
-        self._write(self._arranged(rows, regroup=dates is None or len(dates) > FEW_DATES), "append")
+        """Add rows with new keys. Naming the ``dates`` on which they fall can save a shuffle."""
+        if amendments := self._amendments(dates):
+            # One of them may have withdrawn such a key, and would hide a plain row.
+            self.amend(rows, _key_and_number(amendments)[0], dates)
+        else:
+            self._write(self._arranged(rows, _are_many(dates)), "append")
+
+    def amend(
+        self, rows: DataFrame, key: str, dates: Collection[date] | None = None, withdrawn: DataFrame | None = None
+    ) -> int:
+        """Let ``rows`` take the place of the stored ones with their ``key`` and partition. Returns their number.
+
+        Stored rows with the key and partition of a row in ``withdrawn`` go too. Both may read from this table, and
+        nothing else is written.
+        """
+        entries, table, written = self._arranged(rows, regroup=False), self, Observation()
+        n_rows = F.count("*")
+        if self.exists():
+            column, number = f"{_AMENDED_BY}{key}", _key_and_number(self._amendments(dates), key)[1] + 1
+            marks = (entries.limit(0) if withdrawn is None else withdrawn).select(*self.partitions, key)
+            entries = entries.unionByName(marks.withColumn(_WITHDRAWN, F.lit(True)), allowMissingColumns=True)
+            entries, n_rows = entries.withColumn(column, F.lit(number)), n_rows - F.count(_WITHDRAWN)
+            table = replace(self, partitions=(*self.partitions, column))
+        if self.partitions and _are_many(dates):
+            entries = entries.hint("rebalance", *self.partitions)
+        table._write(entries.observe(written, n_rows.alias("n")), "append")
+        return written.get["n"]
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], dates: Collection[date] | None = None
@@ -83,8 +129,18 @@ class Table:
         self.append(rows.join(stored, list(key), "left_anti"), dates)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Empty the table and store ``rows``, which must not read from it."""
-        self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
+        """Store ``rows``, which may read from this table, in place of all that it holds.
+
+        Spark empties a folder before it writes there. So an existing table is touched only once a spare copy of
+        the new rows is complete, from which ``recover`` can finish the work.
+        """
+        if not self.exists():
+            self._write_anew(self._arranged(rows))
+            return
+        rows = self._arranged(rows)
+        spare = replace(self._spare, schema=rows.schema.toNullable())
+        spare._write_anew(rows)
+        self._take_over(spare)
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions that occur in ``rows``, which may read from this table.
@@ -98,13 +154,16 @@ class Table:
     def replace_dates(self, rows: DataFrame, dates: Collection[date], regroup: bool = True) -> None:
         """Make ``rows`` the content of these dates. A date that gets no rows is left empty."""
         written = Observation()
-        rows = self._arranged(rows, regroup and len(dates) > FEW_DATES)
+        rows = self._arranged(rows, regroup and _are_many(dates))
         self.replace_partitions(rows.observe(written, F.collect_set("date").alias("dates")), regroup=False)
         if emptied := set(dates).difference(written.get["dates"]):
-            nothing = replace(self, schema=rows.schema).read(dates=())
             for day in sorted(emptied.intersection(self.dates())):
-                if list_names(self.spark, self._folder(day)):
-                    replace(self, path=self._folder(day)).overwrite(nothing)
+                replace(self, path=self._folder(day)).clear()
+
+    def clear(self, committed: bool = True) -> None:
+        """Leave the table without rows, and unless ``committed`` also without the mark of a finished write."""
+        nothing = self.spark.createDataFrame([], "part int, value int").where(F.lit(False))
+        replace(self, partitions=("part",))._write_anew(nothing, **{_MARK_SUCCESS: str(committed).lower()})
 
     def merge(self, changes: Staged, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the dates that ``changes`` fall on by ``apply(their stored rows, changes)``.
@@ -116,17 +175,53 @@ class Table:
             self.replace_dates(merged, changes.dates, regroup=not changes.is_small)
 
     def recover(self) -> None:
-        """Finish a write whose application was killed while Spark swapped its partitions in.
+        """Finish a write that was stopped while its rows were being moved in.
 
-        The partitions that had not been moved yet are complete in Spark's staging folder, and are written
-        again from there. No job may be using the table.
+        They are complete in the spare copy or in Spark's staging folder, and are written again from there. No job
+        may be using the table.
         """
+        if is_committed(self.spark, self._spare.path):
+            table = replace(self, partitions=partition_columns(self.spark, self._spare.path))
+            table._take_over(table._spare)
         for folder in self._unfinished_writes():
             if partitions := partition_columns(self.spark, folder):
                 remaining = Table(self.spark, folder, self.schema, partitions)
                 replace(remaining, path=self.path).replace_partitions(remaining.read(), regroup=False)
             move(self.spark, f"{folder}/_SUCCESS", f"{folder}/_RECOVERED")
 
+    @property
+    def _spare(self) -> "Table":
+        return Table(self.spark, f"{self.path}.spare", self.schema, self.partitions)
+
+    def _take_over(self, spare: "Table") -> None:
+        if spare.exists():
+            self._write_anew(spare._scan(None))
+        else:
+            self.clear()
+        move(self.spark, f"{spare.path}/_SUCCESS", f"{spare.path}/_TAKEN")
+        spare.clear(committed=False)
+
+    def _scan(self, dates: Collection[date] | None) -> DataFrame:
+        if dates is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = [self._folder(day) for day in sorted(set(dates).intersection(self.dates()))]
+        if not folders:
+            if self.schema is None:
+                raise RingbookError(f"{self.path} holds no such rows and declares no schema")
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is None:
+            return reader.option("mergeSchema", True).parquet(*folders)
+        return reader.schema(self.schema).parquet(*folders).to(self.schema)
+
+    def _amendments(self, dates: Collection[date] | None) -> list[str]:
+        """The files of the amendments to the whole table or to some dates."""
+        levels = [f"{name}=*" for name in self.partitions]
+        if dates is not None and levels[:1] == ["date=*"]:
+            levels[0] = f"date={{{','.join(map(str, dates))}}}"
+        return find(self.spark, "/".join([self.path, *levels, f"{_AMENDED_BY}*", "part-*"]))
+
     def _unfinished_writes(self) -> list[str]:
         markers = find(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")
         return [marker.removesuffix("/_SUCCESS") for marker in markers]
@@ -136,10 +231,13 @@ class Table:
 
     def _arranged(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         if self.schema is not None and rows.columns != self.schema.names:
-            rows = rows.select(self.schema.names)
+            rows = rows.select(*map(named, self.schema.names))
         # Rebalancing gives few files per partition, and still spreads a large one over many tasks.
         return rows.hint("rebalance", *self.partitions) if regroup and self.partitions else rows
 
+    def _write_anew(self, rows: DataFrame, **options: str) -> None:
+        self._write(rows, "overwrite", partitionOverwriteMode="static", **options)
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # A commit takes all finished tasks of its attempt number, also those that a killed write left behind.
         options["mapreduce.job.application.attempt.id"] = str(secrets.randbelow(2**31))
@@ -150,7 +248,7 @@ class Table:
 class Copy(Table):
     """A table by date that starts as the rows of ``origin``.
 
-    They are stored together with the first change, which spares writing them twice.
+    They are stored with the first change, so that dates which it replaces are not written twice.
     """
 
     origin: DataFrame
@@ -166,6 +264,13 @@ class Copy(Table):
         else:
             self.replace_dates(rows, dates=())
 
+    def amend(
+        self, rows: DataFrame, key: str, dates: Collection[date] | None = None, withdrawn: DataFrame | None = None
+    ) -> int:
+        if not self._is_stored():
+            self.overwrite(self.origin)
+        return super().amend(rows, key, dates, withdrawn)
+
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         if self._is_stored():
             super().replace_partitions(rows, regroup)

@@ -1,5 +1,6 @@
 """Intermediate results that are computed once, survive a lost executor and are measured on the way."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -45,6 +46,16 @@ class Staged:
         """The rows for a join: broadcast if they are small, and otherwise left to be shuffled."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def narrow(self, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``others`` without the rows whose keys no staged row has, if a scan alone can drop them. Nulls are equal.
+
+        This only spares later steps work. Where the staged rows are too many to broadcast, all others stay.
+        """
+        if not self.is_small:
+            return others
+        digest = F.xxhash64(*keys)
+        return others.join(F.broadcast(self.rows.select(digest.alias("_wanted"))), digest == F.col("_wanted"), "semi")
+
 
 def stage(rows: DataFrame, **totals: Column) -> Staged:
     """Checkpoint ``rows`` and measure them in the same pass. ``totals`` are aggregates of bounded size."""

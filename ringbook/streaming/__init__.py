@@ -2,5 +2,6 @@
 
 Events come days late and copies later still, and none may be lost or counted twice. No watermark allows
 that, and a state store without one grows for ever and holds each key in a single task. The jobs keep their
-state in tables partitioned by date instead, so a micro-batch reads only the dates that it touches.
+state in tables partitioned by date instead. A micro-batch scans only the dates that it touches, and writes only
+the rows that it changes.
 """

@@ -19,10 +19,10 @@ from ringbook.operators import routing
 from ringbook.operators.joins import lookup
 from ringbook.operators.sequences import merge_spans
 from ringbook.programme import COMPLETED
-from ringbook.schemas import DATE, FLAG, INSTANT, INT, LONG, TEXT, columns
+from ringbook.schemas import DATE, FLAG, INSTANT, LONG, TEXT, columns
 from ringbook.sources.store import BY_DATE
-from ringbook.sources.table import Table, dates_in
-from ringbook.staging import stage
+from ringbook.sources.table import Table
+from ringbook.staging import Staged, stage
 from ringbook.streaming.job import StreamJob
 
 
@@ -38,22 +38,23 @@ def _events_where(stream: DataFrame, condition: Column, **values: Column) -> Dat
 
 @dataclass(frozen=True)
 class Monitor(StreamJob):
-    """Logs what it needs of each event once, and recomputes the dates that a micro-batch touches.
+    """Logs what it needs of each event once, and recomputes from the log the cells that a micro-batch touches.
 
-    Recomputing from the log is what takes back a finding that only held until late events came. Events
-    are matched against the store's ledger as it is when they come, unless fixed ``calls`` are given.
+    A cell is the findings with one ``key`` on one date. Recomputing it is what takes back a finding that only held
+    until late events came. Events are matched against the store's ledger as it is when they come, unless fixed
+    ``calls`` are given.
     """
 
     schema = schemas.CALLBACKS
     logged: ClassVar[StructType]
+    key: ClassVar[str]
 
     calls: DataFrame | None = None
 
-    def calls_on(self, dates: list[date]) -> DataFrame:
-        """The ledger rows of some dates."""
-        if self.calls is None:
-            return self.store.ledger.read(dates)
-        return self.calls.where(on_dates(dates))
+    def calls_of(self, events: Staged) -> DataFrame:
+        """The ledger rows that some events may match."""
+        calls = self.store.ledger.read(events.dates) if self.calls is None else self.calls.where(on_dates(events.dates))
+        return events.narrow(calls, CALL_KEY)
 
     @property
     def log(self) -> Table:
@@ -61,19 +62,44 @@ class Monitor(StreamJob):
         schema = StructType([*columns(event_id=LONG, event_ts=INSTANT, date=DATE), *self.logged])
         return self.store.table(f"{self.name}_log", schema, BY_DATE)
 
-    def match(self, events: DataFrame, dates: list[date]) -> DataFrame:
-        """Add those of the ``logged`` columns that come from the ledger."""
+    @property
+    @abstractmethod
+    def table(self) -> Table:
+        """The findings."""
+
+    def match(self, events: Staged) -> DataFrame:
+        """The events with those of the ``logged`` columns that come from the ledger."""
+        return events.rows
+
+    def cells_of(self, events: DataFrame) -> DataFrame:
+        """Each event once for every ``date`` and ``key`` whose findings depend on it."""
         return events
 
     @abstractmethod
-    def refresh(self, dates: list[date]) -> None:
-        """Bring the monitor's table in line with the log, which has grown on these dates."""
+    def findings(self, events: DataFrame, cells: Staged) -> DataFrame:
+        """The table's rows for some ``cells``, from ``cells_of`` all their logged events."""
 
     def handle(self, batch: DataFrame) -> None:
-        if dates := dates_in(batch):
-            entries = self.match(batch, dates).select(self.log.schema.names).distinct()
-            self.log.append_missing(entries, EVENT_KEY, dates)
-            self.refresh(dates)
+        events = stage(batch.distinct())
+        if not events.count:
+            return
+        seen = events.narrow(self.log.read(events.dates), EVENT_KEY)
+        self.log.append(self.match(events).join(seen, EVENT_KEY, "left_anti"), events.dates)
+
+        cells = stage(self.cells_of(events.rows).select("date", self.key).distinct())
+        # The last cells of a day can depend on events of the next.
+        logged = self.cells_of(self.log.read(_shifted(cells.dates, 0, 1))).where(on_dates(cells.dates))
+        found = self.findings(cells.narrow(logged, cells.rows.columns), cells)
+        self.table.amend(found, self.key, cells.dates, withdrawn=cells.rows)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("date")
+
+
+def _in_windows(events: DataFrame, *window: str) -> DataFrame:
+    """Each event with the ``window_start`` of every window that holds it, and the ``date`` of that start."""
+    starts = events.withColumn("window_start", F.window("event_ts", *window).start)
+    return starts.withColumn("date", local_date(F.col("window_start")))
 
 
 class TrafficCounts(Monitor):
@@ -81,6 +107,7 @@ class TrafficCounts(Monitor):
 
     name = "traffic"
     logged = columns(route=TEXT)
+    key = "window_start"
     counted_routes = {
         "n_played": "play",
         "n_inbound": "reject_inbound",
@@ -99,17 +126,16 @@ class TrafficCounts(Monitor):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return routing.with_call_key(stream).drop("callSessionState", "durationInSeconds")
 
-    def match(self, events: DataFrame, dates: list[date]) -> DataFrame:
-        directory = routing.caller_directory(self.calls_on(dates))
-        return routing.match_events(events, directory).withColumn("route", routing.route())
+    def match(self, events: Staged) -> DataFrame:
+        directory = routing.caller_directory(self.calls_of(events))
+        return routing.match_events(events.rows, directory).withColumn("route", routing.route())
 
-    def refresh(self, dates: list[date]) -> None:
-        counts = (F.count_if(F.col("route") == route).alias(n) for n, route in self.counted_routes.items())
-        windows = self.log.read(dates).groupBy("date", F.window("event_ts", "15 minutes")).agg(*counts)
-        self.table.replace_partitions(windows.withColumn("window_start", F.col("window.start")))
+    def cells_of(self, events: DataFrame) -> DataFrame:
+        return _in_windows(events, "15 minutes")
 
-    def result(self) -> DataFrame:
-        return self.table.read().drop("date")
+    def findings(self, events: DataFrame, cells: Staged) -> DataFrame:
+        counts = (F.count_if(F.col("route") == route).alias(n) for n, route in self.counted_routes.items())
+        return events.groupBy("date", "window_start").agg(*counts)
 
 
 class UnansweredAlerts(Monitor):
@@ -117,6 +143,7 @@ class UnansweredAlerts(Monitor):
 
     name = "unanswered_alerts"
     logged = columns(site=TEXT, unanswered=FLAG)
+    key = "window_start"
     least_ends = 5
 
     @property
@@ -128,23 +155,18 @@ class UnansweredAlerts(Monitor):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _events_where(stream, is_end() & ~is_inbound(), unanswered=~answered(F.col("callSessionState")))
 
-    def match(self, events: DataFrame, dates: list[date]) -> DataFrame:
-        return lookup(events, routing.caller_directory(self.calls_on(dates), "site"), CALL_KEY, "inner")
+    def match(self, events: Staged) -> DataFrame:
+        return lookup(events.rows, routing.caller_directory(self.calls_of(events), "site"), CALL_KEY, "inner")
+
+    def cells_of(self, events: DataFrame) -> DataFrame:
+        return _in_windows(events, "60 minutes", "15 minutes")
 
-    def refresh(self, dates: list[date]) -> None:
-        # The last windows of a day reach into the next.
-        affected = _shifted(dates, -1, 0)
-        alerts = (
-            self.log.read(_shifted(affected, 0, 1))
-            .groupBy("site", F.window("event_ts", "60 minutes", "15 minutes"))
+    def findings(self, events: DataFrame, cells: Staged) -> DataFrame:
+        return (
+            events.groupBy("site", "date", "window_start")
             .agg(F.count("*").alias("n_ends"), F.count_if("unanswered").alias("n_unanswered"))
             .where((F.col("n_ends") >= self.least_ends) & (2 * F.col("n_unanswered") > F.col("n_ends")))
-            .withColumns({"window_start": F.col("window.start"), "date": local_date(F.col("window.start"))})
         )
-        self.table.replace_dates(alerts.where(on_dates(affected)), affected)
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("date")
 
 
 class UnfinishedCalls(Monitor):
@@ -152,42 +174,37 @@ class UnfinishedCalls(Monitor):
 
     name = "unfinished_calls"
     logged = columns(phone=TEXT, is_end=FLAG)
+    key = "cell"
     patience = timedelta(minutes=15)
 
     @property
     def table(self) -> Table:
-        """The unfinished calls, by the day on which they connected."""
-        schema = columns(event_id=LONG, phone=TEXT, start_ts=INSTANT, date=DATE)
+        """The unfinished calls, by the day on which they connected. A ``cell`` is a number's calls of one period."""
+        cell = columns(phone=TEXT, period=INSTANT)
+        schema = columns(event_id=LONG, phone=TEXT, start_ts=INSTANT, cell=cell, date=DATE)
         return self.store.table(self.name, schema, BY_DATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _events_where(stream, is_end() | ~is_inbound(), is_end=is_end())
 
-    def refresh(self, dates: list[date]) -> None:
-        # The last calls of a day end on the next.
-        affected = _shifted(dates, -1, 0)
-        ts = F.col("event_ts")
-        events = self.log.read(_shifted(affected, 0, 1)).withColumn("period", time_bucket(ts, self.patience))
-
-        # With periods as long as the patience, two ends decide for a start: the last of its own period and
-        # the first of the next. That spares a range join, which would pair up a busy number's events.
-        ends = (
-            events.where("is_end")
-            .withColumn("back", F.explode(F.array(F.lit(0), F.lit(1))))
-            .groupBy("phone", (F.col("period") - F.col("back")).alias("period"))
-            .agg(
-                F.max(F.when(F.col("back") == 0, ts)).alias("last_end"),
-                F.min(F.when(F.col("back") == 1, ts)).alias("next_end"),
-            )
-        )
-        starts = events.where(~F.col("is_end") & on_dates(affected))
+    def cells_of(self, events: DataFrame) -> DataFrame:
+        # With periods as long as the patience, an end can only finish calls of its own period and the one before.
+        own, period = F.col("window_start"), F.col("period")
+        periods = F.when(F.col("is_end"), F.array(own, own - F.lit(self.patience))).otherwise(F.array(own))
+        placed = _in_windows(events, f"{self.patience.seconds} seconds").withColumn("period", F.explode(periods))
+        return placed.withColumns({"date": local_date(period), "cell": F.struct("phone", period)})
+
+    def findings(self, events: DataFrame, cells: Staged) -> DataFrame:
+        # Two ends decide for a start: the last of its own period and the first of the next. That spares a range
+        # join, which would pair up a busy number's events.
+        ts, is_own = F.col("event_ts"), F.col("window_start") == F.col("period")
+        ends = events.where("is_end").groupBy("cell")
+        ends = ends.agg(F.max(F.when(is_own, ts)).alias("last_end"), F.min(F.when(~is_own, ts)).alias("next_end"))
         finished = holds((F.col("last_end") >= ts) | (F.col("next_end") <= ts + F.lit(self.patience)))
-        unfinished = lookup(starts, ends, ["phone", "period"]).where(~finished)
-        found = unfinished.select("event_id", "phone", ts.alias("start_ts"), "date")
-        self.table.replace_dates(found, affected)
+        return lookup(events.where(~F.col("is_end")), ends, ["cell"]).where(~finished).withColumn("start_ts", ts)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("date")
+        return super().result().drop("cell")
 
 
 class CallerBursts(Monitor):
@@ -195,6 +212,7 @@ class CallerBursts(Monitor):
 
     name = "caller_bursts"
     logged = columns(phone=TEXT)
+    key = "phone"
     gap = timedelta(minutes=10)
     least_rings = 3
 
@@ -207,76 +225,62 @@ class CallerBursts(Monitor):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _events_where(stream, is_inbound() & is_connect())
 
-    def refresh(self, dates: list[date]) -> None:
+    def findings(self, events: DataFrame, cells: Staged) -> DataFrame:
         # Rings within one period as long as the gap are always in the same burst.
-        periods = (
-            self.log.read(dates)
-            .groupBy("phone", "date", time_bucket(F.col("event_ts"), self.gap).alias("period"))
-            .agg(
-                F.min("event_ts").alias("first_ts"),
-                F.max("event_ts").alias("last_ts"),
-                F.count("*").alias("n_rings"),
-            )
+        periods = events.groupBy("phone", "date", time_bucket(F.col("event_ts"), self.gap).alias("period")).agg(
+            F.min("event_ts").alias("first_ts"),
+            F.max("event_ts").alias("last_ts"),
+            F.count("*").alias("n_rings"),
         )
         spans = merge_spans(periods.drop("period"), ["phone", "date"], self.gap)
         gap = F.lit(self.gap)
         near_midnight = local_date(F.col("first_ts") - gap) != local_date(F.col("last_ts") + gap)
-        self.table.replace_partitions(spans.where((F.col("n_rings") >= self.least_rings) | near_midnight))
+        return spans.where((F.col("n_rings") >= self.least_rings) | near_midnight)
 
     def result(self) -> DataFrame:
-        whole = merge_spans(self.table.read().drop("date"), ["phone"], self.gap)
+        whole = merge_spans(super().result(), ["phone"], self.gap)
         return whole.where(F.col("n_rings") >= self.least_rings)
 
 
-@dataclass(frozen=True)
 class PhoneStates(Monitor):
     """A running record of how calls to each number have ended.
 
     A late event can fall anywhere in a number's history, so a record also holds a summary of each day on
     which the number was called. Touched days are summarised afresh, and the record is derived from its days.
-    Records lie in ``shards`` by number, of which a micro-batch rewrites those that it touches. Choose their
-    number before the first run.
     """
 
     name = "phone_states"
     logged = columns(phone=TEXT, state=TEXT)
+    key = "phone"
     summary = columns(
         n_ends=LONG, last_ts=INSTANT, last_state=TEXT, last_completed_ts=INSTANT, n_failed_since=LONG
     )
 
-    shards: int = 8
-
     @property
     def table(self) -> Table:
         """One record per number."""
         days = ArrayType(columns(date=DATE, summary=self.summary))
-        schema = StructType([*columns(phone=TEXT), *self.summary, *columns(days=days, shard=INT)])
-        return self.store.table(self.name, schema, ("shard",))
+        schema = StructType([*columns(phone=TEXT), *self.summary, *columns(days=days)])
+        return self.store.table(self.name, schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _events_where(stream, is_end() & ~is_inbound(), state=F.col("callSessionState"))
 
-    def refresh(self, dates: list[date]) -> None:
-        shard = F.pmod(F.xxhash64("phone"), F.lit(self.shards)).cast("int")
+    def findings(self, events: DataFrame, cells: Staged) -> DataFrame:
         # A number has one summary per calendar day at most.
-        by_number = self._summarise_days(self.log.read(dates)).groupBy("phone")
-        touched = stage(
-            by_number.agg(F.collect_list(F.struct("date", "summary")).alias("fresh_days")),
-            shards=F.collect_set(shard),
-        )
-        stored = self.table.read().where(F.col("shard").isin(touched.totals["shards"]))
-        other_days = F.filter("days", lambda day: ~day.date.isin(dates))
-        days = F.coalesce(F.concat(other_days, "fresh_days"), "fresh_days", "days")
-        records = (
-            stored.join(touched.rows, "phone", "full")
+        by_number = self._summarise_days(events).groupBy("phone")
+        touched = by_number.agg(F.collect_list(F.struct("date", "summary")).alias("fresh_days"))
+        other_days = F.filter("days", lambda day: ~F.array_contains("fresh_days.date", day.date))
+        days = F.coalesce(F.concat(other_days, "fresh_days"), "fresh_days")
+        return (
+            touched.join(cells.narrow(self.table.read(), ["phone"]), "phone", "left")
             .select("phone", F.sort_array(days).alias("days"))
             .withColumn("record", self._add_up(F.col("days.summary")))
-            .select("phone", "record.*", "days", shard.alias("shard"))
+            .select("phone", "record.*", "days")
         )
-        self.table.replace_partitions(records)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("days", "shard")
+        return self.table.read().drop("days")
 
     @staticmethod
     def _summarise_days(ends: DataFrame) -> DataFrame:

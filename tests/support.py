@@ -135,6 +135,14 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+@contextmanager
+def rows_written(folder: str) -> Iterator[list[int]]:
+    """A list that, after the block, has the number of rows in each file that was added below a folder."""
+    before, counts = data_files(folder), []
+    yield counts
+    counts += (pq.read_metadata(file).num_rows for file in data_files(folder) - before)
+
+
 class Stopped(Exception):
     """Stands for the death of the process."""
 

@@ -7,7 +7,7 @@ import pytest
 from ringbook.cli import main
 from ringbook.plans.catalog import named_queries
 from ringbook.sources.store import MARKER
-from tests.support import DAY, assert_same_rows, data_files, defined_result
+from tests.support import DAY, assert_same_rows, call, data_files, defined_result, frame
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -64,6 +64,16 @@ def test_a_typed_table_can_be_built_and_narrowed(store, odd, odd_dir):
     assert store.table("admissions").read().columns == [name for name in declared if name != "sex"]
 
 
+def test_a_stored_table_can_be_changed_and_queried(spark, store, tmp_path):
+    store.ledger.overwrite(frame(spark, "calls", [call("a"), call("b")]))
+    frame(spark, "calls", [call("a", note="new")]).select("uuid", "note").write.parquet(str(tmp_path / "notes"))
+    assert run("change", "update", "ledger", "--store", store.root, "--rows", tmp_path / "notes") == 0
+    assert run("sql", "--store", store.root, "--text", "SELECT * FROM ledger", "--out", tmp_path / "live") == 0
+    assert run("compact", "ledger", "--store", store.root) == 0
+    for folder in (str(tmp_path / "live"), store.ledger.path):
+        assert_same_rows(spark.read.parquet(folder), [call("a", note="new"), call("b")])
+
+
 def test_a_query_and_a_statement_write_their_results(spark, odd_dir, tmp_path):
     assert run("query", "morning_plan", "--data", odd_dir, "--date", DAY, "--out", tmp_path / "plan") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "plan")), defined_result("morning_plan", odd_dir))

@@ -8,20 +8,23 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ringbook.errors import ConstraintError, RowCountError
-from ringbook.jobs import runs
-from ringbook.jobs.callbacks import handle_events
+from ringbook.jobs.callbacks import handle_events, record_outcomes
+from ringbook.jobs.maintenance import merge_changes
 from ringbook.jobs.replay import catch_up, replay_day
 from ringbook.jobs.runs import RunReport, run_afternoon, run_morning, switch_to_afternoon
 from ringbook.operators.planning import plan_day
 from ringbook.plans import days as queries
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.store import Store
+from ringbook.sources.table import Table
+from ringbook.streaming.ledger import AckStream
 from tests.support import (
     DAY,
     Stopped,
     assert_same_rows,
     at,
     call,
+    change,
     connect,
     data_files,
     days,
@@ -179,6 +182,49 @@ def test_a_replay_gives_the_same_day_every_time_and_leaves_other_dates_alone(spa
     assert other_date < data_files(store.ledger.path)
 
 
+def test_a_stopped_replay_starts_again_but_a_finished_one_undoes_no_later_change(spark, store, inputs):
+    store.ledger.overwrite(frame(spark, "calls", [call("b", "other")]))
+    with stop_before_write(4), pytest.raises(Stopped):
+        replay_day(store, inputs, DAY, ORIGIN)
+    replay_day(store, inputs, DAY, ORIGIN)
+    merge_changes(store, frame(spark, "ledger_changes", [change(1, "delete", "b"), change(2, "insert", "c")]))
+    replay_day(store, inputs, DAY, ORIGIN)
+    assert sorted(keyed(store.ledger.read(), "pid", "uuid")) == [*"ABCDEFG", "Pc"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [morning, lambda store, inputs: replay_day(store, inputs, DAY, ORIGIN)],
+    ids=["morning", "replay"],
+)
+def test_a_late_response_loses_against_the_one_that_a_batch_job_stored(spark, store, inputs, job):
+    job(store, inputs)
+    late = [response(0, [B], client_error="older"), response(9, [C], client_error="newer")]
+    AckStream(store).handle(frame(spark, "responses", late))
+    statuses = keyed(store.ledger.read(), "pid", "morning_at_queue_status")
+    assert (statuses["B"], statuses["C"]) == ("Queued", "BULK ERROR (from client) - newer")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda store, inputs: replay_day(store, inputs, DAY, ORIGIN),
+        lambda store, inputs: catch_up(store, store.snapshot("opening", store.ledger.read()), inputs),
+        lambda store, inputs: record_outcomes(store, inputs["callbacks"]),
+    ],
+    ids=["replay", "catch-up", "record outcomes"],
+)
+def test_a_late_event_loses_against_the_one_that_a_batch_job_stored(spark, store, inputs, job):
+    store.ledger.overwrite(frame(spark, "calls", [call("b", B, pid="B")]))
+    job(store, inputs)
+    for event, expected in (
+        (end(20, at("08:00"), "Busy", B), "NotAnswered"),
+        (end(21, at("15:00"), "Busy", B), "Busy"),
+    ):
+        handle_events(store, frame(spark, "callbacks", [event]), inputs["audio_files"], "")
+        assert keyed(store.ledger.read(), "uuid", "morning_endstatus")["b"] == expected
+
+
 def test_catching_up_gives_the_same_day_and_sets_strays_aside(spark, store, inputs):
     run_morning(store, inputs, frame(spark, "responses"), DAY, ORIGIN)
     for _ in range(2):
@@ -215,7 +261,7 @@ def test_a_morning_run_goes_on_wherever_it_stopped(spark, tmp_path, inputs):
         assert dialled(store, "morning") == [B, C, D, E, E, G]
         expected = {final["pid"]: final["morning_at_queued"] for final in FINAL_LEDGER}
         assert keyed(store.ledger.read(), "pid", "morning_at_queued") == expected
-    assert writes == 4
+    assert writes == 5
 
 
 def test_a_strict_morning_run_stops_before_any_write(store, inputs):
@@ -253,7 +299,7 @@ def test_statuses_that_cannot_be_stored_do_not_fail_the_run(spark, store, inputs
     def fail(*_, **__):
         raise PySparkException("the disk is full")
 
-    monkeypatch.setattr(runs, "update_rows", fail)
+    monkeypatch.setattr(Table, "amend", fail)
     store.ledger.overwrite(frame(spark, "calls", [call("c", C)]))
     assert not run_afternoon(store, inputs["responses"], [DAY], ORIGIN).statuses_stored
     assert dialled(store, "afternoon") == [C]

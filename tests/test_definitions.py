@@ -2,8 +2,9 @@
 
 import pytest
 
+from ringbook.errors import SchemaError
 from ringbook.plans.catalog import has_sql_definition, named_queries
-from tests.support import assert_same_rows, defined_result, write_tables
+from tests.support import assert_same_rows, at, call, defined_result, end, records, row, write_tables
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_sql_definition(name)]
@@ -12,11 +13,16 @@ DEFINED = [name for name in QUERIES if has_sql_definition(name)]
 CORE = ["morning_plan", "reconcile_acks", "parse_callbacks", "route_callbacks", "day_replay", "ledger_catch_up"]
 SIZE_DEPENDENT = ["ledger_catch_up", "ledger_merge", "update_by_key", "record_outcomes", "table_from_dictionary"]
 
+# The queries that take their details or their slot from the first of several calls to a number.
+FIRST_MATCH = [
+    *("caller_validity", "callback_lookup", "record_outcome", "record_outcomes"),
+    *("callback_stream", "ledger_catch_up", "unanswered_alert_stream"),
+]
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
-    one_column = {"position": 1, "db_name": "pid", "dtype": "text"}
-    return write_tables(tmp_path_factory.mktemp("empty"), {"data_dictionary": [one_column]})
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -38,8 +44,33 @@ def test_matches_its_definition_when_nothing_is_broadcast(spark, odd_dir, name):
     assert_same_rows(QUERIES[name](spark, odd_dir), defined_result(name, odd_dir))
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name != "form_table_upkeep"])
 def test_takes_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir).collect()
     if name in DEFINED:
         assert_same_rows((found.asDict() for found in result), defined_result(name, empty_dir))
+
+
+def test_the_upkeep_of_forms_needs_its_columns_declared_but_no_forms(spark, odd, empty_dir, tmp_path):
+    declared = write_tables(tmp_path, {"data_dictionary": odd["data_dictionary"]})
+    assert QUERIES["form_table_upkeep"](spark, declared).isEmpty()
+    with pytest.raises(SchemaError, match="enr_date as date"):
+        QUERIES["form_table_upkeep"](spark, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def replanned_dir(spark, odd, odd_dir, tmp_path_factory):
+    """A ledger of the package's own planned calls, each beside an older one with the highest possible uuid."""
+    planned = [row("calls", **values) for values in records(QUERIES["morning_plan"](spark, odd_dir).dropna())]
+    phones = sorted({values["phone"] for values in planned if values["actual_call"]})
+    older = [call(f"ffffffff-{n}", phone, curr_call="afternoon", site="older") for n, phone in enumerate(phones)]
+    ends = [end(n, at("15:00"), "NotAnswered", phone) for n, phone in enumerate(phones)]
+    ends += [end(100 + n, at("09:00"), "Completed", phone) for n, phone in enumerate(phones)]
+    return write_tables(tmp_path_factory.mktemp("replanned"), odd | {"calls": planned + older, "callbacks": ends})
+
+
+@pytest.mark.parametrize("name", FIRST_MATCH)
+def test_the_first_match_has_the_lowest_uuid_whoever_planned_it(spark, replanned_dir, name):
+    expected = defined_result(name, replanned_dir)
+    assert expected
+    assert_same_rows(QUERIES[name](spark, replanned_dir), expected)

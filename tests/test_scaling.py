@@ -3,9 +3,7 @@
 import re
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from ringbook import staging
@@ -13,7 +11,6 @@ from ringbook.errors import RingbookError
 from ringbook.operators.joins import lookup
 from ringbook.plans.catalog import named_queries
 from ringbook.session import SHARED_FOLDER_SETTING, shared_folder
-from ringbook.sources.inputs import Inputs
 from ringbook.staging import stage
 from tests.support import DAY, call, days, frame
 
@@ -56,21 +53,6 @@ def test_the_morning_plan_reads_only_the_dates_and_columns_that_it_needs(spark,
     assert "form:" not in pushed and "note:" not in pushed
 
 
-def test_only_a_large_file_with_few_row_groups_is_spread_for_parsing(spark, data_root, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
-
-    def is_spread(folder):
-        return "RoundRobin" in plan_of(Inputs(spark, str(folder)).for_parsing("enrollments"))
-
-    forms = pq.read_table(data_root / "sf0.1" / "enrollments.parquet")
-    pq.write_table(forms, tmp_path / "enrollments.parquet", row_group_size=len(forms))
-    assert is_spread(tmp_path)
-
-    pq.write_table(forms, tmp_path / "enrollments.parquet", row_group_size=len(forms) // 8)
-    pq.write_to_dataset(forms, tmp_path / "in_files" / "enrollments.parquet")
-    assert not any(map(is_spread, (tmp_path, tmp_path / "in_files", odd_dir)))
-
-
 def test_one_date_of_the_ledger_is_read_without_the_files_of_others(spark, store):
     store.ledger.overwrite(frame(spark, "calls", [call("a"), call("b", date=days(-1))]))
     assert [f"date={DAY}" in file for file in store.ledger.read([DAY, days(1)]).inputFiles()] == [True]

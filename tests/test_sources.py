@@ -11,13 +11,14 @@ from ringbook.errors import RingbookError, StatementError
 from ringbook.jobs import maintenance, sync
 from ringbook.sources import recordings
 from ringbook.sources.database import Database
-from ringbook.sources.sql import run_statement
+from ringbook.sources.sql import named_tables, run_statement
+from ringbook.sources.store import Store
 from tests.brute_force import apply_changes
-from tests.support import assert_same_rows, call, frame, keyed
+from tests.support import DAY, assert_same_rows, call, change, days, frame, keyed
 
 
 def test_a_statement_file_wins_over_a_text(spark, tmp_path):
-    tables, file = {"numbers": spark.range(5)}, tmp_path / "statement.sql"
+    tables, file = {"numbers": lambda: spark.range(5)}, tmp_path / "statement.sql"
     file.write_text("SELECT max(id) FROM numbers WHERE id < :bound\n\n")
     text = "SELECT count(*) FROM numbers"
     assert run_statement(spark, tables, file, text, {"bound": 3}).collect() == [(2,)]
@@ -26,16 +27,28 @@ def test_a_statement_file_wins_over_a_text(spark, tmp_path):
         run_statement(spark, tables)
 
 
+def test_a_statement_sees_every_stored_table_as_it_is_now(spark, store, odd_inputs):
+    def run(text):
+        return run_statement(spark, named_tables(odd_inputs, store), text=text).collect()
+
+    store.ledger.overwrite(frame(spark, "calls", [call("a"), call("b")]))
+    assert run("SELECT count(*) FROM ledger JOIN runs USING (date)") == [(2,)]
+    maintenance.merge_changes(store, frame(spark, "ledger_changes", [change(1, "delete", "a"), change(2, "drop", "b")]))
+    assert run("SELECT uuid, reason FROM Ledger LEFT JOIN quarantine_changes USING (uuid)") == [("b", "unknown_op")]
+    with pytest.raises(StatementError, match="no table `ledgers`, only .* change_journal"):
+        run("SELECT * FROM ledgers")
+
+
 def test_the_catalogue_has_every_recording_however_small_or_oddly_named(store, tmp_path):
     folder = tmp_path / "audio"
     (folder / "drafts.wav").mkdir(parents=True)
-    sizes = {"own_hausa_kuri_wk1.wav": 0, "tone+50% (2).wav": 3, "_take.wav": 1, "a.WAV": 1, "a.wav.bak": 1}
+    sizes = {"own_hausa_kuri_wk1.wav": 0, "tone+50% (2).wav": 3, "_10:30.wav": 1, "a.WAV": 1, "a.wav.bak": 1}
     for name, size in sizes.items():
         (folder / name).write_bytes(bytes(size))
     assert keyed(recordings.store_catalogue(store, str(folder)), "audio_key", "size_bytes", "playable") == {
         "own_hausa_kuri_wk1": (0, True),
         "tone+50% (2)": (3, False),
-        "_take": (1, False),
+        "_10:30": (1, False),
     }
 
 
@@ -71,10 +84,10 @@ def test_a_database_table_is_read_in_even_parts(spark, database, odd):
 
 
 def test_changes_reach_the_database_once_and_all_together_or_not_at_all(spark, database):
-    database.apply("calls", changes(spark, "insert", [call("a"), call("a")]))
+    database.apply("calls", changes(spark, "insert", [call("a"), call("a"), call("b")]))
     with pytest.raises(Py4JJavaError):
-        database.apply("calls", changes(spark, "update", [call("a", note="new"), call("b", site="refused")]))
-    assert_same_rows(database.read("calls", "uuid"), [call("a")])
+        database.apply("calls", changes(spark, "update", [call("a", pid="new"), call("b", site="refused")]))
+    assert_same_rows(database.read("calls", "uuid"), [call("a"), call("b")])
 
 
 def test_the_ledger_goes_out_of_the_database_and_back_with_its_changes(spark, store, database, odd, odd_inputs):
@@ -90,6 +103,36 @@ def test_the_ledger_goes_out_of_the_database_and_back_with_its_changes(spark, st
     assert_same_rows(database.read("calls", "uuid"), expected)
 
 
+@pytest.mark.parametrize("in_database", [True, False], ids=["database", "other store"])
+def test_a_push_sets_only_the_values_that_changed_here(spark, store, database, in_database):
+    master = database if in_database else Store.scratch(spark)
+
+    def edit_master(op, *calls):
+        if in_database:
+            database.apply("calls", changes(spark, op, calls))
+        else:
+            rows = frame(spark, "calls", calls)
+            master.ledger.amend(rows.where(F.lit(op != "delete")), "uuid", withdrawn=rows)
+
+    settled = call("old", date=days(-9))
+    edit_master("insert", call("a", note="pulled"), call("b"), call("c"), settled)
+    sync.pull_ledger(store, master, [DAY])
+    assert store.ledger.dates() == [DAY]
+
+    edit_master("update", call("a", note="pulled", site="theirs"), call("b", note="theirs"))
+    edit_master("delete", call("c"))
+    notes = spark.createDataFrame([("a", None), ("b", "ours"), ("c", "ours")], "uuid string, note string")
+    maintenance.update_rows(store, notes)
+    assert keyed(sync.push(store, master), "uuid", "column_name", "old_value", "new_value", "outcome") == {
+        "a": ("note", "pulled", None, "written"),
+        "b": ("note", None, "ours", "conflict"),
+        "c": ("note", None, "ours", "gone"),
+    }
+    assert sync.push(store, master).isEmpty()
+    found = database.read("calls") if in_database else master.ledger.read()
+    assert_same_rows(found, [call("a", site="theirs"), call("b", note="ours"), settled])
+
+
 def test_nothing_is_pushed_after_a_pull_that_did_not_finish(spark, store, database):
     database.apply("calls", changes(spark, "insert", [call("a")]))
     sync.pull(store, database, {"calls": "uuid"})

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ringbook.jobs.callbacks import handle_requests, record_outcomes
 from ringbook.plans.common import AUDIO_URL
 from ringbook.plans.days import live_day_stream
+from ringbook.sources.store import Store
 from ringbook.streaming import monitors
 from ringbook.streaming.ingest import RequestIngest
 from ringbook.streaming.ledger import AckStream, CallbackStream, ChangeStream
@@ -29,6 +30,7 @@ from tests.support import (
     keyed,
     reply,
     response,
+    rows_written,
     stop_before_write,
     write_tables,
 )
@@ -74,6 +76,39 @@ def test_a_stream_that_dies_between_two_writes_loses_and_repeats_nothing(store,
     assert_same_rows(result, defined_result(name, odd_inputs.folder))
 
 
+def _messages(table, ids):
+    """One message each for the calls numbered so, up to a thousand."""
+    make = {
+        "callbacks": lambda n: end(n, at("09:00"), "Busy", str(n % 1000)),
+        "responses": lambda n: response(n, [str(n % 1000)], client_error="timeout"),
+        "ledger_changes": lambda n: change(n, "update", str(n % 1000), note=str(n)),
+    }
+    return map(make[table], ids)
+
+
+@pytest.mark.parametrize("name", ["callback_stream", "ack_stream", "change_stream", "phone_state_stream"])
+def test_a_batch_writes_only_the_rows_that_it_changes_however_large_the_table(spark, name):
+    table, job_class = STREAMS[name]
+    for size in (50, 500):
+        store = Store.scratch(spark)
+        store.ledger.overwrite(frame(spark, "calls", (call(str(n), str(n)) for n in range(size))))
+        job = job_class(store, *((frame(spark, "audio_files"), AUDIO_URL) if job_class is CallbackStream else ()))
+        job.handle(job.prepare(frame(spark, table, _messages(table, range(size)))))
+        with rows_written(store.root) as counts:
+            job.handle(job.prepare(frame(spark, table, _messages(table, range(1000, 1010)))))
+        assert sum(counts) == 10 + 10, "ten rows of the table, and ten of the job's log"
+        assert job.result().count() == size
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name", ["callback_stream", "unfinished_call_stream", "phone_state_stream"])
+def test_batches_too_large_to_broadcast_give_the_same_result(store, odd_inputs, name):
+    table, job_class = STREAMS[name]
+    store.ledger.overwrite(odd_inputs["calls"])
+    job = job_class(store, *((odd_inputs["audio_files"], AUDIO_URL) if job_class is CallbackStream else ()))
+    assert_same_rows(job.backfill(odd_inputs[table], batches=2).result(), defined_result(name, odd_inputs.folder))
+
+
 def test_a_backfill_takes_several_batches_and_logs_each_event_once(store, odd, odd_inputs):
     CallbackStream(store, odd_inputs["audio_files"], AUDIO_URL).backfill(odd_inputs["callbacks"], batches=3)
     assert sorted(path.name for path in Path(store.root).glob("positions/callbacks/commits/[0-9]")) == ["0", "1", "2"]
@@ -140,7 +175,7 @@ def test_late_answers_take_back_an_alert(spark, store, deliver):
 
 
 def test_a_late_success_falls_into_place_in_the_record_of_a_number(store, deliver):
-    job = monitors.PhoneStates(store, shards=1)
+    job = monitors.PhoneStates(store)
     failures = [end(n, at("09:00", days(-n)), "Busy") for n in range(4)]
     deliver(job, "callbacks", [*failures, end(9, at("09:00"), "Busy", "other")])
     states = deliver(job, "callbacks", [end(8, at("10:00", days(-2)), "Completed")])

@@ -68,6 +68,54 @@ def test_a_write_whose_task_fails_leaves_the_table_as_it_was(loaded):
     assert_same_rows(loaded.ledger.read(), CALLS)
 
 
+@pytest.mark.parametrize("partitions", [(), ("date",)], ids=["one folder", "by date"])
+def test_a_table_survives_an_overwrite_that_fails_at_any_point(spark, store, partitions):
+    old = store.save("calls", frame(spark, "calls", CALLS), partitions)
+    with pytest.raises(Exception, match="lost"):
+        store.save("calls", old.withColumn("note", F.expr("if(uuid = 'c', raise_error('lost'), 'new')")), partitions)
+    assert_same_rows(store.stored("calls").read(), CALLS)
+
+    with stop_before_write(1), pytest.raises(Stopped):
+        store.save("calls", old.where("uuid = 'c'"), partitions)
+    with pytest.raises(UnfinishedWriteError):
+        store.stored("calls").read()
+    assert main(["recover", "calls", "--store", store.root]) == 0
+    assert_same_rows(store.stored("calls").read(), CALLS[2:])
+    assert data_files(store.root) == data_files(store.path("calls"))
+
+
+def test_amendments_show_at_once_in_their_order_and_are_folded_in(spark, loaded):
+    ledger, stored = loaded.ledger, data_files(loaded.ledger.path)
+    for note in map(str, range(11)):
+        ledger.amend(frame(spark, "calls", [call("a", note=note)]), "uuid", [DAY])
+    ledger.amend(frame(spark, "calls", [call("c", date=days(1))]), "uuid", withdrawn=frame(spark, "calls", CALLS[1:]))
+    ledger.append(frame(spark, "calls", [call("b", note="back")]), [DAY])
+    expected = [call("a", note="10"), call("b", note="back"), call("c", date=days(1))]
+    assert_same_rows(ledger.read(), expected)
+    assert_same_rows(ledger.read([days(-1), days(1)]), expected[2:])
+    assert stored < data_files(ledger.path)
+
+    maintenance.compact(ledger, ledger.dates())
+    assert_same_rows(spark.read.parquet(ledger.path), expected)
+    assert len(data_files(ledger.path)) == 2
+
+
+def test_any_stored_table_can_be_changed_by_uuid(spark, store):
+    def rows(schema, *values):
+        return spark.createDataFrame(values, schema)
+
+    store.save("forms", rows("pid string, uuid string, `age.months` smallint", ("A", "1", 7), ("N", None, 1)))
+    assert maintenance.append_rows(store, rows("uuid string, pid string", ("2", "B")), "forms") == 1
+    with pytest.raises(ConstraintError):
+        maintenance.append_rows(store, rows("uuid string", ("1",), ("9",)), "forms")
+    ages = rows("uuid string, `age.months` long", ("1", None), ("2", 8), ("9", 9))
+    assert maintenance.update_rows(store, ages, "forms") == ChangeCount(expected=3, affected=2)
+    offered = rows("uuid string, pid string", ("2", "X"), ("3", "C"))
+    assert maintenance.insert_missing(store, offered, "forms").count() == 1
+    assert keyed(maintenance.delete_rows(store, rows("uuid string", ("3",)), "forms"), "uuid", "entry") == {"3": "C_3"}
+    assert sorted(store.stored("forms").read().collect()) == [("A", "1", None), ("B", "2", 8), ("N", None, 1)]
+
+
 def test_an_append_does_not_take_up_what_a_killed_one_left_behind(spark, loaded):
     rows = frame(spark, "calls", [call("d")])
     rows.write.partitionBy("date").parquet(f"{loaded.ledger.path}/_temporary/0/task_202401150700_0001_m_000000")
@@ -136,7 +184,7 @@ def test_missing_rows_are_inserted_once(spark, loaded):
         change(3, "insert", "a", site="other"),
     ]
     feed = frame(spark, "ledger_changes", inserts)
-    assert [maintenance.insert_missing(loaded, feed).count() for _ in range(2)] == [1, 0]
+    assert [maintenance.insert_from_feed(loaded, feed).count() for _ in range(2)] == [1, 0]
     assert_same_rows(loaded.ledger.read(), [*CALLS, call("d", site="first")])
     assert keyed(loaded.quarantine("changes").read(), "change_id", "reason") == {0: "null_site"}
 
@@ -205,7 +253,7 @@ def test_a_merge_goes_on_wherever_it_stopped(spark, tmp_path):
         assert_same_rows(store.ledger.read(), [*CALLS[:2], call("c"), call("d")])
         reasons = keyed(store.quarantine("changes").read(), "change_id", "reason")
         assert reasons == {5: "unknown_op", 6: "null_uuid", 7: "null_pid"}
-    assert writes == 4
+    assert writes == 3
 
 
 def test_compacting_leaves_the_same_rows_in_fewer_files(spark, loaded):
@@ -261,7 +309,15 @@ def test_forms_are_typed_and_keyed_as_declared(spark, store):
     assert sorted(found.pid for found in store.table("forms").read().collect()) == ["A", "B", "B"]
 
 
-@pytest.mark.parametrize("columns", [[], [("a", "blob")], [("a", "text"), ("a", "date")]])
+@pytest.mark.parametrize("columns", [[("a", "blob")], [("a", "text"), ("a", "date")]])
 def test_an_impossible_dictionary_is_refused(spark, store, columns):
     with pytest.raises(SchemaError):
         admissions.build_table(store, "forms", dictionary(spark, *columns), frame(spark, "enrollments"))
+
+
+@pytest.mark.parametrize("n_columns", [0, 1601])
+def test_a_dictionary_may_have_any_number_of_columns(spark, store, n_columns):
+    declared = dictionary(spark, *((f"c{n}", "text") for n in range(n_columns)))
+    forms = frame(spark, "enrollments", [row("enrollments", pid="A", form='{"c1600": "last"}')])
+    profile = admissions.build_table(store, "forms", declared, forms)
+    assert keyed(profile, "db_name", "n_filled") == {f"c{n}": int(n == 1600) for n in range(n_columns)}
