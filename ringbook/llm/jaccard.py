@@ -20,18 +20,9 @@ from pyspark.sql import functions as F
 
 from ringbook.llm.arrays import changes, groups_of, mix, offsets_of
 from ringbook.llm.corpus import first_numbers, lot, text_digest, written
+from ringbook.llm.exchange import BUCKET_BYTES, PACKS, Exchange, records_of
 from ringbook.llm.shingles import Similarity, Tile, shingle_sets
-from ringbook.llm.tasks import (
-    BUCKET_BYTES,
-    PACKS,
-    Batches,
-    bucket_count,
-    map_batches,
-    map_buckets,
-    pack,
-    records_of,
-    repack,
-)
+from ringbook.llm.tasks import Batches, map_batches
 from ringbook.llm.texts import blocks
 from ringbook.operators.graph import connected_components
 from ringbook.operators.joins import lookup
@@ -117,12 +108,12 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` with its ``size`` and ``hubs``, each of these with the number of its shingles that rank earlier."""
     n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 0
-    n_buckets = bucket_count(texts, 2 * n_bytes)
+    exchange = Exchange.for_bytes(texts.sparkSession, 2 * n_bytes)
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity, n_bytes))
-    postings = map_batches(texts.select("node", "text"), partial(_post, similarity, common, n_buckets), PACKS)
-    tallies = repack(postings, _POSTING, partial(_tally, n_buckets))
+    postings = map_batches(texts.select("node", "text"), partial(_post, similarity, common, exchange), PACKS)
+    tallies = exchange.repack(postings, _POSTING, partial(_tally, exchange))
     schema = "node long, size long, hubs array<struct<hub: long, rank: long>>"
-    return written(map_buckets(tallies, _TALLY, partial(_first_hubs, similarity), schema), "shingle-sets")
+    return written(exchange.unpack(tallies, _TALLY, partial(_first_hubs, similarity), schema), "shingle-sets")
 
 
 def _shingled(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -140,12 +131,12 @@ def _common_shingles(texts: DataFrame, similarity: Similarity, n_bytes: int) ->
     sample = texts.where(lot("digest") * SAMPLE_EVERY < 1).select("node", "text")
     counts = map_batches(sample, explode, "shingle long, node long").groupBy("shingle")
     counts = counts.agg((F.count("*") * SAMPLE_EVERY).alias("frequency"), F.min("node").alias("hub"))
-    least = max(_LEAST_SIGHTINGS * SAMPLE_EVERY, n_bytes // (8 * _MOST_COMMON))
+    least = max(_LEAST_SIGHTINGS * SAMPLE_EVERY, n_bytes // (2 * _MOST_COMMON))
     table = counts.where(F.col("frequency") >= least).limit(_MOST_COMMON).toArrow().sort_by("shingle")
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def _post(similarity: Similarity, common: Broadcast, n_buckets: int, batches: Batches) -> Batches:
+def _post(similarity: Similarity, common: Broadcast, exchange: Exchange, batches: Batches) -> Batches:
     """Send each shingle to be counted. Set sizes and common shingles are tallied at once."""
     known, frequencies, hubs = (common.value[name] for name in ("shingle", "frequency", "hub"))
     for part in (batch[block] for batch in batches for block in blocks(batch["text"], BUCKET_BYTES // 2)):
@@ -156,23 +147,23 @@ def _post(similarity: Similarity, common: Broadcast, n_buckets: int, batches: Ba
             is_common[is_common] = known[places[is_common]] == shingles[is_common].view(np.int64)
             rare, places = shingles[~is_common], places[is_common]
             postings.append(records_of(_POSTING, shingle=rare.astype(np.uint32), node=owners[~is_common]))
-            buckets.append(((rare >> 32) * n_buckets >> 32).astype(np.uint32))
+            buckets.append(((rare >> 32) * exchange.n_buckets >> 32).astype(np.uint32))
             tallies.append(records_of(_TALLY, node=nodes, count=sizes))
             tallies.append(
                 records_of(_TALLY, node=owners[is_common], frequency=frequencies[places], hub=hubs[places], count=1)
             )
-        yield pack(np.concatenate(postings), np.concatenate(buckets))
-        yield _pack_tallies(np.concatenate(tallies), n_buckets, skip=1)
+        yield exchange.pack(np.concatenate(postings), np.concatenate(buckets))
+        yield _pack_tallies(np.concatenate(tallies), exchange, skip=1)
 
 
-def _tally(n_buckets: int, postings: np.ndarray) -> Batches:
+def _tally(exchange: Exchange, postings: np.ndarray) -> Batches:
     """Tell each text the frequency and hub of the shingles that it shares. Its own need no message."""
     keyed = np.sort(postings["shingle"].astype(np.uint64) << 32 | np.arange(len(postings), dtype=np.uint64))
     is_first = changes(keyed >> 32)
     keyed = keyed[~(is_first & np.roll(is_first, -1))]
     nodes, (firsts, sizes) = postings["node"][keyed & 0xFFFFFFFF], groups_of(keyed >> 32)
     hubs = np.repeat(np.minimum.reduceat(nodes, firsts), sizes)
-    yield _pack_tallies(records_of(_TALLY, node=nodes, frequency=np.repeat(sizes, sizes), hub=hubs, count=1), n_buckets)
+    yield _pack_tallies(records_of(_TALLY, node=nodes, frequency=np.repeat(sizes, sizes), hub=hubs, count=1), exchange)
 
 
 def _merged(tallies: np.ndarray) -> np.ndarray:
@@ -184,9 +175,9 @@ def _merged(tallies: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _pack_tallies(tallies: np.ndarray, n_buckets: int, skip: int = 0) -> pa.RecordBatch:
+def _pack_tallies(tallies: np.ndarray, exchange: Exchange, skip: int = 0) -> pa.RecordBatch:
     tallies = _merged(tallies)
-    return pack(tallies, mix(tallies["node"]) % n_buckets, skip)
+    return exchange.pack(tallies, mix(tallies["node"]) % exchange.n_buckets, skip)
 
 
 def _first_hubs(similarity: Similarity, tallies: np.ndarray) -> Batches:

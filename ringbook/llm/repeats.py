@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +22,9 @@ from pyspark.sql import functions as F
 
 from ringbook.errors import RingbookError
 from ringbook.llm.arrays import changes, mix
+from ringbook.llm.exchange import PACKS, Exchange, gathered, records_of
 from ringbook.llm.suffixes import RANGE, Pieces, ranges_of
-from ringbook.llm.tasks import (
-    PACKS,
-    Batches,
-    bucket_count,
-    gathered,
-    map_batches,
-    map_buckets,
-    pack,
-    records_of,
-    repack,
-    unpack,
-)
+from ringbook.llm.tasks import Batches, map_batches
 from ringbook.llm.texts import BLOCK_BYTES, blocks
 from ringbook.operators.joins import lookup
 
@@ -66,21 +57,21 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     # Where ids are unique, a constant takes no room in the shuffles.
     tie = F.xxhash64(text) if has_ties else F.lit(0).cast("long")
     texts = docs.select("doc_id", doc.alias("doc"), tie.alias("tie"), text.alias("text"))
-    pieces, n_buckets = Pieces(length), bucket_count(docs, n_bytes * 100 / length)
+    pieces, exchange = Pieces(length), Exchange.for_bytes(docs.sparkSession, n_bytes * 100 / length)
     windowed, n_windows = texts.where(F.length("text") >= length), F.length("text") - length + 1
 
     def beside_texts(ranges: DataFrame, extra: int, how: str) -> DataFrame:
-        merged = map_buckets(ranges, RANGE, partial(_merge, extra), f"doc long, tie long, ranges {_RANGES}")
+        merged = exchange.unpack(ranges, RANGE, partial(_merge, extra), f"doc long, tie long, ranges {_RANGES}")
         return lookup(texts, merged, _KEY, how)
 
     whole = windowed.withColumn("ranges", F.array(_range(F.lit(0), n_windows)))
-    anchors = map_batches(whole, partial(_send_anchors, pieces, n_buckets), PACKS)
-    suspects = beside_texts(repack(anchors, _ANCHOR, partial(_find_shared, n_buckets)), 0, "inner")
+    anchors = map_batches(whole, partial(_send_anchors, pieces, exchange), PACKS)
+    suspects = beside_texts(exchange.repack(anchors, _ANCHOR, partial(_find_shared, exchange)), 0, "inner")
 
     splitters = docs.sparkSession.sparkContext.broadcast(_draw_splitters(windowed, n_windows, pieces, n_bytes))
-    repeats = map_batches(suspects, partial(_send_pieces, splitters, n_buckets), PACKS)
-    repeats = repack(repeats, pieces.dtype, partial(_sort_bucket, pieces, n_buckets))
-    repeats = repack(repeats, pieces.dtype, partial(_compare_boundaries, pieces, n_buckets))
+    repeats = map_batches(suspects, partial(_send_pieces, splitters, exchange), PACKS)
+    repeats = exchange.repack(repeats, pieces.dtype, partial(_sort_bucket, pieces, exchange))
+    repeats = exchange.repack(repeats, pieces.dtype, partial(_compare_boundaries, pieces, exchange))
     # Both joins are in one plan and take the same columns, so Spark shuffles the texts once.
     found = beside_texts(repeats, length - 1, "left")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, removed {_RANGES}, kept binary"
@@ -108,8 +99,8 @@ def _stretches(batches: Batches, length: int) -> Iterator[tuple[np.ndarray, np.n
         yield np.frombuffer(b"".join(parts), np.uint8), np.array(stretches, RANGE)
 
 
-def _to_documents(ranges: np.ndarray, n_buckets: int, skip: int = 0) -> pa.RecordBatch:
-    return pack(ranges, mix(ranges["doc"], ranges["tie"]) % n_buckets, skip)
+def _to_documents(ranges: np.ndarray, exchange: Exchange, skip: int = 0) -> pa.RecordBatch:
+    return exchange.pack(ranges, mix(ranges["doc"], ranges["tie"]) % exchange.n_buckets, skip)
 
 
 def _first_and_shared(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +112,7 @@ def _first_and_shared(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_first, is_shared
 
 
-def _send_anchors(pieces: Pieces, n_buckets: int, batches: Batches) -> Batches:
+def _send_anchors(pieces: Pieces, exchange: Exchange, batches: Batches) -> Batches:
     """Send anchors to be counted. One that the task itself sees again is sent once, so it crowds no bucket."""
 
     def located() -> Iterator[np.ndarray]:
@@ -131,15 +122,15 @@ def _send_anchors(pieces: Pieces, n_buckets: int, batches: Batches) -> Batches:
 
     for anchors in gathered(located()):
         is_first, is_shared = _first_and_shared(anchors["hash"].copy())
-        yield _to_documents(ranges_of(anchors.compress(is_shared)), n_buckets, skip=1)
+        yield _to_documents(ranges_of(anchors.compress(is_shared)), exchange, skip=1)
         anchors = anchors.compress(is_first)
-        buckets = (anchors["hash"] >> 32) % n_buckets
+        buckets = (anchors["hash"] >> 32) % exchange.n_buckets
         anchors["hash"] &= 0xFFFFFFFF
-        yield pack(anchors, buckets)
+        yield exchange.pack(anchors, buckets)
 
 
-def _find_shared(n_buckets: int, anchors: np.ndarray) -> Batches:
-    yield _to_documents(ranges_of(anchors.compress(_first_and_shared(anchors["hash"].copy())[1])), n_buckets)
+def _find_shared(exchange: Exchange, anchors: np.ndarray) -> Batches:
+    yield _to_documents(ranges_of(anchors.compress(_first_and_shared(anchors["hash"].copy())[1])), exchange)
 
 
 def _merge(extra: int, ranges: np.ndarray) -> Batches:
@@ -166,18 +157,18 @@ class _Splitters:
     bounds: np.ndarray
     lanes: int
 
-    def route(self, pieces: np.ndarray) -> Batches:
-        """Pack pieces for their buckets. One with the anchor of a splitter may straddle it, and goes window by window."""
+    def route(self, pieces: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pieces with their buckets. One with the anchor of a splitter may straddle it, and goes window by window."""
         anchors = self.pieces.hashes(pieces, self.pieces.anchor_bytes)
         straddles = np.isin(anchors, self.pieces.hashes(self.bounds, self.pieces.anchor_bytes))
-        yield self._pack(pieces[~straddles], anchors[~straddles])
+        yield self._place(pieces[~straddles], anchors[~straddles])
         portions = np.array_split(pieces[straddles], straddles.sum() // 1024 + 1)
         for windows in gathered(map(self.pieces.split, portions)):
-            yield self._pack(windows, self.pieces.hashes(windows, self.pieces.key_bytes))
+            yield self._place(windows, self.pieces.hashes(windows, self.pieces.key_bytes))
 
-    def _pack(self, pieces: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    def _place(self, pieces: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ranges = np.searchsorted(_as_strings(self.bounds), _as_strings(pieces))
-        return pack(pieces, ranges * self.lanes + (hashes % self.lanes).astype(np.int64))
+        return pieces, ranges * self.lanes + (hashes % self.lanes).astype(np.int64)
 
 
 def _as_strings(records: np.ndarray) -> np.ndarray:
@@ -192,35 +183,38 @@ def _draw_splitters(windowed: DataFrame, n_windows: Column, pieces: Pieces, n_by
     stride = F.lit(n_bytes // n_samples + 1).cast("long")
     first = F.pmod(F.xxhash64(*_KEY), stride)
     starts = F.sequence(first, (n_windows - 1).cast("long"), stride)
-    drawn = windowed.where(first < n_windows).withColumn("ranges", F.transform(starts, lambda at: _range(at, F.lit(1))))
+    drawn = windowed.where(first < n_windows).select(*_KEY, "text", F.explode(starts).alias("start"))
+    # Rows that are repeated whole draw alike, and must not swell the sample.
+    drawn = drawn.withColumn("text", F.substring("text", F.col("start").cast("int") + 1, pieces.depth)).distinct()
+    drawn = drawn.withColumn("ranges", F.array(_range(F.lit(0), F.lit(1))))
 
     def read(batches: Batches) -> Batches:
-        for windows in gathered(pieces.read(*block) for block in _stretches(batches, pieces.depth)):
-            windows = np.unique(_as_strings(windows)).view(pieces.dtype)
-            yield pack(windows, np.zeros(len(windows), np.int64))
+        for block in _stretches(batches, pieces.depth):
+            yield pa.record_batch({"windows": [pieces.read(*block).tobytes()]})
 
-    sample = np.unique(_as_strings(unpack(map_batches(drawn, read, PACKS).toArrow(), pieces.dtype)))
+    sample = b"".join(row.windows for row in map_batches(drawn, read, "windows binary").collect())
+    sample = np.unique(_as_strings(np.frombuffer(sample, pieces.dtype)))
     return _Splitters(pieces, sample[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE].copy().view(pieces.dtype), lanes)
 
 
-def _send_pieces(splitters: Broadcast, n_buckets: int, batches: Batches) -> Batches:
+def _send_pieces(splitters: Broadcast, exchange: Exchange, batches: Batches) -> Batches:
     """Send the suspect suffixes to their ranges. Of pieces that the task finds equal, only the earliest goes."""
     pieces = splitters.value.pieces
     for found in gathered(pieces.read(*block) for block in _stretches(batches, pieces.depth)):
         distinct, later = pieces.sort(found)
-        yield _to_documents(later, n_buckets, skip=2)
-        yield from splitters.value.route(distinct)
+        yield _to_documents(later, exchange, skip=2)
+        yield from starmap(exchange.pack, splitters.value.route(distinct))
 
 
-def _sort_bucket(pieces: Pieces, n_buckets: int, bucket: np.ndarray) -> Batches:
+def _sort_bucket(pieces: Pieces, exchange: Exchange, bucket: np.ndarray) -> Batches:
     distinct, later = pieces.sort(bucket)
-    yield _to_documents(np.concatenate([later, pieces.later_windows(distinct)]), n_buckets, skip=1)
+    yield _to_documents(np.concatenate([later, pieces.later_windows(distinct)]), exchange, skip=1)
     outermost = distinct.take([0, -1])
-    yield pack(outermost, pieces.hashes(outermost, pieces.key_bytes) % n_buckets)
+    yield exchange.pack(outermost, pieces.hashes(outermost, pieces.key_bytes) % exchange.n_buckets)
 
 
-def _compare_boundaries(pieces: Pieces, n_buckets: int, outermost: np.ndarray) -> Batches:
-    yield _to_documents(pieces.sort(outermost)[1], n_buckets)
+def _compare_boundaries(pieces: Pieces, exchange: Exchange, outermost: np.ndarray) -> Batches:
+    yield _to_documents(pieces.sort(outermost)[1], exchange)
 
 
 def _cut(batches: Batches) -> Batches:

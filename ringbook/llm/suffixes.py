@@ -13,7 +13,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from ringbook.llm.arrays import SpanHasher, changes, expand, groups_of, mix, offsets_of
-from ringbook.llm.tasks import records_of
+from ringbook.llm.exchange import as_bytes, records_of
 
 # A range of window starts in a document. Documents rank by ``doc`` and then by ``tie``.
 RANGE = np.dtype([("doc", "i8"), ("tie", "i8"), ("start", "i4"), ("count", "i4")])
@@ -55,11 +55,6 @@ def ranges_of(records: np.ndarray) -> np.ndarray:
     return records_of(RANGE, **{name: records[name] for name in RANGE.names})
 
 
-def as_bytes(records: np.ndarray) -> np.ndarray:
-    """One row of bytes per record."""
-    return records.view(np.uint8).reshape(len(records), records.itemsize)
-
-
 @dataclass(frozen=True)
 class Pieces:
     """Makes and compares the pieces for windows of ``depth`` bytes."""
@@ -138,7 +133,8 @@ class Pieces:
 
     def later_windows(self, distinct: np.ndarray) -> np.ndarray:
         """Among sorted, distinct pieces, the single windows that also start earlier."""
-        _, sizes = groups_of(np.ascontiguousarray(distinct["suffix"][:, : self.anchor_bytes]).view(f"V{self.anchor_bytes}")[:, 0])
+        leading = distinct["suffix"][:, : self.anchor_bytes].copy()
+        _, sizes = groups_of(leading.view(f"V{self.anchor_bytes}").ravel())
         rivals = distinct[np.repeat(sizes > 1, sizes)]
         order = np.lexsort([rivals["start"], rivals["tie"], rivals["doc"]])
         rivals, anchors = rivals.take(order), np.repeat(np.arange((sizes > 1).sum()), sizes[sizes > 1])[order]

@@ -1,28 +1,18 @@
-"""Ways to run array code in Spark tasks: over texts, over batches, and over shuffled buckets of records."""
+"""Ways to run array code in Spark tasks: over texts, over batches and over groups."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ringbook.llm.arrays import groups_of
 from ringbook.llm.texts import BLOCK_BYTES, blocks
 
 Batches = Iterator[pa.RecordBatch]
 
-# The rows that ``pack`` makes.
-PACKS = "skip long, bucket long, records binary"
-
-# A task gathers so many bytes of records before it packs them, and a bucket is meant to receive as many.
-BUCKET_BYTES = 16 << 20
-
 
 def _expose_package(rows: DataFrame) -> None:
     """Let Python workers import the package from where this process did, should it not be installed."""
@@ -71,73 +61,3 @@ def map_groups(rows: DataFrame, keys: list[str], transform: Callable[[pa.Table],
         yield from transform(pa.Table.from_batches(batches))
 
     return rows.groupBy(*keys).applyInArrow(transform_group, schema)
-
-
-def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Concatenate small arrays of records into ones of about ``BUCKET_BYTES``."""
-    waiting, size = [], 0
-    for part in parts:
-        waiting.append(part)
-        size += part.nbytes
-        if size >= BUCKET_BYTES:
-            whole, waiting, size = np.concatenate(waiting), [], 0
-            yield whole
-    if size:
-        yield np.concatenate(waiting)
-
-
-def records_of(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
-    """A structured array with as many records as the first field has values. Fields not given are zero."""
-    records = np.zeros(len(next(iter(fields.values()))), dtype)
-    for name, values in fields.items():
-        records[name] = values
-    return records
-
-
-def pack(records: np.ndarray, buckets: np.ndarray, skip: int = 0) -> pa.RecordBatch:
-    """One compressed row per bucket, for records so small that a row each would multiply their size.
-
-    The rows pass unopened through the next ``skip`` calls of ``repack``.
-    """
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order].astype(np.int64)
-    firsts, sizes = groups_of(buckets)
-    compressor = zstandard.ZstdCompressor(level=1)
-    # The same byte of all records is stored together, which lets their constant bytes vanish.
-    planes = (
-        records.take(order[first : first + size]).view(np.uint8).reshape(size, -1).T.tobytes()
-        for first, size in zip(firsts, sizes)
-    )
-    payloads = pa.array(map(compressor.compress, planes), pa.binary())
-    return pa.record_batch({"skip": np.full(len(firsts), skip), "bucket": buckets[firsts], "records": payloads})
-
-
-def unpack(packs: pa.Table, dtype: np.dtype) -> np.ndarray:
-    """The records in rows that ``pack`` has made."""
-    decompressor = zstandard.ZstdDecompressor()
-    planes = (np.frombuffer(decompressor.decompress(row.as_buffer()), np.uint8) for row in packs["records"])
-    parts = [plane.reshape(dtype.itemsize, -1).T.ravel() for plane in planes]
-    return np.concatenate([np.empty(0, np.uint8), *parts]).view(dtype)
-
-
-def map_buckets(
-    packs: DataFrame, dtype: np.dtype, transform: Callable[[np.ndarray], Batches], schema: str
-) -> DataFrame:
-    """Shuffle packed records and turn those of each bucket, which arrive in any order, into rows."""
-    return map_groups(packs, ["bucket"], lambda bucket: transform(unpack(bucket, dtype)), schema)
-
-
-def repack(packs: DataFrame, dtype: np.dtype, transform: Callable[[np.ndarray], Batches]) -> DataFrame:
-    """Shuffle packed records and turn those of each bucket, which arrive in any order, into new packs."""
-
-    def open_or_forward(bucket: pa.Table) -> Batches:
-        if bucket["skip"][0].as_py():
-            return iter(bucket.set_column(0, "skip", pc.subtract(bucket["skip"], 1)).to_batches())
-        return transform(unpack(bucket, dtype))
-
-    return map_groups(packs, ["skip", "bucket"], open_or_forward, PACKS)
-
-
-def bucket_count(rows: DataFrame, n_bytes: float) -> int:
-    """So many buckets that each gets at most ``BUCKET_BYTES`` of these bytes and no core is idle."""
-    return int(n_bytes // BUCKET_BYTES) + rows.sparkSession.sparkContext.defaultParallelism
