@@ -37,7 +37,7 @@ _REMEMBERED_WORDS = 500_000
 _BLOCK_BYTES = 2 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
-_SPACE_LEADS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 _PROBE = "It's 12 o'clock,  isn't it?\n\n Of the\tcafé in the\nend. "
 
@@ -68,6 +68,9 @@ class Codec:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
+        # The space before an added token stays with the text before it, so no word begins there.
+        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *added])
         self._known: dict[bytes, bytes] = {}
         self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].as_py() == self._encode_one(_PROBE).tobytes()
 
@@ -124,7 +127,8 @@ class Codec:
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & ~_SPACE_LEADS[data[1:]]
+        is_cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & self._opens_word[data[1:]]
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
