@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringbook.errors import RingbookError
+from ringbook.functions.logic import named
 from ringbook.llm.corpus import written
 from ringbook.llm.flow import Arc, cheapest_flow
 from ringbook.staging import stage
@@ -30,6 +31,9 @@ BLOCK_SLOTS = 4096
 # A byte that changes its shard costs 2, and 1 more between zones. So no saving in zones is worth a second move.
 _MOVE_COST, _ZONE_COST = 2, 1
 
+_FILES = pa.schema({"path": pa.string(), "shard": pa.int32(), "rewritten": pa.bool_()})
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 def row_size() -> Column:
     """What a document takes in a shard: the UTF-8 bytes of its ``text`` and 8 for its id."""
@@ -104,17 +108,17 @@ class Layout:
 
     def placed(self, files: list[ShardFile]) -> DataFrame:
         """The ``path``, ``shard``, ``slot`` and ``row`` of each document in some of the files."""
-        locations = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.path)) for file in files)
-        stored = self.spark.read.schema(T.StructType([*self.columns]).add("slot", "long")).parquet(*locations)
-        origin = stored.metadataColumn("_metadata")
-        row = F.struct(*(stored[place] for place in range(len(self.columns)))).alias("row")
-        rows = stored.select(row, "slot", origin.file_path.alias("path"), origin.row_index.alias("row_number"))
-        rows = rows.join(_small_table(self.spark, files, _FILES), "path")
-        slot = F.when(F.col("rewritten"), F.col("slot")).otherwise(F.col("row_number"))
-        return rows.select("path", "shard", slot.alias("slot"), "row")
 
+        def scan(rewritten: bool) -> DataFrame:
+            paths = (unquote(file.path) for file in files if file.rewritten == rewritten)
+            schema = T.StructType([*self.columns]).add("slot", "long") if rewritten else self.columns
+            stored = self.spark.read.schema(schema).parquet(*(_WILDCARD.sub(r"\\\g<0>", path) for path in paths))
+            origin = stored.metadataColumn("_metadata")
+            row = F.struct(*map(named, self.columns.names))
+            return stored.select(origin.file_path, "slot" if rewritten else origin.row_index, row)
 
-_FILES = pa.schema({"path": pa.string(), "shard": pa.int32(), "rewritten": pa.bool_()})
+        rows = scan(rewritten=False).union(scan(rewritten=True)).toDF("path", "slot", "row")
+        return rows.join(_small_table(self.spark, files, _FILES), "path").drop("rewritten")
 
 
 def reshard(
@@ -123,7 +127,7 @@ def reshard(
     """Bring a layout to shards 0 to n - 1 with bytes in proportion to ``capacities``, writing only to a new ``folder``.
 
     A row belongs to the transfer in which its middle byte lies, so a shard misses its quota by at most half a row at
-    each end of a block. Rows that stay keep their slots. The manifest is written last, so a stopped run leaves no layout.
+    each end of a block. Rows that stay keep their slots. Only a run that has finished leaves a manifest.
 
     Every row keeps exactly one place, whatever its id, and copies of a text are placed like any other rows: they could
     fill many shards. A null text has no bytes, and a very long one is not split. Other columns travel with their row,
@@ -190,9 +194,9 @@ def _first_slots(sized: DataFrame, transfers: list[Transfer]) -> dict[int, int]:
 def _slot_moves(transfers: list[Transfer], first_slots: dict[int, int], counts: Mapping[int, int]) -> list[_Move]:
     """The transfers as blocks of slots. A new shard begins with what stays, and what arrives follows."""
     ends, blocks = dict(counts), []
-    for number, transfer in reversed(list(enumerate(transfers))):
-        blocks.append((transfer.old != transfer.new, transfer.old, first_slots[number], ends[transfer.old], transfer.new))
-        ends[transfer.old] = first_slots[number]
+    for number, (old, new, _) in reversed(list(enumerate(transfers))):
+        blocks.append((old != new, old, first_slots[number], ends[old], new))
+        ends[old] = first_slots[number]
     filled, moves = Counter(), []
     for _, old, first, end, new in sorted(blocks):
         moves.append(_Move(old, first, end, new, filled[new] - first))
