@@ -21,7 +21,7 @@ _LANE_BYTES = 128
 
 @dataclass(frozen=True)
 class Automaton:
-    """From state 0, a byte leads to ``transitions[state, classes[byte]]``. ``accepts[state, pattern]`` marks matches."""
+    """Starts in state 0 and moves by ``transitions[state, classes[byte]]``. It ``accepts[state, pattern]``."""
 
     classes: np.ndarray
     transitions: np.ndarray

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ringbook.llm.arrays import expand, mix, offsets_of
 from ringbook.llm.corpus import text_digest, written
 from ringbook.llm.tasks import Batches, map_batches
-from ringbook.llm.templates import Slot, Template, read_templates
+from ringbook.llm.templates import Slot, read_templates
 from ringbook.llm.texts import blocks, strings
 from ringbook.operators.joins import lookup
 from ringbook.staging import stage
@@ -91,7 +91,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _lists(values: np.ndarray, firsts: np.ndarray, length: int) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(firsts) + 1) * length, values[firsts[:, None] + range(length)].ravel())
+    windows = values[firsts[:, None] + np.arange(length)]
+    return pa.ListArray.from_arrays(np.arange(len(firsts) + 1) * length, windows.ravel())
 
 
 def _item_windows(rule: LeakRule, batches: Batches) -> Batches:
@@ -176,7 +177,8 @@ def _confirm(rule: LeakRule, batches: Batches) -> Batches:
     for batch in batches:
         verdicts = np.zeros((len(batch), 2), np.int64)
         for row, matches in enumerate(batch["all"]):
-            sound = [tokens for tokens in _occurrences(matches.as_py()) if _consistency(tokens) >= rule.least_consistency]
+            occurrences = _occurrences(matches.as_py())
+            sound = [tokens for tokens in occurrences if _consistency(tokens) >= rule.least_consistency]
             longest = max(sound, key=len, default=[])
             verdicts[row] = len(longest), sum(value != found for _, value, found in longest)
         n_tokens, n_changed = verdicts.T.copy()

@@ -39,6 +39,7 @@ _LEAST_GAIN = 0.001
 
 # An offer with a null cosine is a bridge: it says only that links connect its two nodes.
 _OFFERS = "node long, other long, cosine double"
+_COUNTS = "node long, n_links long"
 
 
 def near_duplicate_vectors(
@@ -65,11 +66,10 @@ def near_duplicate_vectors(
     n_nodes = nodes.count()
     truth = stage(_true_link_counts(nodes, threshold, audit_size, n_nodes)).join_side
 
-    graph = _Graph(nodes, threshold)
+    graph = NeighbourGraph(nodes, threshold)
     for attempt in count():
         graph.consider(_leaves(nodes, n_nodes, threshold, attempt))
-        while graph.consider(graph.neighbourhoods()) > _LEAST_GAIN * graph.n_listed:
-            pass
+        graph.descend()
         linked = graph.link_counts()
         found = F.least(F.col("n_links") / F.col("true_links"), F.lit(1.0))
         recall = linked.join(truth, "node").agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
@@ -88,7 +88,7 @@ def near_duplicate_vectors(
     )
 
 
-class _Graph:
+class NeighbourGraph:
     """The neighbour lists of all nodes, rewritten in the shared folder at every step."""
 
     def __init__(self, nodes: DataFrame, threshold: float) -> None:
@@ -106,6 +106,12 @@ class _Graph:
         before, self.n_listed = self.n_listed, self._lists.agg(F.zeroifnull(F.sum("n_listed"))).first()[0]
         return self.n_listed - before
 
+    def descend(self) -> None:
+        """Compare neighbours of neighbours, pass after pass, until that adds hardly any links."""
+        gain = math.inf
+        while gain > _LEAST_GAIN * self.n_listed:
+            gain = self.consider(self.neighbourhoods())
+
     def neighbourhoods(self) -> DataFrame:
         """For each node that is not crowded: itself, its list, and the nearest of the nodes that list it."""
         roomy = self._lists.where(~F.col("crowded"))
@@ -138,7 +144,7 @@ class _Graph:
         return self._lists.select("node", F.inline("list")).select("node", "other", "cosine")
 
     def _keep_best(self, arcs: DataFrame) -> DataFrame:
-        """Each node's best arcs, as many as leave its list unsaturated. ``bar`` is the cosine that a new one must beat."""
+        """Each node's best arcs, as many as leave its list unsaturated. A new one must beat the cosine ``bar``."""
         nearest = F.dense_rank().over(Window.partitionBy("node").orderBy(F.col("cosine").cast("float").desc(), "other"))
         best = arcs.withColumn("place", nearest).where(F.col("place") <= _LIST_LENGTHS[-1])
         best = best.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.max("place").alias("place"))
@@ -199,7 +205,8 @@ def _offer(threshold: float, batches: Batches) -> Batches:
     """Offer each member of a group its nearest others. Groups of one shape are multiplied together."""
     for batch in batches:
         members = batch["members"].flatten()
-        nodes, bars, vectors = members.field("node").to_numpy(), members.field("bar").to_numpy(), members.field("vector")
+        nodes, bars = members.field("node").to_numpy(), members.field("bar").to_numpy()
+        vectors = members.field("vector")
         sizes = pc.list_value_length(batch["members"]).to_numpy()
         firsts = offsets_of(sizes)[:-1]
         lengths = pc.list_value_length(vectors).to_numpy()[firsts]
@@ -223,12 +230,13 @@ def _nearest(nodes: np.ndarray, bars: np.ndarray, cosines: np.ndarray, threshold
     order = np.argsort(-cosines, axis=1)[:, : lengths.max()]
     best = np.take_along_axis(cosines, order, axis=1)
     rows, places = np.nonzero((best > bars[:, None]) & (np.arange(best.shape[1]) < lengths[:, None]))
-    yield pa.record_batch({"node": nodes[rows], "other": others[rows, order[rows, places]], "cosine": best[rows, places]})
+    chosen = others[rows, order[rows, places]]
+    yield pa.record_batch({"node": nodes[rows], "other": chosen, "cosine": best[rows, places]})
     if n_links.max() > 1:
         rows, columns = np.nonzero(is_link)
         roots = nodes[smallest_connected(len(nodes), rows, rows // size * size + columns)]
-        bridged = roots != nodes
-        yield pa.record_batch({"node": nodes[bridged], "other": roots[bridged], "cosine": pa.nulls(bridged.sum(), "f8")})
+        bridges = pa.record_batch({"node": nodes, "other": roots, "cosine": pa.nulls(len(nodes), pa.float64())})
+        yield bridges.filter(roots != nodes)
 
 
 def _crowds(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -249,7 +257,8 @@ def _crowds(nodes: DataFrame, threshold: float) -> DataFrame:
     cosine = F.try_divide(dot("vector", "mean"), F.col("norm") * F.sqrt(dot("mean", "mean")))
     core = F.coalesce(cosine.between(math.cos(math.acos(threshold) / 2) + 1e-9, 1 + 1e-9), F.lit(False))
     members = lookup(members, means, ["component"]).withColumn("core", core)
-    return members.select("component", "node", "copies", "vector", "core", (F.col("crowded") | F.col("core")).alias("counted"))
+    counted = (F.col("crowded") | F.col("core")).alias("counted")
+    return members.select("component", "node", "copies", "vector", "core", counted)
 
 
 def _count_in_crowds(crowds: DataFrame, threshold: float) -> DataFrame:
@@ -281,7 +290,7 @@ def _count_in_crowds(crowds: DataFrame, threshold: float) -> DataFrame:
 
     tiles = side(is_counted, "down", "across").unionByName(side(~is_core, "across", "down"))
     within_core = members.where(is_core).select("node", F.col("core_rows") - F.col("copies"))
-    return map_groups(tiles, ["component", "down", "across"], count_tile, "node long, n_links long").union(within_core)
+    return map_groups(tiles, ["component", "down", "across"], count_tile, _COUNTS).union(within_core)
 
 
 def _cosines(down: pa.Table, across: pa.Table) -> np.ndarray:
@@ -304,5 +313,5 @@ def _true_link_counts(nodes: DataFrame, threshold: float, n_probes: int, n_nodes
 
     drawn = nodes.where(lot("vector") * n_nodes < 0.9 * n_probes).select("node", "vector").limit(n_probes)
     probes = nodes.sparkSession.sparkContext.broadcast(drawn.toArrow())
-    counts = map_batches(nodes.select("node", "copies", "vector"), partial(count_block, probes), "node long, n_links long")
+    counts = map_batches(nodes.select("node", "copies", "vector"), partial(count_block, probes), _COUNTS)
     return counts.groupBy("node").agg(F.sum("n_links").alias("true_links"))

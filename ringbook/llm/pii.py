@@ -126,10 +126,8 @@ class _Candidates:
         self._sized = mix(self._looks, digits)
         self._outline = np.where(self._is_word, 1, self._words)
         self._spaced = tokens.spaced[near]
-        self._sums = {
-            name: offsets_of(values)
-            for name, values in (("triggers", is_trigger[near]), ("lines", self._lists == _LINE_BREAK), ("digits", digits))
-        }
+        counted = {"triggers": is_trigger[near], "lines": self._lists == _LINE_BREAK, "digits": digits}
+        self._sums = {name: offsets_of(values) for name, values in counted.items()}
         self._hashers = [SpanHasher(values) for values in (self._outline, self._looks, self._sized, mix(self._spaced))]
 
     def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -211,8 +209,8 @@ class SpanModel:
         for firsts, ends in candidates.batches():
             scores = feature_scores(self.weights, candidates.features(firsts, ends))
             chosen, kinds = np.nonzero(scores > floor)
-            columns = candidates.near[firsts[chosen]], candidates.near[ends[chosen] - 1] + 1, kinds, scores[chosen, kinds]
-            yield from zip(*(column.tolist() for column in columns))
+            firsts, ends = candidates.near[firsts[chosen]], candidates.near[ends[chosen] - 1] + 1
+            yield from zip(firsts.tolist(), ends.tolist(), kinds.tolist(), scores[chosen, kinds].tolist())
 
 
 def fit_span_model(docs: DataFrame, sample_rows: int = 500, passage_length: int = 400) -> SpanModel:
@@ -257,8 +255,12 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Every row comes back once, repeated or not, and only its own text decides, however long. A null or empty text has
     no spans. Other columns pass through, null or not, but for ``personal_data``, which is replaced.
     """
-    shared, kinds = docs.sparkSession.sparkContext.broadcast(model), PATTERN_KINDS + KINDS
-    return annotate(docs, lambda texts: [span_lists(shared.value.find(strings(texts)), kinds)], f"personal_data {SPANS}")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def find_all(texts: pa.Array) -> list[pa.Array]:
+        return [span_lists(shared.value.find(strings(texts)), PATTERN_KINDS + KINDS)]
+
+    return annotate(docs, find_all, f"personal_data {SPANS}")
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:

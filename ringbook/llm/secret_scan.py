@@ -21,7 +21,7 @@ from ringbook.llm.texts import utf8
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. A match is dropped if its ``group``, by default all of it, has fewer than ``shortest`` bytes."""
+    """A kind of secret. A match is dropped if its ``group``, by default all of it, has under ``shortest`` bytes."""
 
     kind: str
     pattern: str
@@ -76,7 +76,8 @@ class Scanner:
         continuation_bytes = np.flatnonzero(data & 0xC0 == 0x80)
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for number, rule in enumerate(self.rules):
-            for row, start, end in self._matches(number, data, offsets, hits[self.starts.accepts[states[hits], number]]):
+            starts = hits[self.starts.accepts[states[hits], number]]
+            for row, start, end in self._matches(number, data, offsets, starts):
                 places = np.array([offsets[row], start, end])
                 origin, start, end = (places - np.searchsorted(continuation_bytes, places)).tolist()
                 found[row].append((start - origin, end - origin, rule.kind))

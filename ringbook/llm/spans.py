@@ -24,9 +24,9 @@ def listed(spans: Column) -> Column:
 
 
 def redact(text: str, spans: list[Span]) -> str:
-    """The text with ``[KIND]`` in place of each span. Spans that overlap share the mark of the first."""
+    """The text with ``[KIND]`` in place of each span. Spans that overlap share the mark of the first and longest."""
     parts, done = [], 0
-    for start, end, kind in sorted(spans):
+    for start, end, kind in sorted(spans, key=lambda span: (span[0], -span[1])):
         if start >= done:
             parts += text[done:start], f"[{kind.upper()}]"
         done = max(done, end)

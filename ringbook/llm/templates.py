@@ -26,16 +26,16 @@ VIEWS = (Slot.LITERAL, Slot.PRONOUN, Slot.NAME)
 
 # English words by the slot that they fill. A unit counts only after a number; the literal ones are never names.
 _WORDS = {
-    Slot.NUMBER: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-        seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
-        billion dozen""",
+    Slot.NUMBER: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+        sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
+        million billion dozen""",
     Slot.UNIT: """mm cm m km meter meters metre metres kilometers kilometres inch inches foot feet ft yards mile miles
         mph mg g kg gram grams kilograms tons lb lbs pound pounds oz ounces ml l liters litres cups gallons seconds min
         minute minutes hour hours day days week weeks month months year years cents dollar dollars euro euros yen
         percent degrees st nd rd th""",
     Slot.PRONOUN: "he she they him her them his hers their",
-    Slot.LITERAL: """a an the this that there it we you if in on at for of to and but then after each every how what when
-        where which who why is are do does find""",
+    Slot.LITERAL: """a an the this that there it we you if in on at for of to and but then after each every how what
+        when where which who why is are do does find""",
 }
 
 
