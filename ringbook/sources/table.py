@@ -22,7 +22,7 @@ from ringbook.functions.calendar import on_dates
 from ringbook.functions.logic import named
 from ringbook.operators.joins import lookup
 from ringbook.sources.folders import find, is_committed, list_names, move, partition_columns
-from ringbook.staging import Staged
+from ringbook.staging import Staged, stage
 
 # A task writes one file for each date that it holds. For up to so many, that is cheaper than a shuffle.
 FEW_DATES = 4
@@ -248,7 +248,7 @@ class Table:
 class Copy(Table):
     """A table by date that starts as the rows of ``origin``.
 
-    They are stored with the first change, so that dates which it replaces are not written twice.
+    They are stored together with the first change, which spares writing them twice.
     """
 
     origin: DataFrame
@@ -267,9 +267,12 @@ class Copy(Table):
     def amend(
         self, rows: DataFrame, key: str, dates: Collection[date] | None = None, withdrawn: DataFrame | None = None
     ) -> int:
-        if not self._is_stored():
-            self.overwrite(self.origin)
-        return super().amend(rows, key, dates, withdrawn)
+        if self._is_stored():
+            return super().amend(rows, key, dates, withdrawn)
+        new, cell = stage(self._arranged(rows, regroup=False)), [*self.partitions, key]
+        kept = self.origin.join(new.join_side, cell, "left_anti")
+        self.overwrite(new.rows.unionByName(kept if withdrawn is None else kept.join(withdrawn, cell, "left_anti")))
+        return new.count
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         if self._is_stored():
