@@ -11,7 +11,7 @@ import os
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from ringbook.errors import RingbookError
 from ringbook.llm.corpus import text_digest
+from ringbook.llm.merges import WordMerger
 from ringbook.llm.tasks import Batches, annotate, map_batches, map_groups
 from ringbook.llm.texts import binaries, strings, utf8
 from ringbook.operators.joins import lookup
@@ -38,6 +39,7 @@ _BLOCK_BYTES = 2 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_SIGNS = b'!"#$%&()*+,-./:;=?'
 
 _PROBE = "It's 12 o'clock,  isn't it?\n\n Of the\tcafé in the\nend. "
 
@@ -59,8 +61,8 @@ class Encoded(NamedTuple):
 class Codec:
     """A tokenizer as one task uses it.
 
-    Most tokenizers never merge across the space before a word. For those, each distinct word is encoded once and
-    remembered, up to a fixed number of them.
+    Most tokenizers never merge across the space before a word or the sign after it. For those, each distinct word is
+    encoded once and remembered, up to a fixed number of them.
     """
 
     def __init__(self, definition: str) -> None:
@@ -68,9 +70,11 @@ class Codec:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
-        # The space before an added token stays with the text before it, so no word begins there.
-        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._opens_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *added])
+        # An added token must stay whole, and the space before it stays with the text before it.
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *(token[0] for token in added)])
+        self._ends_word = np.isin(np.arange(256), list(set(_SIGNS).difference(*added)))
+        self._merger = WordMerger(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].as_py() == self._encode_one(_PROBE).tobytes()
 
@@ -126,8 +130,12 @@ class Codec:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
+        signs = np.flatnonzero(data[:-1] < ord("A"))
+        before, sign, after = data[signs - 1] | 0x20, data[signs], data[signs + 1]
+        opens = ((sign == ord(" ")) | (sign == ord("\n"))) & self._opens_word[after]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = ((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & self._opens_word[data[1:]]
+        is_cut[signs] = opens | self._ends_word[sign] & (before >= ord("a")) & (before <= ord("z"))
+        is_cut[signs[opens & (sign == ord("\n"))] + 1] = True
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -141,13 +149,12 @@ class Codec:
             self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, words))
-        for missing in batched([index for index, ids in enumerate(found) if ids is None], 1024):
-            new = [words[index].decode(errors="replace") for index in missing]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            flat, end = np.fromiter(chain.from_iterable(lists), TOKEN_ID).tobytes(), 0
-            for index, ids in zip(missing, lists):
-                start, end = end, end + TOKEN_ID.itemsize * len(ids)
-                found[index] = self._known[words[index]] = flat[start:end]
+        missing = [index for index, ids in enumerate(found) if ids is None]
+        new = [words[index].decode(errors="replace") for index in missing]
+        merged, offsets = self._merger.encode(new)
+        merged, spans = merged.astype(TOKEN_ID).tobytes(), pairwise((offsets * TOKEN_ID.itemsize).tolist())
+        for index, word, (start, end) in zip(missing, new, spans):
+            found[index] = self._known[words[index]] = merged[start:end] or self._encode_one(word).tobytes()
         return pa.array(found, pa.binary())
 
 

@@ -43,6 +43,14 @@ def test_joined_leaves_equal_the_whole_wherever_they_were_cut(file):
         assert codec.concatenate(list(map(bpe.Encoded, leaves, ids))).ids.tolist() == whole(tokenizer, text)
 
 
+def test_words_merged_in_bulk_equal_those_merged_one_by_one(file):
+    codec, tokenizer = bpe.Codec(Path(file).read_text(encoding="utf-8")), Tokenizer.from_file(file)
+    letters = "".join(map(chr, [*range(0x21, 0x200), *range(0x3A0, 0x470)])) + "aaaeinrstTH'.,\n" * 60
+    texts = [prose(seed, 300, letters) for seed in range(20)] + [f" {'a' * n}{'b' * n}" for n in range(60)]
+    found = (np.frombuffer(ids, bpe.TOKEN_ID).tolist() for ids in codec.encode(pa.array(texts)).to_pylist())
+    assert list(found) == [whole(tokenizer, text) for text in texts]
+
+
 def test_odd_rows_are_encoded_and_decoded_as_the_library_does(spark, file):
     long, tokenizer = tricky(1, 900) + prose(0, 8000), Tokenizer.from_file(file)
     rows = [
