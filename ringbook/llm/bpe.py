@@ -10,7 +10,8 @@ The ids of a text are one binary value, by default of little-endian unsigned 32-
 import os
 import unicodedata
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -34,7 +35,7 @@ TOKEN_ID = np.dtype("<u4")
 # A join is first tried with so many characters on each side, and holds once so many tokens agree on each.
 _FIRST_WINDOW, _AGREEING_TOKENS = 64, 4
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _BLOCK_BYTES = 2 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -168,17 +169,22 @@ def _convert(ids: pa.Array, old_type: np.dtype, new_type: np.dtype) -> pa.Array:
     return binaries(data.view(old_type).astype(new_type, copy=False), offsets // old_type.itemsize)
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    # Spark gives a task one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Codec(definition)
+@dataclass(frozen=True)
+class _Definition:
+    """The content of a tokenizer file. A worker holds its codec only as long as it holds the broadcast."""
+
+    text: str
+
+    @cached_property
+    def codec(self) -> Codec:
+        # Spark gives a task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return Codec(self.text)
 
 
 def _share_codec(spark: SparkSession, tokenizer_file: str) -> Callable[[], Codec]:
-    """Send a tokenizer file to the executors, each of whose workers loads it once."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return lambda: _codec(definition.value)
+    definition = spark.sparkContext.broadcast(_Definition(Path(tokenizer_file).read_text(encoding="utf-8")))
+    return lambda: definition.value.codec
 
 
 def encode(

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from ringbook.llm.arrays import SpanHasher, changes, expand, mix, offsets_of, runs
+from ringbook.llm.texts import blocks
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class Tile:
 
     def __init__(self, texts: pa.Array, similarity: Similarity) -> None:
         self._similarity = similarity
-        shingles, self.sizes = shingle_sets(texts, similarity.words)
+        parts = [shingle_sets(texts[block], similarity.words) for block in blocks(texts)]
+        shingles, self.sizes = map(np.concatenate, zip(*parts))
         self._sets = np.split(shingles, np.cumsum(self.sizes)[:-1])
         width = int(self.sizes.max()) // 16 + 1
         cells = np.repeat(np.arange(len(texts)) * width, self.sizes) + ((shingles >> 32) * width >> 32).astype(np.intp)

@@ -41,6 +41,7 @@ def annotate(
         for texts in batches:
             for block in blocks(texts, block_bytes):
                 yield pa.StructArray.from_arrays(describe(texts[block]), names)
+            pa.default_memory_pool().release_unused()
 
     # Spark would evaluate a deterministic function again for each filter on its result.
     found = F.arrow_udf(describe_all, struct).asNondeterministic()(column)
@@ -50,7 +51,13 @@ def annotate(
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Transform the Arrow batches of each partition."""
     _expose_package(rows)
-    return rows.mapInArrow(lambda batches: transform(batches), schema)
+
+    def transform_partition(batches: Batches) -> Batches:
+        yield from transform(batches)
+        # The worker goes on to other stages, and Arrow would keep the memory of its largest batches.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(transform_partition, schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], transform: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
