@@ -48,6 +48,7 @@ class Monitor(StreamJob):
     schema = schemas.CALLBACKS
     logged: ClassVar[StructType]
     key: ClassVar[str]
+    takes_back: ClassVar[bool] = True
 
     calls: DataFrame | None = None
 
@@ -90,7 +91,7 @@ class Monitor(StreamJob):
         # The last cells of a day can depend on events of the next.
         logged = self.cells_of(self.log.read(_shifted(cells.dates, 0, 1))).where(on_dates(cells.dates))
         found = self.findings(cells.narrow(logged, cells.rows.columns), cells)
-        self.table.amend(found, self.key, cells.dates, withdrawn=cells.rows)
+        self.table.amend(found, self.key, cells.dates, withdrawn=cells.rows if self.takes_back else None)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -252,6 +253,7 @@ class PhoneStates(Monitor):
     name = "phone_states"
     logged = columns(phone=TEXT, state=TEXT)
     key = "phone"
+    takes_back = False
     summary = columns(
         n_ends=LONG, last_ts=INSTANT, last_state=TEXT, last_completed_ts=INSTANT, n_failed_since=LONG
     )

@@ -64,8 +64,8 @@ def replanned_dir(spark, odd, odd_dir, tmp_path_factory):
     planned = [row("calls", **values) for values in records(QUERIES["morning_plan"](spark, odd_dir).dropna())]
     phones = sorted({values["phone"] for values in planned if values["actual_call"]})
     older = [call(f"ffffffff-{n}", phone, curr_call="afternoon", site="older") for n, phone in enumerate(phones)]
-    ends = [end(n, at("15:00"), "NotAnswered", phone) for n, phone in enumerate(phones)]
-    ends += [end(100 + n, at("09:00"), "Completed", phone) for n, phone in enumerate(phones)]
+    ends = [end(n, at("15:00"), "NotAnswered", phone) for n, phone in enumerate(phones * 5)]
+    ends += [end(1000 + n, at("09:00"), "Completed", phone) for n, phone in enumerate(phones)]
     return write_tables(tmp_path_factory.mktemp("replanned"), odd | {"calls": planned + older, "callbacks": ends})
 
 
