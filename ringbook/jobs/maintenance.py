@@ -139,8 +139,8 @@ def update_rows(store: Store, updates: DataFrame, name: str = LEDGER, order: str
     _refuse({("not_null", column): matched.totals[column] for column in nulls} | repeated)
 
     values = (F.col("new" if column in columns else "old")[column].alias(column) for column in table.schema.names)
-    changed = matched.rows.select("old", F.struct(*values).alias("row")).where(F.col("row") != F.col("old"))
-    table.amend(changed.select("row.*"), "uuid", _dates(table, matched))
+    changed = matched.rows.where(F.col("new") != F.struct(*(F.col("old")[column].alias(column) for column in columns)))
+    table.amend(changed.select(*values), "uuid", _dates(table, matched))
     level = logging.INFO if count.ok else logging.WARNING
     log.log(level, "%d of %d updates found their row in %s", count.affected, count.expected, name)
     return count
