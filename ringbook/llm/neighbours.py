@@ -126,7 +126,7 @@ class NeighbourGraph:
     def link_counts(self) -> DataFrame:
         """The nodes with their ``component`` and ``n_links``, the number of rows of the other nodes linked to them."""
         arcs = self._arcs().where(F.col("cosine") >= self._threshold)
-        edges = arcs.union(self._bridges).select(F.greatest("node", "other"), F.least("node", "other")).toDF("a", "b")
+        edges = self._bridges.select("node", "other").distinct().toDF("a", "b")
         nodes = self._nodes.join(connected_components(edges), "node", "left")
         nodes = nodes.join(self._lists.select("node", "crowded"), "node", "left").fillna({"crowded": False})
         nodes = written(nodes.withColumn("component", F.coalesce("component", "node")), "components")
@@ -220,7 +220,7 @@ def _offer(threshold: float, batches: Batches) -> Batches:
 
 
 def _nearest(nodes: np.ndarray, bars: np.ndarray, cosines: np.ndarray, threshold: float) -> Batches:
-    """Offers from ``cosines[member, other member of its group]``, and bridges where links exceed the longest list."""
+    """Offers from ``cosines[member, other member of its group]``, and bridges that span all its links."""
     size = cosines.shape[1]
     others = np.repeat(nodes.reshape(-1, size), size, axis=0)
     cosines[others == nodes[:, None]] = -math.inf
@@ -232,11 +232,11 @@ def _nearest(nodes: np.ndarray, bars: np.ndarray, cosines: np.ndarray, threshold
     rows, places = np.nonzero((best > bars[:, None]) & (np.arange(best.shape[1]) < lengths[:, None]))
     chosen = others[rows, order[rows, places]]
     yield pa.record_batch({"node": nodes[rows], "other": chosen, "cosine": best[rows, places]})
-    if n_links.max() > 1:
-        rows, columns = np.nonzero(is_link)
-        roots = nodes[smallest_connected(len(nodes), rows, rows // size * size + columns)]
-        bridges = pa.record_batch({"node": nodes, "other": roots, "cosine": pa.nulls(len(nodes), pa.float64())})
-        yield bridges.filter(roots != nodes)
+    rows, columns = np.nonzero(is_link)
+    distinct, numbers = np.unique(nodes, return_inverse=True)
+    roots = distinct[smallest_connected(len(distinct), numbers[rows], numbers[rows // size * size + columns])]
+    bridges = pa.record_batch({"node": distinct, "other": roots, "cosine": pa.nulls(len(roots), pa.float64())})
+    yield bridges.filter(roots != distinct)
 
 
 def _crowds(nodes: DataFrame, threshold: float) -> DataFrame:
