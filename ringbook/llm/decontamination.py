@@ -3,6 +3,9 @@
 Both sides are read as templates (see ``templates``) and joined on the hashes of their windows. The windows that a
 document shares with an item line its tokens up with the item's. They count as a copy only if the slots are filled
 consistently: what is one value in the item is one value in the copy, and different names stay different.
+
+That depends only on a document's *trace*: the windows that it shares, and which of its values in them are equal. Each
+trace is judged once, so an instruction or a template that many documents and many items use does not pair them all.
 """
 
 from collections import Counter
@@ -11,6 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from ringbook.llm.arrays import expand, mix, offsets_of
 from ringbook.llm.corpus import text_digest, written
 from ringbook.llm.tasks import Batches, map_batches
-from ringbook.llm.templates import Slot, read_templates
+from ringbook.llm.templates import VIEWS, Slot, read_templates
 from ringbook.llm.texts import blocks, strings
 from ringbook.operators.joins import lookup
 from ringbook.staging import stage
@@ -31,6 +35,8 @@ _ITEM_WINDOWS = (
     "key long, values array<long>, slots array<tinyint>, place long, view long, item binary, item_id long, "
     "item_tokens long"
 )
+_TRACES = "digest binary, windows array<struct<view long, at long, key long, found array<long>>>, fillers array<long>"
+_FILLED = pa.list_(pa.struct({"value": pa.int64(), "number": pa.int64()}))
 
 
 @dataclass(frozen=True)
@@ -75,19 +81,60 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
     windows = map_batches(items.withColumn("item", text_digest()), partial(_item_windows, rule), _ITEM_WINDOWS)
     windows = written(windows, "benchmark-windows")
-    sieve = docs.sparkSession.sparkContext.broadcast(_Sieve.of(windows))
+    traces = written(_traces(docs, windows), "traces")
 
-    texts = docs.select(text_digest().alias("digest"), "text")
-    seen = map_batches(texts, partial(_sifted_windows, sieve), "key long, found array<long>, at long, digest binary")
-    matches = seen.distinct().join(windows, "key")
+    matches = traces.dropDuplicates(["trace"]).select("trace", F.inline("windows")).join(windows, ["view", "key"])
     match = F.struct((F.col("at") - F.col("place")).alias("shift"), "place", "slots", "values", "found")
-    pairs = matches.groupBy("digest", "item", "item_id", "view", "item_tokens").agg(F.collect_list(match).alias("all"))
-    schema = "digest binary, item binary, item_id long, n_tokens long, share double, n_changed long"
-    copies = map_batches(pairs, partial(_confirm, rule), schema)
+    pairs = matches.groupBy("trace", "item", "item_id", "view", "item_tokens").agg(F.collect_list(match).alias("all"))
+    schema = "trace binary, item binary, item_id long, view long, n_tokens long, share double"
+    copies = map_batches(pairs, partial(_confirm, rule), f"{schema}, filled array<struct<value: long, number: long>>")
+
+    details = F.struct("item_id", "n_tokens", "share", "filled")
+    best = F.min_by(details, F.struct(-F.col("n_tokens"), "item_id", "view", -F.col("share"), "item"))
+    verdicts = copies.groupBy("trace").agg(F.count_distinct("item").alias("n_items"), best.alias("best"))
+    changed = F.filter("best.filled", lambda slot: slot.value != F.col("fillers")[slot.number])
+    best = F.col("best").withField("n_changed", F.size(changed).cast("long")).dropFields("filled").alias("best")
+    return stage(lookup(traces, verdicts, ["trace"], "inner").select("digest", "n_items", best)).join_side
+
 
-    details = F.struct("item_id", "n_tokens", "share", "n_changed")
-    best = F.min_by(details, F.struct(-F.col("n_tokens"), "item_id", "n_changed", -F.col("share")))
-    return stage(copies.groupBy("digest").agg(F.count_distinct("item").alias("n_items"), best.alias("best"))).join_side
+def _traces(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``digest`` of each text that has ``windows`` of the benchmark, and 128 bits, the ``trace``, for these.
+
+    Places count from the first shared window of their view, and the values ``found`` are numbers in the text's list of
+    ``fillers``. So neither the text around the windows nor the choice of values makes a difference.
+    """
+    sieve = docs.sparkSession.sparkContext.broadcast(_Sieve.of(windows))
+    texts = docs.select(text_digest().alias("digest"), "text")
+    seen = map_batches(texts, partial(_sifted_windows, sieve), "key long, found array<long>, at long, digest binary")
+    shared = lookup(seen, stage(windows.select("key", "view").distinct()).join_side, ["key"], "inner")
+    firsts = (F.min(F.when(F.col("view") == view.value, F.col("at"))) for view in VIEWS)
+    shared = shared.groupBy("digest").agg(
+        F.sort_array(F.collect_set(F.struct("view", "at", "key", "found"))).alias("windows"),
+        F.map_from_arrays(F.lit([view.value for view in VIEWS]).cast("array<long>"), F.array(*firsts)).alias("first"),
+    )
+    moved = F.transform("windows", lambda window: window.withField("at", window.at - F.col("first")[window.view]))
+    numbered = map_batches(shared.select("digest", moved.alias("windows")), _number_values, _TRACES)
+    return numbered.withColumn("trace", F.unhex(F.md5(F.to_json("windows"))))
+
+
+def _number_values(batches: Batches) -> Batches:
+    """Number the values of each text in the order in which its windows first have them."""
+    for batch in batches:
+        view, at, key, found = batch["windows"].flatten().flatten()
+        by_text, by_window = (offsets_of(lists.value_lengths().to_numpy()) for lists in (batch["windows"], found))
+        values, bounds = found.flatten().to_numpy(), by_window[by_text]
+        rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        numbers = pd.factorize(mix(values.view(np.uint64), rows))[0]
+        fillers, firsts = values[np.unique(numbers, return_index=True)[1]], numbers[bounds[:-1]]
+        found = pa.ListArray.from_arrays(by_window, numbers - firsts[rows])
+        windows = pa.StructArray.from_arrays([view, at, key, found], ["view", "at", "key", "found"])
+        yield pa.record_batch(
+            {
+                "digest": batch["digest"],
+                "windows": pa.ListArray.from_arrays(by_text, windows),
+                "fillers": pa.ListArray.from_arrays(np.append(firsts, len(fillers)), fillers),
+            }
+        )
 
 
 def _lists(values: np.ndarray, firsts: np.ndarray, length: int) -> pa.Array:
@@ -173,18 +220,19 @@ def _sifted_windows(sieve: Broadcast, batches: Batches) -> Batches:
 
 
 def _confirm(rule: LeakRule, batches: Batches) -> Batches:
-    """Keep the pairs of a text and an item that have a long and consistent occurrence, and describe the longest."""
+    """Keep the pairs of a trace and an item that have a long and consistent occurrence, and describe the longest."""
     for batch in batches:
-        verdicts = np.zeros((len(batch), 2), np.int64)
+        n_tokens, filled = np.zeros(len(batch), np.int64), []
         for row, matches in enumerate(batch["all"]):
             occurrences = _occurrences(matches.as_py())
             sound = [tokens for tokens in occurrences if _consistency(tokens) >= rule.least_consistency]
             longest = max(sound, key=len, default=[])
-            verdicts[row] = len(longest), sum(value != found for _, value, found in longest)
-        n_tokens, n_changed = verdicts.T.copy()
+            n_tokens[row] = len(longest)
+            filled.append([(value, found) for slot, value, found in longest if slot != Slot.LITERAL])
         share = n_tokens / batch["item_tokens"].to_numpy()
-        columns = {name: batch[name] for name in ("digest", "item", "item_id")}
-        copies = pa.record_batch(columns | {"n_tokens": n_tokens, "share": share, "n_changed": n_changed})
+        columns = {name: batch[name] for name in ("trace", "item", "item_id", "view")}
+        columns |= {"n_tokens": n_tokens, "share": share, "filled": pa.array(filled, _FILLED)}
+        copies = pa.record_batch(columns)
         yield copies.filter((n_tokens >= rule.least_tokens) | (share >= rule.least_share))
 
 

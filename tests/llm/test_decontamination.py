@@ -62,6 +62,16 @@ def test_odd_rows_are_each_judged_by_their_whole_text(spark, benchmark):
     assert kept.columns == docs.columns and lines(kept.select("doc_id", "text")) == lines(clean)
 
 
+def test_a_template_that_many_texts_and_items_use_is_judged_once(spark):
+    """Paired with each other, these texts and items would share some ten million windows."""
+    passages = [f"{prose(1, 5)} {{}} {prose(2, 5)}", f"{prose(3, 12)} {{}} {prose(4, 12)}"]
+    items = [(n, f"{passages[n % 2].format(7)} item {prose(n + 10, 30)}") for n in range(400)]
+    texts = [(n, f"{prose(n + 5000, n % 9)} {passages[n % 2].format(n)} text") for n in range(3000)]
+    found = find_leaks(documents(spark, texts), documents(spark, items, "item_id"))
+    expected = [(n, 200, 1, 25, int(n != 7)) if n % 2 else (n, 0, None, None, None) for n in range(3000)]
+    assert lines(found.select("doc_id", "n_items", "item_id", "n_tokens", "n_changed")) == lines(expected)
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     assert drop_leaks(documents(spark, [(1, ORIGINAL)]), documents(spark, [], "item_id")).count() == 1
 
