@@ -9,12 +9,11 @@ listed. An audit against brute force then decides whether the search goes on wit
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +33,8 @@ BLOCK_VECTORS = 1024
 # The first hyperplanes may miss this share of the pairs that are just at the threshold.
 MISSED_SHARE = 0.002
 
-# The descent ends when a pass adds less than this share to the listed links.
-_LEAST_GAIN = 0.001
+# The audit draws at least this share of the distinct vectors.
+_AUDITED_SHARE = 1 / 50
 
 # An offer with a null cosine is a bridge: it says only that links connect its two nodes.
 _OFFERS = "node long, other long, cosine double"
@@ -49,7 +48,8 @@ def near_duplicate_vectors(
 
     Each row of ``vec_id`` and ``embedding`` gives one of ``vec_id``, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id that links reach), ``kept`` (it is that id) and ``recall``: the mean share of
-    their true links found for up to ``audit_size`` vectors drawn by lot. It is at least ``least_recall``.
+    their true links found for distinct vectors drawn by lot, about ``audit_size`` or one in fifty, whichever is more.
+    It is at least ``least_recall``, or null if none of those links with a different vector.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do vectors
     of different lengths. Equal vectors link, also in repeated rows. Rows with a null id link like any other, but
@@ -72,8 +72,8 @@ def near_duplicate_vectors(
         graph.descend()
         linked = graph.link_counts()
         found = F.least(F.col("n_links") / F.col("true_links"), F.lit(1.0))
-        recall = linked.join(truth, "node").agg(F.coalesce(F.avg(found), F.lit(1.0))).first()[0]
-        if recall >= least_recall:
+        recall = linked.join(truth, "node").agg(F.avg(found)).first()[0]
+        if recall is None or recall >= least_recall:
             break
 
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -84,7 +84,7 @@ def near_duplicate_vectors(
         F.zeroifnull(F.col("n_links") + F.col("copies") - 1).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(round(recall, 6)).alias("recall"),
+        F.round(F.lit(recall).cast("double"), 6).alias("recall"),
     )
 
 
@@ -96,32 +96,48 @@ class NeighbourGraph:
         nothing = nodes.select("node", F.col("node").alias("other"), F.lit(0.0).alias("cosine")).limit(0)
         self._lists = self._keep_best(nothing)
         self._bridges = nothing
-        self.n_listed = 0
 
-    def consider(self, groups: DataFrame) -> int:
-        """Compare the ``members`` of each group and improve their lists. Returns how many more links these hold."""
+    @property
+    def n_listed(self) -> int:
+        """How many links the lists hold."""
+        return self._lists.agg(F.zeroifnull(F.sum("n_listed"))).first()[0]
+
+    def consider(self, groups: DataFrame) -> None:
+        """Compare the ``members`` of each group and improve their lists."""
         offers = written(map_batches(groups.select("members"), partial(_offer, self._threshold), _OFFERS), "offers")
         self._bridges = self._bridges.union(offers.where(F.col("cosine").isNull()))
         self._lists = written(self._keep_best(self._arcs().union(offers.dropna())), "neighbours")
-        before, self.n_listed = self.n_listed, self._lists.agg(F.zeroifnull(F.sum("n_listed"))).first()[0]
-        return self.n_listed - before
 
     def descend(self) -> None:
-        """Compare neighbours of neighbours, pass after pass, until that adds hardly any links."""
-        gain = math.inf
-        while gain > _LEAST_GAIN * self.n_listed:
-            gain = self.consider(self.neighbourhoods())
-
-    def neighbourhoods(self) -> DataFrame:
-        """For each node that is not crowded: itself, its list, and the nearest of the nodes that list it."""
+        """Compare neighbours of neighbours, pass after pass, until no neighbourhood changes any more.
+
+        Only the ends of an arc that has come or gone have a new neighbourhood, so the others are not compared again.
+        """
+        compared = self._arcs().select("node", "other").limit(0)
+        while True:
+            arcs = self._lists.where(~F.col("crowded")).select("node", F.explode("list.other").alias("other"))
+            moved = arcs.union(compared).groupBy("node", "other").count().where(F.col("count") == 1)
+            centres = stage(moved.select(F.explode(F.array("node", "other")).alias("centre")).distinct())
+            if not centres.count:
+                return
+            self.consider(self.neighbourhoods(centres.join_side))
+            compared = arcs
+
+    def neighbourhoods(self, centres: DataFrame | None = None) -> DataFrame:
+        """For each node that is not crowded: itself, its list, and the nearest of the nodes that list it.
+
+        If ``centres`` are given, only the nodes in their column ``centre`` get a group.
+        """
         roomy = self._lists.where(~F.col("crowded"))
         nearest = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("cosine"), "node"))
         backwards = roomy.select("node", F.inline("list")).withColumn("place", nearest)
         backwards = backwards.where(F.col("place") <= _LIST_LENGTHS[0]).select("other", "node")
         forwards = roomy.select("node", F.explode(F.array_append("list.other", F.col("node"))))
         states = self._nodes.select("node", "vector").join(self._lists.select("node", "bar"), "node")
-        members = lookup(forwards.union(backwards).toDF("centre", "node"), states, ["node"], "inner")
-        return members.groupBy("centre").agg(_members())
+        members = forwards.union(backwards).toDF("centre", "node")
+        if centres is not None:
+            members = members.join(centres, "centre", "left_semi")
+        return lookup(members, states, ["node"], "inner").groupBy("centre").agg(_members())
 
     def link_counts(self) -> DataFrame:
         """The nodes with their ``component`` and ``n_links``, the number of rows of the other nodes linked to them."""
@@ -180,7 +196,11 @@ def _even_blocks(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _leaves(nodes: DataFrame, n_nodes: int, threshold: float, attempt: int) -> DataFrame:
-    """Groups of nodes on the same sides of some hyperplanes, for several trees of them. Large groups split by lot."""
+    """Groups of nodes on the same sides of some hyperplanes, for several trees of them.
+
+    A leaf larger than a block is dealt into parts of half a block, and every two parts form a group. So any two nodes
+    of a leaf meet however large it is, which the number of trees relies on.
+    """
     n_planes = math.ceil(math.log2(max(1, 1.5 * n_nodes / BLOCK_VECTORS)))
     parted = 1 - (1 - math.acos(threshold) / math.pi) ** n_planes
     n_trees = math.ceil(math.log(MISSED_SHARE, parted)) * (attempt + 1) if n_planes else 1
@@ -196,9 +216,14 @@ def _leaves(nodes: DataFrame, n_nodes: int, threshold: float, attempt: int) -> D
     schema = f"node long, vector {nodes.schema['vector'].dataType.simpleString()}, leaves array<long>"
     located = written(map_batches(nodes.select("node", "vector"), locate, schema), "leaves")
     placed = located.select("node", "vector", F.lit(-2.0).alias("bar"), F.explode("leaves").alias("leaf"))
-    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("n_parts"))
-    placed = lookup(placed, stage(parts.where(F.col("n_parts") > 1)).join_side, ["leaf"])
-    return placed.groupBy("leaf", F.pmod(F.xxhash64("leaf", "vector"), "n_parts")).agg(_members())
+    large = placed.groupBy("leaf").count().where(F.col("count") > BLOCK_VECTORS)
+    parts = large.select("leaf", F.ceil(2 * F.col("count") / BLOCK_VECTORS).alias("n_parts"))
+    placed = lookup(placed, stage(parts).join_side, ["leaf"])
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("leaf", "vector"), "n_parts"))
+    # Part and partner are null in a leaf that stays whole.
+    partners = F.array_remove(first_numbers(F.col("n_parts")), F.col("part"))
+    placed = placed.withColumn("partner", F.explode_outer(partners))
+    return placed.groupBy("leaf", F.least("part", "partner"), F.greatest("part", "partner")).agg(_members())
 
 
 def _offer(threshold: float, batches: Batches) -> Batches:
@@ -301,17 +326,29 @@ def _cosines(down: pa.Table, across: pa.Table) -> np.ndarray:
     return cosines
 
 
-def _true_link_counts(nodes: DataFrame, threshold: float, n_probes: int, n_nodes: int) -> DataFrame:
-    """By brute force against all nodes, ``true_links`` of those among ``n_probes`` drawn nodes that have any."""
+def _true_link_counts(nodes: DataFrame, threshold: float, least_probes: int, n_nodes: int) -> DataFrame:
+    """By brute force against all nodes, in tiles, ``true_links`` of those among the drawn nodes that have any."""
+    n_probes = min(max(least_probes, _AUDITED_SHARE * n_nodes), n_nodes)
+    n_blocks = {"down": int(n_probes // BLOCK_VECTORS) + 1, "across": n_nodes // BLOCK_VECTORS + 1}
 
-    def count_block(probes: Broadcast, batches: Batches) -> Batches:
-        for block in (pa.table(block) for batch in batches for block in _even_blocks(batch)):
-            for some in map(pa.table, _even_blocks(probes.value)):
-                # The margin keeps a pair that rounds to either side of the threshold from failing every audit.
-                counts = (_cosines(some, block) >= threshold + 1e-12) @ block["copies"].to_numpy()
-                yield pa.record_batch({"node": some["node"].to_numpy(), "n_links": counts}).filter(counts > 0)
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            "node",
+            "copies",
+            "vector",
+            F.lit(own).alias("side"),
+            F.pmod(F.xxhash64("node"), F.lit(n_blocks[own])).alias(own),
+            F.explode(first_numbers(F.lit(n_blocks[other]))).alias(other),
+        )
 
-    drawn = nodes.where(lot("vector") * n_nodes < 0.9 * n_probes).select("node", "vector").limit(n_probes)
-    probes = nodes.sparkSession.sparkContext.broadcast(drawn.toArrow())
-    counts = map_batches(nodes.select("node", "copies", "vector"), partial(count_block, probes), _COUNTS)
+    def count_tile(tile: pa.Table) -> Batches:
+        down, across = (_even_blocks(tile.filter(pc.field("side") == name)) for name in ("down", "across"))
+        for probes, block in product(map(pa.table, down), map(pa.table, across)):
+            # The margin keeps a pair that rounds to either side of the threshold from failing every audit.
+            counts = (_cosines(probes, block) >= threshold + 1e-12) @ block["copies"].to_numpy()
+            yield pa.record_batch({"node": probes["node"].to_numpy(), "n_links": counts}).filter(counts > 0)
+
+    drawn = nodes.where(lot("vector") * n_nodes < n_probes)
+    tiles = side(drawn, "down", "across").unionByName(side(nodes, "across", "down"))
+    counts = map_groups(tiles, ["down", "across"], count_tile, _COUNTS)
     return counts.groupBy("node").agg(F.sum("n_links").alias("true_links"))

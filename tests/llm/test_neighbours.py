@@ -66,6 +66,49 @@ def test_a_failed_audit_leads_to_a_wider_search(spark, monkeypatch):
     )
 
 
+def test_pairs_inside_a_dense_cluster_meet_although_its_leaves_are_split(spark, monkeypatch):
+    """The cluster's cosines are near 0.9 and the pairs' near 0.97. Neither descent nor audit makes up for a miss."""
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 32)
+    monkeypatch.setattr(neighbours.NeighbourGraph, "descend", lambda graph: None)
+    random = np.random.default_rng(2)
+    halves = random.normal(size=(300, 256))
+    vectors = 3 + np.vstack([halves, 0.7 * halves + 0.7 * random.normal(size=halves.shape)])
+    found = near_duplicate_vectors(table(spark, range(600), list(vectors)), least_recall=0).collect()
+    expected = by_all_pairs(vectors)
+    assert sum(line.n_links for line in found) == sum(line[1] for line in expected)
+    assert lines(line[:3] for line in found) == expected
+
+
+def test_the_descent_goes_on_while_lists_improve_without_a_new_link(spark):
+    """Only the ends of a path are linked, and it takes several passes until they meet."""
+    vectors = np.random.default_rng(3).normal(size=(9, 64)).tolist()
+    vectors[8] = [2 * x for x in vectors[0]]
+    nodes = table(spark, range(9), vectors).selectExpr("vec_id AS node", "embedding AS vector")
+    groups = [([(n, -2.0, vectors[n]) for n in (first, first + 1)],) for first in range(8)]
+    graph = neighbours.NeighbourGraph(nodes, threshold=0.95)
+    graph.consider(
+        spark.createDataFrame(groups, "members array<struct<node: long, bar: double, vector: array<double>>>")
+    )
+    graph.descend()
+    assert graph.n_listed == 2
+
+
+def test_the_audit_grows_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 64)
+    halves = np.random.default_rng(4).normal(size=(2500, 32))
+    vectors = table(spark, range(5000), [*halves, *(2 * halves)])
+    nodes = vectors.selectExpr("vec_id AS node", "embedding AS vector", "1L AS copies")
+    audited = neighbours._true_link_counts(nodes, 0.95, 10, 5000).collect()
+    assert 70 < len(audited) < 130
+    assert {line.true_links for line in audited} == {1}
+
+
+def test_recall_is_null_if_the_audit_meets_no_link(spark):
+    found = near_duplicate_vectors(table(spark, range(3), list(np.eye(3))))
+    assert [line.recall for line in found.collect()] == [None] * 3
+    assert dict(found.dtypes)["recall"] == "double"
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_with_anything(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2 + [[1.0, 0.0, 0.0], [-1.0, 0.0]]
     linked = {20: [1.0, 0.0], 21: [1e300, -0.0], None: [1e-300, 1e-302]}
