@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from ringbook.llm.arrays import expand, mix, offsets_of
 from ringbook.llm.corpus import text_digest, written
 from ringbook.llm.tasks import Batches, map_batches
-from ringbook.llm.templates import VIEWS, Slot, read_templates
+from ringbook.llm.templates import VIEWS, Slot, Template, read_templates
 from ringbook.llm.texts import blocks, strings
 from ringbook.operators.joins import lookup
 from ringbook.staging import stage
@@ -46,6 +47,10 @@ class LeakRule:
     Shared windows of ``window`` tokens must cover ``least_share`` of the item or ``least_tokens`` of it, and at
     least ``least_consistency`` of their slots must fit one substitution. A shorter item has to occur whole, and one of
     fewer than ``shortest_item`` tokens is too slight to tell.
+
+    Placeholders alone would match unrelated text, so a window counts only if at least half of it is literal. An item
+    without such a window gets longer ones, each with half a ``window`` of literal words. If the whole item has fewer,
+    only the readings with fewer placeholders find it.
     """
 
     window: int = 8
@@ -142,17 +147,31 @@ def _lists(values: np.ndarray, firsts: np.ndarray, length: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(firsts) + 1) * length, windows.ravel())
 
 
+def _window_lengths(rule: LeakRule, template: Template) -> np.ndarray:
+    """The length of each item's windows. If none of the usual ones has enough literal words, they grow until all do."""
+    lengths, enough = np.minimum(np.diff(template.offsets), rule.window), (rule.window + 1) // 2
+    for row, (first, end) in enumerate(pairwise(template.offsets)):
+        literals = np.flatnonzero(template.slots[first:end] == Slot.LITERAL)
+        lasts = literals[enough - 1 :]
+        if len(lasts) and (lasts - literals[: len(lasts)]).min() >= rule.window:
+            bounds = np.concatenate([[-1], literals, [end - first]])
+            lengths[row] = (bounds[enough:] - bounds[:-enough]).max()
+    return lengths
+
+
 def _item_windows(rule: LeakRule, batches: Batches) -> Batches:
-    """Each item's distinct windows that are at least half literal, with the number of tokens that they cover."""
+    """Each item's distinct windows that have enough literal words, with the number of tokens that they cover."""
     for items in (batch[block] for batch in batches for block in blocks(batch["text"])):
         for template in read_templates(strings(items["text"])):
             sizes, n_slots = np.diff(template.offsets), offsets_of(template.slots > 0)
-            for length in range(min(rule.shortest_item, rule.window), rule.window + 1):
-                counts = np.where(np.minimum(sizes, rule.window) == length, sizes - length + 1, 0)
+            lengths = _window_lengths(rule, template)
+            for length in np.unique(lengths[lengths >= min(rule.shortest_item, rule.window)]).tolist():
+                counts = np.where(lengths == length, sizes - length + 1, 0)
                 firsts, rows = expand(template.offsets[:-1], counts), np.repeat(np.arange(len(sizes)), counts)
                 keys = template.keys(length)[firsts]
                 kept = np.unique(mix(keys, rows), return_index=True)[1]
-                kept = kept[2 * (n_slots[firsts[kept] + length] - n_slots[firsts[kept]]) <= length]
+                n_literal = length - (n_slots[firsts[kept] + length] - n_slots[firsts[kept]])
+                kept = kept[2 * n_literal >= min(length, rule.window)]
                 firsts, rows = firsts[kept], rows[kept]
                 covered = np.unique(firsts[:, None] + np.arange(length))
                 yield pa.record_batch(
@@ -224,7 +243,7 @@ def _confirm(rule: LeakRule, batches: Batches) -> Batches:
     for batch in batches:
         n_tokens, filled = np.zeros(len(batch), np.int64), []
         for row, matches in enumerate(batch["all"]):
-            occurrences = _occurrences(matches.as_py())
+            occurrences = _occurrences(matches.as_py(), rule.window)
             sound = [tokens for tokens in occurrences if _consistency(tokens) >= rule.least_consistency]
             longest = max(sound, key=len, default=[])
             n_tokens[row] = len(longest)
@@ -236,14 +255,14 @@ def _confirm(rule: LeakRule, batches: Batches) -> Batches:
         yield copies.filter((n_tokens >= rule.least_tokens) | (share >= rule.least_share))
 
 
-def _occurrences(matches: list[dict]) -> Iterator[list[tuple[int, int, int]]]:
+def _occurrences(matches: list[dict], window: int) -> Iterator[list[tuple[int, int, int]]]:
     """The slot, the item's value and the text's value of each aligned token, for each occurrence of the item.
 
     Windows belong to one occurrence while their shift against the item moves by no more than a few edits would.
     """
     aligned, shift = {}, None
     for match in sorted(matches, key=lambda match: (match["shift"], match["place"])):
-        if aligned and match["shift"] - shift > len(match["slots"]) // 2:
+        if aligned and match["shift"] - shift > min(len(match["slots"]), window) // 2:
             yield list(aligned.values())
             aligned = {}
         shift = match["shift"]

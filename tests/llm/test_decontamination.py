@@ -43,6 +43,25 @@ def test_a_copy_is_found_if_its_slots_are_filled_consistently(spark, benchmark):
     assert all(line.contaminated == (line.n_changed is not None) == line.n_items for line in found)
 
 
+def test_an_item_whose_windows_are_all_mostly_slots_is_found_by_longer_ones(spark):
+    race = "{0} ran {3} km in 20 minutes and {1} ran 5 km in 35 minutes. Is {2} faster?"
+    series = "Sort {0}, 4, 9, 1, 7, 3, 8, 2, 6, 5 and {0}, 2, 4, 6, 8, 10 by size"
+    items = [(1, race.format("Ada", "Ben", "Ada", 3)), (2, series.format(11))]
+    expected = {
+        race.format("Ada", "Ben", "Ada", 3): (1, 0),
+        race.format("Eve", "Tom", "Eve", 3): (1, 3),
+        race.format("Eve", "Tom", "Eve", 8): (1, 4),
+        race.format("Eve", "Tom", "Eve", 3).replace("faster", "slower"): (1, 3),
+        "Eve ran 3 km in 20 hours and Eve ran 5 miles in 35 days. Is Tom faster?": (None, None),
+        series.format(12): (2, 2),
+        "Add 12, 4, 9, 1, 7, 3 and 1, 3, 5, 7, 9, 11 by hand": (None, None),
+    }
+    texts = list(expected)
+    docs = documents(spark, ((n, f"{prose(n, 20)}\n{text} {prose(n + 50, 20)}") for n, text in enumerate(texts)))
+    found = find_leaks(docs, documents(spark, items, "item_id")).collect()
+    assert {texts[line.doc_id]: (line.item_id, line.n_changed) for line in found} == expected
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_odd_rows_are_each_judged_by_their_whole_text(spark, benchmark):
     long = f"{prose(0, 150_000)} {ORIGINAL}"
