@@ -1,8 +1,10 @@
 """Finds personal data with a semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
 A candidate is any run of up to ``LONGEST_ENTITY`` tokens in a line that holds a digit, a mail sign or a name-like
-word. Features of the whole span score it for each kind, and dynamic programming chooses the boundaries and kinds
-with the best total. Four exact patterns stand beside the model, so that what they match is never missed.
+word: a listed given name in any case, a word just after a cue such as "name is" or "Regards,", or a capitalised or
+upper-case word after another, a title or an initial. Features of the whole span score it for each kind, and dynamic
+programming chooses the boundaries and kinds with the best total. Four exact patterns stand beside the model, so that
+what they match is never missed.
 """
 
 import re
@@ -78,7 +80,7 @@ def _listed_words() -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(word for words in lists for word in words), np.array([*numbers, -1], np.int8)
 
 
-_TITLE = list(WORD_LISTS).index("title")
+_TITLE, _GIVEN, _NAME_CUE = map(list(WORD_LISTS).index, ("title", "given", "name_cue"))
 _MAIL_SIGN, _OPENER, _LINE_BREAK, _FULL_STOP = range(len(WORD_LISTS), len(WORD_LISTS) + 4)
 
 
@@ -102,10 +104,14 @@ class _Tokens:
 
     def triggers(self) -> np.ndarray:
         """Marks the tokens of which every entity has at least one."""
-        capitalised = (self.heads == UPPER) & (self.tails == LOWER)
-        titled = (self.heads == UPPER) & ((self.lists == _TITLE) | (self.ends - self.starts == 1))
+        is_single = self.ends - self.starts == 1
+        capitalised = (self.heads == UPPER) & ((self.tails == LOWER) | (self.tails == UPPER) & ~is_single)
+        titled = (self.heads == UPPER) & ((self.lists == _TITLE) | is_single)
         follows = np.roll(capitalised, 1) | np.roll(titled, 2) & np.roll(self.lists == _FULL_STOP, 1)
-        return (self.digits > 0) | (self.lists == _MAIL_SIGN) | capitalised & follows
+        is_cue = self.lists == _NAME_CUE
+        cued = np.roll(is_cue, 1) | np.roll(is_cue, 2) & np.roll(self.lists != _LINE_BREAK, 1)
+        name_like = (self.lists == _GIVEN) | capitalised & follows | cued & (self.heads >= DIGIT)
+        return (self.digits > 0) | (self.lists == _MAIL_SIGN) | name_like
 
 
 class _Candidates:

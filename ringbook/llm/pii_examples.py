@@ -19,18 +19,25 @@ WORD_LISTS = {
     ).split(),
     "street": "Street Road Avenue Lane Drive Boulevard Square Way St Rd Ave".split(),
     "month": "January February March April May June July August September October November December".split(),
+    "name_cue": "name named surname signed dear regards sincerely".split(),
 }
 
 # In a form, # is a digit, ^ a capital and ~ a hex digit; <list> is a word of that list or of the corpus, <Word> the
-# latter with a capital, <n> a small number, and <a|b> one of the alternatives.
+# latter with a capital, <n> a small number, and <a|b> one of the alternatives. <upper:list> and <lower:list> are
+# in that case throughout.
 _DATES = ["<n>/<n>/19##", "##/##/####", "##.##.####", "####-##-##", "<n> <month> 19##", "<month> <n>, ####"]
 _DOMAIN = "<com|org|net|edu|de|fr|es>"
+_NAME_CUES = ["my name is ", "<Name|name|NAME>: ", "signed by ", "<Regards|Sincerely>, "]
 
 # Each kind of entity with the cues that may precede it and its forms.
 _ENTITIES = [
     ("person", [""], ["<given> <Word>", "<given> ^. <Word>", "<given> <given> <Word>", "<given> <Word>-<Word>"]),
     ("person", ["<title> ", "<title>. "], ["<Word>", "<Word> <Word>", "<given> <Word>"]),
     ("person", ["my name is ", "Name: ", "signed by ", "Regards, "], ["<Word> <Word>", "<given> <Word>"]),
+    ("person", _NAME_CUES, ["<upper:given> <upper:word>", "<upper:word> <upper:word>"]),
+    ("person", _NAME_CUES, ["<lower:given> <word>"]),
+    ("person", [*_NAME_CUES, "Dear ", "named ", "Surname: "], ["<given>", "<Word>"]),
+    ("person", ["", "", "<title>. "], ["<given>", "<upper:given> <upper:word>"]),
     ("address", ["", "lives at ", "Address: "], ["<n> <Word> <street>", "#### <Word> <street>"]),
     ("address", ["", "at "], ["<n> <Word> <Word> <street>", "<n> <Word> <street>, <Word> #####", "<n> rue <Word>"]),
     ("birth_date", ["born on ", "born ", "date of birth: ", "DOB ", "DOB: "], _DATES),
@@ -55,6 +62,8 @@ _DECOYS = [
     *("<Word> <Word>", "<Word> <Word>", "the <Word> <Word>", "the ^^^ <Word> <Word> <Word>", "<word>. <Word> <Word>"),
     *("<Word> <Word>, <Word> #.#", "<n> <Word> <Word>", "<Word> <street>", "@<word>", "a dot <word>", "at <word>"),
     *('<word> = "' + "~" * 40 + '"', "~" * 32, "#.######", *_DATES),
+    *("<upper:word> <upper:word>", "<upper:word> <upper:word> <upper:word>", "<name_cue> <word>", "the name of <word>"),
+    *("the name is <word>", "signed by the <word>"),
 ]
 
 KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _ENTITIES))
@@ -98,6 +107,9 @@ class ExampleMaker:
         choose = self._random.choice
         if "|" in name:
             return self._draw(choose(name.split("|")))
+        if name.startswith(("upper:", "lower:")):
+            case, _, source = name.partition(":")
+            return self._draw(source).upper() if case == "upper" else self._draw(source).lower()
         if name in ("word", "Word"):
             return choose(self._words) if name == "word" else choose(self._words).capitalize()
         if name == "n":

@@ -81,6 +81,24 @@ def test_context_decides_on_boundaries_and_kinds(model):
     assert {text: [(text[start:end], kind) for start, end, kind in sorted(spans)] for text, spans in found} == expected
 
 
+def test_names_are_found_alone_and_in_any_case(model):
+    expected = {
+        "Name: JOHN SMITH": ["JOHN SMITH"],
+        "my name is john smith": ["john smith"],
+        "Regards, Sarah": ["Sarah"],
+        "Regards,\nSarah": ["Sarah"],
+        "Regards, Okonkwo": ["Okonkwo"],
+        "it was signed by NGOZI OKONKWO today": ["NGOZI OKONKWO"],
+        "we met MARIA LINDQVIST there": ["MARIA LINDQVIST"],
+        "the name of the river": [],
+        "please KEEP CLOSED at night": [],
+    }
+    found = zip(expected, model.find(list(expected)))
+    assert {text: [(text[start:end], kind) for start, end, kind in spans] for text, spans in found} == {
+        text: [(name, "person") for name in names] for text, names in expected.items()
+    }
+
+
 def test_only_documents_with_personal_data_are_touched(spark, data_root, sample):
     texts = dict(sample.select("doc_id", "text").collect())
     for line in queries.personal_data(spark, str(data_root / "sf0.01")).collect():
