@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
+import io
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from unittest import mock
@@ -143,6 +145,33 @@ def rows_written(folder: str) -> Iterator[list[int]]:
     counts += (pq.read_metadata(file).num_rows for file in data_files(folder) - before)
 
 
+def shuffles_of(rows: DataFrame) -> list[int]:
+    """Compute ``rows``, and return the number of rows that went through each shuffle."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return [int(float(n)) for n in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())]
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gathers the ``shuffles_of`` everything that is written to a table or a checkpoint in the block."""
+    frames, counts = type(spark.range(0)), []
+    write, checkpoint = Table._write, frames.checkpoint
+
+    def counted_write(table: Table, rows: DataFrame, *args: str, **options: str) -> None:
+        write(table, rows, *args, **options)
+        counts.extend(shuffles_of(rows))
+
+    def counted_checkpoint(rows: DataFrame) -> DataFrame:
+        kept = checkpoint(rows)
+        counts.extend(shuffles_of(rows))
+        return kept
+
+    with mock.patch.object(Table, "_write", counted_write), mock.patch.object(frames, "checkpoint", counted_checkpoint):
+        yield counts
+
+
 class Stopped(Exception):
     """Stands for the death of the process."""
 

@@ -8,11 +8,23 @@ from pyspark.sql import functions as F
 
 from ringbook import staging
 from ringbook.errors import RingbookError
-from ringbook.operators.joins import lookup
+from ringbook.operators.joins import lookup, screen, without
 from ringbook.plans.catalog import named_queries
 from ringbook.session import SHARED_FOLDER_SETTING, shared_folder
 from ringbook.staging import stage
-from tests.support import DAY, call, days, frame
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    at,
+    call,
+    days,
+    defined_result,
+    end,
+    frame,
+    rows_shuffled,
+    shuffles_of,
+    write_tables,
+)
 
 QUERIES = named_queries()
 
@@ -90,6 +102,31 @@ def test_staged_rows_are_broadcast_only_up_to_a_measured_size(spark, monkeypatch
     assert not is_broadcast(1000)
 
 
+@pytest.mark.parametrize("block_bits", [1, 19], ids=["crowded filter", "roomy filter"])
+def test_screening_loses_no_row_and_keeps_none_that_has_a_match(spark, monkeypatch, block_bits):
+    monkeypatch.setattr("ringbook.operators.joins._BLOCK_BITS", block_bits)
+    keys, taken = [None, *range(600)] * 2, [None, *range(0, 600, 3)] * 2
+    rows, table = (spark.createDataFrame([(key,) for key in some], "key long") for some in (keys, taken))
+    assert (screen(rows, table, ["key"])[0].count() > len(taken)) == (block_bits == 1)
+    assert_same_rows(without(rows, table, ["key"]), [{"key": key} for key in keys if key is None or key % 3])
+
+
+def test_keys_of_another_type_are_not_screened_out(spark):
+    candidates, others = screen(spark.range(5), spark.range(5).selectExpr("int(id) AS id"), ["id"])
+    assert (candidates.count(), others.count()) == (5, 0)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_large_batches_of_events_shuffle_only_the_calls_that_they_name(spark, tmp_path):
+    calls = [call(str(n), str(n)) for n in range(1000)]
+    events = [end(n, at("09:00"), "Busy", str(n % 15)) for n in range(30)]
+    folder = write_tables(tmp_path, {"calls": calls, "callbacks": events})
+    with rows_shuffled(spark) as counts:
+        ledger = QUERIES["callback_stream"](spark, folder)
+    assert 0 < max(counts + shuffles_of(ledger)) <= len(events)
+    assert_same_rows(ledger, defined_result("callback_stream", folder))
+
+
 def test_staging_measures_rows_and_keeps_them_in_the_shared_folder(spark):
     calls = frame(spark, "calls", [call("a"), call("b"), call("c", date=days(-1), actual_call=False)])
     staged = stage(calls, dialled=F.count_if("actual_call"))
