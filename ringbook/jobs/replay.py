@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from ringbook.functions.calendar import on_day
 from ringbook.functions.ledger import CALL_KEY, planned_here
-from ringbook.functions.logic import names_that_hold
+from ringbook.functions.logic import holds, names_that_hold
 from ringbook.jobs.runs import admit_plan
 from ringbook.operators.dispatch import outbox_rows
 from ringbook.operators.replay import applied_activity, logged_activity, settle_days
-from ringbook.operators.routing import events_of
+from ringbook.operators.routing import events_of, with_call_key
 from ringbook.programme import AFTERNOON, MORNING
 from ringbook.sources.inputs import Inputs
 from ringbook.sources.store import Store
@@ -48,15 +48,18 @@ def _replay(store: Store, inputs: Inputs, run_date: date, origin: str, opening:
     store.ledger.replace_dates(day, [run_date])
 
 
-def catch_up(store: Store, calls: DataFrame, inputs: Inputs) -> None:
+def catch_up(store: Store, calls: DataFrame, inputs: Inputs, regroup: bool = True) -> None:
     """Store ``calls``, a ledger that stopped midway, with all logged responses and events applied.
 
     To catch up the store's own ledger, run this as a ``Store.attempt``. Events that match no call are set aside.
+    Turn ``regroup`` off for a short-lived copy of a few weeks: that saves a shuffle, and leaves smaller files.
     """
     responses, events, runs = inputs["responses"], inputs["callbacks"], inputs["runs"]
     activity = stage(logged_activity(calls, responses, events, runs, inputs["audio_files"]))
     stray_numbers = stage(activity.rows.where("is_stray").select(*CALL_KEY))
-    strays = events_of(events, stray_numbers.join_side)
+    suspects = stray_numbers.other_side(with_call_key(events), CALL_KEY).select(*events.columns)
+    strays = events_of(suspects, stray_numbers.join_side)
     store.quarantine("events").overwrite(strays.withColumn("reason", F.lit("no_call")))
     store.applied.append(applied_activity(activity.rows), activity.dates)
-    store.ledger.replace_partitions(settle_days(calls, activity.join_side, runs))
+    addressed = activity.join_side.where(~holds(F.col("is_stray")))
+    store.ledger.replace_partitions(settle_days(calls, addressed, runs), regroup)

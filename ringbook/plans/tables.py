@@ -17,6 +17,7 @@ from ringbook.jobs.replay import catch_up
 from ringbook.jobs.runs import run_morning
 from ringbook.operators import changes, constraints
 from ringbook.operators.dictionary import read_dictionary
+from ringbook.operators.joins import screen
 from ringbook.plans.common import DAY_BEFORE, ORIGIN, RUN_DATE, working_copy
 from ringbook.reports.operations import ledger_totals
 from ringbook.sources.inputs import Inputs, read
@@ -178,11 +179,13 @@ def ledger_write_back(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     inputs = Inputs(spark, data_dir)
     master, store = working_copy(inputs), Store.scratch(spark)
     sync.pull_ledger(store, master, [day for day in dates_in(inputs["calls"]) if day >= run_date - timedelta(weeks=4)])
-    catch_up(store, sync.mirror(store, sync.LEDGER_TABLE).read(), inputs)
+    catch_up(store, sync.mirror(store, sync.LEDGER_TABLE).read(), inputs, regroup=False)
     maintenance.merge_changes(master, inputs["ledger_changes"])
     counts = F.count("*").alias("n_written"), F.count_if(F.col("outcome") == "conflict").alias("n_conflicts")
-    written = sync.push(store, master).groupBy("uuid").agg(*counts)
-    return master.ledger.read().join(written, "uuid", "left").fillna(0, ["n_written", "n_conflicts"])
+    pushed = sync.push(store, master)
+    candidates, untouched = screen(master.ledger.read(), pushed, ["uuid"])
+    counted = candidates.join(pushed.groupBy("uuid").agg(*counts), "uuid", "left")
+    return counted.unionByName(untouched, allowMissingColumns=True).fillna(0, ["n_written", "n_conflicts"])
 
 
 def consent_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     at,
     call,
+    change,
     days,
     defined_result,
     end,
@@ -127,6 +128,19 @@ def test_large_batches_of_events_shuffle_only_the_calls_that_they_name(spark, tm
     assert_same_rows(ledger, defined_result("callback_stream", folder))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_large_write_back_shuffles_none_of_the_settled_rows(spark, tmp_path):
+    settled = [call(f"old{n}", str(n), date=days(-40)) for n in range(1000)]
+    opened = [call(str(n), str(n)) for n in range(10)]
+    events = [end(n, at("09:00"), "Busy", str(n)) for n in range(2, 12)]
+    feed = [change(1, "delete", "2"), change(2, "update", "old1", note="theirs"), change(3, "insert", "new")]
+    folder = write_tables(tmp_path, {"calls": settled + opened, "callbacks": events, "ledger_changes": feed})
+    with rows_shuffled(spark) as counts:
+        master = QUERIES["ledger_write_back"](spark, folder)
+    assert 0 < max(counts + shuffles_of(master)) <= len(opened)
+    assert_same_rows(master, defined_result("ledger_write_back", folder))
+
+
 def test_staging_measures_rows_and_keeps_them_in_the_shared_folder(spark):
     calls = frame(spark, "calls", [call("a"), call("b"), call("c", date=days(-1), actual_call=False)])
     staged = stage(calls, dialled=F.count_if("actual_call"))

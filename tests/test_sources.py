@@ -14,7 +14,7 @@ from ringbook.sources.database import Database
 from ringbook.sources.sql import named_tables, run_statement
 from ringbook.sources.store import Store
 from tests.brute_force import apply_changes
-from tests.support import DAY, assert_same_rows, call, change, days, frame, keyed
+from tests.support import DAY, assert_same_rows, call, change, days, frame, keyed, rows_written
 
 
 def test_a_statement_file_wins_over_a_text(spark, tmp_path):
@@ -133,6 +133,18 @@ def test_a_push_sets_only_the_values_that_changed_here(spark, store, database, i
     assert_same_rows(found, [call("a", site="theirs"), call("b", note="ours"), settled])
 
 
+def test_a_push_takes_deleted_and_moved_rows_off_their_dates(spark, store):
+    master = Store.scratch(spark)
+    master.ledger.overwrite(frame(spark, "calls", [call("a"), call("b"), call("c")]))
+    sync.pull_ledger(store, master)
+    edited = [call("a", note="ours"), call("b", date=days(1))]
+    store.ledger.overwrite(frame(spark, "calls", edited))
+    with rows_written(master.root) as counts:
+        sync.push(store, master)
+    assert sum(counts) == 2 + 2, "two rows, and the withdrawals of the moved and the deleted one"
+    assert_same_rows(master.ledger.read(), edited)
+
+
 def test_nothing_is_pushed_after_a_pull_that_did_not_finish(spark, store, database):
     database.apply("calls", changes(spark, "insert", [call("a")]))
     sync.pull(store, database, {"calls": "uuid"})
